@@ -5,13 +5,14 @@ import os
 import pytest
 
 from tests.awkward_survey import write_awkward_survey
+from tests.tiny_survey import build_tiny_survey
 from waveloom import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -49,3 +50,9 @@ def set_conf(spark):
     yield change
     for key, value in before.items():
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def tiny(spark):
+    """A hand-made survey that passes every assertion."""
+    return build_tiny_survey(spark)

@@ -1,11 +1,13 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from waveloom.sources.small_tables import table_of
@@ -50,11 +52,20 @@ def assert_rows(got: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iter
     assert len(got) == len(expected)
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
-    """Assert that a DataFrame has the columns and rows of a DuckDB query."""
+def assert_matches_sql(got: pa.Table, sql: str, data_dir: str) -> None:
+    """Assert that a result has the columns and rows of a DuckDB query."""
     expected = run_sql(sql, data_dir)
-    assert df.columns == expected.column_names
-    assert_rows(df, expected)
+    assert got.column_names == expected.column_names
+    assert_rows(got, expected)
+
+
+def run_ahead(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[Callable, Future]]:
+    """Start the `query` of every selected test of a module, a few at a time; alone they leave cores idle."""
+    selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    queries = [item.callspec.params["query"] for item in selected if "query" in item.callspec.params]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+        pool.shutdown(cancel_futures=True)
 
 
 def text_table(spark: SparkSession, *rows: Mapping[str, str | None]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_ahead
 from waveloom.queries import (
     catalog,
     catalog_sql,
@@ -98,6 +98,11 @@ QUERIES_AND_SQL = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results_by_query(request, spark, survey_dir):
+    yield from run_ahead(request, spark, survey_dir)
+
+
 @pytest.mark.parametrize(("query", "sql"), QUERIES_AND_SQL, ids=[query.__name__ for query, _ in QUERIES_AND_SQL])
-def test_query_matches_sql(spark, survey_dir, query, sql):
-    assert_matches_sql(query(spark, survey_dir), sql, survey_dir)
+def test_query_matches_sql(results_by_query, survey_dir, query, sql):
+    assert_matches_sql(results_by_query.pop(query).result(), sql, survey_dir)

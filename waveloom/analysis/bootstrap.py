@@ -1,23 +1,17 @@
 """Resampling errors for weighted shares."""
 
-import math
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveloom.operators.questionnaire import Questionnaire, explode_numbers
+from waveloom.analysis.kernels import totals_by_resample
+from waveloom.operators.questionnaire import Questionnaire, explode_numbers, options_by_question
 
-# A Poisson draw with mean 1 is this large less than once in 10^13 times.
-_MOST_DRAWS = 16
-
-
-def poisson_draws(uniform_bits: Column) -> Column:
-    """How often a respondent is drawn into one resample, from a 64-bit hash."""
-    draws, cumulative = F, 0.0
-    for count in range(_MOST_DRAWS):
-        cumulative += math.exp(-1) / math.factorial(count)
-        draws = draws.when(uniform_bits < int((cumulative - 0.5) * 2**64), count)
-    return draws.otherwise(_MOST_DRAWS)
+_OPTION = ["wave_name", "question", "option"]
+_TOTALS = (
+    "wave_name string, question int, option int, resample int, respondents bigint, weight double, base_part double"
+)
 
 
 def share_intervals(
@@ -30,35 +24,18 @@ def share_intervals(
     rerun and in a retried task.
     """
     options = questionnaire.options
-    answered = respondents.select(
-        "wave_name",
-        "weight",
-        "choices",
-        F.xxhash64("survey_response_id", F.lit(seed)).alias("stream"),
-    )
-    questions = questionnaire.questions
-    own_choices = F.filter("choices", lambda choice: questions.of_choice(choice) == F.col("question"))
-    responses = explode_numbers(answered, questions.among("choices"), "question", "*").withColumn(
-        "options", options.among(own_choices)
-    )
+    seeded = respondents.withColumn("seed", F.xxhash64("survey_response_id", F.lit(seed)))
     # A respondent's weight enters the base once, in equal parts through each option that they chose.
-    base_part = (F.col("weight") / F.size("options")).alias("base_part")
-    chosen = explode_numbers(responses, "options", "option", "wave_name", "question", "weight", "stream", base_part)
-
-    # Resample 0 is the sample itself.
+    responses = options_by_question(seeded, questionnaire, "wave_name", "weight", "seed").withColumn(
+        "base_part", F.col("weight") / F.size("options")
+    )
     is_sample = F.col("resample") == 0
-    draws = F.when(is_sample, 1).otherwise(poisson_draws(F.col("bits")))
     base = F.sum("base_part").over(Window.partitionBy("wave_name", "question", "resample"))
     shares = (
-        chosen.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("bits", F.xxhash64("stream", "resample"))
-        .withColumn("draws", draws)
-        .groupBy("wave_name", "question", "option", "resample")
-        .agg(
-            F.count("*").alias("respondents"),
-            F.sum(F.col("draws") * F.col("weight")).alias("weight"),
-            F.sum(F.col("draws") * F.col("base_part")).alias("base_part"),
-        )
+        explode_numbers(responses, "options", "option", *responses.drop("options").columns)
+        .mapInArrow(partial(totals_by_resample, by=_OPTION, resamples=resamples), _TOTALS)
+        .groupBy(*_OPTION, "resample")
+        .agg(*(F.sum(name).alias(name) for name in ("respondents", "weight", "base_part")))
         .withColumn("base", base)
         .where(F.col("base") > 0)
         .withColumn("share", F.least(F.col("weight") / F.col("base"), F.lit(1.0)))

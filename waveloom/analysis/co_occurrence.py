@@ -4,14 +4,15 @@ No pair of a respondent's answers is ever listed: each task multiplies its own r
 matrix with itself, and Spark adds up those products.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from waveloom.analysis.kernels import totals_by_pair
 from waveloom.analysis.tally import OPTION, QUESTION, Items
 from waveloom.functions.columns import constant
 from waveloom.operators.questionnaire import Questionnaire
@@ -25,34 +26,12 @@ def co_occurrences(
     `families` gives each item's family, and restricts the result to pairs within one. Rows are
     multiplied in runs that hold at most `max_items` distinct items, which bounds a task's memory.
     """
-    by = list(by)
     family = None if families is None else np.array(families, dtype=np.int64)
-
-    def products(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        present, columns = np.unique(np.concatenate(rows["items"].to_numpy()).astype(np.int32), return_inverse=True)
-        if len(present) > max_items and len(rows) > 1:
-            yield from products(rows.iloc[: len(rows) // 2])
-            yield from products(rows.iloc[len(rows) // 2 :])
-            return
-        has = np.zeros((len(rows), len(present)))
-        has[np.repeat(np.arange(len(rows)), rows["items"].map(len)), columns] = 1
-        counts, weights = has.T @ has, (has.T * rows["weight"].to_numpy()) @ has
-        wanted = np.triu(counts > 0)
-        if family is not None:
-            wanted &= family[present][:, None] == family[present]
-        a, b = np.nonzero(wanted)
-        totals = {"a": present[a], "b": present[b], "respondents": counts[a, b].astype(np.int64), "weight": weights[a, b]}
-        yield pd.DataFrame(totals).assign(**rows[by].iloc[0].to_dict())
-
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, rows in batch.groupby(by or np.zeros(len(batch)), dropna=False):
-                yield from products(rows)
-
+    multiply = partial(totals_by_pair, by=list(by), families=family, max_items=max_items)
     totals = StructType.fromDDL("a int, b int, respondents bigint, weight double")
     return (
         respondents.select(*by, "items", "weight")
-        .mapInPandas(multiply, StructType([*respondents.select(*by).schema, *totals]))
+        .mapInArrow(multiply, StructType([*respondents.select(*by).schema, *totals]))
         .groupBy(*by, "a", "b")
         .agg(F.sum("respondents").alias("respondents"), F.sum("weight").alias("weight"))
     )

@@ -29,10 +29,10 @@ def segment(
         return rated.select("survey_response_id", "wave_name", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     centres = _best_start(sample, weights, min(segments, len(sample)), np.random.default_rng(seed))
-    means, cost = _segment_means(points, centres)
+    means, cost, _ = _segment_means(points, centres)
     for _ in range(max_iterations):
-        next_means, next_cost = _segment_means(points, means)
-        if len(next_means) < len(means):
+        next_means, next_cost, used = _segment_means(points, means)
+        if used < len(centres):
             break
         gain = cost - next_cost
         centres, means, cost = means, next_means, next_cost
@@ -59,8 +59,8 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.expr(f"array_min(array({', '.join(candidates)})).segment")
 
 
-def _segment_means(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the segments that the centres define, and the sum of squared distances to them."""
+def _segment_means(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float, int]:
+    """The means of the centres' segments, the sum of squared distances to them, and how many are used."""
     ratings = [f"ratings[{index}]" for index in range(centres.shape[1])]
     totals = points.groupBy(_nearest(centres).alias("segment")).agg(
         F.sum("count").alias("size"),
@@ -68,8 +68,10 @@ def _segment_means(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray,
         F.expr(f"sum(count * ({' + '.join(f'{rating} * {rating}' for rating in ratings)}))").alias("squares"),
     )
     found = sorted(totals.collect())
-    means = np.array([np.array(row.sums) / row.size for row in found])
-    return means, sum(row.squares - row.size * (mean @ mean) for row, mean in zip(found, means))
+    means = centres.copy()
+    for row in found:
+        means[row.segment] = np.array(row.sums) / row.size
+    return means, sum(row.squares - means[row.segment] @ row.sums for row in found), len(found)
 
 
 def _priority_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:

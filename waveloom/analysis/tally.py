@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import constant
+from waveloom.functions.columns import constant, text_structs
 from waveloom.operators.questionnaire import Questionnaire, explode_numbers
 
 OPTION, QUESTION, EVERYONE = "option", "question", "everyone"
+_FIELDS = ("level", "src_question_id", "selection_text")
 
 
 class Items:
@@ -25,7 +26,7 @@ class Items:
                 )
                 self._by_level.append(constant([numbers.setdefault(key, len(numbers)) for key in keys], "array<int>"))
         self._always = [numbers.setdefault((EVERYONE, None, None), len(numbers))] if EVERYONE in levels else []
-        self.details = [dict(zip(("level", "src_question_id", "selection_text"), key)) for key in numbers]
+        self.details = [dict(zip(_FIELDS, key)) for key in numbers]
 
     def of_choices(self) -> Column:
         """`items`: the distinct items that a row's `choices` count towards."""
@@ -38,9 +39,7 @@ class Items:
 
     def describe(self, item: Column | str) -> Column:
         """An item's `level`, `src_question_id` and `selection_text`."""
-        return F.get(
-            constant(self.details, "array<struct<level: string, src_question_id: string, selection_text: string>>"), item
-        )
+        return F.get(text_structs(self.details, _FIELDS), item)
 
 
 def tally(respondents: DataFrame, items: Items, by: Sequence[str]) -> DataFrame:
@@ -49,10 +48,9 @@ def tally(respondents: DataFrame, items: Items, by: Sequence[str]) -> DataFrame:
     The result is bounded by the groups and the questionnaire, and each task reduces its rows to
     that before the shuffle, so one huge wave costs no more than many small ones.
     """
-    counted = "items" if "items" in respondents.columns else items.of_choices()
     weight = F.col("weight")
     return (
-        explode_numbers(respondents, counted, "item", *by, "weight")
+        explode_numbers(respondents, items.of_choices(), "item", *by, "weight")
         .groupBy(*by, "item")
         .agg(
             F.count("*").alias("respondents"),

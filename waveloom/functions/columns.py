@@ -1,7 +1,7 @@
 """Expressions over hundreds of columns or constants, each built with one call into the JVM."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,16 @@ def text_array(values: Iterable[str]) -> Column:
     return constant(list(values), "array<string>")
 
 
+def text_structs(rows: list[dict], fields: Iterable[str]) -> Column:
+    """A constant array of structs whose fields are all text."""
+    return constant(rows, f"array<struct<{', '.join(f'{field}: string' for field in fields)}>>")
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once per row, even if `use` reads it inside a loop."""
+    return F.transform(F.array(value), use)[0]
+
+
 def cells_sql(df: DataFrame, names: Iterable[str]) -> list[str]:
     """SQL for each named column as text. Case is ignored, and a column that `df` lacks is null."""
     spelling = {column.lower(): quoted(column) for column in df.columns}
@@ -38,6 +48,12 @@ def cell_array(df: DataFrame, names: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(cells_sql(df, names))}) AS ARRAY<STRING>)")
 
 
+def select_sql(df: DataFrame, expressions: Iterable[str]) -> DataFrame:
+    """`selectExpr` for long lists, which it would hand to the JVM one by one."""
+    listed = ", ".join(expressions).replace("{", "{{").replace("}", "}}")
+    return df.sparkSession.sql(f"SELECT {listed} FROM {{rows}}", rows=df)
+
+
 def spread_sql(array: str, names: Iterable[str]) -> list[str]:
     """SQL that turns the elements of an array column back into named columns."""
     return [f"get({quoted(array)}, {index}) AS {quoted(name)}" for index, name in enumerate(names)]

@@ -9,14 +9,17 @@ cannot say what was repaired.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All quantifiers are possessive, so matching is linear and needs no stack, however long a field is.
+# Repeated groups are possessive, so matching is linear and needs no stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_NEXT_FIELD = rf'\G,((?:"{_INSIDE_QUOTES}"?+)?+[^,]*+)'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,]*+'
+_NEXT_FIELD = rf"\G,({_FIELD})"
+_NEXT_STRETCH = rf"\G,([!#-~]*(?![^,])|{_FIELD})"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
 _ENDS_IN_QUOTES = rf'\A(?:[^"]++|(?<=[^,])"|"{_INSIDE_QUOTES}")*+"'
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text that a field as written stands for."""
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
@@ -26,12 +29,26 @@ def split_fields(text: Column) -> Column:
     """The unquoted fields of a record. Empty text has none; an unclosed quote runs to the end."""
     as_written = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_NEXT_FIELD), 1)
     return (
-        F.when(text.contains('"'), F.transform(as_written, _unquote))
+        F.when(text.contains('"'), F.transform(as_written, unquote))
         .when(text == "", F.array())
         .otherwise(F.split(text, ","))
     )
 
 
+def split_stretches(text: Column) -> Column:
+    """A record as written, split only around the fields that hold more than bare ASCII.
+
+    Each element is one such field, or a run of bare fields with the commas between them. A record of
+    hundreds of codes has just a few stretches, so work per stretch is far less than work per field.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_NEXT_STRETCH), 1)
+
+
+def is_single_field(stretch: Column) -> Column:
+    """Whether a stretch is one field with a quote, a space or another special character in it."""
+    return stretch.rlike("[^!#-~]")
+
+
 def quote_field(cell: Column) -> Column:
     """A cell without line breaks as a CSV field, quoted only if it must be."""
     escaped = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -54,7 +71,20 @@ def has_oversized_field(text: Column, max_chars: int) -> Column:
     return (F.octet_length(text) > max_chars) & too_long
 
 
-def fit_width(fields: Column, width: Column) -> Column:
-    """Pad a short record with empty cells, and cut a long one."""
-    padded = F.concat(fields, F.array_repeat(F.lit(""), width - F.size(fields)))
-    return F.when(F.size(fields) == width, fields).otherwise(F.slice(padded, 1, width))
+def count_fields(line: Column) -> Column:
+    """The number of fields in a line whose commas are all separators."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","), F.lit(""))) + 1
+
+
+def take_fields(line: Column, field_count: Column, runs: Column | str) -> Column:
+    """Some fields of a line whose commas are all separators; any beyond its end are empty.
+
+    Each of `runs` is a struct that asks for `length` fields, ending with the one at position `last`.
+    """
+
+    def take(run: Column) -> Column:
+        padded = F.concat(line, F.repeat(F.lit(","), run["last"] - field_count))
+        leading = F.call_function("substring_index", padded, F.lit(","), run["last"])
+        return F.call_function("substring_index", leading, F.lit(","), -run["length"])
+
+    return F.array_join(F.transform(runs, take), ",")

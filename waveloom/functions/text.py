@@ -10,6 +10,7 @@ WHITE_SPACE = (
 )
 # In exports, the four ASCII separator controls count as white space too.
 EXPORT_WHITE_SPACE = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
+EXPORT_WHITE_SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
@@ -35,7 +36,7 @@ def clean_cell(cell: Column, delete_commas: bool = True) -> Column:
     """Delete commas, turn each run of white space into one space, and trim."""
     if delete_commas:
         cell = F.replace(cell, F.lit(","), F.lit(""))
-    return F.trim(F.regexp_replace(cell, f"[{EXPORT_WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(cell, f"[{EXPORT_WHITE_SPACE_CLASS}]+", " "))
 
 
 def to_decimal(text: Column) -> Column:

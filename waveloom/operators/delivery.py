@@ -136,11 +136,20 @@ class Delivery:
         return lines.join(broadcast_if_small(index), BLOCK).withColumn("line_no", line_no)
 
     def layouts(self, sensitive: Collection[str]) -> DataFrame:
-        """Per readable block: the header's `width`, the `dropped` indexes and the `names` that stay."""
-        indexes = F.transform("base_names", lambda name, index: F.when(is_sensitive(name, sensitive), index))
-        names = F.filter("column_names", lambda _, index: ~F.array_contains("dropped", index))
+        """Per readable block: the header's `width`, and the `names` and `runs` of its harmless columns.
+
+        A run is a struct of its `last` position and its `length`; sensitive columns lie between runs.
+        """
+        dropped = F.transform("base_names", lambda name, index: F.when(is_sensitive(name, sensitive), index + 1))
+        fences = F.concat(F.array(F.lit(0)), F.array_compact(dropped), F.array(F.col("width") + 1))
+
+        def between(left: Column, right: Column) -> Column:
+            return F.when(right > left + 1, F.struct((right - 1).alias("last"), (right - left - 1).alias("length")))
+
+        runs = F.array_compact(F.zip_with("fences", F.slice("fences", 2, F.size("fences")), between))
+        names = F.filter("column_names", lambda _, index: ~is_sensitive(F.get("base_names", index), sensitive))
         return (
             self.blocks.where(F.isnull("problem"))
-            .withColumn("dropped", F.array_compact(indexes))
-            .select(*BLOCK, "width", "dropped", names.alias("names"))
+            .withColumn("fences", fences)
+            .select(*BLOCK, "width", runs.alias("runs"), names.alias("names"))
         )

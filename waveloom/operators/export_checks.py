@@ -2,13 +2,14 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveloom.functions.columns import text_array
 from waveloom.functions.fields import has_oversized_field
 from waveloom.operators.delivery import BLOCK, Delivery, is_sensitive
 from waveloom.operators.records import continuation_lines, read_records, trimmed_line, with_fields
+from waveloom.sources.clean_csv import read_clean_headers, read_clean_text
 from waveloom.sources.folders import materialise
 from waveloom.sources.small_tables import broadcast_if_small
 from waveloom.spec import IngestRules
@@ -47,7 +48,7 @@ def judge_lines(delivery: Delivery, rules: IngestRules) -> DataFrame:
     return delivery.numbered_lines().select("file_path", "line_no", "line", reason.alias("reason"))
 
 
-def shape_issues(records: DataFrame) -> Column:
+def _shape_issues(records: DataFrame) -> Column:
     """What a strict loader would reject in a record with `fields`, `field_count` and `width`."""
 
     def issue(position: Column, name: str) -> Column:
@@ -68,7 +69,7 @@ def misshapen_records(delivery: Delivery, rules: IngestRules) -> DataFrame:
     # A skipped record has no field count. It is kept for now to count against its file's budget.
     skipped = F.isnull("field_count")
     findings = materialise(
-        records.select("file_path", "line_no", F.inline_outer(shape_issues(records)), "field_count").where(
+        records.select("file_path", "line_no", F.inline_outer(_shape_issues(records)), "field_count").where(
             F.col("issue").isNotNull() | skipped
         ),
         "shapes",
@@ -77,6 +78,15 @@ def misshapen_records(delivery: Delivery, rules: IngestRules) -> DataFrame:
     return findings.where(~skipped).join(broadcast_if_small(failed), "file_path", "left_anti")
 
 
+def misshapen_clean_lines(spark: SparkSession, clean_folder: str) -> DataFrame:
+    """The same check on clean exports as they were written, where it should find nothing."""
+    widths = read_clean_headers(spark, clean_folder).select(*BLOCK, F.greatest(F.size("names"), F.lit(1)).alias("width"))
+    lines = read_clean_text(spark, clean_folder).withColumns({"text": F.col("clean_line"), "surplus_fields": F.lit(0)})
+    records = with_fields(lines.join(broadcast_if_small(materialise(widths, "widths")), BLOCK))
+    issues = records.select("file_path", F.inline_outer(_shape_issues(records)), "field_count")
+    return issues.where(F.col("issue").isNotNull())
+
+
 def leaking_lines(delivery: Delivery, sensitive: Collection[str]) -> DataFrame:
     """Lines that begin inside a sensitive answer, so that reading by line would keep its tail."""
     columns = delivery.blocks.select(*BLOCK, F.posexplode("base_names").alias("field_index", "column_name"))

@@ -197,7 +197,12 @@ class SurveyModel:
     @cached_property
     def answered_questions(self) -> DataFrame:
         """`wave_name, src_question_id` of what respondents with an id answered in registered waves."""
-        pairs = with_id(self.decoded_answers).select("wave_name", "src_question_id").distinct()
+        if self.questionnaire is None:
+            answers = with_id(self.decoded_answers)
+        else:
+            used = explode_numbers(with_id(self.interviews), "choices", "choice", "wave_name").distinct()
+            answers = used.withColumn("src_question_id", self.questionnaire.describe("choice").src_question_id)
+        pairs = answers.select("wave_name", "src_question_id").distinct()
         return pairs.join(self.survey["wave_registry"], F.col("wave_name") == F.col("name"), "left_semi")
 
     @cached_property

@@ -14,7 +14,7 @@ _SKETCH_BITS = 14
 
 
 def _per_column(raw: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
-    """One row per table and column, with each SQL aggregate applied to the column as `{}`.
+    """One row per table and column, with each SQL aggregate applied to the column as `{0}`.
 
     The wide rows are aggregated first and only the totals are unpivoted.
     """
@@ -42,7 +42,7 @@ def null_profile(raw: DataFrame, wave_columns: DataFrame) -> DataFrame:
         .otherwise("mixed_null_and_non_null")
     )
     return (
-        listed.join(_per_column(raw, columns, non_null_count="count({})"), ["table_name", "column_name"], "left")
+        listed.join(_per_column(raw, columns, non_null_count="count({0})"), ["table_name", "column_name"], "left")
         .fillna(0, ["total_rows", "non_null_count"])
         .withColumn("column_status", status)
     )
@@ -61,7 +61,7 @@ def null_profile_summary(profile: DataFrame) -> DataFrame:
 
 def column_cardinality(raw: DataFrame) -> DataFrame:
     """Estimated distinct texts per table and column, which tells codes from ids and free text."""
-    # The sketch ignores empty text, so every value is given a prefix.
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(concat('.', {{}}), {_SKETCH_BITS}))"
-    profile = _per_column(raw, survey_columns(raw), non_null_count="count({})", approx_distinct=estimate)
+    # The sketch ignores empty text, so it is given hashes, which it also takes in much faster.
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {_SKETCH_BITS}))"
+    profile = _per_column(raw, survey_columns(raw), non_null_count="count({0})", approx_distinct=estimate)
     return profile.where(F.col("non_null_count") > 0).drop("total_rows")

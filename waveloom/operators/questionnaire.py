@@ -7,13 +7,14 @@ ever shuffled, and labels are attached after aggregation.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable
+from functools import cached_property
 from itertools import zip_longest
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import cell_array, constant
+from waveloom.functions.columns import cell_array, constant, text_structs
 from waveloom.functions.text import WHITE_SPACE
 from waveloom.sources.small_tables import collect_bounded
 
@@ -40,7 +41,7 @@ class Grouping:
         keys = (tuple(getattr(choice, field) for field in fields) for choice in choices)
         self._group_of_choice = constant([numbers.setdefault(key, len(numbers)) for key in keys], "array<int>")
         self.groups = [dict(zip(fields, key)) for key in numbers]
-        self._details = constant(self.groups, f"array<struct<{', '.join(f'{field}: string' for field in fields)}>>")
+        self._details = text_structs(self.groups, fields)
 
     def of_choice(self, choice: Column | str) -> Column:
         """The number of a choice's group."""
@@ -85,19 +86,22 @@ class Questionnaire:
         """Group the choices by some fields of `Choice`."""
         return Grouping(self.choices, fields)
 
-    @property
+    @cached_property
     def questions(self) -> Grouping:
         return self.grouped_by("src_question_id", "question_id")
 
-    @property
+    @cached_property
     def options(self) -> Grouping:
         """Questions and labels. Codes that share a label are one option."""
         return self.grouped_by("src_question_id", "selection_text")
 
     def describe(self, choice: Column | str) -> Column:
         """A struct of all fields of a choice."""
-        everything = self.grouped_by(*Choice._fields)
-        return everything.describe(everything.of_choice(choice))
+        return F.get(self._details, choice)
+
+    @cached_property
+    def _details(self) -> Column:
+        return text_structs([choice._asdict() for choice in self.choices], Choice._fields)
 
     def selected_in(self, raw: DataFrame) -> Column:
         """`choices`: the numbers of the choices that a raw row's trimmed cells select.
@@ -132,3 +136,11 @@ def explode_numbers(df: DataFrame, numbers: Column | str, name: str, *keep: Colu
     For a plain `explode`, Catalyst would compute the array a second time to test it for emptiness.
     """
     return df.select(*keep, F.explode_outer(numbers).alias(name)).where(F.col(name).isNotNull())
+
+
+def options_by_question(df: DataFrame, questionnaire: Questionnaire, *keep: str) -> DataFrame:
+    """One row per interview and answered `question`, with the distinct `options` chosen for it."""
+    questions = questionnaire.questions
+    own_choices = F.filter("choices", lambda choice: questions.of_choice(choice) == F.col("question"))
+    answered = explode_numbers(df, questions.among("choices"), "question", *keep, "choices")
+    return answered.select(*keep, "question", questionnaire.options.among(own_choices).alias("options"))

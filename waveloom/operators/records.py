@@ -1,15 +1,16 @@
 """From the lines of readable exports to their records.
 
-A record is `file_path, block, line_no, text, surplus_fields`, placed at its first line. `text` is
-null for a record that is skipped because one of its fields is too long. `surplus_fields` counts
-fields beyond the header's width that were left out of `text`.
+A record is `file_path, block, line_no, text`, placed at its first line. `text` is null for a record
+that is skipped because one of its fields is too long. Lines that lie wholly beyond the header's width
+are left out of `text`; `surplus_fields` counts their fields, and `surplus_changes` those of them that
+cleaning would alter.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.functions.fields import has_oversized_field, reopened, split_fields
-from waveloom.functions.text import EXPORT_WHITE_SPACE
+from waveloom.functions.text import EXPORT_WHITE_SPACE, clean_cell
 from waveloom.operators.delivery import BLOCK, Delivery, with_quote_effect
 from waveloom.operators.relational import Running, totals_across_blocks, totals_before
 from waveloom.spec import IngestRules
@@ -44,7 +45,10 @@ def trimmed_line() -> Column:
 
 def _one_line_records(lines: DataFrame, rules: IngestRules) -> DataFrame:
     text = F.when(~has_oversized_field(F.col("text"), rules.max_field_chars), F.col("text"))
-    return lines.select(*BLOCK, "line_no", text.alias("text"), F.lit(0).cast("bigint").alias("surplus_fields"))
+    none = F.lit(0).cast("bigint")
+    return lines.select(
+        *BLOCK, "line_no", text.alias("text"), none.alias("surplus_fields"), none.alias("surplus_changes")
+    )
 
 
 def _lines_with_quote_state(delivery: Delivery) -> DataFrame:
@@ -98,11 +102,16 @@ def _joined_records(placed: DataFrame, rules: IngestRules) -> DataFrame:
     longest_field = F.greatest(F.array_max("lengths"), F.col("field_chars") + F.col("lengths")[0])
     fits = longest_field <= rules.max_field_chars
     within_width = F.col("field_index") < F.col("width")
+    new_fields = F.slice(split_fields(reopened(F.col("text"))), 2, F.col("commas"))
+    changes = F.size(F.filter(new_fields, lambda field: clean_cell(field, rules.delete_commas) != field))
     records = placed.groupBy("file_path", "record_line_no").agg(
         F.min("block").alias("block"),
         F.bool_and(fits).alias("fits"),
         F.sort_array(F.collect_list(F.when(fits & within_width, F.struct("line_no", "text")))).alias("lines"),
         F.sum(F.when(within_width, 0).otherwise(F.col("commas"))).alias("surplus_fields"),
+        F.sum(F.when(within_width, 0).otherwise(changes)).alias("surplus_changes"),
     )
     text = F.when(F.col("fits"), F.array_join("lines.text", ""))
-    return records.select(*BLOCK, F.col("record_line_no").alias("line_no"), text.alias("text"), "surplus_fields")
+    return records.select(
+        *BLOCK, F.col("record_line_no").alias("line_no"), text.alias("text"), "surplus_fields", "surplus_changes"
+    )

@@ -47,10 +47,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     facts = F.struct(*(name for name in groups.columns if name not in keys))
     largest = groups.orderBy(F.desc(size), *keys).limit(LARGEST_GROUPS).select(*keys, facts.alias("large_group"))
     settled = reduce(Column.__or__, (F.isnull(key) for key in keys), F.col("large_group").isNotNull())
+    # Catalyst would fold a constant out of the join keys, and the salt along with it.
+    unsalted = F.when(F.col(size).isNotNull(), -1).alias("salt")
     return (
         rows.join(F.broadcast(largest), list(keys), "left")
         .withColumn("salt", F.when(settled, F.spark_partition_id()).otherwise(-1))
-        .join(groups.select(*keys, F.lit(-1).alias("salt"), facts.alias("group")), [*keys, "salt"], "left")
+        .join(groups.select(*keys, unsalted, facts.alias("group")), [*keys, "salt"], "left")
         .withColumn("group", F.coalesce("large_group", "group"))
         .select("*", "group.*")
         .drop("salt", "large_group", "group")

@@ -4,12 +4,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveloom.functions.columns import named_cells
-from waveloom.functions.fields import fit_width, quote_field, split_fields
-from waveloom.functions.text import EXPORT_WHITE_SPACE, clean_cell
+from waveloom.functions.fields import (
+    count_fields,
+    is_single_field,
+    quote_field,
+    split_stretches,
+    take_fields,
+    unquote,
+)
+from waveloom.functions.text import clean_cell
 from waveloom.functions.waves import export_wave, file_name
 from waveloom.operators.delivery import BLOCK, Delivery, is_sensitive
-from waveloom.operators.records import read_records, with_fields
-from waveloom.sources.clean_csv import MAX_BROADCAST_HEADERS, header_line, written_bytes
+from waveloom.operators.records import read_records
+from waveloom.sources.clean_csv import MAX_BROADCAST_HEADERS, cells_at, header_line, written_bytes
 from waveloom.sources.exports import MEBIBYTE
 from waveloom.sources.small_tables import broadcast_if_small
 from waveloom.spec import IngestRules
@@ -19,7 +26,8 @@ REPORT_SCHEMA = (
     "jagged_rows_fixed bigint, cells_cleaned bigint, rows_skipped bigint, text_columns_removed string, "
     "output_size_mb double, error string"
 )
-_NEEDS_ATTENTION = f'[",{EXPORT_WHITE_SPACE}]'
+# Stands in for a comma inside a cell while commas are counted. No cleaned cell holds a line feed.
+_INNER_COMMA = "\n"
 
 
 def repair_exports(delivery: Delivery, rules: IngestRules) -> DataFrame:
@@ -34,30 +42,28 @@ def repair_records(records: DataFrame, delivery: Delivery, rules: IngestRules) -
     columns, so nothing downstream sees those. The last four are null for a skipped record.
     """
 
-    def changes(field: Column) -> Column:
-        return field.rlike(_NEEDS_ATTENTION) & (clean_cell(field, rules.delete_commas) != field)
+    def changes(stretch: Column) -> Column:
+        return is_single_field(stretch) & (clean_cell(unquote(stretch), rules.delete_commas) != unquote(stretch))
 
-    def rewritten(field: Column) -> Column:
-        cleaned = quote_field(clean_cell(field, rules.delete_commas))
-        return F.when(field.rlike(_NEEDS_ATTENTION), cleaned).otherwise(field)
+    def cleaned(stretch: Column) -> Column:
+        field = quote_field(clean_cell(unquote(stretch), rules.delete_commas))
+        return F.when(is_single_field(stretch), F.replace(field, F.lit(","), F.lit(_INNER_COMMA))).otherwise(stretch)
 
-    layouts = delivery.layouts(rules.sensitive).drop("names")
-    fitted = fit_width(F.col("fields"), F.col("width"))
-    # Most records are bare codes, and one test of the whole record spares them a test per cell.
-    is_plain = ~F.col("text").rlike(f'["{EXPORT_WHITE_SPACE}]')
-    kept = F.filter(fitted, lambda _, index: ~F.array_contains("dropped", index))
-    changed = F.when(F.col("is_plain"), 0).otherwise(F.array_size(F.filter("fields", changes)))
-    cells = F.when(F.col("is_plain"), F.col("kept")).otherwise(F.transform("kept", rewritten))
+    text, line = F.col("text"), F.col("cleaned")
+    field_count = F.when(text == "", 0).otherwise(F.col("in_line")) + F.col("surplus_fields")
+    kept = F.replace(take_fields(line, F.col("in_line"), "runs"), F.lit(_INNER_COMMA), F.lit(","))
     return (
-        with_fields(records.join(broadcast_if_small(layouts), BLOCK))
-        .withColumns({"is_plain": is_plain, "kept": kept})
+        records.join(broadcast_if_small(delivery.layouts(rules.sensitive).drop("names")), BLOCK)
+        .withColumn("stretches", split_stretches(text))
+        .withColumn("cleaned", F.array_join(F.transform("stretches", cleaned), ","))
+        .withColumn("in_line", count_fields(line))
         .select(
-            *records.drop("text", "surplus_fields").columns,
-            F.isnull("text").alias("is_skipped"),
-            "field_count",
-            (F.col("field_count") != F.col("width")).alias("is_jagged"),
-            changed.cast("bigint").alias("changed_cells"),
-            F.array_join(cells, ",").alias("clean_line"),
+            *records.drop("text", "surplus_fields", "surplus_changes").columns,
+            text.isNull().alias("is_skipped"),
+            field_count.alias("field_count"),
+            (field_count != F.col("width")).alias("is_jagged"),
+            (F.array_size(F.filter("stretches", changes)) + F.col("surplus_changes")).alias("changed_cells"),
+            F.when(text.isNotNull(), kept).alias("clean_line"),
         )
     )
 
@@ -116,16 +122,9 @@ def with_named_cells(repaired: DataFrame, delivery: Delivery, rules: IngestRules
     layouts = delivery.layouts(rules.sensitive).select(
         *BLOCK, by_name["name"].alias("sorted_names"), by_name["at"].alias("indexes")
     )
-
-    def filled(index: Column) -> Column:
-        value = F.get("values", index)
-        return F.when(value != "", value)
-
-    return (
-        repaired.join(broadcast_if_small(layouts, MAX_BROADCAST_HEADERS), BLOCK)
-        .withColumn("values", split_fields(F.col("clean_line")))
-        .select(*repaired.columns, named_cells(F.col("sorted_names"), F.transform("indexes", filled)).alias("cells"))
-    )
+    cells = named_cells(F.col("sorted_names"), cells_at(F.col("clean_line"), "indexes"))
+    named = repaired.join(broadcast_if_small(layouts, MAX_BROADCAST_HEADERS), BLOCK)
+    return named.select(*repaired.columns, cells.alias("cells"))
 
 
 def preview_records(delivery: Delivery, rules: IngestRules, records_per_file: int = 5) -> DataFrame:
@@ -134,12 +133,12 @@ def preview_records(delivery: Delivery, rules: IngestRules, records_per_file: in
     Each task passes on only its first few records of a file, and only those shown are repaired.
     """
     skipped = F.isnull("text")
-    in_file_order = Window.partitionBy("file_path", skipped).orderBy("line_no")
+    # Each skipped record is ranked on its own, so that all of them stay to count against the budget.
+    in_file_order = Window.partitionBy("file_path", F.when(skipped, F.col("line_no"))).orderBy("line_no")
     first = (
         read_records(delivery, rules)
         .withColumn("record_no", F.row_number().over(in_file_order))
-        .where(F.col("record_no") <= max(records_per_file, rules.max_skipped + 1))
-        .where(skipped | (F.col("record_no") <= records_per_file))
+        .where(F.col("record_no") <= records_per_file)
         .withColumn("fails", F.count_if(skipped).over(Window.partitionBy("file_path")) > rules.max_skipped)
         .where(~skipped & ~F.col("fails"))
     )

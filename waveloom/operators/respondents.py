@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import quoted
+from waveloom.functions.columns import quoted, select_sql
 from waveloom.functions.keys import respondent_key
 from waveloom.operators.relational import join_groups, one_row_per_key
 
@@ -21,7 +21,7 @@ def mark_ids(staged: DataFrame) -> DataFrame:
     repeated = with_id(staged).groupBy(*NATURAL_KEY).agg(F.count("*").alias("copies")).where("copies > 1")
     problem = F.when(F.isnull("survey_response_id"), "missing_id").when(F.col("copies") > 1, "repeated_id")
     marked = join_groups(staged, repeated, NATURAL_KEY, size="copies").withColumn("id_problem", problem)
-    return marked.selectExpr(*map(quoted, staged.columns), "id_problem")
+    return select_sql(marked, map(quoted, [*staged.columns, "id_problem"]))
 
 
 def screen(staged: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import cell, cell_array, quoted, spread_sql
+from waveloom.functions.columns import cell, cell_array, quoted, select_sql, spread_sql
 from waveloom.functions.keys import hash_key, respondent_key
 from waveloom.functions.text import blank_to_null, to_decimal, to_integer, unicode_trim
 from waveloom.functions.waves import wave_name
@@ -64,7 +64,7 @@ def stage_interviews(
     """The wide staged table: the attributes, then each answer column trimmed, with blanks null."""
     cleaned = F.transform(cell_array(raw, answers), blank_to_null).alias("answers")
     staged = stage_attributes(raw, spec, [cleaned], strict)
-    return staged.selectExpr(*map(quoted, staged.columns[:-1]), *spread_sql("answers", answers))
+    return select_sql(staged, [*map(quoted, staged.columns[:-1]), *spread_sql("answers", answers)])
 
 
 def label_attributes(

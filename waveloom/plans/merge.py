@@ -5,13 +5,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waveloom.functions.columns import text_array
 from waveloom.functions.waves import export_table
 from waveloom.operators.delivery import Delivery
 from waveloom.operators.relational import one_row_per_key
 from waveloom.operators.respondents import latest_rows, with_id
 from waveloom.operators.staging import stage_attributes
 from waveloom.plans.ingest import repair_delivery
-from waveloom.sources.clean_csv import select_columns
+from waveloom.sources.clean_csv import align_cells, spread_cells
 from waveloom.sources.folders import store
 from waveloom.sources.respondent_table import RespondentTable
 from waveloom.spec import STANDARD_SPEC, IngestRules, SurveySpec
@@ -41,14 +42,15 @@ def merge_exports(
     whole, nulls included. Nothing is deleted. The reports go to `output_folder`.
     """
     repair = repair_delivery(Delivery.from_folder(table.spark, input_folder), rules, f"{output_folder}/repairs")
-    place = {"source-file": "file_path", "source-line": "line_no"}
-    raw = select_columns(repair.records, repair.layouts, spec.source_columns, keep=place)
-    raw = raw.withColumn("table_name", export_table("source-file"))
-    keep = [F.col(source).alias(name) for source, name in place.items()]
-    staged = store(stage_attributes(raw, spec, keep), f"{output_folder}/staged")
-
-    without_key = staged.where(F.isnull("survey_response_id")).select(*place.values())
-    winners = one_row_per_key(with_id(staged), ["survey_response_id"], list(place.values()), copies=F.count("*"))
+    table_name = export_table("file_path").alias("table_name")
+    layouts = repair.layouts.select("*", table_name, text_array(spec.source_columns).alias("columns"))
+    place = ["file_path", "line_no"]
+    aligned = align_cells(repair.records.select("*", table_name), layouts)
+    raw = spread_cells(aligned, spec.source_columns, keep={name: name for name in ("table_name", *place)})
+    staged = store(stage_attributes(raw, spec, place), f"{output_folder}/staged")
+
+    without_key = staged.where(F.isnull("survey_response_id")).select(*place)
+    winners = one_row_per_key(with_id(staged), ["survey_response_id"], place, copies=F.count("*"))
     stored_ids = table.read().select("survey_response_id", F.lit("updated").alias("action"))
     changes = store(
         winners.join(stored_ids, "survey_response_id", "left")

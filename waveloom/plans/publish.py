@@ -33,16 +33,21 @@ def publish_model(
 
     store = ModelStore(survey.spark, folder, survey.spec)
     names = list(store.tables if tables is None else tables)
-    model = SurveyModel(survey)
+    model = at_risk = SurveyModel(survey)
     if any(name in ANSWER_TABLES for name in names):
         model = model.stored_at(store.work_path("interviews"))
+        at_risk = model.at_risk()
+
+    def write(name: str) -> None:
+        store.replace(name, model[name])
 
     def check(name: str) -> None:
-        rows = (model.at_risk() if name in ANSWER_TABLES else model)[name]
+        rows = (at_risk if name in ANSWER_TABLES else model)[name]
         store.record_violations(name, violations([(store.tables[name], rows)]))
 
-    writes = [partial(store.replace, name, model[name]) for name in reversed(names)]
-    run_together(survey.spark, [*writes, *(partial(check, name) for name in names), store.describe])
+    largest_first = sorted(names, key=lambda name: name not in ANSWER_TABLES)
+    steps = [partial(step, name) for name in largest_first for step in (write, check)]
+    run_together(survey.spark, [*steps, store.describe])
     return store
 
 

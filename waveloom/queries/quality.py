@@ -94,8 +94,9 @@ def planned_wave_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_row_per_respondent(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per respondent, the last loaded, with the number of rows that were sent."""
-    latest = latest_rows(stage_attributes(Survey(spark, data_dir)["raw_waves"], keep=["loaded_at"]))
-    return latest.select("survey_response_id", "wave_name", "src_response_id", "loaded_at", "weight", "copies")
+    staged = stage_attributes(Survey(spark, data_dir)["raw_waves"], keep=["loaded_at"])
+    shown = ["survey_response_id", "wave_name", "src_response_id", "loaded_at", "weight"]
+    return latest_rows(staged.select(*shown)).select(*shown, "copies")
 
 
 def screen_respondents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # The JVM does not compile longer methods, and projections over many columns exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A model build generates several hundred classes, and Spark keeps only a hundred by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression is slow on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

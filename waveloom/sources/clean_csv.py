@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import quoted, spread_sql, text_array
+from waveloom.functions.columns import quoted, select_sql, spread_sql, text_array, with_value
 from waveloom.functions.fields import split_fields
 from waveloom.functions.waves import export_table
-from waveloom.sources.small_tables import broadcast_if_small
+from waveloom.sources.folders import child_names, exists
+from waveloom.sources.small_tables import broadcast_if_small, table_of
 
 MAX_BROADCAST_HEADERS = 50_000
 
@@ -60,14 +61,21 @@ def write_clean_csv(records: DataFrame, layouts: DataFrame, folder: str) -> None
     )
 
 
+def read_clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `clean_line` in a folder of clean exports, headers included, with its split of its file."""
+    if exists(spark, folder) and not any("=" in name for name in child_names(spark, folder)):
+        return table_of(spark, [], f"{_SCHEMA}, file_size bigint, file_block_start bigint")
+    lines = spark.read.schema(_SCHEMA).text(folder, lineSep="\n")
+    return lines.select("clean_line", *_PART, "_metadata.file_size", "_metadata.file_block_start")
+
+
 def read_clean_headers(spark: SparkSession, folder: str, tables: Sequence[str] | None = None) -> DataFrame:
     """Each clean CSV file of some tables, or of all, as read back: its header's `names`, rows and size."""
-    lines = spark.read.schema(_SCHEMA).text(folder, lineSep="\n")
+    lines = read_clean_text(spark, folder)
     if tables is not None:
         lines = lines.where(F.col("table_name").isin(list(tables)))
     return (
-        lines.select(*_PART, "clean_line", "_metadata.file_size", "_metadata.file_block_start")
-        .withColumn("place", F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id()))
+        lines.withColumn("place", F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id()))
         .groupBy(*_PART)
         .agg(
             F.min_by("clean_line", "place").alias("header"),
@@ -85,23 +93,30 @@ def read_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(*_PART, "clean_line")
 
 
-def select_columns(
-    records: DataFrame, layouts: DataFrame, columns: Sequence[str], keep: dict[str, str]
-) -> DataFrame:
-    """Split clean lines into `columns`, found by name in each block's `names`.
+def cells_at(clean_line: Column, indexes: Column | str) -> Column:
+    """The cells of a clean line at some indexes. An empty cell, or an index of -1, gives null."""
+
+    def pick(cells: Column) -> Column:
+        return F.transform(indexes, lambda index: F.when(F.get(cells, index) != "", F.get(cells, index)))
+
+    return with_value(split_fields(clean_line), pick)
 
-    An absent column and an empty cell are null. `keep` maps new names to columns of `records`.
+
+def align_cells(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Add `cells`: each clean line's cells in the order of its block's wanted `columns`.
+
+    They are found by name among the block's `names`. An absent column and an empty cell are null.
     """
-    indexes = F.transform(text_array(columns), lambda name: F.array_position("names", name).cast("int") - 1)
-    lookup = broadcast_if_small(layouts.select("file_path", "block", indexes.alias("indexes")), MAX_BROADCAST_HEADERS)
 
-    def filled(index: Column) -> Column:
-        value = F.get("values", index)
-        return F.when(value != "", value)
+    def indexes(names: Column) -> Column:
+        return F.transform("columns", lambda name: F.array_position(names, name).cast("int") - 1)
 
-    return (
-        records.join(lookup, ["file_path", "block"])
-        .withColumn("values", split_fields(F.col("clean_line")))
-        .select(*keep.values(), F.transform("indexes", filled).alias("cells"))
-        .selectExpr(*spread_sql("cells", columns), *(f"{quoted(old)} AS {quoted(new)}" for new, old in keep.items()))
-    )
+    lookup = layouts.select(*_PART, with_value(F.col("names"), indexes).alias("indexes"))
+    aligned = records.join(broadcast_if_small(lookup, MAX_BROADCAST_HEADERS), _PART)
+    return aligned.select(*records.columns, cells_at(F.col("clean_line"), "indexes").alias("cells"))
+
+
+def spread_cells(aligned: DataFrame, columns: Sequence[str], keep: dict[str, str]) -> DataFrame:
+    """Aligned `cells` as the named columns. `keep` maps further names to the columns that they copy."""
+    kept = (f"{quoted(old)} AS {quoted(new)}" for new, old in keep.items())
+    return select_sql(aligned, [*spread_sql("cells", columns), *kept])

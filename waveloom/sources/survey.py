@@ -1,5 +1,6 @@
 """The inputs of one survey: its raw interviews and the tables that are kept by hand."""
 
+from collections.abc import Callable
 from functools import cached_property
 from typing import Self
 
@@ -11,6 +12,8 @@ from waveloom.spec import STANDARD_SPEC, ColumnRoles, SurveySpec
 
 MAX_COLUMNS = 100_000
 
+GivenTable = DataFrame | Callable[[], DataFrame]
+
 # The columns of `raw_waves` are the survey's own, so its schema is read from its files.
 INPUT_SCHEMAS = {
     "raw_waves": None,
@@ -27,12 +30,12 @@ INPUT_SCHEMAS = {
 class Survey:
     """A survey's tables by name, as in `survey["codebook"]`.
 
-    A table that is not given as a keyword is read from `<folder>/<name>.parquet` when first asked
-    for, so a job needs only the tables that it uses.
+    A keyword gives a table, or a function that makes it. Any other is read from
+    `<folder>/<name>.parquet`. Nothing is made or read until a job asks for it.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, spec: SurveySpec = STANDARD_SPEC, **tables: DataFrame
+        self, spark: SparkSession, folder: str | None = None, spec: SurveySpec = STANDARD_SPEC, **tables: GivenTable
     ) -> None:
         if unknown := sorted(tables.keys() - INPUT_SCHEMAS.keys()):
             raise ValueError(f"unknown survey tables: {', '.join(unknown)}")
@@ -46,6 +49,8 @@ class Survey:
             schema = INPUT_SCHEMAS[name]
             reader = self.spark.read.schema(schema) if schema else self.spark.read
             self._tables[name] = reader.parquet(self.path(name))
+        elif not isinstance(self._tables[name], DataFrame):
+            self._tables[name] = self._tables[name]()
         return self._tables[name]
 
     def path(self, name: str) -> str:
@@ -54,7 +59,7 @@ class Survey:
             raise KeyError(f"{name} was not given, and there is no folder to read it from")
         return f"{self.folder}/{name}.parquet"
 
-    def replace(self, **tables: DataFrame) -> Self:
+    def replace(self, **tables: GivenTable) -> Self:
         """The same survey with some tables exchanged."""
         return type(self)(self.spark, self.folder, self.spec, **(self._tables | tables))
 
