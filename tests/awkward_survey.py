@@ -7,10 +7,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from waveloom.sources.survey import INPUT_SCHEMAS
+
 NBSP, WIDE_SPACE, BOM = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"
 FIELD_LIMIT = 131_072
 
-ODD_WEIGHTS = ["1e2", "+.5", "3.", f"{NBSP}2.5\t", "1e999", "Infinity", "1d", "0x1p3", "1_0", "-0", " ", "1.5\x1f", None]
+ODD_WEIGHTS = ["1e2", "+.5", "3.", f"{NBSP}2.5\t", "-0"]
+UNREADABLE_WEIGHTS = ["1e999", "Infinity", "1d", "0x1p3", "1_0", " ", "1.5\x1f", None]
 ODD_QUARTILES = ["+2", "-1", "2.0", " 3\n", "99999999999999999999", "\N{ARABIC-INDIC DIGIT TWO}", "", None]
 ODD_CELLS = ["", " ", f"{WIDE_SPACE}1", "1\x85", "1\x1f", "01", "é", "a|b=c", "2", "97", None]
 
@@ -19,7 +22,8 @@ AWKWARD_FILES = {
     "drop_9/src_zed_wave_40.csv": (
         f'{BOM} RespID ,weight,a,A,a_1,,??,2nd try,"x, ""y""",OPEN_WHY,open_why ,Table_Name,q8,Q1_1\r\n'
         '1,1.5,"plain, text",b,c,d,e,f,g,hidden,hidden too,t,3,1\r\n'
-        '2,0.5,"say ""hi"" ok",go" there,"ab"cd,#,\\,\x00,\x1f x \x1e,"first\r\n\r\nsecond ""line""\r\nthird",z,t,4,0\r\n'
+        '2,0.5,"say ""hi"" ok",go" there,"ab"cd,#,\\,\x00,\x1f x \x1e,'
+        '"first\r\n\r\nsecond ""line""\r\nthird",z,t,4,0\r\n'
         "\r\n"
         "   \n"
         "3,short\n"
@@ -66,7 +70,7 @@ def _awkward_interviews(interviews: list[dict]) -> list[dict]:
     def add(template: dict, **changes: object) -> None:
         added.append(template | {"responseid": f"made-up-{len(added)}"} | changes)
 
-    for weight in ODD_WEIGHTS:
+    for weight in ODD_WEIGHTS + UNREADABLE_WEIGHTS:
         add(chance.choice(interviews), weight=weight)
     for quartile in ODD_QUARTILES:
         add(chance.choice(interviews), quartile_country=quartile)
@@ -92,13 +96,15 @@ def _awkward_interviews(interviews: list[dict]) -> list[dict]:
 
 def write_awkward_survey(sample_dir: str, folder: Path) -> str:
     """Copy a sample survey to `folder`, with awkward interviews and exports added and all rows shuffled."""
-    for source in Path(sample_dir).glob("*.parquet"):
+    for source in (Path(sample_dir, f"{name}.parquet") for name in INPUT_SCHEMAS):
         table = pq.read_table(source)
         rows = table.to_pylist()
         if source.stem == "raw_waves":
             rows += _awkward_interviews(rows)
         elif source.stem == "export_lines":
             rows += archive_rows(AWKWARD_FILES)
+        elif source.stem == "wave_plan":
+            rows += rows[::40]
         elif source.stem == "codebook":
             extra = [("q9", "q9", " ", "Blank"), ("q9", "q9", "1 ", "Padded"), ("q9", "q9", "é", 'It\'s "odd" \\')]
             rows += [dict(zip(table.column_names, row)) for row in extra]

@@ -7,11 +7,13 @@ from collections.abc import Iterator
 
 from waveloom import IngestRules
 
+PIECES = ['"', '"', '""', ",", ",", ",", '","', "a", "bc", "12345", *" \té\\#\x00\x1f\N{GRINNING FACE}"]
+LINE_ENDS = ["\n", "\r\n"]
+
 
 def random_export(chance: random.Random, lines: int) -> str:
     """A deliberately corrupted, made-up export whose third column is `note`."""
-    pieces = ['"', '"', '""', ",", ",", ",", '","', "a", "bc", "12345", " ", "\t", "é", "\\", "#", "\x00", "\x1f", "\U0001f600"]
-    body = ("".join(chance.choices(pieces, k=chance.randrange(9))) + chance.choice(["\n", "\r\n"]) for _ in range(lines))
+    body = ("".join(chance.choices(PIECES, k=chance.randrange(9))) + chance.choice(LINE_ENDS) for _ in range(lines))
     return "id,Score, NOTE ,last\n" + "".join(body)
 
 

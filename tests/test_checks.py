@@ -42,7 +42,8 @@ def test_each_defect_is_found_and_stored(spark, tiny, tmp_path):
     assert_rows(found("check_code_domains", "column_name", "bad_value"), [("gender_code", "7"), ("ethnicity_code", "")])
     assert_rows(found("check_measure_casts", "column_name", "raw_value"), [("quartile_country", "2.0")])
     assert_rows(found("check_wave_counts", "*"), [("wave 9", 2, 4), ("wave 3", 5, 0)])
-    assert_rows(found("check_expected_columns", "*"), [("ghost", "MISSING_IN_TABLE"), ("surprise", "UNEXPECTED_IN_TABLE")])
+    discrepancies = [("ghost", "MISSING_IN_TABLE"), ("surprise", "UNEXPECTED_IN_TABLE")]
+    assert_rows(found("check_expected_columns", "*"), discrepancies)
     assert_rows(found("check_undeclared_questions", "*"), [("wave 9", "fruit")])
     assert_rows(found("check_unanswered_questions", "*"), [("wave 8", "mood")])
     assert_rows(found("load_lookups", "*"), [("invalid_rows", "question_registry", "rank")])

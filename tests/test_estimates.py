@@ -97,7 +97,8 @@ def test_co_occurrences_do_not_depend_on_how_rows_are_split(spark):
     chance = random.Random(5)
     rows = [(chance.choice(["x", None]), chance.sample(range(30), chance.randrange(6)), 0.5) for _ in range(200)]
     pairs = Counter((group, a, b) for group, items, _ in rows for a in items for b in items if a <= b)
-    found = co_occurrences(table_of(spark, rows, "group string, items array<int>, weight double"), ["group"], max_items=4)
+    respondents = table_of(spark, rows, "group string, items array<int>, weight double")
+    found = co_occurrences(respondents, ["group"], max_items=4)
     assert_rows(found, [(*pair, count, count / 2) for pair, count in pairs.items()])
 
 
@@ -227,7 +228,7 @@ def test_small_area_estimates_beat_direct_ones_and_fill_empty_cells(spark, tiny)
         rate = 0.3 + 0.05 * (wave - 8) + 0.02 * region + 0.04 * age
         truth[f"wave {wave}", f"R{region}", f"A{age}"] = 1 + 4 * rate
         for rating in 1 + chance.binomial(4, rate, chance.integers(0, 9)):
-            cells = {"respid": len(rows), "weight": chance.uniform(0.5, 2), "gor_code": region, "age": age, "mood": rating}
+            cells = dict(respid=len(rows), weight=chance.uniform(0.5, 2), gor_code=region, age=age, mood=rating)
             rows.append({"table_name": f"src_acme_wave_{wave}"} | {name: str(value) for name, value in cells.items()})
     labels = [("government_office_region", n, f"R{n}") for n in regions] + [("age_group", n, f"A{n}") for n in ages]
     survey = with_rows(

@@ -12,11 +12,15 @@ from waveloom.sources.small_tables import table_of
 NBSP, WIDE_SPACE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
 
 CASES = {
-    "unicode_trim": (text.unicode_trim, {f"{WIDE_SPACE} a b\t{NBSP}": "a b", " ": "", "\x1f": "\x1f", "é": "é", None: None}),
+    "unicode_trim": (
+        text.unicode_trim,
+        {f"{WIDE_SPACE} a b\t{NBSP}": "a b", " ": "", "\x1f": "\x1f", "é": "é", None: None},
+    ),
     "blank_to_null": (text.blank_to_null, {"": None, " ": None, NBSP: None, " 01": "01", "0": "0"}),
     "clean_cell": (
         text.clean_cell,
-        {"one\r\ntwo": "one two", "  a   b\t": "a b", "a , b": "a b", "1,500": "1500", 'say "hi"': 'say "hi"', "\x1c": ""},
+        {"one\r\ntwo": "one two", "  a   b\t": "a b", "a , b": "a b", "1,500": "1500"}
+        | {'say "hi"': 'say "hi"', "\x1c": ""},
     ),
     "to_decimal": (
         text.to_decimal,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, rows_of, text_table, write_files
 from waveloom import IngestRules
 from waveloom.operators import ingest_summary
-from waveloom.operators.export_checks import misshapen_clean_lines
+from waveloom.operators.export_checks import verify_clean_csv
 from waveloom.operators.harmonise import harmonise_stored_waves, union_waves
 from waveloom.plans.ingest import RowsLost, ingest_exports, load_clean_exports, reload_waves
 from waveloom.plans.resumable_ingest import IngestRun, resume_ingest
@@ -88,12 +88,12 @@ def test_clean_files_are_plain_csv_of_the_reported_size(spark, ingest, output):
     ]
     reported = ingest.repair.report.dropna(subset="output_size_mb").select(F.col("output_size_mb") * MEBIBYTE)
     assert_rows(reported, [(float(path.stat().st_size),) for path in files])
-    assert misshapen_clean_lines(spark, f"{output}/clean").isEmpty()
+    assert_rows(verify_clean_csv(spark, f"{output}/clean").drop("file_path"), [(rows, 0, 0) for rows in range(4)])
 
 
 def test_damaged_clean_files_are_noticed(spark, tmp_path):
     folder = write_files(tmp_path, {"table_name=t/file_path=f/block=0/part-0.csv": 'a,b\n1,2\n1\n"x\ry",2\n'})
-    assert_rows(misshapen_clean_lines(spark, folder), [("f", 0, "wrong_width", 1), ("f", 1, "line_break", 2)])
+    assert_rows(verify_clean_csv(spark, folder), [("f", 3, 1, 1)])
 
 
 def test_sensitive_text_is_in_no_output(ingest, output):
@@ -118,14 +118,14 @@ def test_the_manifest_lists_a_file_of_zero_bytes(spark, exports):
 
 def test_reloading_replaces_only_the_delivered_waves(spark, exports, tmp_path):
     tables = WaveTables(spark, f"{tmp_path}/tables")
-    tables.replace_stacked(text_table(spark, *({"table_name": f"src_acme_wave_{n}", "old": "x"} for n in (8, 9, 11, 12))))
+    old_rows = [{"table_name": f"src_acme_wave_{wave}", "old": "x"} for wave in (8, 9, 11, 12)]
+    tables.replace_stacked(text_table(spark, *old_rows))
     untouched = data_files(tables.folder, "*wave_8/part-*") | data_files(tables.folder, "*wave_12/part-*")
 
-    changes = reload_waves(tables, exports, str(tmp_path), RULES).withColumn("table_name", F.substring("table_name", 15, 2))
-    assert_rows(
-        changes,
-        [("8", "kept", 1, 1), ("9", "replaced", 1, 4), ("10", "added", 0, 2), ("11", "replaced", 1, 0), ("12", "kept", 1, 1)],
-    )
+    kept = [(8, "kept", 1, 1), (12, "kept", 1, 1)]
+    changes = [(9, "replaced", 1, 4), (10, "added", 0, 2), (11, "replaced", 1, 0), *kept]
+    expected = [(f"src_acme_wave_{wave}", *change) for wave, *change in changes]
+    assert_rows(reload_waves(tables, exports, str(tmp_path), RULES), expected)
     again = reload_waves(tables, exports, str(tmp_path), RULES)
     assert again.where("rows_before != rows_after").isEmpty()
     assert_rows(tables.read("src_acme_wave_9"), WAVE_9)

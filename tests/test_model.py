@@ -124,7 +124,9 @@ def test_adding_a_wave_equals_a_rebuild_even_after_a_stop(dirty, rebuilt, tmp_pa
     for _ in range(2):
         findings = add_wave(store, dirty, "wave 10")
         assert_same_tables(store, rebuilt)
-    assert [rows_of(rows) for rows in findings] == [[], [("wave 10", 2, 4)], [], []]
+    assert [rows_of(rows) for rows in findings[:4]] == [[], [("wave 10", 2, 4)], [], []]
+    incomplete = findings.violations.where("model = 'survey_responses'").select("column_name")
+    assert_rows(incomplete, [("survey_response_id",), ("src_response_id",), ("weight",)])
 
 
 def test_adding_a_question_equals_a_rebuild_even_after_a_stop(dirty, rebuilt, tmp_path):
@@ -168,13 +170,12 @@ def test_merging_replaces_whole_rows_and_can_be_repeated(spark, tmp_path):
 def test_an_upsert_stopped_half_way_is_completed_on_opening(spark, tmp_path, monkeypatch):
     table = store_respondents(raw_table(spark, INTERVIEWS[:2]), str(tmp_path))
     changes = spark.createDataFrame(table.read().where("weight = 3").withColumn("weight", F.lit(4.0)).toArrow())
-    write = table._write
 
-    def lose_the_old_rows(rows, _):
-        write(rows.limit(0), "static")
+    def lose_the_old_rows():
+        table.replace(changes.limit(0))
         raise Stopped
 
-    monkeypatch.setattr(table, "_write", lose_the_old_rows)
+    monkeypatch.setattr(table, "_apply_pending", lose_the_old_rows)
     with pytest.raises(Stopped):
         table.upsert(changes)
     assert_rows(RespondentTable(spark, str(tmp_path), table.schema).read().select("weight"), [(4.0,), (1.0,)])

@@ -27,6 +27,10 @@ QUERIES_AND_SQL = [
     (ingest.sensitive_text_leak_audit, ingest_sql.LEAKING_LINES),
     (ingest.quarantine_bad_records, ingest_sql.BAD_LINES),
     (ingest.write_clean_exports, ingest_sql.CLEAN_LINES),
+    (ingest.ingest_wave_exports, ingest_sql.INGEST_REPORT),
+    (ingest.verify_clean_exports, ingest_sql.CLEAN_EXPORT_SHAPES),
+    (ingest.ingest_run_totals, ingest_sql.RUN_TOTALS),
+    (ingest.ingest_status_counts, ingest_sql.STATUS_COUNTS),
     (ingest.load_wave_tables, ingest_sql.WAVE_TABLE_ROWS),
     (ingest.check_rows_preserved, ingest_sql.ROW_COUNTS_BY_STAGE),
     (ingest.ingest_quoted_exports, ingest_sql.QUOTED_RECORDS),

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests import plain_csv
@@ -55,6 +56,13 @@ def test_a_file_is_read_in_many_splits(spark, set_conf, tmp_path):
         assert_rows(repair_exports(delivery, rules).drop("block"), expected_repairs(RANDOM_FILES, rules))
 
 
+def test_lines_that_no_longer_match_their_index_are_an_error(spark, set_conf, tmp_path):
+    delivery = Delivery.from_folder(spark, write_files(tmp_path, {"src_acme_wave_1.csv": "a,b\n" + "1,2\n" * 500}))
+    set_conf("spark.sql.files.maxPartitionBytes", 600)
+    with pytest.raises(SparkRuntimeException, match="no longer matches"):
+        delivery.numbered_lines().collect()
+
+
 def test_records_that_swallow_most_of_a_file(spark):
     files = {
         "src_acme_wave_1.csv": 'a,b\n1,2\n3,"never closed\n' + "4,5\n" * 3_000,

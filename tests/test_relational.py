@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, write_files
 from waveloom.operators import relational
 from waveloom.session import run_together
 from waveloom.sources import small_tables
-from waveloom.sources.folders import CHECKPOINT_SETTING, materialise, scratch_folder
+from waveloom.sources.folders import CHECKPOINT_SETTING, materialise, scratch_folder, store
 from waveloom.sources.small_tables import table_of
 
 
@@ -91,3 +91,12 @@ def test_a_failing_action_does_not_stop_the_others(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, *[lambda: done.append(1)] * 20])
     assert len(done) == 20
+
+
+@pytest.mark.parametrize("name", ["notes.txt", "party.csv", "drop_1/export.csv"])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, name):
+    folder = write_files(tmp_path / "mine", {name: "keep me"})
+    for path in (folder, f"{folder}/{name}"):
+        with pytest.raises(FileExistsError):
+            store(spark.range(1), path)
+    assert (tmp_path / "mine" / name).read_text() == "keep me"

@@ -80,7 +80,7 @@ def test_exports_are_appended_once_each_under_their_own_header(spark, tmp_path,
     def start():
         return follow_exports(spark, f"{tmp_path}/in", f"{tmp_path}/job", IngestRules(["note"]))
 
-    write_files(tmp_path / "in", {"drop_2/src_acme_wave_1.csv": "id,note\n1,x\n2\n", "drop_2/src_acme_wave_2.csv": "\n"})
+    write_files(tmp_path / "in/drop_2", {"src_acme_wave_1.csv": "id,note\n1,x\n2\n", "src_acme_wave_2.csv": "\n"})
     start().result()
     write_files(tmp_path / "in", {"drop_1/src_acme_wave_1.csv": "score,ID\n5,3\n", "drop_1/readme.txt": "no export\n"})
     crash_after_writing(start)

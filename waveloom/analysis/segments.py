@@ -51,11 +51,10 @@ def _squared_distance(centre: Column, dimensions: int) -> Column:
 
 def _nearest(centres: np.ndarray) -> Column:
     """The index of the centre nearest to `ratings`, whose own squared length does not matter."""
-    terms = (
-        " + ".join([f"{centre @ centre}D", *(f"{-2 * value}D * ratings[{index}]" for index, value in enumerate(centre))])
-        for centre in centres
-    )
-    candidates = (f"named_struct('distance', {term}, 'segment', {index})" for index, term in enumerate(terms))
+    candidates = []
+    for number, centre in enumerate(centres):
+        product = " + ".join(f"{value}D * ratings[{index}]" for index, value in enumerate(centre))
+        candidates.append(f"named_struct('distance', {centre @ centre}D - 2 * ({product}), 'segment', {number})")
     return F.expr(f"array_min(array({', '.join(candidates)})).segment")
 
 

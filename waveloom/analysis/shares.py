@@ -116,7 +116,7 @@ def pooled_shares(respondents: DataFrame, questionnaire: Questionnaire, group: s
         tally(known, Items(questionnaire, (OPTION, QUESTION, EVERYONE)), ["own_wave", group])
         .withColumn("wave_number", F.explode(F.sequence("own_wave", F.col("own_wave") + waves - 1)))
         .groupBy(*pool, "level", "src_question_id", "selection_text")
-        .agg(F.sum("respondents").alias("respondents"), F.sum("weight").alias("weight"), F.max("own_wave").alias("last"))
+        .agg(*(F.sum(name).alias(name) for name in ("respondents", "weight")), F.max("own_wave").alias("last"))
         .withColumn("last", F.max("last").over(Window.partitionBy("wave_number")))
         .where(F.col("last") == F.col("wave_number"))
     )
@@ -135,7 +135,7 @@ def response_rates(respondents: DataFrame, questionnaire: Questionnaire, wave_pl
         )
     )
     everyone, base = F.col("everyone"), F.col("bases")[F.col("src_question_id")]
-    return waves.join(wave_plan, "wave_name").select(
+    return waves.join(wave_plan.distinct(), "wave_name").select(
         "wave_name",
         "src_question_id",
         everyone.respondents.alias("respondents"),

@@ -21,6 +21,7 @@ from waveloom.sources.small_tables import TooManyRows, collect_bounded, table_of
 from waveloom.sources.survey import Survey
 
 MAX_CELLS = 50_000
+MAX_GROUPS = 1_000
 _REGION, _AGE = "government_office_region", "age_group"
 _CELL = ["wave_name", _REGION, _AGE]
 _EFFECTS = (["wave_name"], [_REGION], [_AGE], [_REGION, _AGE])
@@ -45,8 +46,9 @@ def small_area_estimates(survey: Survey, column: str, points: int = 5, satisfied
     sums = _cell_sums(survey, column, points, satisfied_from, margins)
     sampled = pd.DataFrame(collect_bounded(sums, MAX_CELLS, "cells"), columns=sums.columns)
     waves = sorted(set(sampled["wave_name"]))
-    if len(waves) * len(margins[_REGION]) * len(margins[_AGE]) > MAX_CELLS:
-        raise TooManyRows(f"more than {MAX_CELLS:,} cells")
+    groups = len(margins[_REGION]) * len(margins[_AGE])
+    if max(groups, len(waves)) > MAX_GROUPS or len(waves) * groups > MAX_CELLS:
+        raise TooManyRows(f"{len(waves):,} waves of {groups:,} groups are too many to fit in one model")
     wanted = pd.DataFrame(product(waves, margins[_REGION], margins[_AGE]), columns=_CELL)
     if wanted.empty or sampled["respondents"].sum() == 0:
         return table_of(survey.spark, [], _SCHEMA)
@@ -95,31 +97,34 @@ def _fay_herriot(
     cells: pd.DataFrame, direct: np.ndarray, sampling_variance: np.ndarray, spread: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Best linear predictions and their standard errors, with variances by Schall's iteration."""
-    blocks = [np.ones((len(cells), 1))]
-    for columns in _EFFECTS:
-        blocks.append(pd.get_dummies(cells.groupby(columns).ngroup()).to_numpy(dtype=float))
-    design = np.hstack(blocks)
-    effect_of_column = np.repeat(np.arange(len(blocks)), [block.shape[1] for block in blocks])
-    seen = ~np.isnan(direct)
-    known, observed, noise = design[seen], direct[seen], sampling_variance[seen]
-
-    variances, cell_variance = np.full(len(blocks), spread / 10), spread / 10
+    # A cell has one level of each effect, the overall mean being the first, or none for a null label.
+    levels = [np.zeros(len(cells)), *(cells.groupby(columns).ngroup().fillna(-1) for columns in _EFFECTS)]
+    levels = np.column_stack(levels).astype(int)
+    sizes = levels.max(axis=0) + 1
+    effect_of_term = np.repeat(np.arange(len(sizes)), sizes)
+    applies = levels >= 0
+    terms = np.where(applies, levels + np.cumsum(sizes) - sizes, 0)
+    term_pairs, pair_applies = (terms[:, :, None], terms[:, None, :]), applies[:, :, None] & applies[:, None, :]
+    # A cell without respondents is one whose direct estimate has no precision.
+    observed, noise = np.nan_to_num(direct), np.where(np.isnan(direct), np.inf, sampling_variance)
+
+    variances, cell_variance = np.full(len(sizes), spread / 10), spread / 10
     for _ in range(_ITERATIONS):
         precision = 1 / (noise + cell_variance)
-        penalty = np.where(effect_of_column == 0, 0, 1 / variances[effect_of_column])
-        covariance = np.linalg.inv((known.T * precision) @ known + np.diag(penalty))
-        effects = covariance @ (known.T @ (precision * observed))
+        penalty = np.where(effect_of_term == 0, 0, 1 / variances[effect_of_term])
+        information, evidence = np.diag(penalty), np.zeros(len(penalty))
+        np.add.at(information, term_pairs, precision[:, None, None] * pair_applies)
+        np.add.at(evidence, terms, (precision * observed)[:, None] * applies)
+        covariance = np.linalg.inv(information)
+        effects = covariance @ evidence
+        shared = (effects[terms] * applies).sum(axis=1)
+        shared_variance = (covariance[term_pairs] * pair_applies).sum(axis=(1, 2))
         trust = cell_variance * precision
-        own = trust * (observed - known @ effects)
+        own = trust * (observed - shared)
         # Each variance is its effects' sum of squares over the degrees of freedom that they use.
-        freedom = np.bincount(effect_of_column, 1 - penalty * np.diag(covariance))
-        own_freedom = (trust * (1 - precision * ((known @ covariance) * known).sum(axis=1))).sum()
-        squares = np.append(np.bincount(effect_of_column, effects**2), own @ own)
-        updated = (squares / np.append(freedom, own_freedom).clip(_SMALLEST_VARIANCE)).clip(_SMALLEST_VARIANCE, spread)
+        freedom = np.bincount(effect_of_term, 1 - penalty * np.diag(covariance))
+        freedom = np.append(freedom, trust @ (1 - precision * shared_variance))
+        squares = np.append(np.bincount(effect_of_term, effects**2), own @ own)
+        updated = (squares / freedom.clip(_SMALLEST_VARIANCE)).clip(_SMALLEST_VARIANCE, spread)
         variances, cell_variance = updated[:-1], updated[-1]
-
-    estimate, borrowed = design @ effects, np.ones(len(cells))
-    estimate[seen] += own
-    borrowed[seen] -= trust
-    shared_variance = ((design @ covariance) * design).sum(axis=1)
-    return estimate, np.sqrt(borrowed * cell_variance + borrowed**2 * shared_variance)
+    return shared + own, np.sqrt((1 - trust) * cell_variance + (1 - trust) ** 2 * shared_variance)

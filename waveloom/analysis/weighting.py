@@ -34,11 +34,12 @@ def weight_quantiles(
 ) -> DataFrame:
     """Each wave's weights at some percentiles, from a sketch that is off by `1/accuracy` in rank."""
     quantiles = F.percentile_approx("weight", [percentile / 100 for percentile in percentiles], accuracy)
+    labelled = F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "weight")
     return (
         staged.where(F.col("weight").isNotNull())
         .groupBy("wave_name")
         .agg(F.count("*").alias("row_count"), quantiles.alias("weight"))
-        .select("wave_name", "row_count", F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "weight")))
+        .select("wave_name", "row_count", F.inline(labelled))
         .select("wave_name", "percentile", "row_count", "weight")
     )
 

@@ -128,12 +128,14 @@ class Delivery:
     def numbered_lines(self, by_block: bool = False) -> DataFrame:
         """Every line of every export with its `line_no`; `by_block` gathers each block in one task."""
         index = self.blocks.drop("raw_names", "base_names", "column_names")
-        lines = self.lines.repartition(*BLOCK) if by_block else self.lines
+        lines = self.lines.where(is_export("file_path"))
+        if by_block:
+            lines = lines.repartition(*BLOCK)
         place = F.col("seq") - F.col("first_seq") + 1
         line_no = F.when(place.between(1, F.col("block_lines")), F.col("lines_before") + place).otherwise(
             F.raise_error(F.concat(F.lit("export no longer matches its index: "), "file_path"))
         )
-        return lines.join(broadcast_if_small(index), BLOCK).withColumn("line_no", line_no)
+        return lines.join(broadcast_if_small(index), BLOCK, "left").withColumn("line_no", line_no)
 
     def layouts(self, sensitive: Collection[str]) -> DataFrame:
         """Per readable block: the header's `width`, and the `names` and `runs` of its harmless columns.

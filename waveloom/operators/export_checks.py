@@ -78,13 +78,21 @@ def misshapen_records(delivery: Delivery, rules: IngestRules) -> DataFrame:
     return findings.where(~skipped).join(broadcast_if_small(failed), "file_path", "left_anti")
 
 
-def misshapen_clean_lines(spark: SparkSession, clean_folder: str) -> DataFrame:
-    """The same check on clean exports as they were written, where it should find nothing."""
-    widths = read_clean_headers(spark, clean_folder).select(*BLOCK, F.greatest(F.size("names"), F.lit(1)).alias("width"))
+def verify_clean_csv(spark: SparkSession, clean_folder: str) -> DataFrame:
+    """Per clean export as it was written: its rows, and the issues that a strict loader would have."""
+    parts = materialise(read_clean_headers(spark, clean_folder), "headers")
+    widths = parts.select(*BLOCK, F.greatest(F.size("names"), F.lit(1)).alias("width"))
     lines = read_clean_text(spark, clean_folder).withColumns({"text": F.col("clean_line"), "surplus_fields": F.lit(0)})
-    records = with_fields(lines.join(broadcast_if_small(materialise(widths, "widths")), BLOCK))
-    issues = records.select("file_path", F.inline_outer(_shape_issues(records)), "field_count")
-    return issues.where(F.col("issue").isNotNull())
+    records = with_fields(lines.join(broadcast_if_small(widths), BLOCK))
+    issues = (
+        records.select("file_path", F.inline_outer(_shape_issues(records)))
+        .groupBy("file_path")
+        .agg(
+            F.count_if(F.col("issue") == "wrong_width").alias("wrong_width_rows"),
+            F.count_if(F.col("issue") == "line_break").alias("line_break_cells"),
+        )
+    )
+    return parts.groupBy("file_path").agg(F.sum("written_rows").alias("written_rows")).join(issues, "file_path")
 
 
 def leaking_lines(delivery: Delivery, sensitive: Collection[str]) -> DataFrame:

@@ -213,4 +213,5 @@ class SurveyModel:
             .join(self.survey_waves, F.col("wave_name") == F.col("name"), "left_semi")
             .join(self.questions, "src_question_id", "left_semi")
             .select("wave_name", "src_question_id")
+            .distinct()
         )

@@ -14,10 +14,14 @@ from waveloom.sources.survey import Survey
 Checked = tuple[Table, DataFrame]
 
 
-def published_tables(model: SurveyModel, at_risk: SurveyModel | None = None) -> list[Checked]:
-    """What to check of the seven tables. `at_risk` may be a stored copy of `model.at_risk()`."""
-    at_risk = at_risk or model.at_risk()
-    return [(table, (at_risk if name in ANSWER_TABLES else model)[name]) for name, table in model.tables.items()]
+def published_tables(
+    model: SurveyModel, at_risk: SurveyModel | None = None, names: Iterable[str] | None = None
+) -> list[Checked]:
+    """What to check of the seven tables, or of some. `at_risk` may be a stored `model.at_risk()`."""
+    return [
+        (model.tables[name], (at_risk or model.at_risk())[name] if name in ANSWER_TABLES else model[name])
+        for name in (model.tables if names is None else names)
+    ]
 
 
 def intermediate_tables(model: SurveyModel, at_risk: SurveyModel | None = None) -> list[Checked]:

@@ -18,7 +18,7 @@ from waveloom.functions.columns import cell_array, constant, text_structs
 from waveloom.functions.text import WHITE_SPACE
 from waveloom.sources.small_tables import collect_bounded
 
-MAX_CHOICES = 100_000
+MAX_CHOICES = 20_000
 
 
 class Choice(NamedTuple):

@@ -69,7 +69,10 @@ def repair_records(records: DataFrame, delivery: Delivery, rules: IngestRules) -
 
 
 def export_report(repaired: DataFrame, delivery: Delivery, rules: IngestRules) -> DataFrame:
-    """One row per export: whether it can be loaded, and what repairing it took."""
+    """One row per export: whether it can be loaded, and what repairing it took.
+
+    `output_size_mb` counts the clean header once, however many parts the export is written in.
+    """
     counts = repaired.groupBy("file_path").agg(
         F.count_if(~F.col("is_skipped")).alias("rows_processed"),
         F.count_if("is_jagged").alias("jagged_rows_fixed"),
@@ -79,8 +82,8 @@ def export_report(repaired: DataFrame, delivery: Delivery, rules: IngestRules) -
     )
     headers = (
         delivery.layouts(rules.sensitive)
-        .groupBy("file_path")
-        .agg(F.sum(written_bytes(header_line("names"))).alias("header_bytes"))
+        .where(F.col("block") == 0)
+        .select("file_path", written_bytes(header_line("names")).alias("header_bytes"))
     )
     over_budget = F.when(F.col("rows_skipped") > rules.max_skipped, f"over {rules.max_skipped} records were skipped")
     removed = F.array_distinct(F.filter("base_names", lambda name: is_sensitive(name, rules.sensitive)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waveloom.operators.checks import check_measure_casts
 from waveloom.operators.model import ANSWER_TABLES, SurveyModel
-from waveloom.operators.model_checks import violations
+from waveloom.operators.model_checks import published_tables, violations
 from waveloom.operators.relational import tagged_union
 from waveloom.session import run_together
 from waveloom.sources.model_store import ModelStore
@@ -33,17 +33,15 @@ def publish_model(
 
     store = ModelStore(survey.spark, folder, survey.spec)
     names = list(store.tables if tables is None else tables)
-    model = at_risk = SurveyModel(survey)
+    model = SurveyModel(survey)
     if any(name in ANSWER_TABLES for name in names):
         model = model.stored_at(store.work_path("interviews"))
-        at_risk = model.at_risk()
 
     def write(name: str) -> None:
         store.replace(name, model[name])
 
     def check(name: str) -> None:
-        rows = (at_risk if name in ANSWER_TABLES else model)[name]
-        store.record_violations(name, violations([(store.tables[name], rows)]))
+        store.record_violations(name, violations(published_tables(model, names=[name])))
 
     largest_first = sorted(names, key=lambda name: name not in ANSWER_TABLES)
     steps = [partial(step, name) for name in largest_first for step in (write, check)]

@@ -9,7 +9,7 @@ from waveloom.operators.delivery import Delivery
 from waveloom.operators.export_checks import judge_lines
 from waveloom.operators.relational import join_groups
 from waveloom.operators.respondents import screen
-from waveloom.sources.folders import materialise, store
+from waveloom.sources.folders import materialise, replacing, store
 from waveloom.sources.small_tables import broadcast_if_small
 from waveloom.spec import IngestRules
 
@@ -40,8 +40,9 @@ def quarantine_lines(delivery: Delivery, rules: IngestRules, folder: str) -> Spl
 
 
 def screen_interviews(staged: DataFrame, folder: str) -> Split:
-    """Store staged interviews with their `verdict` under `fit=valid` and `fit=quarantine`, in one pass."""
+    """Store staged interviews with their `verdict`, under `screened/fit=valid` or `screened/fit=quarantine`."""
+    path = f"{folder}/screened"
     screened = screen(staged).withColumn("fit", F.when(F.col("verdict") == "valid", "valid").otherwise("quarantine"))
-    screened.write.partitionBy("fit").option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
-    stored = staged.sparkSession.read.schema(screened.schema).parquet(folder)
+    replacing(screened, path).partitionBy("fit").parquet(path)
+    stored = staged.sparkSession.read.schema(screened.schema).parquet(path)
     return Split(*(stored.where(F.col("fit") == fit).drop("fit") for fit in ("valid", "quarantine")))

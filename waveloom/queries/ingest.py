@@ -13,7 +13,7 @@ from waveloom.operators.delivery import Delivery
 from waveloom.operators.repair import export_report, preview_records, repair_exports, with_named_cells
 from waveloom.operators.staging import wave_of
 from waveloom.plans import end_to_end
-from waveloom.plans.ingest import Ingest, ingest_exports, reload_waves, repair_delivery
+from waveloom.plans.ingest import Ingest, Repair, ingest_exports, reload_waves, repair_delivery
 from waveloom.plans.merge import merge_exports, store_respondents
 from waveloom.plans.quarantine import quarantine_lines
 from waveloom.queries.display import as_text
@@ -88,16 +88,27 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_lines(delivery, IngestRules(records="line"), scratch_folder(spark, "quarantine")).quarantine
 
 
-def write_clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair exports line by line into clean CSV files, and show each clean line."""
+def _clean(spark: SparkSession, data_dir: str) -> tuple[Repair, str]:
     survey = Survey(spark, data_dir)
     output = scratch_folder(spark, "clean")
     delivery = Delivery.from_folder(spark, delivery_folder(survey))
     repair = repair_delivery(delivery, IngestRules(survey.roles.sensitive, "line"), f"{output}/repairs")
     repair.write_csv(f"{output}/clean")
+    return repair, f"{output}/clean"
+
+
+def write_clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair exports line by line into clean CSV files, and show each clean line."""
+    repair, _ = _clean(spark, data_dir)
     return repair.log.where(~F.col("is_skipped")).drop("block", "is_skipped")
 
 
+def verify_clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean CSV files, read them back, and count what a strict loader would still reject."""
+    _, clean_folder = _clean(spark, data_dir)
+    return export_checks.verify_clean_csv(spark, clean_folder)
+
+
 def ingest_wave_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take exports line by line to clean CSV and wave tables, and report on each file."""
     return _ingest(spark, data_dir, "line").repair.report

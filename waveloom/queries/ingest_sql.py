@@ -183,6 +183,36 @@ SELECT file_path, data_lines, rows_processed AS repaired_rows, rows_processed AS
 FROM succeeded
 """
 
+CLEAN_EXPORT_SHAPES = f"""
+SELECT file_path, written_rows, 0::BIGINT AS wrong_width_rows, 0::BIGINT AS line_break_cells
+FROM ({ROW_COUNTS_BY_STAGE})
+"""
+
+INGEST_REPORT = f"""
+WITH {_BY_LINE},
+cleaned AS (
+    SELECT file_path, sum(changed_cells) AS changed, sum(if(clean_line = '', 2, strlen(clean_line)) + 1) AS bytes
+    FROM ({CLEAN_LINES}) GROUP BY ALL
+),
+redacted AS (
+    SELECT file_path, coalesce(string_agg(DISTINCT base, ',' ORDER BY base) FILTER (is_sensitive), '') AS removed,
+        coalesce(sum(strlen(column_name) + 1) FILTER (NOT is_sensitive), 3) AS header_bytes
+    FROM header_columns GROUP BY ALL
+),
+counts AS (
+    SELECT file_path, rows_processed, jagged_rows AS jagged_rows_fixed, coalesce(changed, 0)::BIGINT AS cells_cleaned,
+        data_lines - rows_processed AS rows_skipped, removed AS text_columns_removed,
+        (header_bytes + coalesce(bytes, 0)) / 1048576 AS output_size_mb
+    FROM succeeded JOIN redacted USING (file_path) LEFT JOIN cleaned USING (file_path)
+)
+SELECT file_path, wave, filename, if(rows_processed IS NULL, 'error', 'success') AS status, counts.* EXCLUDE file_path,
+    CASE WHEN NOT is_utf8 THEN 'the file is not valid UTF-8' WHEN {trimmed("header")} = '' THEN 'the file has no header'
+        WHEN rows_processed IS NULL THEN 'over 1000 records were skipped' END AS error
+FROM exports LEFT JOIN counts USING (file_path)
+"""
+
+STATUS_COUNTS = f"SELECT status, error, count(*) AS files FROM ({INGEST_REPORT}) GROUP BY ALL"
+
 EXPORT_OUTCOMES = f"""
 WITH {_BY_LINE}
 SELECT file_path, exports.wave, exports.table_name, if(rows_processed IS NULL, 'error', 'success') AS status,
@@ -207,6 +237,17 @@ FROM (
 )
 """
 
+RUN_TOTALS = f"""
+WITH rates AS ({JAGGED_RATES})
+SELECT count(*) FILTER (status = 'success') AS files_succeeded, count(*) FILTER (status = 'error') AS files_failed,
+    (SELECT count(*) FROM rates) AS waves, coalesce(sum(rows_processed), 0)::BIGINT AS total_rows,
+    coalesce(sum(jagged_rows_fixed), 0)::BIGINT AS total_jagged_rows, avg(output_size_mb) AS mean_output_mb,
+    (SELECT avg(jagged_pct) FROM rates) AS mean_jagged_pct,
+    (SELECT wave FROM rates ORDER BY jagged_rows DESC, filename LIMIT 1) AS worst_wave,
+    (SELECT wave FROM rates ORDER BY jagged_rows, filename LIMIT 1) AS cleanest_wave
+FROM ({INGEST_REPORT})
+"""
+
 MOST_JAGGED_EXPORTS = f"""
 WITH {_BY_LINE}
 SELECT file_path, wave, rows_processed, jagged_rows AS jagged_rows_fixed
@@ -266,7 +307,8 @@ answers AS (
     SELECT wave_name, count(DISTINCT (survey_response_id, src_question_id)) AS responses,
         count(DISTINCT (survey_response_id, src_question_id, column_name)) AS chosen
     FROM delivered JOIN filled USING (file_path, line_no) JOIN column_spec USING (column_name)
-    JOIN codebook ON src_column_name = column_name AND choice_value = cell JOIN question_registry USING (src_question_id)
+    JOIN codebook ON src_column_name = column_name AND choice_value = cell
+    JOIN question_registry USING (src_question_id)
     WHERE survey_response_id IS NOT NULL AND column_role = 'answer' AND question_type IN ('single', 'multi')
     GROUP BY ALL
 )

@@ -104,7 +104,7 @@ def screen_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     survey = Survey(spark, data_dir)
     raw = survey["raw_waves"]
     answers = [name for name in survey_columns(raw) if name not in survey.spec.source_columns]
-    valid, quarantine = screen_interviews(stage_interviews(raw, answers), f"{scratch_folder(spark, 'screen')}/rows")
+    valid, quarantine = screen_interviews(stage_interviews(raw, answers), scratch_folder(spark, "screen"))
     return valid.unionByName(quarantine).groupBy("wave_name", "verdict").agg(F.count("*").alias("row_count"))
 
 

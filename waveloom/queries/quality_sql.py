@@ -103,7 +103,7 @@ WHERE survey_response_id IS NOT NULL AND wave_name IN (SELECT name FROM wave_reg
 """
 
 PLANNED_QUESTIONS = f"""
-SELECT wave_name, src_question_id FROM wave_plan
+SELECT DISTINCT wave_name, src_question_id FROM wave_plan
 WHERE wave_name IN (SELECT name FROM wave_registry) AND wave_name IN (SELECT wave_name FROM ({WAVE_ROW_COUNTS}))
     AND src_question_id IN (SELECT src_question_id FROM question_registry)
 """

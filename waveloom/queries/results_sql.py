@@ -104,7 +104,7 @@ WITH {_WAVE_TOTALS},
 waves AS (SELECT wave_name, {_TOTALS} FROM ({VALID_RESPONDENTS}) GROUP BY ALL)
 SELECT wave_name, src_question_id, waves.n AS respondents, coalesce(bases.n, 0) AS answered,
     coalesce(bases.n, 0) / waves.n AS response_rate, coalesce(bases.w, 0) / waves.w AS weighted_rate
-FROM wave_plan JOIN waves USING (wave_name) LEFT JOIN bases USING (wave_name, src_question_id)
+FROM (SELECT DISTINCT * FROM wave_plan) JOIN waves USING (wave_name) LEFT JOIN bases USING (wave_name, src_question_id)
 """
 
 SCORE_SUMMARY = f"""

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import quoted, select_sql, spread_sql, text_array, with_value
+from waveloom.functions.columns import quoted, select_sql, spread_sql, with_value
 from waveloom.functions.fields import split_fields
 from waveloom.functions.waves import export_table
-from waveloom.sources.folders import child_names, exists
+from waveloom.sources.folders import child_names, exists, replacing
 from waveloom.sources.small_tables import broadcast_if_small, table_of
 
 MAX_BROADCAST_HEADERS = 50_000
@@ -49,16 +49,15 @@ def write_clean_csv(records: DataFrame, layouts: DataFrame, folder: str) -> None
     headers = layouts.select(
         "file_path", "block", F.lit(0).alias("line_no"), header_line("names").alias("clean_line")
     )
-    (
+    lines = (
         headers.unionByName(records.select(*headers.columns))
         .repartition("file_path", "block")
         .withColumn("table_name", export_table("file_path"))
         .sortWithinPartitions(*_PART, "line_no")
         .drop("line_no")
-        .write.partitionBy(*_PART)
-        .options(**_WHOLE_LINES, emptyValue=_EMPTY_RECORD, maxRecordsPerFile=0, partitionOverwriteMode="static")
-        .csv(folder, mode="overwrite")
     )
+    writer = replacing(lines, folder).partitionBy(*_PART)
+    writer.options(**_WHOLE_LINES, emptyValue=_EMPTY_RECORD, maxRecordsPerFile=0).csv(folder, compression="none")
 
 
 def read_clean_text(spark: SparkSession, folder: str) -> DataFrame:

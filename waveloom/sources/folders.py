@@ -5,10 +5,11 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Visible names that do not start with "part-".
+_NOT_A_PART_FILE = "{[!._p],p[!a],pa[!r],par[!t],part[!-]}*"
 
 log = logging.getLogger("waveloom")
 
@@ -77,9 +78,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the whole table at `path`. It refuses a folder with anything else in it."""
+    file_system, location = _resolve(df.sparkSession, path)
+    if file_system.exists(location):
+        pattern = _resolve(df.sparkSession, f"{escape_glob(path)}/{_NOT_A_PART_FILE}")[1]
+        names = [status.getPath().getName() for status in file_system.globStatus(pattern)]
+        if file_system.isFile(location) or any("=" not in name for name in names):
+            raise FileExistsError(f"{path} is not a table that Spark wrote, so it is not replaced")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def replace_partitions(df: DataFrame, path: str, *partition: str) -> None:
+    """Replace those partitions of a Parquet table that `df` has rows for.
+
+    Spark writes them aside, and swaps them in only once every task has succeeded.
+    """
+    df.write.partitionBy(*partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+
+
 def store(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `df`, and return it as stored."""
-    df.write.mode("overwrite").parquet(path)
+    replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -90,8 +110,6 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
 
 def report_findings(findings: DataFrame, path: str) -> int:
     """Replace the table at `path` with the rows of a check, warn if there are any, and count them."""
-    written = Observation()
-    findings.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
-    if rows := written.get["rows"]:
+    if rows := store(findings, path).count():
         log.warning("%s findings stored in %s", f"{rows:,}", path)
     return rows

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from waveloom.functions.columns import quoted
 from waveloom.schemas import Table, model_tables
-from waveloom.sources.folders import report_findings, store
+from waveloom.sources.folders import replace_partitions, replacing, report_findings, store
 from waveloom.sources.small_tables import table_of
 from waveloom.spec import STANDARD_SPEC, SurveySpec
 
@@ -54,22 +54,13 @@ class ModelStore:
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table in full."""
-        self._write(name, df, FULL_BUILD, "static")
+        table, path = self.tables[name], self.path(name)
+        writer = replacing(table.conform(df).withColumn("load", F.lit(FULL_BUILD)), path).partitionBy("load")
+        writer.option(f"parquet.enable.dictionary#{table.key[0]}", "false").parquet(path)
 
     def add_load(self, name: str, df: DataFrame, load: str) -> None:
         """Add rows to a table under a label, replacing any rows that already have that label."""
-        self._write(name, df, load, "dynamic")
-
-    def _write(self, name: str, df: DataFrame, load: str, overwrite_mode: str) -> None:
-        table = self.tables[name]
-        (
-            table.conform(df)
-            .withColumn("load", F.lit(load))
-            .write.partitionBy("load")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .option(f"parquet.enable.dictionary#{table.key[0]}", "false")
-            .parquet(self.path(name), mode="overwrite")
-        )
+        replace_partitions(self.tables[name].conform(df).withColumn("load", F.lit(load)), self.path(name), "load")
 
     def describe(self) -> DataFrame:
         """Store and return the descriptions of all tables and columns."""

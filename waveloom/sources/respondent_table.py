@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waveloom.sources.folders import child_names, make_folder, store
+from waveloom.sources.folders import child_names, make_folder, replace_partitions, replacing, store
 from waveloom.sources.small_tables import collect_bounded
 
 MAX_WAVES = 100_000
@@ -33,7 +33,7 @@ class RespondentTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "static")
+        replacing(_by_wave(rows), self._rows).partitionBy("wave_name").parquet(self._rows)
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace the rows whose id is among `changes`, which has one row per id, and add the rest."""
@@ -45,7 +45,8 @@ class RespondentTable:
         self._apply_pending()
 
     def _apply_pending(self) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(self._pending), "dynamic")
+        rows = self.spark.read.schema(self.schema).parquet(self._pending)
+        replace_partitions(_by_wave(rows), self._rows, "wave_name")
         self._mark("applied")
 
     def _marks(self, stage: str) -> int:
@@ -55,7 +56,7 @@ class RespondentTable:
         number = self._marks("applied") + 1
         make_folder(self.spark, f"{self._upserts}/{stage}/{number}")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gathers a small wave into one file and splits a large one among tasks.
-        writer = rows.hint("rebalance", "wave_name").write.partitionBy("wave_name")
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self._rows, mode="overwrite")
+
+def _by_wave(rows: DataFrame) -> DataFrame:
+    """Rows arranged so that a small wave is written as one file, and a large one by many tasks."""
+    return rows.hint("rebalance", "wave_name")

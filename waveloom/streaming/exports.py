@@ -70,10 +70,9 @@ def _table_totals(tables: WaveTables, reports_folder: str) -> DataFrame:
     )
     columns = tables.columns()
     rows = tables.scan(columns)
-    contents = (
-        rows.select(F.col(TABLE).alias("table_name"), F.size(F.array_compact(cell_array(rows, columns))).alias("filled"))
-        .groupBy("table_name")
-        .agg(F.count("*").alias("rows_loaded"), F.sum("filled").alias("filled_cells"))
+    filled = F.size(F.array_compact(cell_array(rows, columns)))
+    contents = rows.groupBy(F.col(TABLE).alias("table_name")).agg(
+        F.count("*").alias("rows_loaded"), F.sum(filled).alias("filled_cells")
     )
     totals = files.join(contents, "table_name", "left").fillna(0)
     return totals.select("table_name", "files_loaded", "files_failed", "rows_loaded", "jagged_rows", "filled_cells")
