@@ -1,10 +1,14 @@
 """A clean survey passes every assertion, and each seeded defect is found by the right one."""
 
+from datetime import date
+
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, text_table
+from tests.support import assert_rows, text_table, write_files
 from tests.tiny_survey import INTERVIEWS, LOOKUP_ROWS, interview, with_rows
+from waveloom import Survey
 from waveloom.operators import catalog, checks
 from waveloom.plans.assertions import load_lookups, run_assertions
 
@@ -69,3 +73,14 @@ def test_a_catalog_can_be_made_from_schemas(spark):
     described = catalog.describe_columns(spark, {"src_acme_wave_1": ["B", "a", "ORDER"], "quotas": ["x"]}, "tests")
     by_table = catalog.columns_by_table(catalog.column_catalog(described, ["order"]))
     assert_rows(by_table, [("src_acme_wave_1", ["a", "b"])])
+
+
+def test_lookups_can_be_kept_as_csv_with_the_declared_header(spark, tmp_path):
+    files = {
+        "wave_registry.csv": 'name,provider,start_date,end_date\nwave 1,"Acme, ""East""",2020-01-01,2020-01-02\n',
+        "wave_plan.csv": "src_question_id,wave_name\nmood,wave 1\n",
+    }
+    survey = Survey(spark, write_files(tmp_path, files))
+    assert_rows(survey["wave_registry"], [("wave 1", 'Acme, "East"', date(2020, 1, 1), date(2020, 1, 2))])
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        survey["wave_plan"].collect()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waveloom.functions import fields, headers, keys, text, waves
 from waveloom.functions.columns import cell_array, quoted, select_sql
+from waveloom.queries.display import as_text
 from waveloom.sources.small_tables import table_of
 
 NBSP, WIDE_SPACE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}"
@@ -78,6 +79,7 @@ def test_header_names_are_unique_and_loadable(spark, raw, expected):
 
 
 def test_wide_helpers_take_any_column_name(spark):
-    odd = "a.b `{c}`"
+    odd = "a.b `{c}` 'd' \\"
     df = select_sql(spark.range(1).toDF(odd), [quoted(odd)])
     assert df.select(cell_array(df, [odd.upper(), "absent"])).first()[0] == ["0", None]
+    assert tuple(df.select(*as_text(df, [odd, "absent"])).first()) == (1, f"{odd}=0")

@@ -1,6 +1,7 @@
 """The ingest jobs: what they write, and how they behave when rerun, stopped or given bad files."""
 
 import csv
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tests import plain_csv
 from tests.support import assert_rows, rows_of, text_table, write_files
 from waveloom import IngestRules
 from waveloom.operators import ingest_summary
@@ -91,6 +93,18 @@ def test_clean_files_are_plain_csv_of_the_reported_size(spark, ingest, output):
     assert_rows(verify_clean_csv(spark, f"{output}/clean").drop("file_path"), [(rows, 0, 0) for rows in range(4)])
 
 
+def test_any_cell_survives_the_trip_through_clean_csv(spark, set_conf, tmp_path):
+    set_conf("spark.sql.files.maxPartitionBytes", 5_000)
+    text = plain_csv.random_export(random.Random(11), 2_000)
+    files = {"src_acme_wave_1.csv": text, "src_acme_wave_2.csv": text.replace("id,Score, NOTE ,last", "only,note", 1)}
+    rules = IngestRules(["note"], "line", delete_commas=False)
+    tables = ingest_exports(spark, write_files(tmp_path / "in", files), f"{tmp_path}/out", rules).tables
+    for path, content in files.items():
+        clean_lines = [row[-1] for row in plain_csv.repaired(path, content, rules)]
+        expected = [[cell or None for cell in cells] for cells in csv.reader(clean_lines)]
+        assert_rows(tables.read(path.removesuffix(".csv")), expected)
+
+
 def test_damaged_clean_files_are_noticed(spark, tmp_path):
     folder = write_files(tmp_path, {"table_name=t/file_path=f/block=0/part-0.csv": 'a,b\n1,2\n1\n"x\ry",2\n'})
     assert_rows(verify_clean_csv(spark, folder), [("f", 3, 1, 1)])

@@ -178,4 +178,4 @@ def test_an_upsert_stopped_half_way_is_completed_on_opening(spark, tmp_path, mon
     monkeypatch.setattr(table, "_apply_pending", lose_the_old_rows)
     with pytest.raises(Stopped):
         table.upsert(changes)
-    assert_rows(RespondentTable(spark, str(tmp_path), table.schema).read().select("weight"), [(4.0,), (1.0,)])
+    assert_rows(RespondentTable(spark, str(tmp_path)).read().select("weight"), [(4.0,), (1.0,)])

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import physical_plan, write_files
 from waveloom import IngestRules, Survey
 from waveloom.operators.delivery import Delivery
 from waveloom.operators.model import SurveyModel
@@ -74,3 +74,11 @@ def test_line_by_line_repair_needs_no_shuffle_and_splits_each_line_once(spark, s
     assert shuffles(plan) == 0
     assert plan.count("[!#-~]*") == 1
     assert re.search("WindowGroupLimit .*Partial", physical_plan(preview_records(delivery, IngestRules())))
+
+
+def test_records_that_span_lines_cost_one_shuffle_of_the_lines(spark, tmp_path):
+    delivery = Delivery.from_folder(spark, write_files(tmp_path, {"src_acme_wave_1.csv": 'a,b\n1,2\n3,"x\ny"\n'}))
+    repaired = repair_exports(delivery, IngestRules())
+    repaired.collect()
+    final_plan = physical_plan(repaired).split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan text") == 1

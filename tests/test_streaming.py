@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import assert_rows, write_files
 from tests.tiny_survey import interview, raw_table
-from waveloom import IngestRules
+from waveloom import IngestRules, Survey
 from waveloom.streaming import interviews
 from waveloom.streaming.exports import follow_exports
-from waveloom.streaming.runner import watch_interviews
+from waveloom.streaming.runner import replay_interviews, watch_interviews
 
 EARLY = [interview(9, "a", day=20, mood="1", weight="2"), interview(9, None, mood="2", gender="7", weight="?")]
 LATE = [interview(9, "a", day=1, mood="2", weight="6"), interview(10, "b", day=9, fruit_1="1", fruit_2="1")]
@@ -86,3 +86,15 @@ def test_exports_are_appended_once_each_under_their_own_header(spark, tmp_path,
     crash_after_writing(start)
     assert_rows(start().result(), [("src_acme_wave_1", 2, 0, 3, 1, 4), ("src_acme_wave_2", 0, 1, 0, 0, 0)])
     assert len(list(Path(tmp_path, "job/tables").glob("*/load-batch=*"))) == 2
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_stored_interviews_are_replayed_in_several_batches(spark, tmp_path, files):
+    raw = raw_table(spark, [interview(9, str(number)) for number in range(30)])
+    raw.repartition(files).write.parquet(f"{tmp_path}/raw_waves.parquet")
+    batches = []
+    writer = replay_interviews(Survey(spark, str(tmp_path)), ["respid"], batches=3).select("respid").writeStream
+    writer.foreachBatch(lambda batch, _: batches.append(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert len(batches) == 3
+    assert_rows(raw.select("respid"), [row for batch in batches for row in batch])

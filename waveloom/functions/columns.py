@@ -12,6 +12,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Text as a SQL literal, whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested Python value as an expression that Catalyst folds into one literal."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
@@ -57,9 +62,3 @@ def select_sql(df: DataFrame, expressions: Iterable[str]) -> DataFrame:
 def spread_sql(array: str, names: Iterable[str]) -> list[str]:
     """SQL that turns the elements of an array column back into named columns."""
     return [f"get({quoted(array)}, {index}) AS {quoted(name)}" for index, name in enumerate(names)]
-
-
-def named_cells(names: Column, cells: Column) -> Column:
-    """A wide row as one readable text: `name=value` for each non-null cell, joined by `|`."""
-    pairs = F.zip_with(names, cells, lambda name, value: F.concat(name, F.lit("="), value))
-    return F.array_join(pairs, "|")

@@ -3,15 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import named_cells
-from waveloom.functions.fields import (
-    count_fields,
-    is_single_field,
-    quote_field,
-    split_stretches,
-    take_fields,
-    unquote,
-)
+from waveloom.functions.fields import count_fields, is_single_field, quote_field, split_stretches, take_fields, unquote
 from waveloom.functions.text import clean_cell
 from waveloom.functions.waves import export_wave, file_name
 from waveloom.operators.delivery import BLOCK, Delivery, is_sensitive
@@ -125,9 +117,10 @@ def with_named_cells(repaired: DataFrame, delivery: Delivery, rules: IngestRules
     layouts = delivery.layouts(rules.sensitive).select(
         *BLOCK, by_name["name"].alias("sorted_names"), by_name["at"].alias("indexes")
     )
-    cells = named_cells(F.col("sorted_names"), cells_at(F.col("clean_line"), "indexes"))
+    cells = cells_at(F.col("clean_line"), "indexes")
+    pairs = F.zip_with("sorted_names", cells, lambda name, cell: F.when(cell.isNotNull(), F.concat_ws("=", name, cell)))
     named = repaired.join(broadcast_if_small(layouts, MAX_BROADCAST_HEADERS), BLOCK)
-    return named.select(*repaired.columns, cells.alias("cells"))
+    return named.select(*repaired.columns, F.array_join(pairs, "|").alias("cells"))
 
 
 def preview_records(delivery: Delivery, rules: IngestRules, records_per_file: int = 5) -> DataFrame:

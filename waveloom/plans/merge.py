@@ -11,7 +11,7 @@ from waveloom.operators.delivery import Delivery
 from waveloom.operators.relational import one_row_per_key
 from waveloom.operators.respondents import latest_rows, with_id
 from waveloom.operators.staging import stage_attributes
-from waveloom.plans.ingest import repair_delivery
+from waveloom.plans.ingest import repair_delivery, write_report
 from waveloom.sources.clean_csv import align_cells, spread_cells
 from waveloom.sources.folders import store
 from waveloom.sources.respondent_table import RespondentTable
@@ -19,10 +19,11 @@ from waveloom.spec import STANDARD_SPEC, IngestRules, SurveySpec
 
 
 class Merge(NamedTuple):
-    """Each delivered id with its `action`, and where the records without an id were."""
+    """Each delivered id with its `action`, where the records without an id were, and each export's report."""
 
     actions: DataFrame
     without_key: DataFrame
+    report: DataFrame
 
 
 def store_respondents(raw: DataFrame, folder: str, spec: SurveySpec = STANDARD_SPEC) -> RespondentTable:
@@ -49,7 +50,6 @@ def merge_exports(
     raw = spread_cells(aligned, spec.source_columns, keep={name: name for name in ("table_name", *place)})
     staged = store(stage_attributes(raw, spec, place), f"{output_folder}/staged")
 
-    without_key = staged.where(F.isnull("survey_response_id")).select(*place)
     winners = one_row_per_key(with_id(staged), ["survey_response_id"], place, copies=F.count("*"))
     stored_ids = table.read().select("survey_response_id", F.lit("updated").alias("action"))
     changes = store(
@@ -59,4 +59,6 @@ def merge_exports(
         f"{output_folder}/changes",
     )
     table.upsert(changes)
-    return Merge(changes.select("survey_response_id", "action"), store(without_key, f"{output_folder}/without_key"))
+    write_report(repair.report, f"{output_folder}/report")
+    without_key = store(staged.where(F.isnull("survey_response_id")).select(*place), f"{output_folder}/without_key")
+    return Merge(changes.select("survey_response_id", "action"), without_key, repair.report)

@@ -19,8 +19,6 @@ MAX_BROADCAST_HEADERS = 50_000
 
 _PART = ["table_name", "file_path", "block"]
 _SCHEMA = "clean_line string, table_name string, file_path string, block bigint"
-# A record of one empty cell is written in quotes, as readers drop empty lines.
-_EMPTY_RECORD = '""'
 # Exports differ in their columns, so Spark is handed whole lines. It passes them through untouched,
 # since cleaning has removed every character that is special here.
 _WHOLE_LINES = {
@@ -39,25 +37,28 @@ def header_line(names: Column | str) -> Column:
     return F.array_join(names, ",")
 
 
+def _as_written(line: Column) -> Column:
+    """Readers drop a line that looks blank, so a lone cell that would look so is put in quotes."""
+    return F.when(line.rlike(r"\A[\x00-\x20]*+\z"), F.concat(F.lit('"'), line, F.lit('"'))).otherwise(line)
+
+
 def written_bytes(line: Column) -> Column:
     """How many bytes a line takes in a clean export."""
-    return F.when(line == "", len(_EMPTY_RECORD)).otherwise(F.octet_length(line)) + 1
+    return F.octet_length(_as_written(line)) + 1
 
 
 def write_clean_csv(records: DataFrame, layouts: DataFrame, folder: str) -> None:
     """Replace `folder` with the `clean_line` of all records, under the `names` of their blocks."""
-    headers = layouts.select(
-        "file_path", "block", F.lit(0).alias("line_no"), header_line("names").alias("clean_line")
-    )
+    headers = layouts.select("file_path", "block", F.lit(0).alias("line_no"), header_line("names").alias("clean_line"))
     lines = (
         headers.unionByName(records.select(*headers.columns))
         .repartition("file_path", "block")
         .withColumn("table_name", export_table("file_path"))
         .sortWithinPartitions(*_PART, "line_no")
-        .drop("line_no")
+        .select(*_PART, _as_written(F.col("clean_line")).alias("clean_line"))
     )
     writer = replacing(lines, folder).partitionBy(*_PART)
-    writer.options(**_WHOLE_LINES, emptyValue=_EMPTY_RECORD, maxRecordsPerFile=0).csv(folder, compression="none")
+    writer.options(**_WHOLE_LINES, maxRecordsPerFile=0).csv(folder, compression="none")
 
 
 def read_clean_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,12 +89,13 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
-def replace_partitions(df: DataFrame, path: str, *partition: str) -> None:
+def replace_partitions(df: DataFrame, path: str, *partition: str, **options: str) -> None:
     """Replace those partitions of a Parquet table that `df` has rows for.
 
     Spark writes them aside, and swaps them in only once every task has succeeded.
     """
-    df.write.partitionBy(*partition).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    writer = df.write.partitionBy(*partition).options(**options, partitionOverwriteMode="dynamic")
+    writer.parquet(path, mode="overwrite")
 
 
 def store(df: DataFrame, path: str) -> DataFrame:

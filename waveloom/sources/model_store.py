@@ -12,6 +12,8 @@ from waveloom.sources.small_tables import table_of
 from waveloom.spec import STANDARD_SPEC, SurveySpec
 
 FULL_BUILD = "full"
+# The tables are mostly hex keys, which Zstandard halves and the default codec leaves as they are.
+_COMPRESSION = "zstd"
 _VIOLATIONS = "assertion string, model string, key_value string, occurrences bigint, column_name string"
 
 
@@ -54,13 +56,13 @@ class ModelStore:
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table in full."""
-        table, path = self.tables[name], self.path(name)
-        writer = replacing(table.conform(df).withColumn("load", F.lit(FULL_BUILD)), path).partitionBy("load")
-        writer.option(f"parquet.enable.dictionary#{table.key[0]}", "false").parquet(path)
+        rows = self.tables[name].conform(df).withColumn("load", F.lit(FULL_BUILD))
+        replacing(rows, self.path(name)).partitionBy("load").parquet(self.path(name), compression=_COMPRESSION)
 
     def add_load(self, name: str, df: DataFrame, load: str) -> None:
         """Add rows to a table under a label, replacing any rows that already have that label."""
-        replace_partitions(self.tables[name].conform(df).withColumn("load", F.lit(load)), self.path(name), "load")
+        rows = self.tables[name].conform(df).withColumn("load", F.lit(load))
+        replace_partitions(rows, self.path(name), "load", compression=_COMPRESSION)
 
     def describe(self) -> DataFrame:
         """Store and return the descriptions of all tables and columns."""

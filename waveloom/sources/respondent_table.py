@@ -17,15 +17,16 @@ class RespondentTable:
     `<folder>/pending`; if it is stopped while swapping those in, opening the table completes it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None) -> None:
+        """Open a table. Only one that has no rows yet needs its `schema`."""
         self.spark = spark
-        self.schema = schema
         self._rows = f"{folder}/rows"
         self._pending = f"{folder}/pending"
         self._upserts = f"{folder}/upserts"
         make_folder(spark, self._rows)
         if self._marks("prepared") > self._marks("applied"):
             self._apply_pending()
+        self.schema = schema or spark.read.parquet(self._rows).schema
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -45,8 +46,7 @@ class RespondentTable:
         self._apply_pending()
 
     def _apply_pending(self) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(self._pending)
-        replace_partitions(_by_wave(rows), self._rows, "wave_name")
+        replace_partitions(_by_wave(self.spark.read.parquet(self._pending)), self._rows, "wave_name")
         self._mark("applied")
 
     def _marks(self, stage: str) -> int:

@@ -7,10 +7,13 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from waveloom.schemas import LOOKUPS
+from waveloom.sources.folders import exists
 from waveloom.sources.small_tables import collect_bounded
 from waveloom.spec import STANDARD_SPEC, ColumnRoles, SurveySpec
 
 MAX_COLUMNS = 100_000
+# A hand-kept CSV file must have the declared header, and values of the declared types.
+_STRICT_CSV = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true", "escape": '"'}
 
 GivenTable = DataFrame | Callable[[], DataFrame]
 
@@ -31,7 +34,7 @@ class Survey:
     """A survey's tables by name, as in `survey["codebook"]`.
 
     A keyword gives a table, or a function that makes it. Any other is read from
-    `<folder>/<name>.parquet`. Nothing is made or read until a job asks for it.
+    `<folder>/<name>.parquet` or, failing that, `<name>.csv`. Nothing is read until a job asks for it.
     """
 
     def __init__(
@@ -46,18 +49,24 @@ class Survey:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            schema = INPUT_SCHEMAS[name]
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            self._tables[name] = reader.parquet(self.path(name))
+            self._tables[name] = self._read(name)
         elif not isinstance(self._tables[name], DataFrame):
             self._tables[name] = self._tables[name]()
         return self._tables[name]
 
-    def path(self, name: str) -> str:
+    def _read(self, name: str) -> DataFrame:
+        if (schema := INPUT_SCHEMAS[name]) is None:
+            return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read.schema(schema)
+        if not exists(self.spark, self.path(name)) and exists(self.spark, self.path(name, "csv")):
+            return reader.options(**_STRICT_CSV).csv(self.path(name, "csv"))
+        return reader.parquet(self.path(name))
+
+    def path(self, name: str, extension: str = "parquet") -> str:
         """Where a table is stored."""
         if self.folder is None:
             raise KeyError(f"{name} was not given, and there is no folder to read it from")
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}/{name}.{extension}"
 
     def replace(self, **tables: GivenTable) -> Self:
         """The same survey with some tables exchanged."""
