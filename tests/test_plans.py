@@ -35,9 +35,11 @@ def test_reshaping_is_one_scan_without_shuffle_join_or_python(spark, survey_dir,
     assert not re.search("Exchange|Join|Python|InArrow", plan)
 
 
-def test_labels_are_attached_without_a_shuffle(spark, survey_dir):
+def test_labels_are_attached_by_two_broadcasts_and_no_shuffle(spark, survey_dir, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
     plan = physical_plan(SurveyModel(Survey(spark, survey_dir))["survey_responses"])
     assert shuffles(plan) == 0
+    assert plan.count("- BroadcastExchange") == 2
     assert not any(re.match(r"q\d", column) for column in raw_scans(plan)[0])
 
 

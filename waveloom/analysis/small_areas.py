@@ -25,7 +25,8 @@ MAX_GROUPS = 1_000
 _REGION, _AGE = "government_office_region", "age_group"
 _CELL = ["wave_name", _REGION, _AGE]
 _EFFECTS = (["wave_name"], [_REGION], [_AGE], [_REGION, _AGE])
-_ITERATIONS = 40
+_MAX_ITERATIONS = 40
+_TOLERANCE = 1e-5
 _SMALLEST_VARIANCE = 1e-9
 _SCHEMA = (
     "wave_name string, region string, age_group string, respondents bigint, "
@@ -109,7 +110,7 @@ def _fay_herriot(
     observed, noise = np.nan_to_num(direct), np.where(np.isnan(direct), np.inf, sampling_variance)
 
     variances, cell_variance = np.full(len(sizes), spread / 10), spread / 10
-    for _ in range(_ITERATIONS):
+    for _ in range(_MAX_ITERATIONS):
         precision = 1 / (noise + cell_variance)
         penalty = np.where(effect_of_term == 0, 0, 1 / variances[effect_of_term])
         information, evidence = np.diag(penalty), np.zeros(len(penalty))
@@ -126,5 +127,7 @@ def _fay_herriot(
         freedom = np.append(freedom, trust @ (1 - precision * shared_variance))
         squares = np.append(np.bincount(effect_of_term, effects**2), own @ own)
         updated = (squares / freedom.clip(_SMALLEST_VARIANCE)).clip(_SMALLEST_VARIANCE, spread)
+        if np.abs(updated - [*variances, cell_variance]).max() < _TOLERANCE * spread:
+            break
         variances, cell_variance = updated[:-1], updated[-1]
     return shared + own, np.sqrt((1 - trust) * cell_variance + (1 - trust) ** 2 * shared_variance)

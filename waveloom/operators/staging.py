@@ -79,12 +79,12 @@ def label_attributes(
     An unknown code, and any code of an unregistered wave, gives a null label and keeps the row.
     """
     providers = broadcast_if_small(wave_registry.select(F.col("name").alias("wave_name"), "provider"))
-    lookups = broadcast_if_small(attribute_codes)
+    # With the attribute's name inside one key, all the joins share a single broadcast.
+    key = ["attribute_name", "provider", "attribute_code"]
+    labels = broadcast_if_small(attribute_codes.dropna(subset=key).select(F.array(*key), "attribute_label"))
     wanted = [code for code in spec.codes if code.label and (only is None or code.label in only)]
     labelled = staged.join(providers, "wave_name", "left")
     for code in wanted:
-        lookup = lookups.where(F.col("attribute_name") == code.label).select(
-            "provider", F.col("attribute_code").alias(code.name), F.col("attribute_label").alias(code.label)
-        )
-        labelled = labelled.join(lookup, ["provider", code.name], "left")
+        keyed = labelled.withColumn("code_key", F.array(F.lit(code.label), "provider", code.name))
+        labelled = keyed.join(labels.toDF("code_key", code.label), "code_key", "left")
     return labelled.select(*map(quoted, staged.columns), *(code.label for code in wanted))

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A model build generates several hundred classes, and Spark keeps only a hundred by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every broadcast lookup takes a whole memory page, by default up to 64 MiB, however few its rows.
+    "spark.buffer.pageSize": "4m",
     # Recording a Python call site for every expression is slow on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
