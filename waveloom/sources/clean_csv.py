@@ -88,7 +88,10 @@ def read_clean_headers(spark: SparkSession, folder: str, tables: Sequence[str] |
 
 
 def read_clean_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `clean_line` of every record in a folder of clean exports."""
+    """The `clean_line` of every record in a folder of clean exports.
+
+    Spark skips each file's header, and logs a harmless warning that it is not called `clean_line`.
+    """
     lines = spark.read.schema(_SCHEMA).options(**_WHOLE_LINES, header=True).csv(folder)
     return lines.select(*_PART, "clean_line")
 

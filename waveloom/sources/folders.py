@@ -112,5 +112,5 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
 def report_findings(findings: DataFrame, path: str) -> int:
     """Replace the table at `path` with the rows of a check, warn if there are any, and count them."""
     if rows := store(findings, path).count():
-        log.warning("%s findings stored in %s", f"{rows:,}", path)
+        log.warning("findings in %s: %s", path, f"{rows:,}")
     return rows
