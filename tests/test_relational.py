@@ -63,9 +63,15 @@ def test_running_totals_carry_across_blocks(spark):
 
 def test_a_large_side_is_not_broadcast(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    side = spark.range(500_000)
-    assert "Broadcast" in physical_plan(spark.range(9).join(small_tables.broadcast_if_small(side, 500_000), "id"))
-    assert "Broadcast" not in physical_plan(spark.range(9).join(small_tables.broadcast_if_small(side, 499_999), "id"))
+
+    def is_broadcast(side) -> bool:
+        return "Broadcast" in physical_plan(spark.range(9).join(small_tables.broadcast_if_small(side), "id"))
+
+    assert is_broadcast(spark.range(400_000))
+    assert not is_broadcast(spark.range(500_000))
+    text = F.repeat(F.col("id").cast("string"), 100)
+    for wide in (text, F.array(text), F.struct(text.alias("text"))):
+        assert not is_broadcast(spark.range(50_000).withColumn("wide", wide))
 
 
 def test_a_large_table_is_not_collected(spark):

@@ -8,7 +8,7 @@ from waveloom.functions.text import clean_cell
 from waveloom.functions.waves import export_wave, file_name
 from waveloom.operators.delivery import BLOCK, Delivery, is_sensitive
 from waveloom.operators.records import read_records
-from waveloom.sources.clean_csv import MAX_BROADCAST_HEADERS, cells_at, header_line, written_bytes
+from waveloom.sources.clean_csv import cells_at, header_line, written_bytes
 from waveloom.sources.exports import MEBIBYTE
 from waveloom.sources.small_tables import broadcast_if_small
 from waveloom.spec import IngestRules
@@ -119,7 +119,7 @@ def with_named_cells(repaired: DataFrame, delivery: Delivery, rules: IngestRules
     )
     cells = cells_at(F.col("clean_line"), "indexes")
     pairs = F.zip_with("sorted_names", cells, lambda name, cell: F.when(cell.isNotNull(), F.concat_ws("=", name, cell)))
-    named = repaired.join(broadcast_if_small(layouts, MAX_BROADCAST_HEADERS), BLOCK)
+    named = repaired.join(broadcast_if_small(layouts), BLOCK)
     return named.select(*repaired.columns, F.array_join(pairs, "|").alias("cells"))
 
 

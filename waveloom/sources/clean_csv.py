@@ -15,7 +15,6 @@ from waveloom.functions.waves import export_table
 from waveloom.sources.folders import child_names, exists, replacing
 from waveloom.sources.small_tables import broadcast_if_small, table_of
 
-MAX_BROADCAST_HEADERS = 50_000
 
 _PART = ["table_name", "file_path", "block"]
 _SCHEMA = "clean_line string, table_name string, file_path string, block bigint"
@@ -115,7 +114,7 @@ def align_cells(records: DataFrame, layouts: DataFrame) -> DataFrame:
         return F.transform("columns", lambda name: F.array_position(names, name).cast("int") - 1)
 
     lookup = layouts.select(*_PART, with_value(F.col("names"), indexes).alias("indexes"))
-    aligned = records.join(broadcast_if_small(lookup, MAX_BROADCAST_HEADERS), _PART)
+    aligned = records.join(broadcast_if_small(lookup), _PART)
     return aligned.select(*records.columns, cells_at(F.col("clean_line"), "indexes").alias("cells"))
 
 

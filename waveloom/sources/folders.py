@@ -4,6 +4,7 @@ import logging
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -45,8 +46,21 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath().rstrip("/")
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path as a URI with its scheme and host, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def move_to_new_path(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file, refusing to replace anything."""
+    """Rename a file or folder, refusing to replace anything."""
     file_system, destination = _resolve(spark, target)
     file_system.mkdirs(destination.getParent())
     if file_system.exists(destination) or not file_system.rename(_resolve(spark, source)[1], destination):
@@ -98,15 +112,15 @@ def replace_partitions(df: DataFrame, path: str, *partition: str, **options: str
     writer.parquet(path, mode="overwrite")
 
 
-def store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the Parquet table at `path` with `df`, and return it as stored."""
-    replacing(df, path).parquet(path)
+    replacing(df, path).options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialise(df: DataFrame, label: str) -> DataFrame:
+def materialise(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute `df` once into shared scratch space, where it outlives any executor."""
-    return store(df, f"{scratch_folder(df.sparkSession, label)}/rows")
+    return store(df, f"{scratch_folder(df.sparkSession, label)}/rows", **options)
 
 
 def report_findings(findings: DataFrame, path: str) -> int:

@@ -3,13 +3,15 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-MAX_BROADCAST_ROWS = 1_000_000
-_PLAINLY_SMALL_BYTES = 1 << 20
+MAX_BROADCAST_BYTES = 16 << 20
+# Spark estimates a file by its compressed size.
+_COMPRESSION_MARGIN = 64
+_HASH_ENTRY_BYTES = 32
 
 
 class TooManyRows(ValueError):
@@ -24,18 +26,29 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether `df` can be broadcast: Spark puts it under a mebibyte, or it has few enough rows."""
+def _bytes_beyond_slot(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes in a row, besides the eight of its slot."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_beyond_slot(value[field.name], field.dataType) + 8 for field in kind), F.lit(8))
+    if isinstance(kind, ArrayType | MapType):
+        return F.coalesce(F.size(value).cast("long") * 8 + F.octet_length(F.to_json(value)), F.lit(0))
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value).cast("long"), F.lit(0))
+    return F.lit(0)
+
+
+def is_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether `df` can be broadcast: Spark's estimate is tiny, or its rows measure at most `max_bytes`."""
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate <= _PLAINLY_SMALL_BYTES:
+    if estimate <= max_bytes // _COMPRESSION_MARGIN:
         return True
-    max_rows = max_rows or MAX_BROADCAST_ROWS
-    return df.limit(max_rows + 1).count() <= max_rows
+    values = (_bytes_beyond_slot(df[index], field.dataType) + 8 for index, field in enumerate(df.schema))
+    return (df.agg(F.sum(sum(values, F.lit(_HASH_ENTRY_BYTES)))).first()[0] or 0) <= max_bytes
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a join side for broadcast if it is small; otherwise the join shuffles as usual."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    return F.broadcast(df) if is_small(df, max_bytes) else df
 
 
 def table_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
