@@ -40,7 +40,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     Few groups are broadcast. Of many, only the largest are; the rows of those, and rows with a null
     key, then pass through the shuffle under a salt, which spreads them and matches nothing.
     """
-    groups = materialise(groups, "groups")
+    return join_stored_groups(rows, materialise(groups, "groups"), keys, size)
+
+
+def join_stored_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """`join_groups` for groups that are already stored, and so are cheap to read more than once."""
     if is_small(groups):
         return rows.join(F.broadcast(groups), list(keys), "left")
 
