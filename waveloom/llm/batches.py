@@ -94,6 +94,13 @@ def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterab
     return df.mapInArrow(lambda batches: (as_batch(columns, schema) for columns in task(batches)), ddl)
 
 
+def map_groups(df: DataFrame, key: Column | str, task: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
+    """`applyInArrow` for a task that returns named arrays. The caller must bound the groups' size."""
+    ship_library(df.sparkSession.sparkContext)
+    schema = arrow_schema(ddl)
+    return df.groupBy(key).applyInArrow(lambda group: pa.Table.from_batches([as_batch(task(group), schema)]), ddl)
+
+
 def per_text(measure: Callable[[pa.Array], Columns], ddl: str) -> Column:
     """A struct column computed from `text` by `measure`, which gives one value per text and field."""
     ship_library(SparkSession.active().sparkContext)

@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waveloom.llm.batches import in_fold
+from waveloom.llm.class_lm import score_documents, train_class_model
+from waveloom.llm.language_id import identify_language, language_profiles
+from waveloom.llm.line_dedup import remove_repeated_runs
+from waveloom.llm.mixing import mix_schedule
+from waveloom.llm.packing import pack_documents
 from waveloom.llm.repetition import measure_repetition
+from waveloom.llm.simhash import near_duplicate_groups
 from waveloom.llm.token_counts import length_histogram
 from waveloom.llm.token_files import read_token_files, write_token_files
 from waveloom.llm.tokens import Vocabulary
+from waveloom.llm.top_k import quantise, top_k
 from waveloom.sources.folders import scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -17,16 +26,65 @@ def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def line_run_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without later copies of repeated line runs, and the lines that went."""
+    cleaned = remove_repeated_runs(documents(spark, sf_dir).select("doc_id", "text"))
+    n_removed = F.aggregate("removed_runs", F.lit(0), lambda total, run: total + run.last_line - run.first_line + 1)
+    return cleaned.select("doc_id", "text", n_removed.cast("long").alias("n_removed_lines"), "removed_runs")
+
+
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint of three-word shingles, and its group of near copies within three bits."""
+    return near_duplicate_groups(documents(spark, sf_dir), shingle_words=3, radius=3)
+
+
+def pfair_source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's block, deadline and place in a mix that weighs sources by the root of their size."""
+    return mix_schedule(documents(spark, sf_dir))
+
+
 def token_length_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents by encoded length, with the totals, quantile and truncated total at each length."""
     return length_histogram(documents(spark, sf_dir), Vocabulary.named(BYTE_VOCABULARY))
 
 
+def class_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under a class bigram model learnt from six sevenths of them."""
+    docs, held_out = documents(spark, sf_dir), in_fold(7, 2)
+    scores = score_documents(docs, train_class_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def repetition_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's repetition measures, and whether it is kept."""
     return measure_repetition(documents(spark, sf_dir).select("doc_id", "text")).drop("text")
 
 
+def exact_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantising."""
+    rows = quantise(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), scale=256)
+    return top_k(rows.where(F.col("vec_id") % 50 == 0), rows, k=5)
+
+
+def language_by_rank_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language by n-gram profiles learnt from four fifths of them."""
+    docs, held_out = documents(spark, sf_dir), in_fold(5, 0)
+    predicted = identify_language(docs.select("doc_id", "text"), language_profiles(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 ids, with a checksum of its ids."""
+    pieces = pack_documents(docs, Vocabulary.named(WORD_VOCABULARY), end_id=1, window=2048)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "bm25")
+
+
+def retrieval_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into sequences, each filled with its seed's lexical neighbours."""
+    return packed_pieces(documents(spark, sf_dir))
+
+
 def seekable_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from newly written token files."""
     folder = scratch_folder(spark, "tokens")
