@@ -7,6 +7,14 @@ import pytest
 from tests.awkward_survey import write_awkward_survey
 from tests.tiny_survey import build_tiny_survey
 from waveloom import build_session
+from waveloom.operators import relational
+from waveloom.sources import small_tables
+
+
+def _samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -27,13 +35,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A sample survey large enough for statistical tests."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(_samples(), "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def survey_dir(tmp_path_factory) -> str:
     """The smallest sample survey with awkward rows added, or the sample that TEST_SURVEY names."""
-    samples = os.environ["TEST_DATA_DIR"]
+    samples = _samples()
     if chosen := os.environ.get("TEST_SURVEY"):
         return os.path.join(samples, chosen)
     return write_awkward_survey(os.path.join(samples, "sf0.001"), tmp_path_factory.mktemp("survey"))
@@ -53,6 +61,16 @@ def set_conf(spark):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@pytest.fixture
+def nothing_is_small(monkeypatch, set_conf):
+    """Let no table pass the size check for a broadcast, as happens on large inputs."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(relational, "LARGEST_GROUPS", 2)
+    monkeypatch.setattr(relational, "SMALLEST_SALTED_GROUP", 1)
+    for module in (relational, small_tables):
+        monkeypatch.setattr(module, "is_small", lambda *_: False)
+
+
 @pytest.fixture(scope="session")
 def tiny(spark):
     """A hand-made survey that passes every assertion."""

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from waveloom.sources.small_tables import table_of
@@ -84,6 +85,22 @@ def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     return str(folder)
 
 
+def data_files(folder: Path | str, pattern: str = "part-*") -> dict[Path, int]:
+    """The data files below a folder, and when each was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern)}
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark starts with, as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def lost_once(df: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them fails once, after it has passed them all on."""
+
+    def pass_on_and_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this task is lost")
+
+    return df.mapInArrow(pass_on_and_fail, df.schema)

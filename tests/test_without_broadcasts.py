@@ -4,17 +4,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_rows
 from tests.test_queries_match_sql import QUERIES_AND_SQL
-from waveloom.operators import relational
 from waveloom.queries import ingest, model, quality, results
-from waveloom.sources import small_tables
-
-
-@pytest.fixture
-def nothing_is_small(monkeypatch, set_conf):
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(relational, "LARGEST_GROUPS", 2)
-    for module in (relational, small_tables):
-        monkeypatch.setattr(module, "is_small", lambda *_: False)
 
 
 @pytest.mark.usefixtures("nothing_is_small")

@@ -11,6 +11,7 @@ from waveloom.sources.folders import materialise
 from waveloom.sources.small_tables import is_small
 
 LARGEST_GROUPS = 10_000
+SMALLEST_SALTED_GROUP = 64
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -28,7 +29,7 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 
     Unlike a ranking window, the aggregate reduces each key before the shuffle, and runs on streams.
     """
-    others = F.struct(*(df[f"`{name}`"] for name in df.columns if name not in keys))
+    others = F.struct(*(df[f"`{name}`"] for name in df.columns if name not in (*keys, *totals)))
     winner = F.max_by(others, F.struct(*order_by)).alias("winner")
     aggregates = (total.alias(name) for name, total in totals.items())
     return df.groupBy(*keys).agg(winner, *aggregates).select(*keys, "winner.*", *totals)
@@ -37,8 +38,7 @@ def one_row_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Left-join `rows` to facts about their groups: one row per key, its row count in `size`.
 
-    Few groups are broadcast. Of many, only the largest are; the rows of those, and rows with a null
-    key, then pass through the shuffle under a salt, which spreads them and matches nothing.
+    Few groups are broadcast, and many go through `join_salted`.
     """
     return join_stored_groups(rows, materialise(groups, "groups"), keys, size)
 
@@ -47,9 +47,18 @@ def join_stored_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str],
     """`join_groups` for groups that are already stored, and so are cheap to read more than once."""
     if is_small(groups):
         return rows.join(F.broadcast(groups), list(keys), "left")
+    return join_salted(rows, groups, keys, size)
 
+
+def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """The shuffle join of `join_stored_groups`, for groups that are known to grow with the rows.
+
+    A fixed number of the largest groups is broadcast. Their rows, and rows with a null key, then pass
+    through the shuffle under a salt, which spreads them and matches nothing.
+    """
     facts = F.struct(*(name for name in groups.columns if name not in keys))
-    largest = groups.orderBy(F.desc(size), *keys).limit(LARGEST_GROUPS).select(*keys, facts.alias("large_group"))
+    large = groups.where(F.col(size) >= SMALLEST_SALTED_GROUP)
+    largest = large.orderBy(F.desc(size), *keys).limit(LARGEST_GROUPS).select(*keys, facts.alias("large_group"))
     settled = reduce(Column.__or__, (F.isnull(key) for key in keys), F.col("large_group").isNotNull())
     # Catalyst would fold a constant out of the join keys, and the salt along with it.
     unsalted = F.when(F.col(size).isNotNull(), -1).alias("salt")

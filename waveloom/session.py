@@ -1,12 +1,20 @@
-"""Spark sessions for the command line, and running independent Spark actions side by side."""
+"""Spark sessions: making and copying them, sending the library to executors, running actions side by side."""
 
-from collections.abc import Callable, Iterable
+import io
+import uuid
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from importlib.resources import files
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from waveloom.sources.folders import scratch_folder, write_bytes
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
@@ -35,6 +43,36 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of a session with some settings changed. The caller's own session stays as it is."""
+    copy = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
+    for key, value in (inherited | settings).items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def _python_files(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _python_files(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+
+@cache
+def ship_library(context: SparkContext) -> None:
+    """Send this library to the executors, once, so that it need not be installed there."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _python_files(files("waveloom"), "waveloom"):
+            archive.writestr(name, source)
+    spark = SparkSession.active()
+    path = f"{scratch_folder(spark, 'library')}/waveloom-{uuid.uuid4().hex}.zip"
+    write_bytes(spark, path, content.getvalue())
+    context.addPyFile(path)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that small ones do not leave the cluster idle.
 

@@ -4,11 +4,17 @@ import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The one partition of a table that is swapped in whole.
+CURRENT = "current"
+HIDDEN_NAME = "{[._]*,*._COPYING_}"
 # Visible names that do not start with "part-".
 _NOT_A_PART_FILE = "{[!._p],p[!a],pa[!r],par[!t],part[!-]}*"
 
@@ -72,6 +78,22 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def tree_depth(spark: SparkSession, folder: str) -> int:
+    """How many levels of files and folders lie below `folder`."""
+    file_system, depth = _resolve(spark, folder)[0], 0
+    while file_system.globStatus(_resolve(spark, escape_glob(folder) + "/*" * (depth + 1))[1]):
+        depth += 1
+    return depth
+
+
+def hidden_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders below `folder` that Spark's listings pass over unless they are named."""
+    file_system = _resolve(spark, folder)[0]
+    patterns = (f"{escape_glob(folder)}{'/*' * depth}/{HIDDEN_NAME}" for depth in range(tree_depth(spark, folder) - 1))
+    matches = (status for pattern in patterns for status in file_system.globStatus(_resolve(spark, pattern)[1]))
+    return [status.getPath().toString() for status in matches if status.isDirectory()]
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder that every executor can reach and that goes when the application ends.
 
@@ -112,10 +134,49 @@ def replace_partitions(df: DataFrame, path: str, *partition: str, **options: str
     writer.parquet(path, mode="overwrite")
 
 
+def replace_within(
+    df: DataFrame, path: str, partition: Sequence[str], scope: Callable[..., bool] = lambda *_: True, **options: str
+) -> None:
+    """Like `replace_partitions`, and then empty the partitions in `scope` that `df` has no rows for.
+
+    `scope` gets a stored partition's values. If computing `df` fails, the table stays as it was.
+    """
+    spark = df.sparkSession
+    make_folder(spark, path)
+    stored = {path: ()}
+    for column in partition:
+        stored = {
+            f"{folder}/{child}": (*values, unquote(child.removeprefix(f"{column}=")))
+            for folder, values in stored.items()
+            for child in child_names(spark, folder)
+            if child.startswith(f"{column}=")
+        }
+    before = {folder: _some_part_file(spark, folder) for folder, values in stored.items() if scope(*values)}
+    replace_partitions(df, path, *partition, **options)
+    for folder, file in before.items():
+        if file is not None and exists(spark, file):
+            store(df.drop(*partition).limit(0), folder)
+
+
+def _some_part_file(spark: SparkSession, folder: str) -> str | None:
+    file_system, location = _resolve(spark, folder)
+    files = file_system.listStatusIterator(location)
+    while files.hasNext():
+        if (path := files.next().getPath()).getName().startswith("part-"):
+            return path.toString()
+    return None
+
+
+def swap_in(df: DataFrame, path: str, **options: str) -> DataFrame:
+    """Like `store`, but the old rows stay readable until the new ones are complete."""
+    replace_within(df.withColumn(CURRENT, F.lit(True)), path, [CURRENT], **options)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path)).drop(CURRENT)
+
+
 def store(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the Parquet table at `path` with `df`, and return it as stored."""
     replacing(df, path).options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
 def materialise(df: DataFrame, label: str, **options: str) -> DataFrame:
