@@ -72,7 +72,8 @@ def _source() -> Column:
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend.cast("long"), F.lit(divisor).cast("long"))
+    """Whole-number division. It is null for a divisor of zero, so a source without weight is never released."""
+    return F.call_function("div", dividend.cast("long"), F.when(F.lit(divisor) != 0, divisor).cast("long"))
 
 
 def _release(block: Column, parts: Column, period: int) -> Column:
