@@ -46,11 +46,11 @@ class Clustering(NamedTuple):
 def exchange_clustering(bigrams: DataFrame, n_units: int, n_classes: int, tolerance: float) -> Clustering:
     """Cluster units by the counts `(left, right, n)` until a round gains under `tolerance` nats a token.
 
-    Units are numbered with the commonest first. Unit `BOUNDARY` stands before and after each text, and
-    has the class of the same number to itself.
+    Unit `BOUNDARY` stands before and after each text, and has the class of the same number to itself.
+    The others, commonest first, are dealt to the classes in turn to begin with.
     """
     tiles = _tiles(bigrams, n_units)
-    best = _fold(tiles, np.minimum(np.arange(n_units), n_classes - 1), n_classes)
+    best = _fold(tiles, np.append(BOUNDARY, 1 + np.arange(n_units - 1) % (n_classes - 1)), n_classes)
     chance, movable = np.random.default_rng(0), n_units - 1
     while movable:
         units = np.sort(chance.permutation(np.arange(1, n_units))[:movable])
