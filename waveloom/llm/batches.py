@@ -1,49 +1,23 @@
 """Running array code over texts inside Spark tasks, a few megabytes at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from importlib.resources import files
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from waveloom.sources.folders import scratch_folder, write_bytes
+from waveloom.session import ship_library
 
 SLICE_BYTES = 3 << 20
 
 Columns = dict[str, Iterable]
 
 
-def _python_files(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _python_files(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()
-
-
-@cache
-def ship_library(context: SparkContext) -> None:
-    """Send this library to the executors, once, so that it need not be installed there."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _python_files(files("waveloom"), "waveloom"):
-            archive.writestr(name, source)
-    spark = SparkSession.active()
-    path = f"{scratch_folder(spark, 'library')}/waveloom-tasks.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-
-
 def text_column() -> Column:
     """The `text` column, with null read as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
