@@ -13,7 +13,6 @@ from waveloom.llm.batches import document_key, text_column
 from waveloom.llm.ordering import with_totals_before
 from waveloom.llm.suffix_array import longest_earlier_matches, suffix_array, with_rank
 from waveloom.sources.folders import materialise
-from waveloom.sources.small_tables import broadcast_if_small
 
 
 def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
@@ -68,7 +67,7 @@ def _edits(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     first_line = F.greatest("first_line", F.lag("last_line").over(before) + 1)
     runs = repeated_runs(docs, min_lines, min_chars).withColumn("first_line", first_line)
     listed = F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("removed_runs")
-    return broadcast_if_small(materialise(runs.groupBy("document").agg(listed), "edits"))
+    return materialise(runs.groupBy("document").agg(listed), "edits")
 
 
 def _apply(docs: DataFrame, edits: DataFrame) -> DataFrame:

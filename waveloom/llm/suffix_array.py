@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from waveloom.llm.batches import Columns, map_groups
 from waveloom.llm.ordering import with_totals_before
-from waveloom.operators.relational import join_groups, union_all
+from waveloom.operators.relational import join_salted, union_all
 from waveloom.sources.folders import materialise
-from waveloom.sources.small_tables import broadcast_if_small
 
 BLOCK_SLOTS = 4096
 _SCANNED = "slot long, position long, lcp long, length long, open boolean"
@@ -25,7 +24,8 @@ def with_rank(rows: DataFrame, keys: Sequence[str], min_count: int = 1) -> DataF
     """The rows whose keys occur `min_count` times or more, with a `rank` that sorts as the keys do."""
     distinct = rows.groupBy(*keys).agg(F.count("*").alias("count")).where(F.col("count") >= min_count)
     ranks = distinct.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("rank", F.monotonically_increasing_id())
-    return join_groups(rows, ranks, keys, "count").where(F.col("rank").isNotNull()).drop("count", *keys)
+    ranked = join_salted(rows, materialise(ranks, "distinct-ranks"), keys, "count")
+    return ranked.where(F.col("rank").isNotNull()).drop("count", *keys)
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
@@ -41,17 +41,21 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     slots = with_totals_before(union_all(finished), ["history", F.xxhash64("position")], slot=F.lit(1))
     above = slots.select((F.col("slot") + 1).alias("slot"), F.struct("position", "size", "history").alias("above"))
     equal = F.col("history").eqNullSafe(F.col("above.history"))
+    # Suffixes that agree in n levels and not in the next share at least 2**(n - 1) symbols, and under 2**n.
+    agreeing = F.size(F.filter("history", lambda rank, level: rank == F.get("above.history", level)))
     neighbours = slots.join(above, "slot", "left").select(
         "slot",
         "position",
-        F.when(equal, F.col("size")).otherwise(0).alias("lcp"),
-        (~equal & F.col("history")[0].eqNullSafe(F.col("above.history")[0])).alias("partly_equal"),
+        F.when(equal, F.col("size")).otherwise(F.floor(F.pow(2, agreeing - 1))).alias("lcp"),
+        (equal | (agreeing < 2)).alias("exact"),
         F.col("above.position").alias("other"),
         F.least("size", "above.size").alias("shorter"),
     )
     neighbours = materialise(neighbours, "suffix-array")
-    compared = _common_prefixes(neighbours.where("partly_equal"), levels)
-    return neighbours.where("NOT partly_equal").unionByName(compared).select("slot", "position", "lcp")
+    exact = F.col("exact") | (F.col("lcp") == F.col("shorter"))
+    deepest = neighbours.where(~exact).agg(F.max("lcp")).first()[0] or 1
+    extended = _extend_prefixes(neighbours.where(~exact), levels[: deepest.bit_length() - 1])
+    return neighbours.where(exact).unionByName(extended).select("slot", "position", "lcp")
 
 
 def longest_earlier_matches(suffixes: DataFrame, n_slots: int) -> DataFrame:
@@ -92,12 +96,12 @@ def _doubling_levels(symbols: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def _common_prefixes(pairs: DataFrame, levels: list[DataFrame]) -> DataFrame:
+def _extend_prefixes(pairs: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Advance both suffixes by each power of two, largest first, over which their ranks agree."""
     lcp = F.col("lcp")
     for k, level in reversed(list(enumerate(levels))):
         whole = level.where(F.col("end") - F.col("position") >= 1 << k)
-        ranks = broadcast_if_small(whole.select(F.col("position").alias("at"), "rank"))
+        ranks = whole.select(F.col("position").alias("at"), "rank")
         for side in ("position", "other"):
             pairs = pairs.withColumn("at", F.col(side) + lcp).join(ranks, "at", "left").withColumnRenamed("rank", f"{side}_rank")
         agree = (F.col("position_rank") == F.col("other_rank")) & (lcp + (1 << k) <= F.col("shorter"))
