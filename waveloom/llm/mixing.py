@@ -19,7 +19,7 @@ from waveloom.functions.columns import constant, with_value
 from waveloom.llm.batches import document_key
 from waveloom.llm.ordering import with_totals_before
 from waveloom.sources.folders import materialise
-from waveloom.sources.small_tables import broadcast_if_small, table_of
+from waveloom.sources.small_tables import table_of
 
 MAX_PERIOD = 10_000
 
@@ -46,7 +46,7 @@ def mix_schedule(docs: DataFrame, weights: Weights | None = None, block_docs: in
 def mix_sources(docs: DataFrame, weights: Weights | None = None, block_docs: int = 4, seed: int = 0) -> DataFrame:
     """The rows that `mix_schedule` selects, unchanged and in its order. Repeated rows stay side by side."""
     chosen = _schedule(docs, weights, block_docs, seed).where("selected")
-    places = broadcast_if_small(materialise(chosen.select(F.struct("document", "source").alias("key"), "position"), "mix"))
+    places = chosen.select(F.struct("document", "source").alias("key"), "position")
     key = F.struct(document_key().alias("document"), _source())
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return rows.join(places, "key").orderBy("position").select("row.*")
