@@ -30,7 +30,7 @@ from waveloom.llm.batches import (
     word_lists,
 )
 from waveloom.llm.components import connected_components
-from waveloom.operators.relational import join_groups, union_all
+from waveloom.operators.relational import join_salted, union_all
 from waveloom.sources.folders import materialise
 from waveloom.sources.small_tables import broadcast_if_small
 
@@ -124,8 +124,8 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         "fingerprint", "first", "copies", F.coalesce("component", "fingerprint").alias("component")
     )
     components = classes.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("component_size"))
-    named = join_groups(classes.drop("first"), components, ["component"], "component_size")
-    return join_groups(prints, named.drop("component"), ["fingerprint"], "copies")
+    named = join_salted(classes.drop("first"), materialise(components, "groups"), ["component"], "component_size")
+    return join_salted(prints, materialise(named.drop("component"), "classes"), ["fingerprint"], "copies")
 
 
 def _signed(bits: int) -> int:
