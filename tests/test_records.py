@@ -4,7 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests import plain_csv
@@ -56,9 +56,11 @@ def test_a_file_is_read_in_many_splits(spark, set_conf, tmp_path):
         assert_rows(repair_exports(delivery, rules).drop("block"), expected_repairs(RANDOM_FILES, rules))
 
 
-def test_lines_that_no_longer_match_their_index_are_an_error(spark, set_conf, tmp_path):
+def test_splits_ignore_later_settings_and_a_changed_file_is_an_error(spark, set_conf, tmp_path):
     delivery = Delivery.from_folder(spark, write_files(tmp_path, {"src_acme_wave_1.csv": "a,b\n" + "1,2\n" * 500}))
     set_conf("spark.sql.files.maxPartitionBytes", 600)
+    assert_rows(delivery.numbered_lines().select("line_no"), [(number,) for number in range(1, 502)])
+    write_files(tmp_path, {"src_acme_wave_1.csv": "a,b\n" + "1\n" * 1_000})
     with pytest.raises(SparkRuntimeException, match="no longer matches"):
         delivery.numbered_lines().collect()
 
@@ -105,15 +107,15 @@ def test_a_file_over_its_budget_fails_everywhere(spark, tmp_path):
 
 
 def test_an_archive_is_restored_byte_for_byte(spark, tmp_path):
-    unpack_archive(archive_of(spark, AWKWARD_FILES).orderBy(F.rand(1)), str(tmp_path))
+    unpack_archive(archive_of(spark, AWKWARD_FILES).orderBy(F.rand(1)), str(tmp_path), lines_per_block=2)
     for path, content in AWKWARD_FILES.items():
         assert Path(tmp_path, path).read_bytes() == (content.encode() if isinstance(content, str) else content)
 
 
 def test_an_archive_cannot_write_outside_its_folder_or_over_a_file(spark, tmp_path):
     folder = write_files(tmp_path / "inside", {"kept.csv": "mine\n"})
-    with pytest.raises(ValueError, match="leaves the folder"):
-        unpack_archive(archive_of(spark, {"a/../../out.csv": "x\n"}), folder)
-    with pytest.raises(OSError, match="cannot move"):
+    with pytest.raises(PythonException, match="leaves the folder"):
+        unpack_archive(archive_of(spark, {"a/../../out.csv": "x\n"}), f"{tmp_path}/new")
+    with pytest.raises(FileExistsError):
         unpack_archive(archive_of(spark, {"kept.csv": "x\n"}), folder)
     assert Path(folder, "kept.csv").read_text() == "mine\n"

@@ -19,6 +19,11 @@ def wave_number(name: Column | str) -> Column:
     return F.regexp_extract(name, r"[ _]([0-9]+)\z", 1).try_cast("bigint")
 
 
+def table_number(table_name: Column | str) -> Column:
+    """The number that ends a table name after an underscore, else null."""
+    return F.regexp_extract(table_name, r"_([0-9]+)\z", 1).try_cast("bigint")
+
+
 def is_export(file_path: Column | str) -> Column:
     """Whether a delivered file is a wave export."""
     return F.rlike(file_path, F.lit(_EXPORT_PATH))
@@ -31,7 +36,7 @@ def export_table(file_path: Column | str) -> Column:
 
 def export_wave(file_path: Column | str) -> Column:
     """The wave number in an export's file name."""
-    return wave_number(export_table(file_path))
+    return table_number(export_table(file_path))
 
 
 def file_name(file_path: Column | str) -> Column:

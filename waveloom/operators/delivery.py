@@ -62,7 +62,7 @@ def _summarise_blocks(lines: DataFrame) -> DataFrame:
 
 def _index_blocks(lines: DataFrame) -> DataFrame:
     blocks = totals_before(
-        _summarise_blocks(lines).where(is_export("file_path")),
+        _summarise_blocks(lines),
         ["file_path"],
         "block",
         lines_before=Running(F.lit(False), F.col("block_lines")),
@@ -111,12 +111,13 @@ class Delivery:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> Self:
         """The exports in a folder tree, or `only` some paths below it."""
-        return cls(*folder_lines(spark, folder, only))
+        lines, paths = folder_lines(spark, folder, only)
+        return cls(lines.where(is_export("file_path")), paths)
 
     @classmethod
     def from_archive(cls, archive: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Self:
         """The exports in a table of `file_path, line_no, line_bytes`."""
-        return cls(archive_lines(archive, lines_per_block))
+        return cls(archive_lines(archive, lines_per_block).where(is_export("file_path")))
 
     @property
     def files(self) -> DataFrame:
@@ -128,9 +129,7 @@ class Delivery:
     def numbered_lines(self, by_block: bool = False) -> DataFrame:
         """Every line of every export with its `line_no`; `by_block` gathers each block in one task."""
         index = self.blocks.drop("raw_names", "base_names", "column_names")
-        lines = self.lines.where(is_export("file_path"))
-        if by_block:
-            lines = lines.repartition(*BLOCK)
+        lines = self.lines.repartition(*BLOCK) if by_block else self.lines
         place = F.col("seq") - F.col("first_seq") + 1
         line_no = F.when(place.between(1, F.col("block_lines")), F.col("lines_before") + place).otherwise(
             F.raise_error(F.concat(F.lit("export no longer matches its index: "), "file_path"))
@@ -141,6 +140,7 @@ class Delivery:
         """Per readable block: the header's `width`, and the `names` and `runs` of its harmless columns.
 
         A run is a struct of its `last` position and its `length`; sensitive columns lie between runs.
+        `first_line_no` is the block's first line that is not the header, if it has one.
         """
         dropped = F.transform("base_names", lambda name, index: F.when(is_sensitive(name, sensitive), index + 1))
         fences = F.concat(F.array(F.lit(0)), F.array_compact(dropped), F.array(F.col("width") + 1))
@@ -150,8 +150,10 @@ class Delivery:
 
         runs = F.array_compact(F.zip_with("fences", F.slice("fences", 2, F.size("fences")), between))
         names = F.filter("column_names", lambda _, index: ~is_sensitive(F.get("base_names", index), sensitive))
+        first = F.greatest(F.col("lines_before") + 1, F.lit(2))
+        first_line_no = F.when(first <= F.col("lines_before") + F.col("block_lines"), first)
         return (
             self.blocks.where(F.isnull("problem"))
             .withColumn("fences", fences)
-            .select(*BLOCK, "width", runs.alias("runs"), names.alias("names"))
+            .select(*BLOCK, "width", runs.alias("runs"), names.alias("names"), first_line_no.alias("first_line_no"))
         )

@@ -9,8 +9,9 @@ from waveloom.functions.columns import text_array
 from waveloom.functions.fields import has_oversized_field
 from waveloom.operators.delivery import BLOCK, Delivery, is_sensitive
 from waveloom.operators.records import continuation_lines, read_records, trimmed_line, with_fields
-from waveloom.sources.clean_csv import read_clean_headers, read_clean_text
-from waveloom.sources.folders import materialise
+from waveloom.sources.clean_csv import export_of_part
+from waveloom.sources.exports import text_splits
+from waveloom.sources.folders import escape_glob, materialise
 from waveloom.sources.small_tables import broadcast_if_small
 from waveloom.spec import IngestRules
 
@@ -79,20 +80,22 @@ def misshapen_records(delivery: Delivery, rules: IngestRules) -> DataFrame:
 
 
 def verify_clean_csv(spark: SparkSession, clean_folder: str) -> DataFrame:
-    """Per clean export as it was written: its rows, and the issues that a strict loader would have."""
-    parts = materialise(read_clean_headers(spark, clean_folder), "headers")
-    widths = parts.select(*BLOCK, F.greatest(F.size("names"), F.lit(1)).alias("width"))
-    lines = read_clean_text(spark, clean_folder).withColumns({"text": F.col("clean_line"), "surplus_fields": F.lit(0)})
-    records = with_fields(lines.join(broadcast_if_small(widths), BLOCK))
-    issues = (
-        records.select("file_path", F.inline_outer(_shape_issues(records)))
-        .groupBy("file_path")
-        .agg(
-            F.count_if(F.col("issue") == "wrong_width").alias("wrong_width_rows"),
-            F.count_if(F.col("issue") == "line_break").alias("line_break_cells"),
-        )
+    """Per clean export as it was written: its records, and the issues that a strict loader would have.
+
+    Each CSV file is read as a loader would read it, so a line break inside quotes stays in its cell.
+    """
+    parts = Delivery(text_splits(spark, clean_folder, [escape_glob(clean_folder)], recursiveFileLookup="true"))
+    widths = broadcast_if_small(parts.blocks.select(*BLOCK, "width"))
+    records = with_fields(read_records(parts, IngestRules()).join(widths, BLOCK))
+    breaks = F.when(F.col("text").rlike(r"[\r\n]"), F.size(F.filter("fields", lambda field: field.rlike(r"[\r\n]"))))
+    counts = records.groupBy("file_path").agg(
+        F.count("*").alias("written_rows"),
+        F.count_if(~F.col("field_count").eqNullSafe(F.col("width"))).alias("wrong_width_rows"),
+        F.sum(breaks).alias("line_break_cells"),
     )
-    return parts.groupBy("file_path").agg(F.sum("written_rows").alias("written_rows")).join(issues, "file_path")
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in counts.drop("file_path").columns)
+    export = export_of_part("file_path").alias("file_path")
+    return parts.files.join(counts, "file_path", "left").groupBy(export).agg(*totals)
 
 
 def leaking_lines(delivery: Delivery, sensitive: Collection[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.functions.columns import cells_sql, text_array
-from waveloom.functions.waves import wave_number
+from waveloom.functions.waves import table_number
 from waveloom.operators.staging import survey_columns
 
 # 2^14 registers give a standard error of about 0.8%; small sets are counted exactly.
@@ -51,7 +51,7 @@ def null_profile(raw: DataFrame, wave_columns: DataFrame) -> DataFrame:
 def null_profile_summary(profile: DataFrame) -> DataFrame:
     """How many columns of each class each table has, in wave order."""
     status = F.col("column_status")
-    counts = profile.groupBy("table_name", wave_number("table_name").alias("wave_number")).agg(
+    counts = profile.groupBy("table_name", table_number("table_name").alias("wave_number")).agg(
         F.count_if(status == "always_null").alias("columns_with_always_null_response"),
         F.count_if(status == "mixed_null_and_non_null").alias("columns_with_null_and_non_null"),
         F.count_if(status == "no_nulls").alias("columns_with_no_nulls"),

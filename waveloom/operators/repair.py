@@ -45,7 +45,7 @@ def repair_records(records: DataFrame, delivery: Delivery, rules: IngestRules) -
     field_count = F.when(text == "", 0).otherwise(F.col("in_line")) + F.col("surplus_fields")
     kept = F.replace(take_fields(line, F.col("in_line"), "runs"), F.lit(_INNER_COMMA), F.lit(","))
     return (
-        records.join(broadcast_if_small(delivery.layouts(rules.sensitive).drop("names")), BLOCK)
+        records.join(broadcast_if_small(delivery.layouts(rules.sensitive).select(*BLOCK, "width", "runs")), BLOCK)
         .withColumn("stretches", split_stretches(text))
         .withColumn("cleaned", F.array_join(F.transform("stretches", cleaned), ","))
         .withColumn("in_line", count_fields(line))
@@ -128,15 +128,13 @@ def preview_records(delivery: Delivery, rules: IngestRules, records_per_file: in
 
     Each task passes on only its first few records of a file, and only those shown are repaired.
     """
-    skipped = F.isnull("text")
-    # Each skipped record is ranked on its own, so that all of them stay to count against the budget.
-    in_file_order = Window.partitionBy("file_path", F.when(skipped, F.col("line_no"))).orderBy("line_no")
+    records = read_records(delivery, rules)
+    failed = records.where(F.isnull("text")).groupBy("file_path").count().where(F.col("count") > rules.max_skipped)
     first = (
-        read_records(delivery, rules)
-        .withColumn("record_no", F.row_number().over(in_file_order))
+        records.dropna(subset="text")
+        .withColumn("record_no", F.row_number().over(Window.partitionBy("file_path").orderBy("line_no")))
         .where(F.col("record_no") <= records_per_file)
-        .withColumn("fails", F.count_if(skipped).over(Window.partitionBy("file_path")) > rules.max_skipped)
-        .where(~skipped & ~F.col("fails"))
+        .join(failed, "file_path", "left_anti")
     )
     shown = with_named_cells(repair_records(first, delivery, rules), delivery, rules)
     return shown.select("file_path", "record_no", "line_no", "cells")

@@ -5,7 +5,6 @@ waves, and only then records its files as finished. The next step to run takes t
 is not recorded, so it overwrites whatever a stopped step has left.
 """
 
-from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +13,10 @@ from pyspark.sql import functions as F
 from waveloom.functions.waves import export_table
 from waveloom.operators.delivery import Delivery
 from waveloom.operators.repair import REPORT_SCHEMA, successful
-from waveloom.plans.ingest import MAX_WAVE_TABLES, Repair, load_clean_exports, repair_delivery, write_report
+from waveloom.plans.ingest import Repair, load_clean_exports, repair_delivery, write_report
 from waveloom.sources.exports import list_exports
-from waveloom.sources.folders import child_names, make_folder, store
-from waveloom.sources.small_tables import collect_bounded, table_of
+from waveloom.sources.folders import child_names, make_folder, materialise, store
+from waveloom.sources.small_tables import table_of
 from waveloom.sources.wave_tables import SOURCE_FILE, WaveTables
 from waveloom.spec import IngestRules
 
@@ -43,18 +42,15 @@ class IngestRun:
         reports = [f"{self._steps}/reports/step={step}" for step in range(self._next_step())]
         return self.spark.read.schema(schema).parquet(*reports) if reports else table_of(self.spark, [], schema)
 
-    def pending_files(self) -> dict[int, list[str]]:
-        """The paths of the exports that no run has finished, by wave number."""
+    def pending_files(self) -> DataFrame:
+        """The `wave` and `file_path` of the exports that no run has finished."""
         pending = list_exports(self.spark, self.input_folder).join(self.finished_files(), "file_path", "left_anti")
-        by_wave: dict[int, list[str]] = {}
-        for export in pending.select("wave", "file_path").toArrow().to_pylist():
-            by_wave.setdefault(export["wave"], []).append(export["file_path"])
-        return by_wave
+        return materialise(pending.select("wave", "file_path"), "pending")
 
-    def begin_step(self, paths: Sequence[str]) -> Repair:
-        """Repair some exports and write their clean CSV."""
+    def begin_step(self, files: DataFrame) -> Repair:
+        """Repair some of the pending files and write their clean CSV."""
         step = self._next_step()
-        delivery = Delivery.from_folder(self.spark, self.input_folder, paths)
+        delivery = Delivery.from_folder(self.spark, self.input_folder, [file.file_path for file in files.collect()])
         repair = repair_delivery(delivery, self.rules, f"{self._steps}/repairs/step={step}")
         repair.write_csv(f"{self._steps}/clean/step={step}")
         return repair
@@ -63,7 +59,7 @@ class IngestRun:
         """Rebuild the step's wave tables from their clean CSV of all steps, and record its files."""
         step = self._next_step()
         names = successful(repair.report).select(export_table("file_path")).distinct()
-        only = [name for (name,) in collect_bounded(names, MAX_WAVE_TABLES, "wave tables")]
+        only = [name for (name,) in names.collect()]
         load_clean_exports(f"{self._steps}/clean", self.tables, only)
         store(repair.report.withColumn("finished_in_run", F.lit(self.number)), f"{self._steps}/reports/step={step}")
         make_folder(self.spark, f"{self._steps}/finished/{step}")
@@ -79,8 +75,8 @@ def resume_ingest(
     """
     run = IngestRun(spark, input_folder, output_folder, rules)
     pending = run.pending_files()
-    for waves in batched(sorted(pending), waves_per_step):
-        run.finish_step(run.begin_step([path for wave in waves for path in pending[wave]]))
+    for waves in batched(sorted(wave for (wave,) in pending.select("wave").distinct().collect()), waves_per_step):
+        run.finish_step(run.begin_step(pending.where(F.col("wave").isin(*waves))))
     report = run.finished_files()
     write_report(report, f"{output_folder}/report")
     loaded = run.tables.scan([SOURCE_FILE]).groupBy(F.col(SOURCE_FILE).alias("file_path")).count()

@@ -15,7 +15,6 @@ from waveloom.functions.waves import export_table
 from waveloom.sources.folders import child_names, exists, replacing
 from waveloom.sources.small_tables import broadcast_if_small, table_of
 
-
 _PART = ["table_name", "file_path", "block"]
 _SCHEMA = "clean_line string, table_name string, file_path string, block bigint"
 # Exports differ in their columns, so Spark is handed whole lines. It passes them through untouched,
@@ -46,13 +45,33 @@ def written_bytes(line: Column) -> Column:
     return F.octet_length(_as_written(line)) + 1
 
 
-def write_clean_csv(records: DataFrame, layouts: DataFrame, folder: str) -> None:
-    """Replace `folder` with the `clean_line` of all records, under the `names` of their blocks."""
+def gather_under_headers(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Records that may lie in any task, shuffled into their blocks and joined by a header for each."""
     headers = layouts.select("file_path", "block", F.lit(0).alias("line_no"), header_line("names").alias("clean_line"))
+    return headers.unionByName(records.select(*headers.columns)).repartition("file_path", "block")
+
+
+def with_headers_in_place(log: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The same without a shuffle, for a log that has a row for every line and each block within one task.
+
+    A block's header comes with its first line, even if that is skipped. Only blocks of `layouts` stay.
+    """
+    headers = layouts.select("file_path", "block", "first_line_no", header_line("names").alias("header"))
+    header = F.struct(F.lit(0).cast("long").alias("line_no"), F.col("header").alias("clean_line"))
+    opening = F.when(F.col("line_no") == F.col("first_line_no"), header)
     lines = (
-        headers.unionByName(records.select(*headers.columns))
-        .repartition("file_path", "block")
-        .withColumn("table_name", export_table("file_path"))
+        log.join(broadcast_if_small(headers), ["file_path", "block"])
+        .select("file_path", "block", F.inline(F.array(opening, F.struct("line_no", "clean_line"))))
+        .dropna(subset="clean_line")
+    )
+    alone = headers.where(F.isnull("first_line_no")).select("file_path", "block", F.inline(F.array(header)))
+    return lines.unionByName(alone)
+
+
+def write_clean_csv(blocks: DataFrame, folder: str) -> None:
+    """Replace `folder` with each `clean_line` of blocks that have their header, and lie in one task each."""
+    lines = (
+        blocks.withColumn("table_name", export_table("file_path"))
         .sortWithinPartitions(*_PART, "line_no")
         .select(*_PART, _as_written(F.col("clean_line")).alias("clean_line"))
     )
@@ -60,6 +79,12 @@ def write_clean_csv(records: DataFrame, layouts: DataFrame, folder: str) -> None
     writer.options(**_WHOLE_LINES, maxRecordsPerFile=0).csv(folder, compression="none")
 
 
+def export_of_part(path: Column | str) -> Column:
+    """The export that a clean file belongs to, from the escaped folder name in the file's path."""
+    escaped = F.regexp_extract(path, r"/file_path=([^/]*)/[^/]+/[^/]+\z", 1)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def read_clean_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every `clean_line` in a folder of clean exports, headers included, with its split of its file."""
     if exists(spark, folder) and not any("=" in name for name in child_names(spark, folder)):

@@ -6,22 +6,71 @@ Lines keep their bytes as they are, so invalid UTF-8 can still be detected.
 """
 
 import posixpath
-from collections.abc import Sequence
-from functools import partial
-from urllib.parse import unquote
-
+import shutil
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveloom.functions.waves import EXPORT_GLOB, export_wave, file_name, is_export
-from waveloom.session import run_together
-from waveloom.sources.folders import absolute_path, escape_glob, make_folder, move_to_new_path, scratch_folder
+from waveloom.session import with_settings
+from waveloom.sources.folders import (
+    HIDDEN_NAME,
+    absolute_path,
+    child_names,
+    escape_glob,
+    full_uri,
+    hidden_folders,
+    make_folder,
+    scratch_folder,
+    tree_depth,
+)
 from waveloom.sources.small_tables import table_of
 
 MEBIBYTE = 1 << 20
 LINES_PER_BLOCK = 50_000
 FOLDER_TREE = {"recursiveFileLookup": "true", "pathGlobFilter": EXPORT_GLOB}
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+_SPARE_LEVELS = 4
+
+
+def tree_roots(spark: SparkSession, folder: str) -> list[str]:
+    """What a reader must be given to see a whole tree, folders such as `_late` included."""
+    return [escape_glob(path) for path in (folder, *hidden_folders(spark, folder))]
+
+
+def tree_pattern(spark: SparkSession, folder: str) -> str:
+    """`tree_roots` as one pattern, for a stream. It reaches a few levels deeper than the tree does now."""
+    parent, name = posixpath.split(escape_glob(folder.rstrip("/")))
+    hidden = (f"{name}{'/*' * depth}/{HIDDEN_NAME}" for depth in range(tree_depth(spark, folder) + _SPARE_LEVELS))
+    return posixpath.join(parent, "{" + ",".join([name, *hidden]) + "}")
+
+
+def text_splits(spark: SparkSession, folder: str, paths: Sequence[str], **options: str) -> DataFrame:
+    """The lines of text files below `folder`, in the same splits however often they are read.
+
+    Splits normally follow the session's settings and the number of live cores. They are pinned here in a
+    copy of the session, which governs this scan alone.
+    """
+    splits = spark.conf.get(_SPLIT_COUNT_SETTING, None) or spark.sparkContext.defaultParallelism
+    scan = with_settings(spark, {_SPLIT_COUNT_SETTING: splits}).read.options(**options).text(list(paths), lineSep="\n")
+    lines = scan.select(F.struct("_metadata.file_path", "_metadata.file_block_start", "value").alias("read"))
+    # A union belongs to the session of its first table.
+    return (
+        table_of(spark, [], lines.schema.toDDL())
+        .union(lines)
+        .select(
+            relative_path(spark, "read.file_path", folder).alias("file_path"),
+            F.col("read.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("seq"),
+            F.col("read.value").alias("line"),
+        )
+    )
 
 
 def relative_path(spark: SparkSession, uri: Column | str, folder: str) -> Column:
@@ -40,7 +89,7 @@ def _listing(scan: DataFrame, folder: str) -> DataFrame:
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The wave exports in a folder tree, with wave number and size. No file is opened."""
-    scan = spark.read.format("binaryFile").options(**FOLDER_TREE).load(folder)
+    scan = spark.read.format("binaryFile").options(**FOLDER_TREE).load(tree_roots(spark, folder))
     sizes = scan.select(relative_path(spark, "_metadata.file_path", folder).alias("file_path"), "length")
     size = F.coalesce("length", F.lit(0))
     return (
@@ -61,19 +110,9 @@ def folder_lines(spark: SparkSession, folder: str, only: Sequence[str] | None =
 
     A block is one of Spark's file splits, so a large export is read by many tasks.
     """
-    # By default splits follow the number of live cores. Every pass over the lines must see the same
-    # splits, also after executors have come or gone.
-    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
-        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    paths = [folder] if only is None else [escape_glob(f"{folder}/{path}") for path in only]
-    scan = spark.read.options(**FOLDER_TREE).text(paths, lineSep="\n")
-    lines = scan.select(
-        relative_path(spark, "_metadata.file_path", folder).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("seq"),
-        F.col("value").alias("line"),
-    )
-    return lines, _listing(scan, folder)
+    paths = tree_roots(spark, folder) if only is None else [escape_glob(f"{folder}/{path}") for path in only]
+    lines = text_splits(spark, folder, paths, **FOLDER_TREE)
+    return lines, _listing(lines, folder)
 
 
 def archive_lines(archive: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
@@ -86,30 +125,51 @@ def archive_lines(archive: DataFrame, lines_per_block: int = LINES_PER_BLOCK) ->
     )
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Restore the files of a line archive under `folder`, byte for byte.
+def unpack_archive(archive: DataFrame, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> None:
+    """Restore the files of a line archive, byte for byte, in an empty folder that PyArrow can reach.
 
-    Files are written in parallel, but one file is one stream of bytes and so has one writer. Jobs
-    that need no actual files should read `archive_lines`, which has no such limit.
+    Blocks are sorted and written on their own, so all that is left to do per file is to copy its blocks
+    one after another. Every attempt writes under a new name, so tasks can be repeated.
     """
     spark = archive.sparkSession
-    parts = f"{scratch_folder(spark, 'unpack')}/parts"
+    if child_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    make_folder(spark, folder)
+    target_uri, parts_uri = full_uri(spark, folder), full_uri(spark, scratch_folder(spark, "unpack"))
+
+    def write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(parts_uri)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for (file_path, block), lines in groupby(rows, itemgetter(0, 1)):
+            part = f"{root}/{uuid.uuid4().hex}"
+            with file_system.open_output_stream(part, compression=None, buffer_size=MEBIBYTE) as stream:
+                stream.writelines(line + b"\n" for *_, line in lines)
+            yield pa.record_batch({"file_path": [file_path], "block": [block], "part": [part]})
+
+    def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (file_system, root), (parts_system, _) = FileSystem.from_uri(target_uri), FileSystem.from_uri(parts_uri)
+        for batch in batches:
+            for file in batch.to_pylist():
+                if (path := posixpath.normpath(file["file_path"])).split("/")[0] in ("", ".", ".."):
+                    raise ValueError(f"archived path leaves the folder: {path}")
+                unfinished = f"{root}/.{uuid.uuid4().hex}"
+                with file_system.open_output_stream(unfinished, compression=None) as stream:
+                    for part in file["parts"]:
+                        with parts_system.open_input_stream(part, compression=None) as source:
+                            shutil.copyfileobj(source, stream, MEBIBYTE)
+                file_system.create_dir(posixpath.dirname(f"{root}/{path}"))
+                file_system.move(unfinished, f"{root}/{path}")
+            yield batch.select(["file_path"])
+
     (
-        archive.select(F.url_encode("file_path").alias("file"), "line_no", F.col("line_bytes").cast("string"))
-        .repartition("file")
-        .sortWithinPartitions("file", "line_no")
-        .drop("line_no")
-        .write.partitionBy("file")
-        .option("maxRecordsPerFile", 0)
-        .text(parts, compression="none", lineSep="\n")
+        archive_lines(archive, lines_per_block)
+        .repartition("file_path", "block")
+        .sortWithinPartitions("file_path", "seq")
+        .select("file_path", "block", F.col("line").cast("binary"))
+        .mapInArrow(write_blocks, "file_path string, block long, part string")
+        .groupBy("file_path")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "part")))["part"].alias("parts"))
+        .mapInArrow(join_blocks, "file_path string")
+        .write.format("noop")
+        .save(mode="append")
     )
-    moves = []
-    for uri in spark.read.text(parts, recursiveFileLookup=True).inputFiles():
-        part = unquote(uri)
-        encoded = unquote(part.rsplit("/", 2)[1].removeprefix("file="))
-        file_path = posixpath.normpath(unquote(encoded.replace("+", " ")))
-        if file_path.split("/")[0] in ("", ".", ".."):
-            raise ValueError(f"archived path leaves the folder: {file_path}")
-        moves.append(partial(move_to_new_path, spark, part, f"{folder}/{file_path}"))
-    make_folder(spark, folder)
-    run_together(spark, moves)

@@ -10,7 +10,7 @@ from waveloom.functions.waves import export_table, is_export
 from waveloom.operators.delivery import Delivery
 from waveloom.operators.repair import REPORT_SCHEMA
 from waveloom.plans.ingest import load_clean_exports, repair_delivery
-from waveloom.sources.exports import FOLDER_TREE, relative_path
+from waveloom.sources.exports import FOLDER_TREE, relative_path, tree_pattern
 from waveloom.sources.folders import store
 from waveloom.sources.small_tables import collect_bounded
 from waveloom.sources.wave_tables import TABLE, WaveTables
@@ -39,7 +39,7 @@ def follow_exports(
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(**FOLDER_TREE, **arrival_options(files_per_batch))
-        .load(input_folder)
+        .load(tree_pattern(spark, input_folder))
         .select(relative_path(spark, "_metadata.file_path", input_folder).alias("file_path"))
         .where(is_export("file_path"))
     )
