@@ -17,7 +17,7 @@ from waveloom.analysis.co_occurrence import co_occurrences
 from waveloom.analysis.imputation import impute_quartile
 from waveloom.analysis.ratings import explain_rating
 from waveloom.analysis.segments import segment
-from waveloom.analysis.small_areas import small_area_estimates
+from waveloom.analysis.small_areas import Variances, moment_variances, predict_cells, small_area_estimates
 from waveloom.operators.questionnaire import Choice, Questionnaire
 from waveloom.queries import catalog, catalog_sql, model_sql, results, results_sql
 from waveloom.sources.small_tables import table_of
@@ -65,9 +65,7 @@ def test_reach_ranking_matches_a_greedy_search(spark, survey_dir):
     assert_rows(results.option_reach_ranking(spark, survey_dir), expected)
 
 
-@pytest.mark.parametrize("max_candidates", [option_sets.MAX_CANDIDATE_SETS, 20])
-def test_frequent_sets_match_counting_every_subset(spark, monkeypatch, max_candidates):
-    monkeypatch.setattr(option_sets, "MAX_CANDIDATE_SETS", max_candidates)
+def test_frequent_sets_match_counting_every_subset(spark):
     names, chance = "abcdefgh", random.Random(3)
     baskets = [[item for item in range(8) if chance.random() < 0.4] for _ in range(300)] + [[]] * 50
     subsets = Counter(subset for basket in baskets for size in range(1, 9) for subset in combinations(basket, size))
@@ -200,9 +198,12 @@ def test_segments_are_as_good_as_many_full_restarts_and_repeat_exactly(spark, sa
     assert rows_of(results.segment_respondents(spark, sample_dir)) == rows_of(found)
 
 
-def test_imputation_is_as_good_as_the_commonest_quartile_of_the_grade(spark, sample_dir):
+@pytest.mark.parametrize("grades", ["123456", "ABCDEF"])
+def test_imputation_is_as_good_as_the_commonest_quartile_of_the_grade(spark, sample_dir, grades):
     people = frame(results_sql.VALID_RESPONDENTS, sample_dir).fillna({"socioeconomicgrade": "none"})
-    rows = people.merge(results.impute_deprivation_quartile(spark, sample_dir).toPandas(), how="outer")
+    survey = Survey(spark, sample_dir)
+    raw = survey["raw_waves"].withColumn("socioeconomicgrade", F.translate("socioeconomicgrade", "123456", grades))
+    rows = people.merge(impute_quartile(survey.replace(raw_waves=raw)).toPandas(), how="outer")
     assert len(rows) == len(people)
     assert rows.predicted_quartile.isin([1, 2, 3, 4]).all()
     assert (rows.held_out == (rows.survey_response_id < "3")).all()
@@ -252,6 +253,39 @@ def test_small_area_estimates_beat_direct_ones_and_fill_empty_cells(spark, tiny)
     assert_rows(estimates.groupBy("wave_name").agg(F.sum("population")).drop("wave_name"), [(3_600.0,)] * 3)
 
 
+def simulated_cells(spark, sizes, variances, noise):
+    """A grid's cells, each effect's level in them, and a table of most cells' made-up direct estimates."""
+    chance, grid = np.random.default_rng(6), np.array(list(product(*map(range, sizes))))
+    levels = [*grid.T, grid[:, 1] * sizes[2] + grid[:, 2], np.arange(len(grid))]
+    noises = chance.uniform(noise / 2, noise * 2, len(grid))
+    effects = (chance.normal(0, variance**0.5, level.max() + 1)[level] for level, variance in zip(levels, variances))
+    direct = 3 + sum(effects) + chance.normal(0, noises**0.5)
+    seen = (chance.random(len(grid)) < 0.8) & (levels[3] != 1)
+    rows = [(*grid[at].tolist(), float(direct[at]), float(noises[at])) for at in np.flatnonzero(seen)]
+    return levels, seen, table_of(spark, rows, "wave long, region long, age long, direct double, noise double")
+
+
+def test_cell_predictions_match_one_dense_solution(spark):
+    sizes, variances = (4, 3, 2), Variances(0.3, 0.2, 0.1, 0.15, 0.05)
+    levels, seen, cells = simulated_cells(spark, sizes, variances, noise=0.4)
+    observed = cells.toPandas()
+    prior = sum(variance * (level[:, None] == level) for level, variance in zip(levels, variances)) + 1e6
+    precision = np.bincount(np.flatnonzero(seen), 1 / observed.noise, len(seen))
+    posterior = np.linalg.inv(np.linalg.inv(prior) + np.diag(precision))
+    found = predict_cells(cells, sizes, variances).orderBy("wave", "region", "age").toPandas()
+    assert found.estimate.to_numpy() == pytest.approx(posterior[:, seen] @ (observed.direct / observed.noise), abs=1e-4)
+    assert found.std_error.to_numpy() ** 2 == pytest.approx(np.diag(posterior), abs=1e-4)
+
+
+def test_variances_are_recovered_from_over_a_thousand_groups_and_fifty_thousand_cells(spark):
+    sizes, variances = (60, 150, 8), Variances(0.3, 0.2, 0.1, 0.05, 0.02)
+    *_, cells = simulated_cells(spark, sizes, variances, noise=0.1)
+    found = moment_variances(cells)
+    assert (found.pairing, found.cell) == pytest.approx((variances.pairing, variances.cell), rel=0.2)
+    assert (found.wave, found.region) == pytest.approx((variances.wave, variances.region), rel=0.4)
+    assert predict_cells(cells, sizes, found).where("std_error BETWEEN 0.05 AND 0.4").count() == 60 * 150 * 8
+
+
 def test_small_area_estimates_cover_every_wave_region_and_age_group(spark, survey_dir):
     waves = frame(results_sql.VALID_RESPONDENTS, survey_dir).wave_name.nunique()
     estimates = results.small_area_estimates(spark, survey_dir).toPandas()

@@ -1,36 +1,26 @@
 """Predicting the deprivation quartile of respondents, and of whole waves, that lack it."""
 
 import math
-from collections import defaultdict
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.analysis.sample import valid_respondents
-from waveloom.functions.columns import cell, constant
+from waveloom.functions.columns import cell
+from waveloom.operators.relational import join_stored_groups
 from waveloom.sources.folders import materialise
-from waveloom.sources.small_tables import collect_bounded
 from waveloom.sources.survey import Survey
 from waveloom.spec import Code
 
 QUARTILES = (1, 2, 3, 4)
-MAX_CATEGORIES = 500_000
-
-
-def _category(code: Code) -> Column:
-    """A code as one of a bounded set of categories. Providers number labelled codes differently."""
-    value = F.col(code.name)
-    category = F.when(value.isNull(), "missing").when(value.rlike(r"\A[0-9]{1,3}\z"), value).otherwise("junk")
-    return F.concat_ws(":", "provider", category) if code.label else category
 
 
 def impute_quartile(survey: Survey, held_out_prefixes: tuple[str, ...] = ("0", "1", "2")) -> DataFrame:
     """Each valid respondent's observed and predicted quartile, by naive Bayes on demographic codes.
 
     Respondents whose id starts with one of `held_out_prefixes` are not learnt from, so that accuracy
-    can be measured on them. Training is one aggregate. Codes that tell too little about the quartile
-    to pay for their parameters are left out.
+    can be measured on them. Every staged text is a category, and so is null. Training is one aggregate,
+    whose counts are joined back. Codes that tell too little to pay for their parameters are left out.
     """
     provider = F.regexp_extract(cell(survey["raw_waves"], "table_name"), r"\Asrc_(.*)_wave_", 1).alias("provider")
     quartile = F.col("imd_quartile_country")
@@ -43,44 +33,45 @@ def impute_quartile(survey: Survey, held_out_prefixes: tuple[str, ...] = ("0", "
         ),
         "features",
     )
-    counts = (
-        respondents.where(F.col("observed_quartile").isNotNull() & ~F.col("held_out"))
-        .select("observed_quartile", F.posexplode("categories").alias("feature", "category"))
+    shown = respondents.drop("categories").columns
+    training = respondents.where(F.col("observed_quartile").isNotNull() & ~F.col("held_out"))
+    by_quartile = F.array(*(F.count_if(F.col("observed_quartile") == each) for each in QUARTILES))
+    totals = training.agg(by_quartile).first()[0]
+    if not any(totals):
+        return respondents.select(*shown, F.lit(None).cast("int").alias("predicted_quartile"))
+
+    prior = [(total + 1) / (sum(totals) + len(totals)) for total in totals]
+    counts = materialise(
+        training.select("observed_quartile", F.posexplode("categories").alias("feature", "category"))
         .groupBy("feature", "category")
-        .agg(F.array(*(F.count_if(F.col("observed_quartile") == each) for each in QUARTILES)).alias("counts"))
+        .agg(by_quartile.alias("counts"), F.count("*").alias("size")),
+        "category-counts",
     )
-    tables: dict[int, dict[str, list[int]]] = defaultdict(dict)
-    for row in sorted(collect_bounded(counts, MAX_CATEGORIES, "demographic categories")):
-        tables[row.feature][row.category] = row.counts
-    if not tables:
-        return respondents.drop("categories").withColumn("predicted_quartile", F.lit(None).cast("int"))
-
+    scored = respondents.withColumn("scores", F.lit([math.log(share) for share in prior]))
+    for feature in _informative_features(counts, prior):
+        table = counts.where(F.col("feature") == feature).select("category", "size", _evidence(prior).alias("evidence"))
+        keyed = scored.withColumn("category", F.col("categories")[feature])
+        joined = join_stored_groups(keyed, table, ["category"], "size")
+        added = F.zip_with("scores", "evidence", lambda score, extra: score + extra)
+        scored = joined.select(*respondents.columns, F.coalesce(added, "scores").alias("scores"))
     best = F.array_position("scores", F.array_max("scores")).cast("int")
-    scored = respondents.withColumn("scores", _log_posterior(tables))
-    return scored.withColumn("predicted_quartile", best).drop("categories", "scores")
+    return scored.select(*shown, best.alias("predicted_quartile"))
+
+
+def _category(code: Code) -> Column:
+    """A code as a join key that is never null. Providers number labelled codes differently."""
+    return F.to_json(F.array(code.name, "provider") if code.label else F.array(code.name))
 
 
-def _log_posterior(tables: dict[int, dict[str, list[int]]]) -> Column:
-    """A row's score for each quartile, from each feature's counts by category and quartile."""
-    totals = np.sum(list(tables[0].values()), axis=0) + 1
-    prior = totals / totals.sum()
-    scores = F.lit(np.log(prior).tolist())
-    for feature, table in tables.items():
-        counts = np.array(list(table.values()), dtype=float)
-        if _is_informative(counts):
-            # A few pseudo-respondents pull rare categories towards the prior; unseen ones say nothing.
-            smoothed = counts + len(QUARTILES) * prior
-            evidence = np.log(smoothed / smoothed.sum(axis=1, keepdims=True) / prior)
-            by_category = constant(dict(zip(table, evidence.tolist())), "map<string, array<double>>")
-            own = F.coalesce(by_category[F.col("categories")[feature]], F.lit([0.0] * len(QUARTILES)))
-            scores = F.zip_with(scores, own, lambda score, extra: score + extra)
-    return scores
+def _evidence(prior: list[float]) -> Column:
+    """What a category adds to each quartile's score. A few pseudo-respondents pull a rare one towards nothing."""
+    counts, size, pseudo = F.col("counts"), F.col("size"), len(prior)
+    return F.array(*(F.log((counts[index] / share + pseudo) / (size + pseudo)) for index, share in enumerate(prior)))
 
 
-def _is_informative(counts: np.ndarray) -> bool:
-    """Whether a table of counts beats independence by the Bayesian information criterion."""
-    expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / counts.sum()
-    seen = counts > 0
-    gain = (counts[seen] * np.log(counts[seen] / expected[seen])).sum()
-    penalty = sum(math.log(size + 1) for size in counts.sum(axis=1)) * (counts.shape[1] - 1) / 2
-    return gain > penalty
+def _informative_features(counts: DataFrame, prior: list[float]) -> list[int]:
+    """The features whose counts beat independence by the Bayesian information criterion."""
+    size, own = F.col("size"), [F.col("counts")[index] for index in range(len(prior))]
+    gain = sum(F.when(count > 0, count * F.log(count / size / share)).otherwise(0) for count, share in zip(own, prior))
+    worth = counts.groupBy("feature").agg(F.sum(gain - F.log(size + 1) * (len(prior) - 1) / 2).alias("worth"))
+    return sorted(row.feature for row in worth.where("worth > 0").collect())

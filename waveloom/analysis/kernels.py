@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _ROWS_AT_ONCE = 50_000
-_SETS_AT_ONCE = 64
+_MATRIX_BYTES = 32 << 20
 _DRAW_ROWS_AT_ONCE = 1_024
 
 
@@ -57,35 +57,13 @@ def _flat_items(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return rows["items"].flatten().to_numpy(), pc.list_parent_indices(rows["items"]).to_numpy()
 
 
-def totals_by_label(batches: Batches, attributes: Sequence[str]) -> Batches:
-    """`respondents` and `weight` per wave, item, and label of each attribute in turn."""
-    keys = ["wave_name", "attribute_label", "item"]
-    for rows in _chunks(batches):
-        items, owners = _flat_items(rows)
-        waves, weights = rows["wave_name"].dictionary_encode().take(owners), rows["weight"].take(owners)
-        for index, attribute in enumerate(attributes):
-            labels = rows[attribute].dictionary_encode().take(owners)
-            grouped = pa.table([waves, labels, items, weights], [*keys, "weight"]).group_by(keys, use_threads=False)
-            for totals in grouped.aggregate([([], "count_all"), ("weight", "sum")]).to_batches():
-                yield pa.record_batch(
-                    {
-                        "wave_name": totals["wave_name"].dictionary_decode(),
-                        "attribute": np.full(len(totals), index, np.int32),
-                        "attribute_label": totals["attribute_label"].dictionary_decode(),
-                        "item": totals["item"],
-                        "respondents": totals["count_all"],
-                        "weight": totals["weight_sum"],
-                    }
-                )
-
-
 def totals_by_pair(batches: Batches, by: Sequence[str], families: np.ndarray | None, max_items: int) -> Batches:
     """`respondents` and `weight` per group and pair of items `a <= b`, by matrix products."""
 
     def multiply(rows: pa.RecordBatch) -> Batches:
         items, owners = _flat_items(rows)
         present, columns = np.unique(items, return_inverse=True)
-        if len(present) > max_items and len(rows) > 1:
+        if (len(present) > max_items or 8 * len(rows) * len(present) > _MATRIX_BYTES) and len(rows) > 1:
             yield from multiply(rows[: len(rows) // 2])
             yield from multiply(rows[len(rows) // 2 :])
             return
@@ -102,22 +80,6 @@ def totals_by_pair(batches: Batches, by: Sequence[str], families: np.ndarray | N
         yield from multiply(rows)
 
 
-def totals_by_set(batches: Batches, sets: Broadcast, item_count: int) -> Batches:
-    """How many rows have all items of each set, a row of the matrix `sets`, by intersecting bitmaps."""
-    candidates = sets.value
-    counts = np.zeros(len(candidates), np.int64)
-    for rows in _chunks(batches):
-        has = np.zeros((item_count, math.ceil(len(rows) / 64) * 64), bool)
-        has[_flat_items(rows)] = True
-        bitmaps = np.packbits(has, axis=1).view(np.uint64)
-        for start in range(0, len(candidates), _SETS_AT_ONCE):
-            some = slice(start, start + _SETS_AT_ONCE)
-            shared = np.bitwise_and.reduce(bitmaps[candidates[some]], axis=1)
-            counts[some] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-    (found,) = np.nonzero(counts)
-    yield pa.record_batch({"candidate": found.astype(np.int64), "respondents": counts[found]})
-
-
 def poisson_draws(seeds: np.ndarray, count: int) -> np.ndarray:
     """For each 64-bit seed, `count` draws from a Poisson distribution with mean 1.
 

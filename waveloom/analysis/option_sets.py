@@ -1,22 +1,16 @@
 """Sets of options: those that reach the most people, and those that many people tick together."""
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
-from itertools import combinations, groupby, islice
 
-import numpy as np
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waveloom.analysis.kernels import totals_by_set
 from waveloom.operators.questionnaire import Questionnaire, options_by_question
 from waveloom.sources.folders import materialise
-from waveloom.sources.small_tables import TooManyRows, collect_bounded, table_of
+from waveloom.sources.small_tables import collect_bounded, table_of
 
-MAX_CANDIDATE_SETS = 2_000_000
 _EVERY_OPTION = -1
 
 
@@ -65,19 +59,14 @@ def frequent_sets(
 ) -> DataFrame:
     """Every set of answer columns that at least `min_support` of all respondents have ticked.
 
-    Sets are counted size by size, as in Apriori: each task counts the candidates in its own rows, and
-    only counts are shuffled. The number of candidates does not grow with the respondents. Should it
-    pass `MAX_CANDIDATE_SETS`, Spark's FP-growth takes over, which shuffles rows but needs no candidates.
+    Spark's FP-growth finds them. It lists no candidates, and the sets stay distributed.
     """
     columns = questionnaire.grouped_by("src_column_name")
     baskets = materialise(respondents.select(columns.among("choices").alias("items")), "baskets")
     total = max(baskets.count(), 1)
     needed = max(math.ceil(total * min_support), 1)
-    try:
-        found = _count_by_size(baskets, len(columns.groups), needed)
-    except TooManyRows:
-        # FP-growth takes the ceiling of a product of floats; half a respondent less makes that `needed`.
-        found = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets.toDF("items", "respondents")
+    # FP-growth takes the ceiling of a product of floats; half a respondent less makes that `needed`.
+    found = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets.toDF("items", "respondents")
     names = F.transform("items", lambda item: columns.describe(item).src_column_name)
     return found.select(
         F.array_join(F.sort_array(names), ",").alias("option_set"),
@@ -85,38 +74,3 @@ def frequent_sets(
         "respondents",
         (F.col("respondents") / total).alias("support"),
     )
-
-
-def _count_by_size(baskets: DataFrame, item_count: int, needed: int) -> DataFrame:
-    """`items, respondents` of all sets in at least `needed` baskets, with one pass for each size."""
-    spark = baskets.sparkSession
-    found = []
-    candidates = [(item,) for item in range(item_count)]
-    while candidates:
-        if len(found) + len(candidates) > MAX_CANDIDATE_SETS:
-            raise TooManyRows(f"more than {MAX_CANDIDATE_SETS:,} candidate sets")
-        sets = spark.sparkContext.broadcast(np.array(candidates, dtype=np.int32))
-        count = partial(totals_by_set, sets=sets, item_count=item_count)
-        frequent = (
-            baskets.mapInArrow(count, "candidate bigint, respondents bigint")
-            .groupBy("candidate")
-            .agg(F.sum("respondents").alias("respondents"))
-            .where(F.col("respondents") >= needed)
-            .toArrow()
-            .sort_by("candidate")
-            .to_pydict()
-        )
-        sets.unpersist()
-        level = [candidates[index] for index in frequent["candidate"]]
-        found.extend(zip(level, frequent["respondents"]))
-        candidates = list(islice(_one_larger(level), MAX_CANDIDATE_SETS + 1))
-    return table_of(spark, found, "items array<int>, respondents bigint")
-
-
-def _one_larger(frequent: list[tuple[int, ...]]) -> Iterator[tuple[int, ...]]:
-    """From sorted frequent sets of one size, the sets of the next size whose subsets are all frequent."""
-    known = set(frequent)
-    for prefix, siblings in groupby(frequent, key=lambda items: items[:-1]):
-        for ending in combinations([items[-1] for items in siblings], 2):
-            if known.issuperset(combinations(prefix + ending, len(prefix) + 1)):
-                yield prefix + ending

@@ -26,11 +26,11 @@ def valid_respondents(
     """The staged interviews with a positive weight and an id that no other interview has.
 
     Each comes with its `choices` from `questionnaire`, the demographic `labels`, and `keep` as
-    computed from its raw row. The wide row is reduced to these before the only shuffle.
+    computed from its raw row.
     """
     raw = survey["raw_waves"]
     choices = [questionnaire.selected_in(raw)] if questionnaire else []
     valid = valid_only(stage_attributes(raw, survey.spec, [*choices, *keep]))
     if not labels:
         return valid
-    return label_attributes(valid, survey["wave_registry"], survey["attribute_codes"], survey.spec, labels)
+    return label_attributes(valid, survey.waves, survey["attribute_codes"], survey.spec, labels)

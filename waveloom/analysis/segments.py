@@ -1,114 +1,72 @@
 """Attitude segments: k-means over respondents' ratings."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import constant
+from waveloom.session import ship_library
 from waveloom.sources.folders import materialise
 
-_SEED_POINTS = 4_096
-_RESTARTS = 24
-_SEED_ITERATIONS = 50
+_SEARCHES = 8
 
 
-def segment(
-    respondents: DataFrame, segments: int = 4, tolerance: float = 1e-3, max_iterations: int = 20, seed: int = 0
-) -> DataFrame:
+def segment(respondents: DataFrame, segments: int = 4, restarts: int = 96, seed: int = 0) -> DataFrame:
     """Give each respondent a `segment` by their `ratings`, and the squared `distance` to its mean.
 
-    Ratings are small integers, so respondents are first reduced to distinct points with counts.
-    Lloyd's algorithm runs on all of those, one aggregate per iteration, until it gains less than
-    `tolerance`. It starts from the best of many restarts on a sample of bounded size, which guards
-    against poor local optima. All sums are of integers, so every run gives the same rows.
+    Ratings are points on a short scale, so all respondents reduce to a table of distinct points with
+    counts whose size the scale bounds: 5**8 rows for eight ratings of one to five. Several tasks share
+    the `restarts`. Each is seeded from all points by k-means++, and runs Lloyd's algorithm until no step
+    lowers its cost. The cheapest wins, and every run gives the same rows.
     """
+    ship_library(respondents.sparkSession.sparkContext)
     rated = materialise(respondents.select("survey_response_id", "wave_name", "ratings"), "ratings")
-    points = materialise(rated.groupBy("ratings").count(), "points")
-    sample, weights = _priority_sample(points, seed)
-    if len(sample) == 0:
-        return rated.select("survey_response_id", "wave_name", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
-    centres = _best_start(sample, weights, min(segments, len(sample)), np.random.default_rng(seed))
-    means, cost, _ = _segment_means(points, centres)
-    for _ in range(max_iterations):
-        next_means, next_cost, used = _segment_means(points, means)
-        if used < len(centres):
-            break
-        gain = cost - next_cost
-        centres, means, cost = means, next_means, next_cost
-        if gain <= tolerance * cost:
-            break
-
-    own_mean = F.get(constant(means.tolist(), "array<array<double>>"), "segment")
-    distance = _squared_distance(own_mean, means.shape[1]).alias("distance")
-    return rated.withColumn("segment", _nearest(centres)).select("survey_response_id", "wave_name", "segment", distance)
-
-
-def _squared_distance(centre: Column, dimensions: int) -> Column:
-    gaps = [F.col("ratings")[index] - centre[index] for index in range(dimensions)]
-    return sum(gap * gap for gap in gaps)
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The index of the centre nearest to `ratings`, whose own squared length does not matter."""
-    candidates = []
-    for number, centre in enumerate(centres):
-        product = " + ".join(f"{value}D * ratings[{index}]" for index, value in enumerate(centre))
-        candidates.append(f"named_struct('distance', {centre @ centre}D - 2 * ({product}), 'segment', {number})")
-    return F.expr(f"array_min(array({', '.join(candidates)})).segment")
-
-
-def _segment_means(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float, int]:
-    """The means of the centres' segments, the sum of squared distances to them, and how many are used."""
-    ratings = [f"ratings[{index}]" for index in range(centres.shape[1])]
-    totals = points.groupBy(_nearest(centres).alias("segment")).agg(
-        F.sum("count").alias("size"),
-        F.expr(f"array({', '.join(f'sum(count * {rating})' for rating in ratings)})").alias("sums"),
-        F.expr(f"sum(count * ({' + '.join(f'{rating} * {rating}' for rating in ratings)}))").alias("squares"),
-    )
-    found = sorted(totals.collect())
-    means = centres.copy()
-    for row in found:
-        means[row.segment] = np.array(row.sums) / row.size
-    return means, sum(row.squares - means[row.segment] @ row.sums for row in found), len(found)
-
-
-def _priority_sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Points drawn in proportion to their counts, with weights that keep sums unbiased.
-
-    This is the priority sampling of Duffield, Lund and Thorup. Few enough points are all returned.
-    """
-    uniform = (F.shiftrightunsigned(F.xxhash64("ratings", F.lit(seed)), 11) + 1) / 2**53
-    ranked = points.withColumn("priority", F.col("count") / uniform).orderBy(F.desc("priority"), "ratings")
-    top = ranked.take(_SEED_POINTS + 1)
-    threshold = top.pop().priority if len(top) > _SEED_POINTS else 0.0
-    return np.array([row.ratings for row in top], float), np.array([max(row["count"], threshold) for row in top], float)
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator) -> np.ndarray:
-    """The cheapest of several k-means++ runs on the sample. No centre is left without a point."""
-    lengths = (sample**2).sum(axis=1, keepdims=True)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return lengths - 2 * sample @ centres.T + (centres**2).sum(axis=1)
-
-    def one_run() -> np.ndarray:
-        centres = sample[[random.choice(len(sample), p=weights / weights.sum())]]
-        while len(centres) < segments:
-            pull = weights * distances(centres).min(axis=1)
-            centres = np.vstack([centres, sample[random.choice(len(sample), p=pull / pull.sum())]])
-        nearest = distances(centres).argmin(axis=1)
-        for _ in range(_SEED_ITERATIONS):
-            members = (nearest == np.arange(segments)[:, None]) * weights
-            moved = members @ sample / members.sum(axis=1, keepdims=True)
-            previous, nearest = nearest, distances(moved).argmin(axis=1)
-            if not np.bincount(nearest, minlength=segments).all():
-                break
-            centres = moved
-            if (nearest == previous).all():
-                break
-        return centres
-
-    # A small sample has rougher optima, and makes further restarts cheap.
-    restarts = _RESTARTS * min(_SEED_POINTS // len(sample), 16)
-    return min((one_run() for _ in range(restarts)), key=lambda centres: weights @ distances(centres).min(axis=1))
+    def search(table: pa.Table) -> pa.Table:
+        points = table["ratings"].combine_chunks().flatten().to_numpy().reshape(len(table), -1).astype(float)
+        order, number = np.lexsort(points.T), table["search"][0].as_py()
+        points, counts = points[order], table["count"].to_numpy()[order]
+        chances = (np.random.default_rng([seed, restart]) for restart in range(number, restarts, _SEARCHES))
+        cost, centres = min(_lloyd(points, counts, _seeds(points, counts, segments, chance)) for chance in chances)
+        return pa.table({"cost": [cost], "centres": [centres]})
+
+    numbers = F.lit(list(range(min(_SEARCHES, restarts))))
+    searches = rated.groupBy("ratings").count().withColumn("search", F.explode(numbers))
+    found = searches.groupBy("search").applyInArrow(search, "cost double, centres array<array<double>>").collect()
+    _, centres = min(found, default=(0, [[]]))
+    assigned = rated.withColumn("nearest", _nearest(centres))
+    return assigned.select("survey_response_id", "wave_name", "nearest.segment", "nearest.distance")
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    def distance(centre: list[float]) -> Column:
+        gaps = (F.col("ratings")[index] - value for index, value in enumerate(centre))
+        return sum((gap * gap for gap in gaps), F.lit(0.0)).alias("distance")
+
+    candidates = (F.struct(distance(centre), F.lit(number).alias("segment")) for number, centre in enumerate(centres))
+    return F.array_min(F.array(*candidates))
+
+
+def _seeds(points: np.ndarray, counts: np.ndarray, segments: int, chance: np.random.Generator) -> np.ndarray:
+    """Distinct points, each drawn by its count and its squared distance from those drawn before."""
+    drawn, pull, gaps = [], counts, np.full(len(points), np.inf)
+    for _ in range(min(segments, len(points))):
+        drawn.append(chance.choice(len(points), p=pull / pull.sum()))
+        gaps = np.minimum(gaps, ((points - points[drawn[-1]]) ** 2).sum(axis=1))
+        pull = counts * gaps
+    return points[drawn]
+
+
+def _lloyd(points: np.ndarray, counts: np.ndarray, centres: np.ndarray) -> tuple[float, list[list[float]]]:
+    """The final cost and centres. Costs fall strictly, so this ends; a run that empties a segment is void."""
+    weighted = np.vstack([points.T * counts, counts])
+    squares, cost = counts @ (points**2).sum(axis=1), np.inf
+    while True:
+        nearest = ((centres**2).sum(axis=1) - points @ (2 * centres.T)).argmin(axis=1)
+        *sums, sizes = (np.bincount(nearest, row, len(centres)) for row in weighted)
+        if not sizes.all():
+            return np.inf, centres.tolist()
+        centres = np.transpose(sums / sizes)
+        previous, cost = cost, float(squares - sizes @ (centres**2).sum(axis=1))
+        if cost >= previous:
+            return cost, centres.tolist()

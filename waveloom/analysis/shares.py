@@ -5,12 +5,10 @@ respondent counts once per option, and once in the base of each question that th
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveloom.analysis.kernels import totals_by_label
 from waveloom.analysis.tally import EVERYONE, OPTION, QUESTION, Items, option_shares, tally
 from waveloom.functions.columns import text_array
 from waveloom.functions.waves import wave_number
@@ -37,21 +35,9 @@ def weighted_shares(respondents: DataFrame, questionnaire: Questionnaire) -> Dat
 
 def crosstabs(respondents: DataFrame, questionnaire: Questionnaire, attributes: Sequence[str]) -> DataFrame:
     """Weighted shares by wave within each label of each demographic attribute."""
-    items = Items(questionnaire)
     group = ["wave_name", "attribute", "attribute_label"]
-    tallied = (
-        respondents.select("wave_name", "weight", *attributes, items.of_choices())
-        .mapInArrow(
-            partial(totals_by_label, attributes=list(attributes)),
-            "wave_name string, attribute int, attribute_label string, item int, respondents bigint, weight double",
-        )
-        .where(F.col("attribute_label").isNotNull())
-        .groupBy(*group, "item")
-        .agg(F.sum("respondents").alias("respondents"), F.sum("weight").alias("weight"))
-        .withColumn("item", items.describe("item"))
-        .select(*group, "item.*", "respondents", "weight")
-    )
-    return option_shares(tallied, group).select(
+    tallied = tally(respondents, Items(questionnaire), group, F.posexplode(F.array(*attributes)).alias(*group[1:]))
+    return option_shares(tallied.dropna(subset="attribute_label"), group).select(
         "wave_name",
         F.get(text_array(attributes), "attribute").alias("attribute_name"),
         "attribute_label",

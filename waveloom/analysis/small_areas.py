@@ -4,29 +4,33 @@ This is the area-level model of Fay and Herriot. The true value of a cell (wave,
 is a sum of random effects: of its wave, its region, its age group, that pairing of region and age
 group, and of the cell itself. Each cell's direct estimate is shrunk towards what the shared effects
 predict, the more so the fewer respondents it has.
+
+Nothing is iterated. The effects' variances come from the method of moments. Given those, each pairing's
+own effect is eliminated in its own task, which leaves one equation per wave, region and age group to
+solve; the cells never leave Spark.
 """
 
-from itertools import product
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waveloom.analysis.sample import valid_respondents
 from waveloom.analysis.weighting import population_margins
-from waveloom.functions.columns import cell
+from waveloom.functions.columns import cell, constant, text_array
 from waveloom.functions.text import scale_point
-from waveloom.sources.small_tables import TooManyRows, collect_bounded, table_of
+from waveloom.session import run_together, ship_library
+from waveloom.sources.folders import materialise
+from waveloom.sources.small_tables import table_of
 from waveloom.sources.survey import Survey
 
-MAX_CELLS = 50_000
-MAX_GROUPS = 1_000
 _REGION, _AGE = "government_office_region", "age_group"
-_CELL = ["wave_name", _REGION, _AGE]
-_EFFECTS = (["wave_name"], [_REGION], [_AGE], [_REGION, _AGE])
-_MAX_ITERATIONS = 40
-_TOLERANCE = 1e-5
+_CELL = ["wave", "region", "age"]
+_EFFECTS = {"wave": ["wave"], "region": ["region"], "age": ["age"], "pairing": ["region", "age"], "cell": _CELL}
 _SMALLEST_VARIANCE = 1e-9
 _SCHEMA = (
     "wave_name string, region string, age_group string, respondents bigint, "
@@ -36,54 +40,172 @@ _SCHEMA = (
 )
 
 
+class Variances(NamedTuple):
+    """The variance of each random effect."""
+
+    wave: float
+    region: float
+    age: float
+    pairing: float
+    cell: float
+
+
 def small_area_estimates(survey: Survey, column: str, points: int = 5, satisfied_from: int = 4) -> DataFrame:
     """The mean rating in `column` and the share satisfied, for every wave, region and age group.
 
-    Cells without respondents are estimated too. Only margins of the population are known, so a cell's
-    `population` takes age to be spread alike in all regions. Spark reduces the respondents to sums
-    per cell; the model is fitted to that table, whose size depends on waves and targets alone.
+    Cells without respondents are estimated too. Labels without a target form one more region or age
+    group, which informs the other effects and is not shown. Only margins of the population are known,
+    so a cell's `population` takes age to be spread alike in all regions.
     """
-    margins = population_margins(survey["population_targets"], [_REGION, _AGE])
-    sums = _cell_sums(survey, column, points, satisfied_from, margins)
-    sampled = pd.DataFrame(collect_bounded(sums, MAX_CELLS, "cells"), columns=sums.columns)
-    waves = sorted(set(sampled["wave_name"]))
-    groups = len(margins[_REGION]) * len(margins[_AGE])
-    if max(groups, len(waves)) > MAX_GROUPS or len(waves) * groups > MAX_CELLS:
-        raise TooManyRows(f"{len(waves):,} waves of {groups:,} groups are too many to fit in one model")
-    wanted = pd.DataFrame(product(waves, margins[_REGION], margins[_AGE]), columns=_CELL)
-    if wanted.empty or sampled["respondents"].sum() == 0:
+    regions, ages = population_margins(survey["population_targets"], [_REGION, _AGE]).values()
+    rating = F.col("rating")
+    outcomes = {"mean": rating, "share": (rating >= satisfied_from).cast("int")}
+    sums = materialise(_cell_sums(survey, column, points, outcomes, list(regions), list(ages)), "cells")
+    waves = sorted(sums.groupBy("wave_name").sum("respondents").collect())
+    if not (regions and ages and any(respondents for _, respondents in waves)):
         return table_of(survey.spark, [], _SCHEMA)
 
-    cells = wanted.merge(sampled, how="outer", on=_CELL)
-    result = cells[_CELL].assign(respondents=cells["respondents"].fillna(0).astype(int))
-    for outcome, bounds in {"mean": (1, points), "share": (0, 1)}.items():
-        direct = (cells[f"{outcome}_sum"] / cells["weight"]).to_numpy(dtype=float)
-        overall = cells[f"{outcome}_sum"].sum() / cells["weight"].sum()
-        spread = max(cells[f"{outcome}_squares"].sum() / cells["weight"].sum() - overall**2, _SMALLEST_VARIANCE)
-        sampling_variance = (spread * cells["squared_weight"] / cells["weight"] ** 2).to_numpy(dtype=float)
-        estimate, error = _fay_herriot(cells, direct, sampling_variance, spread)
-        result[f"direct_{outcome}"] = direct
-        result[f"estimated_{outcome}"] = estimate.clip(*bounds)
-        result[f"{outcome}_std_error"] = error
-
-    age_share = cells[_AGE].map(margins[_AGE]) / sum(margins[_AGE].values())
-    result["population"] = cells[_REGION].map(margins[_REGION]) * age_share
-    result["satisfied_population"] = result["population"] * result["estimated_share"]
-    result = result.dropna(subset=_CELL).astype(object)
-    return table_of(survey.spark, result.where(result.notna(), None).itertuples(index=False), _SCHEMA)
+    wave_names = [name for name, _ in waves]
+    sums = sums.withColumn("wave", _number("wave_name", wave_names))
+    sizes = len(waves), len(regions) + 1, len(ages) + 1
+
+    def estimate(outcome: str, low: float, high: float) -> DataFrame:
+        total, squares = (F.sum(f"{outcome}_{part}") / F.sum("weight") for part in ("sum", "squares"))
+        spread = max(sums.agg(squares - total**2).first()[0], _SMALLEST_VARIANCE)
+        cells = sums.where("respondents > 0").select(
+            *_CELL,
+            (F.col(f"{outcome}_sum") / F.col("weight")).alias("direct"),
+            (spread * F.col("squared_weight") / F.col("weight") ** 2).alias("noise"),
+        )
+        return predict_cells(cells, sizes, moment_variances(cells)).select(
+            *_CELL,
+            F.col("direct").alias(f"direct_{outcome}"),
+            F.least(F.greatest("estimate", F.lit(low)), F.lit(high)).alias(f"estimated_{outcome}"),
+            F.col("std_error").alias(f"{outcome}_std_error"),
+        )
+
+    means, shares = run_together(survey.spark, [partial(estimate, "mean", 1, points), partial(estimate, "share", 0, 1)])
+    region_size, age_size = (constant(list(margin.values()), "array<double>") for margin in (regions, ages))
+    population = F.get(region_size, "region") * F.get(age_size, "age") / float(sum(ages.values()))
+    return (
+        means.join(shares, _CELL)
+        .where(population.isNotNull())
+        .join(sums.select(*_CELL, "respondents"), _CELL, "left")
+        .select(
+            F.get(text_array(wave_names), "wave").alias("wave_name"),
+            F.get(text_array(regions), "region").alias("region"),
+            F.get(text_array(ages), "age").alias("age_group"),
+            F.zeroifnull("respondents").alias("respondents"),
+            *means.drop(*_CELL).columns,
+            *shares.drop(*_CELL).columns,
+            population.alias("population"),
+            (population * F.col("estimated_share")).alias("satisfied_population"),
+        )
+    )
+
+
+def moment_variances(cells: DataFrame) -> Variances:
+    """From cells with a `direct` estimate and its sampling variance `noise`, after DerSimonian and Laird.
+
+    The effects are swept out in turn. Each one's variance is the spread of its levels' weighted means
+    beyond what noise explains. A main effect keeps a little of the finer ones, which errs towards caution.
+    """
+    weight, residual = F.col("weight"), F.col("residual")
+    swept = cells.withColumn("weight", 1 / F.col("noise"))
+    total, mean = swept.agg(F.sum(weight), F.sum(weight * F.col("direct")) / F.sum(weight)).first()
+    swept = swept.withColumn("residual", F.col("direct") - mean)
+    moments = []
+    for name, columns in _EFFECTS.items():
+        level, own_weight, effect = Window.partitionBy(*columns), F.col(f"{name}_weight"), F.col(f"{name}_effect")
+        swept = (
+            swept.withColumn(f"{name}_weight", F.sum(weight).over(level))
+            .withColumn(f"{name}_effect", F.sum(weight * residual).over(level) / own_weight)
+            .withColumn("residual", residual - effect)
+        )
+        moments.append(F.array(F.sum(weight * effect**2), F.sum(weight / own_weight), F.sum(weight * own_weight)))
+
+    squares, levels, concentration = np.array(swept.agg(*moments).first()).T
+    contrasts = levels.round() - 1
+    waves, regions, ages, pairings, _ = contrasts
+    freedom = contrasts - [0, 0, 0, regions + ages, waves + pairings]
+    scale = (total - concentration / total) * freedom / np.maximum(contrasts, 1)
+    variances = np.divide(squares - freedom, scale, out=np.zeros(len(scale)), where=(freedom > 0) & (scale > 0))
+    return Variances(*variances.clip(_SMALLEST_VARIANCE).tolist())
+
+
+def predict_cells(cells: DataFrame, sizes: tuple[int, int, int], variances: Variances) -> DataFrame:
+    """The best linear unbiased `estimate` of every cell of a grid of `sizes`, and its `std_error`."""
+    spark, (_, n_regions, n_ages) = cells.sparkSession, sizes
+    ship_library(spark.sparkContext)
+    model = _Model(sizes, variances)
+    pairings = spark.range(n_regions * n_ages).selectExpr(f"id div {n_ages} AS region", f"id % {n_ages} AS age")
+    by_pairing = pairings.join(cells, ["region", "age"], "left").groupBy("region", "age")
+
+    parts = by_pairing.applyInPandas(lambda own: model.equations(own), "row int, column int, value double")
+    summed = parts.groupBy("row", "column").sum("value")
+    rows, columns, values = (column.to_numpy() for column in summed.toArrow().columns)
+    penalty = np.append(0, np.repeat(1 / np.array(variances[:3]), sizes))
+    system = np.column_stack([np.diag(penalty), np.zeros(len(penalty))])
+    system[rows, columns] += values
+    covariance = np.linalg.inv(system[:, :-1])
+    effects = covariance @ system[:, -1]
+    schema = "wave long, region long, age long, direct double, estimate double, std_error double"
+    return by_pairing.applyInPandas(lambda own: model.predictions(own, effects, covariance), schema)
+
+
+@dataclass(frozen=True)
+class _Model:
+    """The work on one pairing's cells. Shared terms are numbered: the mean, waves, regions, age groups."""
+
+    sizes: tuple[int, int, int]
+    variances: Variances
+
+    def _lay_out(self, cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, float]:
+        """Its terms and design; each wave's direct estimate and precision; the variance left in its own effect."""
+        n_waves, n_regions, _ = self.sizes
+        terms = np.append(np.arange(1 + n_waves), 1 + n_waves + np.array([cells.region[0], n_regions + cells.age[0]]))
+        design = np.column_stack([np.ones(n_waves), np.eye(n_waves), np.ones((n_waves, 2))])
+        by_wave = cells.dropna().astype({"wave": int}).set_index("wave").reindex(range(n_waves))
+        precision = (1 / (by_wave.noise + self.variances.cell)).fillna(0).to_numpy()
+        return terms, design, by_wave.direct.to_numpy(), precision, 1 / (1 / self.variances.pairing + precision.sum())
+
+    def equations(self, cells: pd.DataFrame) -> pd.DataFrame:
+        """Its part of the normal equations of the shared terms; column -1 is their right-hand side."""
+        terms, design, direct, precision, leftover = self._lay_out(cells)
+        weights = np.diag(precision) - leftover * np.outer(precision, precision)
+        block = design.T @ weights @ np.column_stack([design, np.nan_to_num(direct)])
+        rows, columns = np.nonzero(block)
+        entries = {"row": terms[rows], "column": np.append(terms, -1)[columns], "value": block[rows, columns]}
+        return pd.DataFrame(entries)
+
+    def predictions(self, cells: pd.DataFrame, effects: np.ndarray, covariance: np.ndarray) -> pd.DataFrame:
+        """Its cells in every wave, given the shared terms' effects and the covariance of their errors."""
+        terms, design, direct, precision, leftover = self._lay_out(cells)
+        observed, loadings = np.nan_to_num(direct), design - leftover * precision @ design
+        shared = loadings @ effects[terms] + leftover * precision @ observed
+        shared_variance = (loadings @ covariance[np.ix_(terms, terms)] * loadings).sum(axis=1) + leftover
+        trust = self.variances.cell * precision
+        return pd.DataFrame({"wave": range(len(direct)), "region": cells.region[0], "age": cells.age[0]}).assign(
+            direct=direct,
+            estimate=shared + trust * (observed - shared),
+            std_error=np.sqrt((1 - trust) * self.variances.cell + (1 - trust) ** 2 * shared_variance),
+        )
+
+
+def _number(label: str, labels: list[str]) -> Column:
+    """A label's index among `labels`; any other label, or none, comes after them."""
+    position = F.array_position(text_array(labels), F.col(label))
+    return F.when(position > 0, position - 1).otherwise(len(labels))
 
 
 def _cell_sums(
-    survey: Survey, column: str, points: int, satisfied_from: int, margins: dict[str, dict[str, int]]
+    survey: Survey, column: str, points: int, outcomes: dict[str, Column], regions: list[str], ages: list[str]
 ) -> DataFrame:
-    """Weighted sums per cell. A label without a target is null, and informs the other effects only."""
     rating = scale_point(cell(survey["raw_waves"], column), points).alias("rating")
     weight = F.when(F.col("rating").isNotNull(), F.col("weight"))
-    outcomes = {"mean": F.col("rating"), "share": (F.col("rating") >= satisfied_from).cast("int")}
-    labels = (F.when(F.col(name).isin(*targets), F.col(name)).alias(name) for name, targets in margins.items())
     return (
-        valid_respondents(survey, labels=list(margins), keep=[rating])
-        .groupBy("wave_name", *labels)
+        valid_respondents(survey, labels=[_REGION, _AGE], keep=[rating])
+        .groupBy("wave_name", _number(_REGION, regions).alias("region"), _number(_AGE, ages).alias("age"))
         .agg(
             F.count("rating").alias("respondents"),
             F.sum(weight).alias("weight"),
@@ -92,42 +214,3 @@ def _cell_sums(
             *(F.sum(weight * value * value).alias(f"{name}_squares") for name, value in outcomes.items()),
         )
     )
-
-
-def _fay_herriot(
-    cells: pd.DataFrame, direct: np.ndarray, sampling_variance: np.ndarray, spread: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Best linear predictions and their standard errors, with variances by Schall's iteration."""
-    # A cell has one level of each effect, the overall mean being the first, or none for a null label.
-    levels = [np.zeros(len(cells)), *(cells.groupby(columns).ngroup().fillna(-1) for columns in _EFFECTS)]
-    levels = np.column_stack(levels).astype(int)
-    sizes = levels.max(axis=0) + 1
-    effect_of_term = np.repeat(np.arange(len(sizes)), sizes)
-    applies = levels >= 0
-    terms = np.where(applies, levels + np.cumsum(sizes) - sizes, 0)
-    term_pairs, pair_applies = (terms[:, :, None], terms[:, None, :]), applies[:, :, None] & applies[:, None, :]
-    # A cell without respondents is one whose direct estimate has no precision.
-    observed, noise = np.nan_to_num(direct), np.where(np.isnan(direct), np.inf, sampling_variance)
-
-    variances, cell_variance = np.full(len(sizes), spread / 10), spread / 10
-    for _ in range(_MAX_ITERATIONS):
-        precision = 1 / (noise + cell_variance)
-        penalty = np.where(effect_of_term == 0, 0, 1 / variances[effect_of_term])
-        information, evidence = np.diag(penalty), np.zeros(len(penalty))
-        np.add.at(information, term_pairs, precision[:, None, None] * pair_applies)
-        np.add.at(evidence, terms, (precision * observed)[:, None] * applies)
-        covariance = np.linalg.inv(information)
-        effects = covariance @ evidence
-        shared = (effects[terms] * applies).sum(axis=1)
-        shared_variance = (covariance[term_pairs] * pair_applies).sum(axis=(1, 2))
-        trust = cell_variance * precision
-        own = trust * (observed - shared)
-        # Each variance is its effects' sum of squares over the degrees of freedom that they use.
-        freedom = np.bincount(effect_of_term, 1 - penalty * np.diag(covariance))
-        freedom = np.append(freedom, trust @ (1 - precision * shared_variance))
-        squares = np.append(np.bincount(effect_of_term, effects**2), own @ own)
-        updated = (squares / freedom.clip(_SMALLEST_VARIANCE)).clip(_SMALLEST_VARIANCE, spread)
-        if np.abs(updated - [*variances, cell_variance]).max() < _TOLERANCE * spread:
-            break
-        variances, cell_variance = updated[:-1], updated[-1]
-    return shared + own, np.sqrt((1 - trust) * cell_variance + (1 - trust) ** 2 * shared_variance)

@@ -42,15 +42,17 @@ class Items:
         return F.get(text_structs(self.details, _FIELDS), item)
 
 
-def tally(respondents: DataFrame, items: Items, by: Sequence[str]) -> DataFrame:
+def tally(respondents: DataFrame, items: Items, by: Sequence[str], groups: Column | None = None) -> DataFrame:
     """`respondents`, `weight` and `squared_weight` per group and item; also works on a stream.
 
     The result is bounded by the groups and the questionnaire, and each task reduces its rows to
-    that before the shuffle, so one huge wave costs no more than many small ones.
+    that before the shuffle, so one huge wave costs no more than many small ones. `groups` is a generator
+    that puts each respondent into several groups, by making some of the columns in `by`.
     """
     weight = F.col("weight")
+    counted = respondents.select("*", items.of_choices())
     return (
-        explode_numbers(respondents, items.of_choices(), "item", *by, "weight")
+        explode_numbers(counted if groups is None else counted.select("*", groups), "items", "item", *by, "weight")
         .groupBy(*by, "item")
         .agg(
             F.count("*").alias("respondents"),

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from waveloom.functions.columns import text_array
 from waveloom.operators.relational import join_groups
 from waveloom.sources.folders import materialise
-from waveloom.sources.small_tables import collect_bounded
 
-MAX_TARGETS = 100_000
 MARGINS = ("gender", "age_group", "government_office_region")
 
 
@@ -83,7 +81,7 @@ def _positive_targets(population_targets: DataFrame, attributes: Sequence[str])
 def population_margins(population_targets: DataFrame, attributes: Sequence[str]) -> dict[str, dict[str, int]]:
     """For each attribute, the labels that have a positive population, with that population."""
     margins: dict[str, dict[str, int]] = {attribute: {} for attribute in attributes}
-    for target in sorted(collect_bounded(_positive_targets(population_targets, attributes), MAX_TARGETS, "targets")):
+    for target in sorted(_positive_targets(population_targets, attributes).collect()):
         margins[target.attribute_name][target.attribute_label] = target.population
     return margins
 
