@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, rows_of, write_files
 from tests.tiny_survey import interview, raw_table
 from waveloom import IngestRules, Survey
 from waveloom.streaming import interviews
@@ -56,6 +57,18 @@ def crash_after_writing(monkeypatch):
     return run
 
 
+def crash_in_mid_batch(spark, lookups, landing, folder):
+    """The file sink has no callback to stop in, so its tasks die after passing on their rows."""
+
+    def pass_on_and_die(batches):
+        yield from batches
+        raise RuntimeError("stopped")
+
+    raw = watch_interviews(spark, landing, lookups["raw_waves"].schema)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        interviews.follow_selections(raw.mapInArrow(pass_on_and_die, raw.schema), lookups, folder).result()
+
+
 @pytest.mark.parametrize("follow", EXPECTED, ids=lambda follow: follow.__name__)
 def test_a_job_resumes_and_takes_late_rows(spark, tiny, tmp_path, set_conf, crash_after_writing, follow):
     set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
@@ -68,7 +81,9 @@ def test_a_job_resumes_and_takes_late_rows(spark, tiny, tmp_path, set_conf, cras
     raw_table(spark, EARLY).write.parquet(landing)
     start().result()
     raw_table(spark, LATE).write.parquet(landing, mode="append")
-    if follow is not interviews.follow_selections:
+    if follow is interviews.follow_selections:
+        crash_in_mid_batch(spark, tiny, landing, f"{tmp_path}/job")
+    else:
         crash_after_writing(start)
     columns, expected = EXPECTED[follow]
     assert_rows(start().result().select(*columns), expected)
@@ -76,13 +91,32 @@ def test_a_job_resumes_and_takes_late_rows(spark, tiny, tmp_path, set_conf, cras
         assert_rows(spark.read.parquet(f"{tmp_path}/job/findings").select("bad_codes.bad_value"), [(["7"],)])
 
 
+def test_a_stored_result_outlasts_a_failing_batch_and_respondents_need_no_state(spark, tiny, tmp_path):
+    landing = f"{tmp_path}/landing"
+    raw_table(spark, EARLY).write.parquet(landing)
+    raw = watch_interviews(spark, landing, tiny["raw_waves"].schema, partitions=2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    before = rows_of(interviews.follow_daily_loads(raw, tiny, f"{tmp_path}/job").result())
+
+    raw_table(spark, LATE).write.parquet(landing, mode="append")
+    tiny["wave_registry"].withColumn("end_date", F.lit("not a date")).write.parquet(f"{tmp_path}/wave_registry.parquet")
+    failing = interviews.follow_daily_loads(raw, Survey(spark, str(tmp_path)), f"{tmp_path}/job")
+    with pytest.raises(StreamingQueryException):
+        failing.result()
+    assert rows_of(failing.read()) == before != []
+
+    respondents = interviews.follow_respondents(raw, tiny, f"{tmp_path}/respondents")
+    assert respondents.result().count() == 2
+    assert not respondents.query.lastProgress.stateOperators
+
+
 def test_exports_are_appended_once_each_under_their_own_header(spark, tmp_path, crash_after_writing):
     def start():
         return follow_exports(spark, f"{tmp_path}/in", f"{tmp_path}/job", IngestRules(["note"]))
 
     write_files(tmp_path / "in/drop_2", {"src_acme_wave_1.csv": "id,note\n1,x\n2\n", "src_acme_wave_2.csv": "\n"})
     start().result()
-    write_files(tmp_path / "in", {"drop_1/src_acme_wave_1.csv": "score,ID\n5,3\n", "drop_1/readme.txt": "no export\n"})
+    write_files(tmp_path / "in/drop_1", {"_late/src_acme_wave_1.csv": "score,ID\n5,3\n", "readme.txt": "no export\n"})
     crash_after_writing(start)
     assert_rows(start().result(), [("src_acme_wave_1", 2, 0, 3, 1, 4), ("src_acme_wave_2", 0, 1, 0, 0, 0)])
     assert len(list(Path(tmp_path, "job/tables").glob("*/load-batch=*"))) == 2

@@ -16,11 +16,16 @@ def with_id(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("src_response_id").isNotNull() & F.col("wave_name").isNotNull())
 
 
+def _with_copies(staged: DataFrame) -> DataFrame:
+    """Add `copies` where an id is repeated. Only the id columns are read and aggregated to find those."""
+    repeated = with_id(staged).groupBy(*NATURAL_KEY).agg(F.count("*").alias("copies")).where("copies > 1")
+    return join_groups(staged, repeated, NATURAL_KEY, size="copies")
+
+
 def mark_ids(staged: DataFrame) -> DataFrame:
     """Add `id_problem`: `missing_id`, `repeated_id`, or null where a row has its id to itself."""
-    repeated = with_id(staged).groupBy(*NATURAL_KEY).agg(F.count("*").alias("copies")).where("copies > 1")
     problem = F.when(F.isnull("survey_response_id"), "missing_id").when(F.col("copies") > 1, "repeated_id")
-    marked = join_groups(staged, repeated, NATURAL_KEY, size="copies").withColumn("id_problem", problem)
+    marked = _with_copies(staged).withColumn("id_problem", problem)
     return select_sql(marked, map(quoted, [*staged.columns, "id_problem"]))
 
 
@@ -31,30 +36,25 @@ def screen(staged: DataFrame) -> DataFrame:
 
 
 def valid_only(staged: DataFrame) -> DataFrame:
-    """The rows that `screen` calls valid, from one scan and one aggregate.
-
-    All rows of a repeated id are left out, so it does not matter which of them `any_value` takes.
-    """
-    others = [name for name in staged.columns if name not in (*NATURAL_KEY, "survey_response_id")]
-    return (
-        with_id(staged)
-        .groupBy(*NATURAL_KEY)
-        .agg(F.count("*").alias("copies"), *(F.any_value(quoted(name)).alias(name) for name in others))
-        .where((F.col("copies") == 1) & (F.col("weight") > 0))
-        .select(respondent_key(), *NATURAL_KEY, *map(quoted, others))
-    )
+    """The rows that `screen` calls valid."""
+    return _with_copies(with_id(staged)).where(F.isnull("copies") & (F.col("weight") > 0)).drop("copies")
 
 
 def latest_rows(staged: DataFrame) -> DataFrame:
-    """Each respondent's last loaded row, ties going to the greater weight; also works on a stream.
+    """Each respondent's last loaded row, ties going to the greater weight.
 
     `first_loaded_at` and `copies` sum up all rows with the id. Rows without an id are left out.
     """
+    return merge_latest_rows(with_id(staged).withColumns({"first_loaded_at": F.col("loaded_at"), "copies": F.lit(1)}))
+
+
+def merge_latest_rows(parts: DataFrame) -> DataFrame:
+    """From the `latest_rows` of several sets of interviews, those of all the interviews together."""
     latest = one_row_per_key(
-        with_id(staged).drop("survey_response_id"),
+        parts.drop("survey_response_id"),
         NATURAL_KEY,
         order_by=["loaded_at", "weight"],
-        first_loaded_at=F.min("loaded_at"),
-        copies=F.count("*"),
+        first_loaded_at=F.min("first_loaded_at"),
+        copies=F.sum("copies"),
     )
     return latest.select(respondent_key(), "*")

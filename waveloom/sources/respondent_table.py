@@ -1,62 +1,96 @@
-"""A stored table with one current row per respondent."""
+"""A stored table with one current row per respondent, whose upserts cost what they bring."""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waveloom.sources.folders import child_names, make_folder, replace_partitions, replacing, store
-from waveloom.sources.small_tables import collect_bounded
+from waveloom.operators.relational import one_row_per_key
+from waveloom.sources.folders import child_names, make_folder, replace_partitions, store
+from waveloom.sources.small_tables import broadcast_if_small
+
+KEY = "survey_response_id"
+# Changes are folded into the base once they have as many rows as it has, or have come in so many batches.
+MAX_PENDING_BATCHES = 256
+
+
+def newest_batch_wins(rows: DataFrame) -> DataFrame:
+    """Of a respondent's rows, the one from the latest `batch`."""
+    return one_row_per_key(rows, [KEY], ["batch"])
 
-MAX_WAVES = 100_000
+
+class _Base(NamedTuple):
+    """The `generation` of the base, and the last batch that it includes."""
+
+    generation: int
+    last_batch: int
 
 
 class RespondentTable:
-    """Rows keyed by `survey_response_id` under `<folder>/rows`, partitioned by `wave_name`.
+    """Rows keyed by `survey_response_id`: a base, and numbered batches of changes that are merged on reading.
 
-    An upsert rewrites only the waves that it touches. It first writes their new rows in full to
-    `<folder>/pending`; if it is stopped while swapping those in, opening the table completes it.
+    An upsert writes only its own batch. Now and then the batches are folded into a new base, which is
+    written beside the old one and then recorded under `generations`. Folders of superseded bases and
+    batches are reused. A stop at any moment leaves the table readable, with or without the last batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | None = None) -> None:
-        """Open a table. Only one that has no rows yet needs its `schema`."""
-        self.spark = spark
-        self._rows = f"{folder}/rows"
-        self._pending = f"{folder}/pending"
-        self._upserts = f"{folder}/upserts"
-        make_folder(spark, self._rows)
-        if self._marks("prepared") > self._marks("applied"):
-            self._apply_pending()
-        self.schema = schema or spark.read.parquet(self._rows).schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | None = None,
+        combine: Callable[[DataFrame], DataFrame] = newest_batch_wins,
+    ) -> None:
+        """Open a table; one without a base needs its `schema`. `combine` reduces rows to one per respondent."""
+        self.spark, self.folder, self._combine = spark, folder, combine
+        self.schema = schema or spark.read.parquet(self._base_path(self._base().generation)).schema
 
     def read(self) -> DataFrame:
-        """The stored rows."""
-        return self.spark.read.schema(self.schema).parquet(self._rows).select(*self.schema.names)
+        """The current rows. Only those that have pending changes are aggregated."""
+        base = self._base()
+        rows, changes = self._base_rows(base), self._changes(base)
+        changed = broadcast_if_small(changes.select(KEY))
+        touched = rows.join(changed, KEY, "left_semi").withColumn("batch", F.lit(base.last_batch))
+        merged = self._combine(touched.unionByName(changes)).select(*self.schema.names)
+        return merged.unionByName(rows.join(changed, KEY, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        replacing(_by_wave(rows), self._rows).partitionBy("wave_name").parquet(self._rows)
+        new = _Base(self._base().generation + 1, self._last_batch())
+        store(rows.select(*self.schema.names), self._base_path(new.generation))
+        make_folder(self.spark, f"{self.folder}/generations/{new.generation}_{new.last_batch}")
+
+    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Add changes, one row per respondent, as the next `batch`. Giving a batch again changes nothing."""
+        base = self._base()
+        batch = self._last_batch() + 1 if batch is None else batch
+        if (slot := batch - base.last_batch) > 0:
+            place = F.lit(batch).cast("long").alias("batch"), F.lit(slot).alias("slot")
+            numbered = changes.select(*self.schema.names, *place)
+            replace_partitions(numbered, f"{self.folder}/changes", "slot")
+            if slot >= MAX_PENDING_BATCHES or slot > 1 and self._changes(base).count() >= self._base_rows(base).count():
+                self.replace(self.read())
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Replace the rows whose id is among `changes`, which has one row per id, and add the rest."""
-        waves = collect_bounded(changes.select("wave_name").distinct(), MAX_WAVES, "waves")
-        touched = self.read().where(F.col("wave_name").isin([wave.wave_name for wave in waves]))
-        unchanged = touched.join(changes, "survey_response_id", "left_anti")
-        store(unchanged.unionByName(changes.select(*self.schema.names)), self._pending)
-        self._mark("prepared")
-        self._apply_pending()
+    def _base(self) -> _Base:
+        recorded = (_Base(*map(int, name.split("_"))) for name in child_names(self.spark, f"{self.folder}/generations"))
+        return max(recorded, default=_Base(0, -1))
 
-    def _apply_pending(self) -> None:
-        replace_partitions(_by_wave(self.spark.read.parquet(self._pending)), self._rows, "wave_name")
-        self._mark("applied")
+    def _base_path(self, generation: int) -> str:
+        return f"{self.folder}/base_{generation % 2}"
 
-    def _marks(self, stage: str) -> int:
-        return len(child_names(self.spark, f"{self._upserts}/{stage}"))
+    def _base_rows(self, base: _Base) -> DataFrame:
+        return self._stored(self._base_path(base.generation), self.schema)
 
-    def _mark(self, stage: str) -> None:
-        number = self._marks("applied") + 1
-        make_folder(self.spark, f"{self._upserts}/{stage}/{number}")
+    def _changes(self, base: _Base) -> DataFrame:
+        stored = self._stored(f"{self.folder}/changes", StructType([*self.schema]).add("batch", "long"))
+        return stored.where(F.col("batch") > base.last_batch).drop("slot")
 
+    def _last_batch(self) -> int:
+        base = self._base()
+        return self._changes(base).agg(F.coalesce(F.max("batch"), F.lit(base.last_batch))).first()[0]
 
-def _by_wave(rows: DataFrame) -> DataFrame:
-    """Rows arranged so that a small wave is written as one file, and a large one by many tasks."""
-    return rows.hint("rebalance", "wave_name")
+    def _stored(self, path: str, schema: StructType) -> DataFrame:
+        make_folder(self.spark, path)
+        return self.spark.read.schema(schema).parquet(path)
