@@ -83,6 +83,13 @@ def check_measure_casts(raw: DataFrame, spec: SurveySpec = STANDARD_SPEC) -> Dat
     return staged.select("survey_response_id", "wave_name", F.inline_outer("findings"))
 
 
+def check_attribute_labels(attribute_codes: DataFrame, allowed_labels: DataFrame) -> DataFrame:
+    """The lookup rows whose label is not exactly one of those allowed. An attribute without a list passes."""
+    restricted = attribute_codes.join(allowed_labels, "attribute_name", "left_semi")
+    unlisted = restricted.join(allowed_labels, ["attribute_name", "attribute_label"], "left_anti")
+    return unlisted.select(*attribute_codes.columns)
+
+
 def announced_rows(delivery_notes: DataFrame) -> DataFrame:
     """`wave_name, expected_rows`: the sum over each wave's delivery notes."""
     return delivery_notes.groupBy("wave_name").agg(F.sum("expected_rows").alias("expected_rows"))

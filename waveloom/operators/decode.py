@@ -1,4 +1,4 @@
-"""From wide coded answers to long labelled rows, by unpivoting and joining the codebook.
+"""The answer map, wide coded answers as long rows, and the values that the map does not know.
 
 One rule decodes every shape of question: look up the column and its cell in the codebook.
 """
@@ -59,11 +59,6 @@ def unpivot_answers(raw: DataFrame, answers: Sequence[str], spec: SurveySpec = S
     )
 
 
-def decode_cells(cells: DataFrame, choices: DataFrame) -> DataFrame:
-    """One row per unpivoted cell and matching row of an answer map. Unmapped cells give no row."""
-    return cells.join(broadcast_if_small(choices), CELL)
-
-
 def unmapped_values(cells: DataFrame, codebook: DataFrame) -> DataFrame:
     """What decoding drops from each wave and column, and why.
 

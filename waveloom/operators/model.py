@@ -12,7 +12,7 @@ Every key is a hash of natural keys, so a child row computes its parent's key an
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.functions.keys import hash_key, question_response_key, selection_key
@@ -22,11 +22,8 @@ from waveloom.operators.respondents import mark_ids, with_id
 from waveloom.operators.staging import label_attributes, stage_attributes, wave_row_counts
 from waveloom.schemas import model_tables
 from waveloom.sources.folders import store
-from waveloom.sources.small_tables import TooManyRows
 from waveloom.sources.survey import Survey
 
-ANSWER_TABLES = ("question_responses", "question_response_selections")
-
 
 def survey_waves(raw: DataFrame, wave_registry: DataFrame) -> DataFrame:
     """The waves that have rows. Name, provider and dates are null for an unregistered one."""
@@ -66,11 +63,6 @@ def survey_wave_questions(wave_plan: DataFrame, survey_waves: DataFrame, questio
     )
 
 
-def question_responses(decoded: DataFrame) -> DataFrame:
-    """One row per respondent and question with any selection. Null ids count as one respondent."""
-    return decoded.select("survey_response_id", "question_id").distinct().select(question_response_key(), "*")
-
-
 def question_response_selections(decoded: DataFrame, *keep: str) -> DataFrame:
     """One row per selection, linked to its question response."""
     return decoded.select("*", question_response_key()).select(
@@ -79,30 +71,27 @@ def question_response_selections(decoded: DataFrame, *keep: str) -> DataFrame:
 
 
 class SurveyModel:
-    """The model of one survey. `model[name]` is a published table.
-
-    Answers are decoded within each interview's row. A codebook too large for that is joined to the
-    unpivoted answers instead, with the same results.
-    """
+    """The model of one survey. `model[name]` is a published table; answers are decoded within their row."""
 
     def __init__(self, survey: Survey) -> None:
         self.survey = survey
         self.tables = model_tables(survey.spec)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.tables[name].conform(getattr(self, name))
+        rows = self._responses(F.lit(None).cast("string")) if name == "question_responses" else self.by_wave(name)
+        return self.tables[name].conform(rows)
+
+    def by_wave(self, name: str) -> DataFrame:
+        """A table as it is handed to the store: rows that stem from interviews have their `wave_name`."""
+        return getattr(self, self.tables[name].name)
 
     @cached_property
     def answer_map(self) -> DataFrame:
         return decode.answer_map(self.survey["codebook"], self.survey["question_registry"])
 
     @cached_property
-    def questionnaire(self) -> Questionnaire | None:
-        """The numbered choices, or None if the codebook is too large to ship with every task."""
-        try:
-            return Questionnaire.of(decode.decodable(self.answer_map, self.survey.roles.answers))
-        except TooManyRows:
-            return None
+    def questionnaire(self) -> Questionnaire:
+        return Questionnaire.of(decode.decodable(self.answer_map, self.survey.roles.answers))
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -120,50 +109,36 @@ class SurveyModel:
         """`interviews` with their `id_problem`."""
         return mark_ids(self.interviews)
 
-    def _built_on(self, marked_interviews: DataFrame) -> Self:
-        model = type(self)(self.survey)
-        model.questionnaire = self.questionnaire
-        model.staged = model.interviews = model.marked_interviews = marked_interviews
-        return model
-
     def stored_at(self, path: str) -> Self:
-        """The same model on interviews stored at `path`, so the wide raw table is decoded only once."""
-        return self._built_on(store(self.marked_interviews, path)) if self.questionnaire else self
-
-    def at_risk(self) -> Self:
-        """A model whose answer tables hold every repeated key and every null that this one's hold.
+        """The same model on interviews stored at `path`, so the wide raw table is decoded only once.
 
-        The keys of those tables embed the respondent's. So unless the codebook itself has repeats or
-        nulls, only interviews with a missing or repeated id need to be checked.
+        These narrow rows are gathered by wave, which the far larger tables made from them then inherit.
         """
-        if self.questionnaire is None or not self.questionnaire.is_sound:
-            return self
-        return self._built_on(self.marked_interviews.where(F.col("id_problem").isNotNull()))
+        model = type(self)(self.survey)
+        model.questionnaire = self.questionnaire
+        stored = store(self.marked_interviews.hint("rebalance", "wave_name"), path)
+        model.staged = model.interviews = model.marked_interviews = stored
+        return model
 
     @cached_property
     def decoded_answers(self) -> DataFrame:
         """One row per selected option, with the staged attributes and every field of its choice."""
-        if self.questionnaire is None:
-            answers = self.survey.roles.answers
-            cells = decode.unpivot_answers(self.survey["raw_waves"], answers, self.survey.spec)
-            decoded = decode.decode_cells(cells, decode.decodable(self.answer_map, answers))
-        else:
-            attributes = self.interviews.drop("choices").columns
-            decoded = (
-                explode_numbers(self.interviews, "choices", "choice", *attributes)
-                .withColumn("choice", self.questionnaire.describe("choice"))
-                .select(*attributes, "choice.*")
-            )
-        return decoded.withColumnRenamed("src_column_name", "src_question_response_column_name")
+        attributes = self.interviews.drop("choices").columns
+        return (
+            explode_numbers(self.interviews, "choices", "choice", *attributes)
+            .withColumn("choice", self.questionnaire.describe("choice"))
+            .select(*attributes, "choice.*")
+            .withColumnRenamed("src_column_name", "src_question_response_column_name")
+        )
 
     @cached_property
     def survey_waves(self) -> DataFrame:
-        return survey_waves(self.survey["raw_waves"], self.survey["wave_registry"])
+        return survey_waves(self.survey["raw_waves"], self.survey.waves)
 
     @cached_property
     def survey_responses(self) -> DataFrame:
         survey = self.survey
-        return label_attributes(self.staged, survey["wave_registry"], survey["attribute_codes"], survey.spec)
+        return label_attributes(self.staged, survey.waves, survey["attribute_codes"], survey.spec)
 
     @cached_property
     def questions(self) -> DataFrame:
@@ -179,31 +154,34 @@ class SurveyModel:
 
     @cached_property
     def question_responses(self) -> DataFrame:
+        """Here the interviews without an id are one respondent in each wave, and not yet one in all."""
+        return self._responses(F.col("wave_name"))
+
+    def _responses(self, wave: Column) -> DataFrame:
         """An interview that has its id to itself needs no shuffle to find its distinct questions."""
-        if self.questionnaire is None:
-            return question_responses(self.decoded_answers)
         asked = self.questionnaire.questions
-        alone = self.marked_interviews.where(F.isnull("id_problem"))
-        direct = explode_numbers(alone, asked.among("choices"), "question", "survey_response_id").select(
-            "survey_response_id", asked.describe("question").question_id.alias("question_id")
+
+        def answered(interviews: Column) -> DataFrame:
+            keep = ("survey_response_id", wave.alias("wave_name"))
+            return explode_numbers(self.marked_interviews.where(interviews), asked.among("choices"), "question", *keep)
+
+        return (
+            answered(F.isnull("id_problem"))
+            .unionByName(answered(F.isnotnull("id_problem")).distinct())
+            .withColumn("question_id", asked.describe("question").question_id)
+            .select(question_response_key(), "survey_response_id", "question_id", "wave_name")
         )
-        others = self._built_on(self.marked_interviews.where(F.col("id_problem").isNotNull()))
-        return direct.select(question_response_key(), "*").unionByName(question_responses(others.decoded_answers))
 
     @cached_property
     def question_response_selections(self) -> DataFrame:
-        return question_response_selections(self.decoded_answers)
+        return question_response_selections(self.decoded_answers, "wave_name")
 
     @cached_property
     def answered_questions(self) -> DataFrame:
         """`wave_name, src_question_id` of what respondents with an id answered in registered waves."""
-        if self.questionnaire is None:
-            answers = with_id(self.decoded_answers)
-        else:
-            used = explode_numbers(with_id(self.interviews), "choices", "choice", "wave_name").distinct()
-            answers = used.withColumn("src_question_id", self.questionnaire.describe("choice").src_question_id)
-        pairs = answers.select("wave_name", "src_question_id").distinct()
-        return pairs.join(self.survey["wave_registry"], F.col("wave_name") == F.col("name"), "left_semi")
+        used = explode_numbers(with_id(self.interviews), "choices", "choice", "wave_name").distinct()
+        pairs = used.select("wave_name", self.questionnaire.describe("choice").src_question_id.alias("src_question_id"))
+        return pairs.distinct().join(self.survey["wave_registry"], F.col("wave_name") == F.col("name"), "left_semi")
 
     @cached_property
     def planned_questions(self) -> DataFrame:

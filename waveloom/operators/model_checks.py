@@ -1,12 +1,12 @@
 """The checks of `checks`, applied to the declared tables of the model and its lookups."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.operators.checks import check_conditions, check_not_null, check_unique, key_text
-from waveloom.operators.model import ANSWER_TABLES, SurveyModel
+from waveloom.operators.model import SurveyModel
 from waveloom.operators.relational import tagged_union, union_all
 from waveloom.schemas import ANSWER_MAP, DECODED_ANSWERS, LOOKUPS, STAGED, Table, attribute_lookup
 from waveloom.sources.survey import Survey
@@ -14,27 +14,26 @@ from waveloom.sources.survey import Survey
 Checked = tuple[Table, DataFrame]
 
 
-def published_tables(
-    model: SurveyModel, at_risk: SurveyModel | None = None, names: Iterable[str] | None = None
-) -> list[Checked]:
-    """What to check of the seven tables, or of some. `at_risk` may be a stored `model.at_risk()`."""
-    return [
-        (model.tables[name], (at_risk or model.at_risk())[name] if name in ANSWER_TABLES else model[name])
-        for name in (model.tables if names is None else names)
-    ]
+def published_tables(model: SurveyModel, names: Iterable[str] | None = None) -> list[Checked]:
+    """Every row of the seven tables, or of some."""
+    return [(model.tables[name], model[name]) for name in (model.tables if names is None else names)]
 
 
-def intermediate_tables(model: SurveyModel, at_risk: SurveyModel | None = None) -> list[Checked]:
-    """What to check of the stages between the raw waves and the published tables."""
-    at_risk = at_risk or model.at_risk()
-    return [(STAGED, model.staged), (ANSWER_MAP, model.answer_map), (DECODED_ANSWERS, at_risk.decoded_answers)]
+def keyed_tables(model: SurveyModel) -> list[Checked]:
+    """The seven tables, and the decoded answers that the two largest are made from."""
+    return [*published_tables(model), (DECODED_ANSWERS, model.decoded_answers)]
 
 
-def lookup_tables(survey: Survey, allowed_labels: Mapping[str, tuple[str, ...]] | None = None) -> list[Checked]:
+def intermediate_tables(model: SurveyModel) -> list[Checked]:
+    """The stages between the raw waves and the published tables."""
+    return [(STAGED, model.staged), (ANSWER_MAP, model.answer_map), (DECODED_ANSWERS, model.decoded_answers)]
+
+
+def lookup_tables(survey: Survey) -> list[Checked]:
     """The hand-kept lookups, typed and described, with one table per demographic attribute."""
     lookups = [(table, survey[table.name]) for table in LOOKUPS]
     for attribute in survey.spec.labels:
-        table = attribute_lookup(attribute, (allowed_labels or {}).get(attribute, ()))
+        table = attribute_lookup(attribute)
         lookups.append((table, survey["attribute_codes"].where(F.col("attribute_name") == attribute)))
     return [(table, table.conform(df)) for table, df in lookups]
 

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from waveloom.functions.columns import cell_array, constant, text_structs
 from waveloom.functions.text import WHITE_SPACE
-from waveloom.sources.small_tables import collect_bounded
-
-MAX_CHOICES = 20_000
 
 
 class Choice(NamedTuple):
@@ -64,15 +61,8 @@ class Questionnaire:
 
     @classmethod
     def of(cls, decodable: DataFrame) -> Self:
-        """Number the rows of `decode.decodable`. Raises `TooManyRows` beyond `MAX_CHOICES`."""
-        rows = collect_bounded(decodable.select(*Choice._fields), MAX_CHOICES, "choices in the codebook")
-        return cls(Choice(*row) for row in rows)
-
-    @property
-    def is_sound(self) -> bool:
-        """Whether every choice has a label, and no question lists a column's code twice."""
-        cells = {(choice.src_question_id, choice.src_column_name, choice.selection_value) for choice in self.choices}
-        return len(cells) == len(self.choices) and all(choice.selection_text is not None for choice in self.choices)
+        """Number the rows of `decode.decodable`. The codebook is written by hand, and no interview adds to it."""
+        return cls(Choice(*row) for row in decodable.select(*Choice._fields).collect())
 
     def where(self, keep: Callable[[Choice], bool]) -> Self:
         """A part of the questionnaire. Decoding with it reads only that part's columns."""

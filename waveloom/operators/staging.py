@@ -4,7 +4,8 @@
 A column that it lacks counts as null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,15 @@ def wave_of(raw: DataFrame) -> Column:
     return (wave_name("table_name") if "table_name" in raw.columns else F.col("wave_name")).alias("wave_name")
 
 
+def rows_of_waves(raw: DataFrame, waves: Collection[str]) -> DataFrame:
+    """The raw rows of some waves, by a filter that Spark can hand to the scan."""
+    rows = raw.where(wave_of(raw).isin(*waves))
+    if "table_name" not in raw.columns:
+        return rows
+    endings = (F.col("table_name").endswith(wave.replace(" ", "_")) for wave in waves)
+    return rows.where(reduce(Column.__or__, endings, F.lit(False)))
+
+
 def wave_row_counts(raw: DataFrame) -> DataFrame:
     """`wave_name` and `row_count` of each wave that has rows. Names are parsed once per table."""
     tables = raw.groupBy("table_name" if "table_name" in raw.columns else "wave_name").count()

@@ -3,13 +3,14 @@
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.operators.checks import check_measure_casts
-from waveloom.operators.model import ANSWER_TABLES, SurveyModel
-from waveloom.operators.model_checks import published_tables, violations
+from waveloom.operators.model import SurveyModel
+from waveloom.operators.model_checks import violations
 from waveloom.operators.relational import tagged_union
+from waveloom.schemas import ANSWER_TABLES
 from waveloom.session import run_together
 from waveloom.sources.model_store import ModelStore
 from waveloom.sources.survey import Survey
@@ -24,9 +25,10 @@ def publish_model(
 ) -> ModelStore:
     """Replace the published tables under `folder` in full: all seven, or only the named `tables`.
 
-    Rows that repeat a key or lack a required value are published all the same, and recorded under
-    `violations`. With `strict`, a measure that cannot be read fails the build before it replaces
-    anything. Every output is overwritten, so a rerun mends whatever a stopped run has left.
+    Every row is then checked as it was stored. Rows that repeat a key or lack a required value are
+    published all the same, and recorded under `violations`. With `strict`, a measure that cannot be read
+    fails the build before it replaces anything. A table whose new rows fail keeps its old ones, and a
+    rerun mends whatever a stopped run has left.
     """
     if strict and (found := check_measure_casts(survey["raw_waves"], survey.spec).first()):
         raise UnreadableMeasure(f"cannot read {found.column_name} {found.raw_value!r} in {found.wave_name}")
@@ -37,44 +39,52 @@ def publish_model(
     if any(name in ANSWER_TABLES for name in names):
         model = model.stored_at(store.work_path("interviews"))
 
-    def write(name: str) -> None:
-        store.replace(name, model[name])
-
-    def check(name: str) -> None:
-        store.record_violations(name, violations(published_tables(model, names=[name])))
+    def publish(name: str, rows: DataFrame) -> None:
+        store.replace(name, rows)
+        _verify_table(store, name)
 
     largest_first = sorted(names, key=lambda name: name not in ANSWER_TABLES)
-    steps = [partial(step, name) for name in largest_first for step in (write, check)]
+    steps = [partial(publish, name, model.by_wave(name)) for name in largest_first]
     run_together(survey.spark, [*steps, store.describe])
     return store
 
 
 def verify_model(store: ModelStore) -> DataFrame:
     """Check every stored row of every published table afresh, and return the recorded violations."""
+    run_together(store.spark, (partial(_verify_table, store, name) for name in store.tables))
+    return store.violations()
 
-    def check(name: str) -> None:
-        store.record_violations(name, violations([(store.tables[name], store[name])]))
 
-    run_together(store.spark, (partial(check, name) for name in store.tables))
-    return store.violations()
+def _verify_table(store: ModelStore, name: str) -> None:
+    store.record_violations(name, violations([(store.tables[name], store[name])]))
+
+
+def key_checksum(key: str) -> Column:
+    """The sum of the first six hex digits of all keys, by which two builds can be compared."""
+    return F.zeroifnull(F.sum(F.conv(F.substring(key, 1, 6), 16, 10).cast("bigint"))).alias("key_checksum")
 
 
-def summarise_model(store: ModelStore, distinct_keys: bool = True) -> DataFrame:
-    """Rows, null keys and a key checksum of each stored table, by which two builds can be compared.
+def summarise_model(store: ModelStore) -> DataFrame:
+    """Rows, null keys, distinct keys and the key checksum of each stored table.
 
-    Counting `distinct_keys` as well takes a shuffle of all keys; the other figures take none.
+    The recorded violations already count every repeated key, so no key is shuffled here.
     """
 
     def summarise(name: str) -> DataFrame:
-        keys = store[name].select(F.col(store.tables[name].key[0]).alias("key"), F.lit(1).alias("rows"))
-        if distinct_keys:
-            keys = keys.groupBy("key").agg(F.count("*").alias("rows"))
-        leading_digits = F.conv(F.substring("key", 1, 6), 16, 10).cast("bigint")
-        return keys.agg(
-            F.zeroifnull(F.sum("rows")).alias("row_count"),
-            F.zeroifnull(F.sum(F.when(F.isnull("key"), F.col("rows")))).alias("null_keys"),
-            *([F.count("key").alias("distinct_keys")] if distinct_keys else []),
-            F.zeroifnull(F.sum(leading_digits * F.col("rows"))).alias("key_checksum"),
-        )
-
-    return tagged_union({name: summarise(name) for name in store.tables}, "table_name")
+        key = store.tables[name].key[0]
+        return store[name].agg(F.count("*").alias("row_count"), F.count(key).alias("keys"), key_checksum(key))
+
+    repeats = (
+        store.violations()
+        .where((F.col("assertion") == "unique_key") & (F.col("key_value") != ""))
+        .groupBy(F.col("model").alias("table_name"))
+        .agg(F.sum(F.col("occurrences") - 1).alias("repeats"))
+    )
+    sizes = tagged_union({name: summarise(name) for name in store.tables}, "table_name")
+    return sizes.join(repeats, "table_name", "left").select(
+        "table_name",
+        "row_count",
+        (F.col("row_count") - F.col("keys")).alias("null_keys"),
+        (F.col("keys") - F.zeroifnull("repeats")).alias("distinct_keys"),
+        "key_checksum",
+    )

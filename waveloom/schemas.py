@@ -9,6 +9,9 @@ from pyspark.sql.types import StructField, StructType
 
 from waveloom.spec import QUESTION_TYPES, SurveySpec
 
+ANSWER_TABLES = ("question_responses", "question_response_selections")
+RESPONDENT_TABLES = ("survey_responses", *ANSWER_TABLES)
+
 
 class Field(NamedTuple):
     """One declared column."""
@@ -51,11 +54,12 @@ class Table:
         typed = zip(StructType.fromDDL(self.ddl), self.fields)
         return StructType([StructField(a.name, a.dataType, metadata={"comment": b.description}) for a, b in typed])
 
-    def conform(self, df: DataFrame) -> DataFrame:
-        """The declared columns of `df`, typed and described."""
-        return df.select(
-            *(F.col(name).cast(kind).alias(name, metadata={"comment": text}) for name, text, kind, _ in self.fields)
+    def conform(self, df: DataFrame, *keep: str) -> DataFrame:
+        """The declared columns of `df`, typed and described, followed by those in `keep`."""
+        declared = (
+            F.col(name).cast(kind).alias(name, metadata={"comment": text}) for name, text, kind, _ in self.fields
         )
+        return df.select(*declared, *keep)
 
 
 def _optional(*fields: Field) -> list[Field]:
@@ -127,7 +131,7 @@ _REQUIRED_OF_RESPONDENTS = ("weight", "gender", "government_office_region")
 _MEASURE_TYPES = {"decimal": "double", "integer": "bigint"}
 
 
-def attribute_lookup(attribute: str, allowed_labels: tuple[str, ...] = ()) -> Table:
+def attribute_lookup(attribute: str) -> Table:
     """The lookup from providers' codes to the labels of one demographic attribute."""
     return Table(
         attribute,
@@ -138,7 +142,6 @@ def attribute_lookup(attribute: str, allowed_labels: tuple[str, ...] = ()) -> Ta
             Field("attribute_label", "The label that is published for it."),
         ),
         key_width=2,
-        allowed_values={"attribute_label": allowed_labels} if allowed_labels else {},
     )
 
 

@@ -1,17 +1,20 @@
 """Where a model is kept: published tables, their descriptions, violations and intermediate data."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveloom.functions.columns import quoted
-from waveloom.schemas import Table, model_tables
-from waveloom.sources.folders import replace_partitions, replacing, report_findings, store
+from waveloom.schemas import RESPONDENT_TABLES, Table, model_tables
+from waveloom.sources.folders import log, replace_within, store, swap_in
 from waveloom.sources.small_tables import table_of
 from waveloom.spec import STANDARD_SPEC, SurveySpec
 
 FULL_BUILD = "full"
+_WITHOUT_ID = "without id"
+_PARTITION = ["load", "wave_name"]
 # The tables are mostly hex keys, which Zstandard halves and the default codec leaves as they are.
 _COMPRESSION = "zstd"
 _VIOLATIONS = "assertion string, model string, key_value string, occurrences bigint, column_name string"
@@ -27,11 +30,22 @@ def store_descriptions(spark: SparkSession, tables: Iterable[Table], path: str)
     return store(table_of(spark, rows, schema).coalesce(1), path)
 
 
+class Part(NamedTuple):
+    """Which stored rows a write replaces: all of them, those of some `waves`, or those of one later `load`."""
+
+    waves: Collection[str] | None = None
+    load: str = FULL_BUILD
+
+    def covers(self, load: str, wave: str) -> bool:
+        return self.load in (FULL_BUILD, load) and (self.waves is None or wave in self.waves)
+
+
 class ModelStore:
     """A model's folder, with `published/<table>`, `descriptions`, `violations` and `work`.
 
-    A published table is partitioned by `load`: a full build, plus one partition for each wave or
-    question added since. Writing a load again replaces it, so a stopped job can simply be rerun.
+    The three tables that grow with the respondents are partitioned by `load`, which is a full build or a
+    question added since, and by `wave_name`. Rows are written aside and swapped in once they are complete,
+    so a table stays readable while it is rebuilt, and a failed job leaves its old rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: SurveySpec = STANDARD_SPEC) -> None:
@@ -40,7 +54,7 @@ class ModelStore:
         self.tables = model_tables(spec)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.with_loads(name).drop("load")
+        return self.with_partitions(name).select(*self.tables[name].columns)
 
     def path(self, name: str) -> str:
         """The folder of a published table."""
@@ -50,19 +64,33 @@ class ModelStore:
         """A folder for intermediate data, apart from the published tables."""
         return f"{self.folder}/work/{name}"
 
-    def with_loads(self, name: str) -> DataFrame:
-        """A published table with the `load` that brought each row."""
-        return self.spark.read.schema(self.tables[name].schema.add("load", "string")).parquet(self.path(name))
-
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Replace a table in full."""
-        rows = self.tables[name].conform(df).withColumn("load", F.lit(FULL_BUILD))
-        replacing(rows, self.path(name)).partitionBy("load").parquet(self.path(name), compression=_COMPRESSION)
-
-    def add_load(self, name: str, df: DataFrame, load: str) -> None:
-        """Add rows to a table under a label, replacing any rows that already have that label."""
-        rows = self.tables[name].conform(df).withColumn("load", F.lit(load))
-        replace_partitions(rows, self.path(name), "load", compression=_COMPRESSION)
+    def with_partitions(self, name: str) -> DataFrame:
+        """A published table with each row's `load` and `wave_name`; a filter on them prunes the scan."""
+        schema = self.tables[name].schema.add("load", "string").add("wave_name", "string")
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def replace(self, name: str, df: DataFrame, part: Part = Part()) -> None:
+        """Replace a table, or `part` of one that grows with the respondents; its rows need `wave_name`."""
+        table = self.tables[name]
+        if name not in RESPONDENT_TABLES:
+            swap_in(table.conform(df), self.path(name), compression=_COMPRESSION)
+            return
+        rows = table.conform(df, "wave_name").withColumn("load", F.lit(part.load))
+        if name == "question_responses":
+            rows = self._pool_anonymous_responses(rows, part)
+
+        def is_replaced(load: str, wave: str) -> bool:
+            return load == _WITHOUT_ID or part.covers(load, wave)
+
+        replace_within(rows, self.path(name), _PARTITION, is_replaced, compression=_COMPRESSION)
+
+    def _pool_anonymous_responses(self, rows: DataFrame, part: Part) -> DataFrame:
+        """Interviews without an id are one respondent across all waves, so each wave's share is kept aside."""
+        path, anonymous = self.work_path("anonymous_responses"), F.isnull("survey_response_id")
+        replace_within(rows.where(anonymous), path, _PARTITION, part.covers)
+        pooled = self.spark.read.schema(rows.schema).parquet(path).drop(*_PARTITION).distinct()
+        pooled = pooled.withColumn("load", F.lit(_WITHOUT_ID))
+        return rows.where(~anonymous).unionByName(pooled, allowMissingColumns=True)
 
     def describe(self) -> DataFrame:
         """Store and return the descriptions of all tables and columns."""
@@ -70,7 +98,8 @@ class ModelStore:
 
     def record_violations(self, name: str, violations: DataFrame) -> None:
         """Replace the stored violations of one table."""
-        report_findings(violations, f"{self.folder}/violations/{name}")
+        if rows := swap_in(violations, f"{self.folder}/violations/{name}").count():
+            log.warning("violations in %s: %s", self.path(name), f"{rows:,}")
 
     def violations(self) -> DataFrame:
         """The stored violations of all tables, as of when each was last checked."""

@@ -8,10 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waveloom.schemas import LOOKUPS
 from waveloom.sources.folders import exists
-from waveloom.sources.small_tables import collect_bounded
 from waveloom.spec import STANDARD_SPEC, ColumnRoles, SurveySpec
 
-MAX_COLUMNS = 100_000
 # A hand-kept CSV file must have the declared header, and values of the declared types.
 _STRICT_CSV = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true", "escape": '"'}
 
@@ -25,11 +23,16 @@ INPUT_SCHEMAS = {
     "wave_columns": "table_name string, table_catalog string, column_name string, ordinal_position bigint",
     "column_spec": "column_name string, column_role string",
     "attribute_codes": "attribute_name string, provider string, attribute_code string, attribute_label string",
+    "allowed_labels": "attribute_name string, attribute_label string",
     "population_targets": "attribute_name string, attribute_label string, population bigint",
     **{lookup.name: lookup.ddl for lookup in LOOKUPS},
 }
 
 
+class AmbiguousWave(ValueError):
+    """The registry lists one wave name under several providers."""
+
+
 class Survey:
     """A survey's tables by name, as in `survey["codebook"]`.
 
@@ -54,6 +57,11 @@ class Survey:
             self._tables[name] = self._tables[name]()
         return self._tables[name]
 
+    def __contains__(self, name: str) -> bool:
+        """Whether a table was given, or lies in the folder."""
+        paths = (self.path(name, extension) for extension in ("parquet", "csv") if self.folder is not None)
+        return name in self._tables or any(exists(self.spark, path) for path in paths)
+
     def _read(self, name: str) -> DataFrame:
         if (schema := INPUT_SCHEMAS[name]) is None:
             return self.spark.read.parquet(self.path(name))
@@ -72,10 +80,19 @@ class Survey:
         """The same survey with some tables exchanged."""
         return type(self)(self.spark, self.folder, self.spec, **(self._tables | tables))
 
+    @cached_property
+    def waves(self) -> DataFrame:
+        """`wave_registry`, fit to be joined by name. A name with two providers would double its respondents."""
+        providers: dict[str, str] = {}
+        for name, provider in self["wave_registry"].select("name", "provider").dropna(subset="name").collect():
+            if providers.setdefault(name, provider) != provider:
+                raise AmbiguousWave(f"{name} is registered for both {providers[name]} and {provider}")
+        return self["wave_registry"]
+
     @cached_property
     def roles(self) -> ColumnRoles:
         """The names in `column_spec` by role, sorted."""
-        listed = collect_bounded(self["column_spec"], MAX_COLUMNS, "columns in column_spec")
+        listed = self["column_spec"].collect()
 
         def having(role: str) -> tuple[str, ...]:
             return tuple(sorted({row.column_name for row in listed if row.column_role == role}))
