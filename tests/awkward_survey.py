@@ -96,7 +96,7 @@ def _awkward_interviews(interviews: list[dict]) -> list[dict]:
 
 def write_awkward_survey(sample_dir: str, folder: Path) -> str:
     """Copy a sample survey to `folder`, with awkward interviews and exports added and all rows shuffled."""
-    for source in (Path(sample_dir, f"{name}.parquet") for name in INPUT_SCHEMAS):
+    for source in (Path(sample_dir, f"{name}.parquet") for name in INPUT_SCHEMAS.keys() - {"allowed_labels"}):
         table = pq.read_table(source)
         rows = table.to_pylist()
         if source.stem == "raw_waves":

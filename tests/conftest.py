@@ -21,6 +21,8 @@ def _samples() -> str:
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, which end before the optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

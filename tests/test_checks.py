@@ -16,7 +16,7 @@ from waveloom.plans.assertions import load_lookups, run_assertions
 def test_a_clean_survey_passes(tiny, tmp_path):
     suite = run_assertions(tiny, str(tmp_path))
     assert suite.passed
-    assert_rows(suite.summary.drop("assertion_name"), [(0, True)] * 9)
+    assert_rows(suite.summary.drop("assertion_name"), [(0, True)] * 10)
 
 
 def test_each_defect_is_found_and_stored(spark, tiny, tmp_path):
@@ -34,6 +34,7 @@ def test_each_defect_is_found_and_stored(spark, tiny, tmp_path):
         column_spec=[*LOOKUP_ROWS["column_spec"], ("ghost", "answer")],
         wave_columns=[*LOOKUP_ROWS["wave_columns"], ("src_acme_wave_9", "tests", "Surprise", 99)],
         delivery_notes=[*LOOKUP_ROWS["delivery_notes"], (4, "wave 3", 5)],
+        allowed_labels=[("gender", "Female"), ("gender", "male")],
     )
     suite = run_assertions(survey, str(tmp_path))
     assert not suite.passed
@@ -51,13 +52,14 @@ def test_each_defect_is_found_and_stored(spark, tiny, tmp_path):
     assert_rows(found("check_undeclared_questions", "*"), [("wave 9", "fruit")])
     assert_rows(found("check_unanswered_questions", "*"), [("wave 8", "mood")])
     assert_rows(found("load_lookups", "*"), [("invalid_rows", "question_registry", "rank")])
+    assert_rows(found("check_attribute_labels", "*"), [("gender", "acme", "1", "Male")])
 
 
 def test_faulty_lookups_are_stored_unchanged_and_counted(spark, tiny, tmp_path):
     plan = [("wave 9", "mood")] * 3 + [("wave 9", None), ("wave 9", ""), (None, None)]
-    summary = load_lookups(with_rows(tiny, wave_plan=plan), str(tmp_path), allowed_labels={"gender": ("Female",)})
+    summary = load_lookups(with_rows(tiny, wave_plan=plan), str(tmp_path))
     chosen = summary.where(F.col("lookup_name").isin("wave_plan", "gender", "ethnicity"))
-    assert_rows(chosen, [("wave_plan", 6, 1, 2, 0), ("gender", 2, 0, 0, 1), ("ethnicity", 0, 0, 0, 0)])
+    assert_rows(chosen, [("wave_plan", 6, 1, 2, 0), ("gender", 2, 0, 0, 0), ("ethnicity", 0, 0, 0, 0)])
     assert_rows(spark.read.parquet(f"{tmp_path}/tables/wave_plan"), plan)
     assert dict(spark.read.parquet(f"{tmp_path}/tables/wave_registry").dtypes)["end_date"] == "date"
 

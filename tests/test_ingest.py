@@ -2,7 +2,6 @@
 
 import csv
 import random
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,12 +9,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests import plain_csv
-from tests.support import assert_rows, rows_of, text_table, write_files
+from tests.support import assert_rows, data_files, rows_of, text_table, write_files
 from waveloom import IngestRules
 from waveloom.operators import ingest_summary
 from waveloom.operators.export_checks import verify_clean_csv
 from waveloom.operators.harmonise import harmonise_stored_waves, union_waves
 from waveloom.plans.ingest import RowsLost, ingest_exports, load_clean_exports, reload_waves
+from waveloom.plans.redact import redact_columns
 from waveloom.plans.resumable_ingest import IngestRun, resume_ingest
 from waveloom.sources.exports import MEBIBYTE, list_exports
 from waveloom.sources.wave_tables import WaveTables
@@ -35,10 +35,6 @@ FILES = {
 WAVE_9 = [(None, "007", "5"), (None, None, None), (None, "2", None), ('say "hi" ok', "3", None)]
 
 
-def data_files(folder, pattern="part-*"):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern)}
-
-
 @pytest.fixture(scope="module")
 def exports(tmp_path_factory):
     return write_files(tmp_path_factory.mktemp("exports"), FILES)
@@ -106,8 +102,41 @@ def test_any_cell_survives_the_trip_through_clean_csv(spark, set_conf, tmp_path)
 
 
 def test_damaged_clean_files_are_noticed(spark, tmp_path):
-    folder = write_files(tmp_path, {"table_name=t/file_path=f/block=0/part-0.csv": 'a,b\n1,2\n1\n"x\ry",2\n'})
-    assert_rows(verify_clean_csv(spark, folder), [("f", 3, 1, 1)])
+    # Deliberately damaged files.
+    files = {"a%2Fb+c": 'a,b\n1,2\n1\n"x\ry",2\n', "feed": 'a,b\n1,"x\ny,z"\n'}
+    write_files(tmp_path, {f"table_name=t/file_path={name}/block=0/part-0.csv": text for name, text in files.items()})
+    assert_rows(verify_clean_csv(spark, str(tmp_path)), [("a/b+c", 3, 1, 1), ("feed", 1, 0, 1)])
+
+
+def test_exports_in_hidden_folders_are_ingested_and_no_setting_changes(spark, tmp_path):
+    paths = [f"{folder}/src_acme_wave_1.csv" for folder in ("_late", "drop/.hidden/_deeper/still", "_a=b", "plain")]
+    folder, settings = write_files(tmp_path / "in [1]", dict.fromkeys(paths, "id\n1\n")), spark.conf.getAll
+    assert_rows(list_exports(spark, folder).select("file_path", "size_bytes"), [(path, 5) for path in paths])
+    ingest = ingest_exports(spark, folder, f"{tmp_path}/out", IngestRules(records="line"))
+    assert_rows(ingest.row_counts.select("file_path", "loaded_rows"), [(path, 1) for path in paths])
+    assert spark.conf.getAll == settings
+    assert ingest.row_counts.sparkSession is spark
+
+
+def test_redaction_rewrites_only_the_tables_that_have_the_column(spark, tmp_path):
+    tables = WaveTables(spark, f"{tmp_path}/tables")
+    tables.replace("src_acme_wave_1", text_table(spark, {"id": "", "Later": "PRIVATE"}, {"id": None}))
+    tables.replace("src_acme_wave_2", text_table(spark, {"id": "1", "later_on": "kept"}))
+    tables.replace_with_empty("src_acme_wave_3", ["id", "later"])
+    untouched = data_files(tables.folder, "*wave_2/part-*")
+    expected = [("later", 1, 2, 1, 1), ("", 0, 1, 2, 2), ("later", 0, 0, 1, 0)]
+    assert_rows(redact_columns(tables, ["LATER"]).drop("table_name"), expected)
+    redacted = data_files(tables.folder)
+    assert untouched.items() <= redacted.items()
+    assert_rows(redact_columns(tables, ["later"]).select("removed_columns"), [("",)] * 3)
+    assert data_files(tables.folder) == redacted
+
+    streamed = WaveTables(spark, f"{tmp_path}/streamed")
+    for batch in (0, 1):
+        streamed.append("src_acme_wave_1", text_table(spark, {"id": str(batch), "later": "PRIVATE"}), batch)
+    redact_columns(streamed, ["later"])
+    assert_rows(streamed.scan(["id"], batch=1).select("id"), [("1",)])
+    assert not any("PRIVATE" in str(pq.ParquetFile(path).read().to_pylist()) for path in data_files(tmp_path))
 
 
 def test_sensitive_text_is_in_no_output(ingest, output):
@@ -170,9 +199,9 @@ def test_a_stopped_ingest_resumes_without_redoing_or_doubling(spark, ingest, tmp
     job = (spark, folder, f"{tmp_path}/out", RULES)
     stopped = IngestRun(*job)
     pending = stopped.pending_files()
-    stopped.finish_step(stopped.begin_step(pending[9] + pending[12]))
+    stopped.finish_step(stopped.begin_step(pending.where("wave IN (9, 12)")))
     finished = data_files(f"{tmp_path}/out/steps")
-    stopped.begin_step(pending[10])
+    stopped.begin_step(pending.where("wave = 10"))
     stopped.tables.replace("src_acme_wave_10", text_table(spark, {"id": "half written"}))
 
     write_files(tmp_path / "in", {late: FILES[late]})

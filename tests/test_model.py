@@ -1,20 +1,26 @@
 """Publishing and extending the model."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of, write_files
+from tests.support import assert_rows, data_files, physical_plan, rows_of, write_files
 from tests.tiny_survey import INTERVIEWS, LOOKUP_ROWS, interview, raw_table, with_rows
 from waveloom import IngestRules, Survey, SurveySpec
-from waveloom.operators import questionnaire
-from waveloom.operators.model import ANSWER_TABLES, SurveyModel
-from waveloom.operators.staging import stage_attributes
-from waveloom.plans.extend import add_question, add_wave
+from waveloom.operators.model import SurveyModel
+from waveloom.operators.staging import rows_of_waves, stage_attributes
+from waveloom.plans.correct import correct_waves
+from waveloom.plans.extend import add_question, add_wave, replace_waves
 from waveloom.plans.merge import merge_exports, store_respondents
-from waveloom.plans.publish import UnreadableMeasure, publish_model, verify_model
+from waveloom.plans.publish import UnreadableMeasure, publish_model, summarise_model
+from waveloom.plans.reporting import publish_report
+from waveloom.plans.workspace import regenerate_inputs, try_in_workspace
+from waveloom.schemas import RESPONDENT_TABLES
+from waveloom.sources import respondent_table
 from waveloom.sources.model_store import ModelStore
 from waveloom.sources.respondent_table import RespondentTable
+from waveloom.sources.survey import AmbiguousWave
 from waveloom.spec import Code, Measure
 
 DIRTY_INTERVIEWS = [
@@ -43,14 +49,15 @@ def rebuilt(dirty, tmp_path_factory):
 def assert_same_tables(got: ModelStore, expected: ModelStore) -> None:
     for name in expected.tables:
         assert_rows(got[name], expected[name])
+    assert_rows(got.violations(), expected.violations())
 
 
 def stopping_before(store: ModelStore, table: str) -> ModelStore:
     class StoppingStore(ModelStore):
-        def add_load(self, name, df, load):
+        def replace(self, name, *arguments):
             if name == table:
                 raise Stopped
-            super().add_load(name, df, load)
+            super().replace(name, *arguments)
 
     return StoppingStore(store.spark, store.folder)
 
@@ -71,7 +78,7 @@ def test_published_tables_join_up_to_weighted_results(spark, tiny, tmp_path):
 
 
 def test_tables_and_columns_are_described(spark, rebuilt):
-    stored = spark.read.parquet(rebuilt.path("survey_wave_questions")).drop("load")
+    stored = spark.read.parquet(rebuilt.path("survey_wave_questions")).drop("current")
     assert all(column.metadata["comment"] for column in stored.schema)
     assert spark.read.parquet(f"{rebuilt.folder}/descriptions").where("column_name IS NULL").count() == 7
     spark.sql("CREATE DATABASE described")
@@ -80,27 +87,47 @@ def test_tables_and_columns_are_described(spark, rebuilt):
     assert_rows(spark.table("described.questions"), rebuilt["questions"])
 
 
-def test_checking_the_interviews_at_risk_finds_what_checking_every_row_finds(rebuilt):
-    recorded = rows_of(rebuilt.violations())
-    assert {row[1] for row in recorded} == {"survey_responses", *ANSWER_TABLES}
-    assert_rows(verify_model(rebuilt), recorded)
+def test_a_row_that_is_written_twice_for_a_clean_respondent_is_reported(tiny, tmp_path, monkeypatch):
+    replace = ModelStore.replace
 
+    def write_apples_twice(store, name, df):
+        replace(store, name, df.union(df.where("selection_text = 'Apple'")) if "selection_text" in df.columns else df)
 
-def test_a_repeated_codebook_row_puts_every_interview_at_risk(tiny, tmp_path):
+    monkeypatch.setattr(ModelStore, "replace", write_apples_twice)
+    store = publish_model(tiny, str(tmp_path))
+    assert_rows(store.violations().select("model", "occurrences"), [("question_response_selections", 2)])
+    summary = summarise_model(store).select("row_count", "distinct_keys")
+    assert_rows(summary.where("row_count != distinct_keys"), [(8, 7)])
+
+
+def test_a_repeated_codebook_row_repeats_keys(tiny, tmp_path):
     survey = with_rows(tiny, codebook=[*LOOKUP_ROWS["codebook"], ("mood", "mood", "1", "Fine")])
     store = publish_model(survey, str(tmp_path), ["question_response_selections"])
     assert_rows(store.violations().select("assertion", "occurrences"), [("unique_key", 2)] * 2)
 
 
-def test_a_codebook_too_large_to_ship_is_joined_instead(spark, survey_dir, monkeypatch):
-    in_row = SurveyModel(Survey(spark, survey_dir))
-    assert in_row.questionnaire is not None
-    monkeypatch.setattr(questionnaire, "MAX_CHOICES", 10)
-    joined = SurveyModel(in_row.survey)
-    assert joined.questionnaire is None
-    for name in ANSWER_TABLES:
-        assert_rows(joined[name], in_row[name])
-    assert_rows(joined.answered_questions, in_row.answered_questions)
+def test_a_wave_name_under_two_providers_is_refused(tiny, tmp_path):
+    name, _, *dates = LOOKUP_ROWS["wave_registry"][1]
+    survey = with_rows(tiny, wave_registry=[*LOOKUP_ROWS["wave_registry"], (name, "other", *dates)])
+    with pytest.raises(AmbiguousWave, match=name):
+        publish_model(survey, str(tmp_path))
+    assert not data_files(tmp_path / "published")
+
+
+def test_a_failing_rebuild_or_correction_leaves_the_old_rows(dirty, rebuilt, monkeypatch):
+    replace, before = ModelStore.replace, data_files(f"{rebuilt.folder}/published")
+
+    def fail_while_writing(store, name, df, *part):
+        key = df.columns[-1] if name == "survey_responses" else df.columns[0]
+        failing = F.when(F.rand() < 2, F.raise_error("lost")).otherwise(F.col(key))
+        replace(store, name, df.withColumn(key, failing), *part)
+
+    monkeypatch.setattr(ModelStore, "replace", fail_while_writing)
+    for job in (lambda: publish_model(dirty, rebuilt.folder), lambda: replace_waves(rebuilt, dirty, ["wave 9"])):
+        with pytest.raises(SparkRuntimeException, match="lost"):
+            job()
+        assert data_files(f"{rebuilt.folder}/published") == before
+    assert rebuilt["survey_responses"].count() == len(DIRTY_INTERVIEWS)
 
 
 def test_a_strict_build_fails_before_it_replaces_anything(dirty, rebuilt):
@@ -142,6 +169,60 @@ def test_adding_a_question_equals_a_rebuild_even_after_a_stop(dirty, rebuilt, tm
     assert_same_tables(publish_model(dirty, store.folder), rebuilt)
 
 
+def test_adding_a_wave_again_takes_its_new_rows(tiny, dirty, rebuilt, tmp_path):
+    store = publish_model(tiny, str(tmp_path))
+    for wave in ("wave 9", "wave 10"):
+        add_wave(store, dirty, wave)
+    assert_same_tables(store, rebuilt)
+
+
+def test_corrected_waves_equal_a_rebuild_and_others_are_untouched(dirty, tmp_path):
+    store = publish_model(dirty, f"{tmp_path}/model")
+    wave_9 = [row for row in DIRTY_INTERVIEWS if row[0].endswith("_9")]
+    untouched = data_files(f"{store.folder}/published", "wave_name=wave 9/part-*")
+    assert len(untouched) >= len(RESPONDENT_TABLES)
+    ignored = dict.fromkeys(["src_other_wave_9.csv", "src_acme_wave_8.csv"], "respid\nx\n")
+    ignored["src_acme_wave_9.csv"] = b"\xff\n"
+
+    for number, (records, rows) in enumerate([("z,1,1,1,2\n", [interview(10, "z", mood="2")]), ("", [])]):
+        files = ignored | {"src_acme_wave_10.csv": f"respid,weight,gender,gor_code,mood\n{records}"}
+        changes, report = correct_waves(store, dirty, write_files(tmp_path / f"in_{number}", files))
+        assert_same_tables(store, publish_model(with_rows(dirty, raw_waves=wave_9 + rows), f"{tmp_path}/rebuilt"))
+        responses = changes.where("table_name = 'survey_responses'").drop("table_name", "key_checksum")
+        assert_rows(responses, [("wave 9", "kept", 4, 4), ("wave 10", "replaced", (4, 1)[number], len(rows))])
+        assert_rows(report.where("status = 'error'").select("file_path"), [("src_acme_wave_9.csv",)])
+    assert untouched.items() <= data_files(store.folder).items()
+
+
+def test_wave_filters_reach_the_scans(spark, survey_dir, rebuilt, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 1_000)
+    raw = rows_of_waves(Survey(spark, survey_dir)["raw_waves"], ["wave 9"])
+    assert "StringEndsWith(table_name,wave_9)" in physical_plan(raw)
+    assert_rows(raw.select(F.substring_index("table_name", "_", -1)).distinct(), [("9",)])
+    stored = rebuilt.with_partitions("question_response_selections").where("wave_name = 'wave 9'")
+    assert "PartitionFilters: [isnotnull(wave_name" in physical_plan(stored)
+
+
+def test_the_reporting_table_leaves_out_what_belongs_to_no_single_interview(rebuilt):
+    selections, left_out = publish_report(rebuilt)
+    later = [("wave 10", "Male", text, True) for text in ("Good", "Apple", "Pear")]
+    later += [("wave 10", "Female", text, True) for text in ("Bad", "Pear")]
+    shown = selections.select("wave_name", "gender", "selection_text", "is_planned")
+    assert_rows(shown, [("wave 9", "Male", "Good", True), *later])
+    assert left_out == 5
+
+
+def test_a_workspace_shows_changes_and_leaves_production_alone(dirty, rebuilt):
+    before = data_files(rebuilt.folder)
+    trial = try_in_workspace(rebuilt, regenerate_inputs(dirty), "trial")
+    assert trial.workspace.folder == f"{rebuilt.folder}_trial"
+    assert_rows(trial.differences.drop("row_key"), [("survey_wave_questions", "added", 1)])
+    assert not trial.suite.passed
+    assert data_files(rebuilt.folder) == before
+    with pytest.raises(ValueError, match="name"):
+        try_in_workspace(rebuilt, dirty, "/../elsewhere")
+
+
 def test_another_export_layout_needs_only_another_spec(spark, tiny):
     spec = SurveySpec(("serial",), (Measure("wt", "weight", "decimal"),), (Code("sex", "sex_code", "gender"),))
     raw = tiny["raw_waves"].withColumnsRenamed({"respid": "Serial", "weight": "wt", "gender": "sex"})
@@ -152,7 +233,7 @@ def test_another_export_layout_needs_only_another_spec(spark, tiny):
 
 def test_merging_replaces_whole_rows_and_can_be_repeated(spark, tmp_path):
     table = store_respondents(raw_table(spark, INTERVIEWS), f"{tmp_path}/respondents")
-    other_wave = table.read().where("wave_name = 'wave 10'").select(F.input_file_name()).collect()
+    other_wave = rows_of(table.read().where("wave_name = 'wave 10'"))
     files = {
         "drop_1/src_acme_wave_9.csv": "respid,weight\na,7\nz,8\n,9\n",
         "drop_2/src_acme_wave_9.csv": "respid,weight\na,5\na,\n",
@@ -164,18 +245,33 @@ def test_merging_replaces_whole_rows_and_can_be_repeated(spark, tmp_path):
     merge_exports(*job)
     merged = table.read().where("wave_name = 'wave 9'").select("src_response_id", "weight", "gender_code")
     assert_rows(merged, [("a", None, None), ("b", 1.0, "1"), ("z", 8.0, None)])
-    assert table.read().where("wave_name = 'wave 10'").select(F.input_file_name()).collect() == other_wave
+    assert_rows(table.read().where("wave_name = 'wave 10'"), other_wave)
 
 
-def test_an_upsert_stopped_half_way_is_completed_on_opening(spark, tmp_path, monkeypatch):
-    table = store_respondents(raw_table(spark, INTERVIEWS[:2]), str(tmp_path))
-    changes = spark.createDataFrame(table.read().where("weight = 3").withColumn("weight", F.lit(4.0)).toArrow())
+def test_an_upsert_writes_only_its_batch_and_survives_a_stop_while_folding(spark, tmp_path, monkeypatch):
+    table = store_respondents(raw_table(spark, INTERVIEWS[:3]), str(tmp_path))
+    base, changed = data_files(tmp_path), spark.createDataFrame(table.read().where("weight = 3").toArrow())
 
-    def lose_the_old_rows():
-        table.replace(changes.limit(0))
+    def upsert(batch: int) -> None:
+        table.upsert(changed.withColumn("weight", F.lit(10.0 + batch)), batch)
+
+    def assert_current(batch: int) -> None:
+        assert_rows(RespondentTable(spark, str(tmp_path)).read().select("weight"), [(10.0 + batch,), (1.0,), (1.0,)])
+
+    def stop_after_writing(rows, path):
+        rows.limit(1).write.parquet(path)
         raise Stopped
 
-    monkeypatch.setattr(table, "_apply_pending", lose_the_old_rows)
-    with pytest.raises(Stopped):
-        table.upsert(changes)
-    assert_rows(RespondentTable(spark, str(tmp_path)).read().select("weight"), [(4.0,), (1.0,)])
+    upsert(0)
+    (written,) = data_files(tmp_path).items() - base.items()
+    assert pq.read_metadata(written[0]).num_rows == 1
+    upsert(1)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(respondent_table, "store", stop_after_writing)
+        upsert(2)
+    assert_current(2)
+    for batch in (2, 2, 3):
+        upsert(batch)
+        assert_current(batch)
+    assert len(list(tmp_path.glob("generations/*"))) == 2
+    assert len(list(tmp_path.glob("changes/slot=*"))) == 3

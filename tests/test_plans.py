@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from tests.support import physical_plan, write_files
+from tests.support import assert_rows, physical_plan, write_files
 from waveloom import IngestRules, Survey
 from waveloom.operators.delivery import Delivery
 from waveloom.operators.model import SurveyModel
 from waveloom.operators.repair import preview_records, repair_exports
+from waveloom.plans.ingest import repair_delivery
 from waveloom.queries import catalog, model, quality, results
 
 
@@ -57,11 +58,24 @@ def test_only_the_needed_columns_are_read_once(spark, survey_dir, query, columns
 
 
 @pytest.mark.parametrize(
-    "query", [results.weighted_answer_shares, results.wave_on_wave_change, results.pooled_region_shares]
+    "query",
+    [
+        results.weighted_answer_shares,
+        results.wave_on_wave_change,
+        results.pooled_region_shares,
+        results.demographic_crosstabs,
+    ],
 )
 def test_results_decode_each_interview_once(spark, survey_dir, query):
     plan = physical_plan(query(spark, survey_dir))
     assert len(raw_scans(plan)) == plan.count("zip_with(") == 1
+    assert not re.search("SortAggregate.*src_response_id|Python|InArrow", plan)
+
+
+def test_headline_shares_shuffle_nothing_but_their_totals(spark, survey_dir):
+    plan = physical_plan(results.weighted_answer_shares(spark, survey_dir))
+    assert "SortAggregate" not in plan
+    assert not re.search(r"Exchange hashpartitioning\([^)]*src_response_id", plan)
 
 
 def test_profiles_aggregate_before_they_unpivot(spark, survey_dir):
@@ -78,6 +92,13 @@ def test_line_by_line_repair_needs_no_shuffle_and_splits_each_line_once(spark, s
     assert re.search("WindowGroupLimit .*Partial", physical_plan(preview_records(delivery, IngestRules())))
 
 
+def test_line_by_line_clean_files_are_written_without_a_shuffle(spark, tmp_path):
+    delivery = Delivery.from_folder(spark, write_files(tmp_path / "in", {"src_acme_wave_1.csv": "a\ntoo long\nok\n"}))
+    repair = repair_delivery(delivery, IngestRules(records="line", max_field_chars=3), f"{tmp_path}/log")
+    assert shuffles(physical_plan(repair.clean_blocks)) == 0
+    assert_rows(repair.clean_blocks.select("line_no", "clean_line"), [(0, "a"), (3, "ok")])
+
+
 def test_records_that_span_lines_cost_one_shuffle_of_the_lines(spark, tmp_path):
     delivery = Delivery.from_folder(spark, write_files(tmp_path, {"src_acme_wave_1.csv": 'a,b\n1,2\n3,"x\ny"\n'}))
     repaired = repair_exports(delivery, IngestRules())

@@ -67,6 +67,11 @@ QUERIES_AND_SQL = [
     (quality.check_intermediate_tables, quality_sql.INTERMEDIATE_VIOLATIONS),
     (quality.check_code_domains, quality_sql.BAD_CODES),
     (quality.check_measure_casts, quality_sql.BAD_MEASURES),
+    (ingest.correct_published_wave, ingest_sql.CORRECTED_WAVES),
+    (model.flatten_survey_model, model_sql.FLAT_SELECTIONS),
+    (catalog.columns_by_table, catalog_sql.COLUMNS_BY_TABLE),
+    (quality.compare_workspace_build, quality_sql.WORKSPACE_DIFFERENCES),
+    (quality.check_attribute_labels, quality_sql.DISALLOWED_LABELS),
     (quality.check_wave_counts, quality_sql.WRONG_WAVE_COUNTS),
     (quality.check_expected_columns, quality_sql.COLUMN_DISCREPANCIES),
     (quality.check_undeclared_questions, quality_sql.UNDECLARED_QUESTIONS),

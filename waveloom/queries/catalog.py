@@ -1,6 +1,7 @@
 """Queries about the columns and sizes of the wave tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waveloom.functions.waves import wave_number
 from waveloom.operators import catalog, profile, staging
@@ -16,6 +17,15 @@ def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catalog(Survey(spark, data_dir))
 
 
+def columns_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wave table's usable column names as one sorted list, and their number."""
+    return catalog.columns_by_table(column_catalog(spark, data_dir)).select(
+        "table_name",
+        F.array_join("columns", ",").alias("columns"),
+        F.size("columns").cast("bigint").alias("column_count"),
+    )
+
+
 def master_column_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master column list that the waves' actual columns suggest, as formatted text."""
     return catalog.column_manifest(column_catalog(spark, data_dir))

@@ -11,6 +11,11 @@ WHERE regexp_matches(table_name, 'wave_[0-9]+$')
     AND lower(wave_columns.column_name) NOT IN (SELECT column_name FROM column_spec WHERE column_role = 'reserved')
 """
 
+COLUMNS_BY_TABLE = f"""
+SELECT table_name, string_agg(column_name, ',' ORDER BY column_name) AS columns, count(*) AS column_count
+FROM (SELECT DISTINCT table_name, column_name FROM ({COLUMN_CATALOG})) GROUP BY table_name
+"""
+
 MASTER_COLUMN_MANIFEST = rf"""
 SELECT string_agg('"' || column_name || '"', e',\n' ORDER BY column_name) AS formatted_column_list
 FROM (SELECT DISTINCT column_name FROM ({COLUMN_CATALOG}))

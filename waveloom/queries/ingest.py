@@ -13,8 +13,10 @@ from waveloom.operators.delivery import Delivery
 from waveloom.operators.repair import export_report, preview_records, repair_exports, with_named_cells
 from waveloom.operators.staging import wave_of
 from waveloom.plans import end_to_end
+from waveloom.plans.correct import correct_waves
 from waveloom.plans.ingest import Ingest, Repair, ingest_exports, reload_waves, repair_delivery
 from waveloom.plans.merge import merge_exports, store_respondents
+from waveloom.plans.publish import publish_model
 from waveloom.plans.quarantine import quarantine_lines
 from waveloom.queries.display import as_text
 from waveloom.sources.exports import list_exports, unpack_archive
@@ -162,6 +164,12 @@ def exports_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.wave_totals(build.model, tables.select(wave_of(tables)))
 
 
+def correct_published_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the loaded waves, replace those that were delivered again, and say what became of each."""
+    survey = Survey(spark, data_dir)
+    return correct_waves(publish_model(survey, scratch_folder(spark, "model")), survey, delivery_folder(survey)).changes
+
+
 def ingest_run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for a line-by-line ingest: files, rows, repairs, and the worst and cleanest wave."""
     return ingest_summary.run_totals(_line_report(spark, data_dir))

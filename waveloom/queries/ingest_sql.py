@@ -1,6 +1,6 @@
 """The results of `queries.ingest` in DuckDB SQL, over views named like the survey's tables."""
 
-from waveloom.queries.model_sql import SOURCE_ID, WAVE_NAME, WEIGHT, trimmed
+from waveloom.queries.model_sql import SELECTIONS, SOURCE_ID, STAGED, WAVE_NAME, WEIGHT, trimmed
 from waveloom.queries.quality_sql import LATEST_ROWS
 
 _SPACE = r"[\t-\r\x1c-\x1f\x85\pZ]"
@@ -316,3 +316,54 @@ SELECT wave_name, count(*) AS respondents, count(DISTINCT survey_response_id) AS
     sum(weight) AS total_weight, coalesce(responses, 0) AS question_responses, coalesce(chosen, 0) AS selections
 FROM delivered LEFT JOIN answers USING (wave_name) GROUP BY wave_name, responses, chosen
 """
+
+
+def _keys_by_wave(interviews: str, selections: str) -> str:
+    """SQL for each wave's rows and key checksum in each table that some interviews and selections give."""
+    response = "md5(survey_response_id || '-' || md5(src_question_id))"
+    return f"""
+    SELECT wave_name, table_name, count(*) AS row_count, sum(('0x' || key[:6])::BIGINT)::BIGINT AS checksum FROM (
+        SELECT wave_name, 'survey_responses' AS table_name, survey_response_id AS key FROM {interviews}
+        UNION ALL SELECT DISTINCT wave_name, 'survey_waves', md5(wave_name) FROM {interviews}
+        UNION ALL SELECT wave_name, 'survey_wave_questions', md5(md5(wave_name) || '-' || md5(src_question_id))
+            FROM wave_plan JOIN question_registry USING (src_question_id) JOIN wave_registry ON name = wave_name
+            SEMI JOIN {interviews} USING (wave_name)
+        UNION ALL SELECT DISTINCT wave_name, 'question_responses', {response} FROM {selections}
+            WHERE survey_response_id IS NOT NULL
+        UNION ALL SELECT wave_name, 'question_response_selections',
+            md5({response} || '-' || md5(src_question_id) || src_column_name) FROM {selections}
+    ) GROUP BY ALL
+    """
+
+
+CORRECTED_WAVES = f"""
+WITH {_QUOTED},
+resent AS (
+    SELECT DISTINCT {WAVE_NAME} AS wave_name FROM readable SEMI JOIN raw_waves USING (table_name)
+    WHERE file_path NOT IN (SELECT file_path FROM records WHERE is_oversized GROUP BY ALL HAVING count(*) > 1000)
+),
+old_interviews AS (SELECT wave_name, survey_response_id FROM ({STAGED})),
+old_selections AS (SELECT wave_name, survey_response_id, src_question_id, src_column_name FROM ({SELECTIONS})),
+new_interviews AS (
+    FROM old_interviews ANTI JOIN resent USING (wave_name)
+    UNION ALL SELECT wave_name, survey_response_id FROM delivered SEMI JOIN resent USING (wave_name)
+),
+new_selections AS (
+    FROM old_selections ANTI JOIN resent USING (wave_name)
+    UNION ALL SELECT wave_name, survey_response_id, src_question_id, src_column_name
+    FROM delivered SEMI JOIN resent USING (wave_name) JOIN filled USING (file_path, line_no)
+    JOIN column_spec USING (column_name) JOIN codebook ON src_column_name = column_name AND choice_value = cell
+    JOIN question_registry USING (src_question_id)
+    WHERE column_role = 'answer' AND question_type IN ('single', 'multi')
+),
+wanted AS (
+    SELECT wave_name, unnest(['survey_waves', 'survey_wave_questions', 'survey_responses', 'question_responses',
+        'question_response_selections']) AS table_name
+    FROM (SELECT DISTINCT wave_name FROM old_interviews)
+)
+SELECT wave_name, table_name, if(wave_name IN (FROM resent), 'replaced', 'kept') AS action,
+    coalesce(earlier.row_count, 0) AS rows_before, coalesce(later.row_count, 0) AS rows_after,
+    coalesce(later.checksum, 0) AS key_checksum
+FROM wanted LEFT JOIN ({_keys_by_wave("old_interviews", "old_selections")}) earlier USING (wave_name, table_name)
+LEFT JOIN ({_keys_by_wave("new_interviews", "new_selections")}) later USING (wave_name, table_name)
+"""

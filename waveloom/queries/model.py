@@ -9,6 +9,7 @@ from waveloom.operators.model_checks import repeated_keys
 from waveloom.operators.staging import stage_interviews
 from waveloom.plans import assertions
 from waveloom.plans.publish import publish_model, summarise_model
+from waveloom.plans.reporting import publish_report
 from waveloom.queries.display import as_text
 from waveloom.schemas import ANSWER_MAP
 from waveloom.sources.folders import report_findings, scratch_folder
@@ -117,3 +118,8 @@ def publish_question_response_selections(spark: SparkSession, data_dir: str) ->
 def rebuild_survey_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all seven tables, and give each one's row count, key counts and key checksum."""
     return summarise_model(publish_model(Survey(spark, data_dir), scratch_folder(spark, "model")))
+
+
+def flatten_survey_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the model, and from it one reporting table: each selection with its respondent, question and wave."""
+    return publish_report(publish_model(Survey(spark, data_dir), scratch_folder(spark, "model"))).selections

@@ -157,6 +157,16 @@ MODEL_SUMMARY = "UNION ALL".join(
     for name, table in PUBLISHED.items()
 )
 
+FLAT_SELECTIONS = f"""
+SELECT question_response_selection_id, survey_response_id, name AS wave_name, provider, start_date, end_date, weight,
+    imd_quartile_country, {LABELS}, src_question_id, question_group_text, question_text, question_type, selection_text,
+    survey_wave_question_id IS NOT NULL AS is_planned
+FROM ({QUESTION_RESPONSE_SELECTIONS}) JOIN ({QUESTION_RESPONSES}) USING (question_response_id)
+JOIN (FROM ({SURVEY_RESPONSES}) QUALIFY count(*) OVER (PARTITION BY survey_response_id) = 1) USING (survey_response_id)
+JOIN ({QUESTIONS}) USING (question_id) JOIN ({SURVEY_WAVES}) USING (survey_wave_id)
+LEFT JOIN (SELECT DISTINCT * FROM ({SURVEY_WAVE_QUESTIONS})) USING (survey_wave_id, question_id)
+"""
+
 LOOKUP_SUMMARY = f"""
 WITH lookups(lookup_name, key, cells, is_invalid) AS (
     SELECT 'wave_registry', [name, provider], [start_date::TEXT, end_date::TEXT], false FROM wave_registry

@@ -11,10 +11,12 @@ from waveloom.operators.model import SurveyModel
 from waveloom.operators.respondents import latest_rows
 from waveloom.operators.staging import stage_attributes, stage_interviews, survey_columns
 from waveloom.plans.assertions import run_assertions
+from waveloom.plans.publish import publish_model
 from waveloom.plans.quarantine import screen_interviews
-from waveloom.schemas import DECODED_ANSWERS
+from waveloom.plans.workspace import regenerate_inputs, try_in_workspace
 from waveloom.sources.folders import scratch_folder
-from waveloom.sources.survey import Survey
+from waveloom.sources.small_tables import table_of
+from waveloom.sources.survey import INPUT_SCHEMAS, Survey
 
 # Each follow-up column, and the column whose tick leads to it: journeys made, and errands run.
 FOLLOW_UPS = {
@@ -22,32 +24,70 @@ FOLLOW_UPS = {
     **{f"q7_{errand}": f"q6_{errand}" for errand in range(1, 10)},
 }
 
+# The labels that each demographic attribute may be published with, whichever provider codes it.
+ALLOWED_LABELS = {
+    "gender": ["Male", "Female", "Self-described", "Withheld"],
+    "age_group": ["17 to 26", "27 to 36", "37 to 46", "47 to 56", "57 to 66", "67 to 76", "77 and up"],
+    "ethnicity": [*(f"Heritage {letter}" for letter in "ABCDEFGHIJKLMNOP"), "Unlisted heritage", "Withheld"],
+    "qualification": [f"Schooling tier {tier}" for tier in range(1, 10)],
+    "government_office_region": [
+        "Ambrel Quay",
+        "Brackmoor Fen",
+        "Côte Vellune",
+        "Dunnowick",
+        "Eskerreach",
+        "Fallowmere Isles",
+        "Gannetholm",
+        "Hithergate",
+        "Ivel Sound",
+        "Jorrow Downs",
+        "Kelpmarket",
+        "Løvenskar",
+    ],
+    "is_english_main_language": ["Main language", "Further language", "Withheld"],
+}
+
+
+def _with_allowed_labels(spark: SparkSession, data_dir: str) -> Survey:
+    rows = ((attribute, label) for attribute, labels in ALLOWED_LABELS.items() for label in labels)
+    return Survey(spark, data_dir, allowed_labels=table_of(spark, rows, INPUT_SCHEMAS["allowed_labels"]))
+
 
-def _model_and_risks(spark: SparkSession, data_dir: str) -> tuple[SurveyModel, SurveyModel]:
-    model = SurveyModel(Survey(spark, data_dir))
-    return model, model.at_risk().stored_at(f"{scratch_folder(spark, 'checks')}/at_risk")
+def _stored_model(spark: SparkSession, data_dir: str) -> SurveyModel:
+    return SurveyModel(Survey(spark, data_dir)).stored_at(f"{scratch_folder(spark, 'checks')}/interviews")
 
 
 def run_assertion_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every assertion against one build of the model, and count each one's violations."""
-    return run_assertions(Survey(spark, data_dir), scratch_folder(spark, "assertions")).summary
+    """Run the nine standard assertions against one build of the model, and count each one's violations."""
+    return run_assertions(Survey(spark, data_dir), scratch_folder(spark, "assertions"), standard_only=True).summary
+
+
+def compare_workspace_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and check a regenerated column list and wave plan in a workspace, and show what would change."""
+    survey = _with_allowed_labels(spark, data_dir)
+    production = publish_model(survey, f"{scratch_folder(spark, 'builds')}/model")
+    return try_in_workspace(production, regenerate_inputs(survey), "regenerated").differences
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once in a published table or among the decoded answers."""
-    model, at_risk = _model_and_risks(spark, data_dir)
-    tables = [*model_checks.published_tables(model, at_risk), (DECODED_ANSWERS, at_risk.decoded_answers)]
-    return model_checks.repeated_keys(tables)
+    return model_checks.repeated_keys(model_checks.keyed_tables(_stored_model(spark, data_dir)))
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in required columns of the published tables, which include broken links between them."""
-    return model_checks.missing_values(model_checks.published_tables(*_model_and_risks(spark, data_dir)))
+    return model_checks.missing_values(model_checks.published_tables(_stored_model(spark, data_dir)))
 
 
 def check_intermediate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys and missing values in the staged interviews, answer map and decoded answers."""
-    return model_checks.violations(model_checks.intermediate_tables(*_model_and_risks(spark, data_dir)))
+    return model_checks.violations(model_checks.intermediate_tables(_stored_model(spark, data_dir)))
+
+
+def check_attribute_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the demographic lookups whose label is not on its attribute's allowed list."""
+    survey = _with_allowed_labels(spark, data_dir)
+    return checks.check_attribute_labels(survey["attribute_codes"], survey["allowed_labels"])
 
 
 def check_code_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `queries.quality` in DuckDB SQL, over views named like the survey's tables."""
 
-from waveloom.queries.catalog_sql import COLUMN_CATALOG, WAVE_ROW_COUNTS
+from waveloom.queries.catalog_sql import COLUMN_CATALOG, INFERRED_WAVE_QUESTIONS, WAVE_ROW_COUNTS
 from waveloom.queries.model_sql import (
     ANSWER_CELLS,
     ANSWER_MAP,
@@ -13,6 +13,7 @@ from waveloom.queries.model_sql import (
     STAGED,
     trimmed,
 )
+from waveloom.queries.quality import ALLOWED_LABELS
 
 _DECODED_KEY = "survey_response_id, question_id, src_question_response_column_name, selection_value"
 _REQUIRED = {
@@ -208,3 +209,27 @@ WHERE len(pattern) >= 20
 WINDOW alike AS (PARTITION BY wave_name, pattern)
 QUALIFY group_size > 1
 """
+
+DISALLOWED_LABELS = "FROM attribute_codes WHERE " + " OR ".join(
+    f"attribute_name = '{name}' AND attribute_label NOT IN {labels}" for name, labels in ALLOWED_LABELS.items()
+)
+
+
+def _differences(name: str, production: str) -> str:
+    workspace = production.replace("FROM column_spec", "FROM new_spec").replace("FROM wave_plan", "FROM new_plan")
+    return f"""
+    SELECT '{name}' AS table_name, coalesce(key, '') AS row_key, change, count(*) AS row_count FROM (
+        SELECT *, 'added' AS change FROM (({workspace}) EXCEPT ALL ({production}))
+        UNION ALL SELECT *, 'removed' FROM (({production}) EXCEPT ALL ({workspace}))
+    ) changed(key) GROUP BY ALL
+    """
+
+
+WORKSPACE_DIFFERENCES = f"""
+WITH new_plan AS (SELECT wave_name, src_question_id FROM ({INFERRED_WAVE_QUESTIONS})),
+new_spec AS (
+    SELECT DISTINCT column_name, 'answer' AS column_role FROM ({COLUMN_CATALOG})
+    WHERE column_name NOT IN (SELECT column_name FROM column_spec WHERE column_role IN ('attribute', 'sensitive'))
+)
+{"UNION ALL".join(_differences(name, table) for name, table in PUBLISHED.items())}
+"""
