@@ -35,6 +35,7 @@ from waveloom.llm.batches import (
     text_column,
 )
 from waveloom.llm.exchange import BOUNDARY, exchange_clustering
+from waveloom.operators.relational import join_salted
 from waveloom.sources.folders import materialise
 
 # Tasks hold this many of the commonest words, each of at most so many bytes. All others are joined.
@@ -59,7 +60,8 @@ class Lexicon(NamedTuple):
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's unit, and its count, which is zero if the word is not held here."""
         rows = pc.index_in(words.cast(self.words.type), value_set=self.words).fill_null(len(self.words)).to_numpy()
-        return 1 + np.where(rows < self.clustered, rows, self.clustered + _endings(words)), np.append(self.counts, 0)[rows]
+        units = 1 + np.where(rows < self.clustered, rows, self.clustered + _endings(words))
+        return units, np.append(self.counts, 0)[rows]
 
 
 @dataclass(frozen=True)
@@ -122,14 +124,16 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     an add-one unigram model, for comparison. A null or empty text is the end alone. Null ids and repeated
     rows each give a row, other columns are ignored, and an empty table gives no rows.
     """
-    measure = partial(_score_texts, lexicon=model.lexicon, classes=model.classes, log_steps=model.log_steps, n_texts=model.n_texts)
+    measure = partial(_score_texts, model.lexicon, model.classes, model.log_steps, model.n_texts)
     scored = docs.select(id_column(), per_text(measure, _PARTS).alias("parts")).select("doc_id", "parts.*")
     scored = materialise(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
+    uses = scored.select("row", F.explode("rare").alias("word"))
+    # A word can be rare in training, or too long for the lexicon, and yet be very common here.
+    wanted = uses.groupBy("word").agg(F.count("*").alias("uses")).join(model.vocabulary, "word", "left")
     rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word")
+        join_salted(uses, materialise(wanted, "rare-words"), ["word"], "uses")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"))
+        .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts"))
     )
     n_tokens = F.col("n_tokens")
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
@@ -155,7 +159,8 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 def _lexicon(vocabulary: DataFrame, n_tokens: int, clustered_words: int) -> Lexicon:
     # At most 16 * LEXICON_WORDS words can be this common, which bounds the rows that meet in the sort.
-    common = vocabulary.where((F.col("n") * 16 * LEXICON_WORDS >= n_tokens) & (F.octet_length("word") <= LEXICON_WORD_BYTES))
+    is_common = F.col("n") >= n_tokens / (16 * LEXICON_WORDS)
+    common = vocabulary.where(is_common & (F.octet_length("word") <= LEXICON_WORD_BYTES))
     top = common.orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).toArrow()
     return Lexicon(top["word"].combine_chunks(), top["n"].to_numpy(), min(clustered_words, len(top)))
 
@@ -197,7 +202,9 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Ite
         yield {"left": pairs // n_units, "right": pairs % n_units, "n": counts}
 
 
-def _score_texts(texts: pa.Array, lexicon: Broadcast, classes: np.ndarray, log_steps: np.ndarray, n_texts: int) -> Columns:
+def _score_texts(
+    lexicon: Broadcast, classes: np.ndarray, log_steps: np.ndarray, n_texts: int, texts: pa.Array
+) -> Columns:
     """Everything but the counts of the words that the lexicon lacks, which are listed under `rare`."""
     words = Words.of(pc.ascii_lower(texts))
     units, counts = lexicon.value.look_up(words.vocabulary)
