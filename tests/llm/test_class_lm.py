@@ -63,7 +63,8 @@ def test_no_single_exchange_improves_a_converged_clustering(spark):
 def test_scores_match_plain_counting_however_many_words_are_joined(spark, monkeypatch, lexicon_words):
     monkeypatch.setattr(class_lm, "LEXICON_WORDS", lexicon_words)
     chance = random.Random(17)
-    training = [(n, f"{sentences(chance, 5).title()} {prose(chance, 9, 300)} {'w' * 99}") for n in range(80)] + odd_rows()
+    training = [(n, f"{sentences(chance, 5).title()} {prose(chance, 9, 300)} {'w' * 99}") for n in range(80)]
+    training += odd_rows()
     rows = [*training, (500, prose(chance, 100_000))]
     model = train_class_model(with_clashing_columns(corpus(spark, training)), 6, clustered_words=20, tolerance=0.05)
 

@@ -9,7 +9,11 @@ from waveloom.llm.language_id import identify_language, language_profiles
 
 SCHEMA = "doc_id long, text string, lang string"
 # Syllables of made-up languages. The first two use the same letters.
-SYLLABLES = {"ka": ["ka", "to", "mi", "ru"], "ak": ["akt", "orm", "iu", "kr"], "zh": ["жи", "да", "ö", "日本", "\U00010428"]}
+SYLLABLES = {
+    "ka": ["ka", "to", "mi", "ru"],
+    "ak": ["akt", "orm", "iu", "kr"],
+    "zh": ["жи", "да", "ö", "日本", "\U00010428"],
+}
 
 
 def speak(chance: random.Random, lang: str, words: int) -> str:
@@ -18,7 +22,7 @@ def speak(chance: random.Random, lang: str, words: int) -> str:
 
 
 def plain_profile(texts: list[str | None], size: int) -> list[str]:
-    letters = "".join(character.lower()[0] if character.isalpha() else " " for character in " ".join(filter(None, texts)))
+    letters = "".join(char.lower()[0] if char.isalpha() else " " for char in " ".join(filter(None, texts)))
     padded = [f" {word} " for word in letters.split()]
     grams = Counter(word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1))
     return sorted(grams.keys() - {" "}, key=lambda gram: (-grams[gram], gram))[:size]

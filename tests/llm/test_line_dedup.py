@@ -35,14 +35,15 @@ def test_suffixes_lcps_and_earlier_matches_across_many_blocks(spark, monkeypatch
         start = len(rows)
         rows += [(start + index, start, start + len(sequence), symbol) for index, symbol in enumerate(sequence)]
         suffixes += [sequence[index:] for index in range(len(sequence))]
-    array = materialise(suffix_array.suffix_array(corpus(spark, rows, "position long, start long, end long, rank long")), "test")
+    symbols = corpus(spark, rows, "position long, start long, end long, rank long")
+    array = materialise(suffix_array.suffix_array(symbols), "test")
 
     slots, positions, lcps = zip(*sorted(array.collect()))
     in_order = [suffixes[position] for position in positions]
     assert list(slots) == sorted(positions) == list(range(len(rows)))
     assert in_order == sorted(suffixes)
     assert list(lcps) == [len(commonprefix(pair)) for pair in zip(in_order, [[], *in_order])]
-    matches = [max([0, *(len(commonprefix([own, other])) for other in suffixes[:at])]) for at, own in enumerate(suffixes)]
+    matches = [max(len(commonprefix([own, seen])) for seen in [[], *suffixes[:at]]) for at, own in enumerate(suffixes)]
     assert_rows(suffix_array.longest_earlier_matches(array, len(rows)), enumerate(matches))
 
 
@@ -51,7 +52,8 @@ def test_deletions_match_a_plain_search_without_broadcasts(spark):
     chance = random.Random(8)
     lines = ["a", "b", "a ", "", " \r", "a longer line"]
     texts = [
-        "\n".join(chance.choice([*lines, *lines, f"only {n}.{k}"]) for k in range(chance.randrange(9))) for n in range(90)
+        "\n".join(chance.choice([*lines, *lines, f"only {n}.{k}"]) for k in range(chance.randrange(9)))
+        for n in range(90)
     ]
     texts += [texts[5]] * 45
     found = remove_repeated_runs(corpus(spark, chance.sample(list(enumerate(texts)), len(texts))), 4, 15)

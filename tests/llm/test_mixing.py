@@ -34,7 +34,10 @@ def slot_by_slot(shares: dict[str, Fraction], blocks: dict[str, int]) -> list[tu
 
 @pytest.mark.parametrize(
     ("weights", "block_docs"),
-    [({"a": 5, "b": 1, "c": 1, "d": 1, "e": 1, "f": 1}, 1), ({"a": 0.47, "b": 0.29, "c": 0.13, "d": 0.07, "e": 0.04}, 3)],
+    [
+        ({"a": 5, "b": 1, "c": 1, "d": 1, "e": 1, "f": 1}, 1),
+        ({"a": 0.47, "b": 0.29, "c": 0.13, "d": 0.07, "e": 0.04}, 3),
+    ],
 )
 def test_the_schedule_is_earliest_deadline_first_within_one_block(spark, set_conf, weights, block_docs):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -61,7 +64,8 @@ def test_default_weights_thin_a_large_source_and_a_tiny_one_does_not_end_the_mix
     mixed = mix_sources(docs, block_docs=1)
     # The second period gives the large source six slots before the medium one is due and has run out.
     assert_rows(mixed.groupBy("source").count(), [("large", 2_710), ("medium", 400), ("small", 100), ("tiny", 1)])
-    assert not re.search("Python|Pandas|Arrow|NestedLoop|Cartesian", physical_plan(mixed) + physical_plan(mix_schedule(docs)))
+    for df in (mixed, mix_schedule(docs)):
+        assert not re.search("Python|Pandas|Arrow|NestedLoop|Cartesian", physical_plan(df))
 
 
 def test_very_many_small_sources_are_pooled(spark):

@@ -20,7 +20,7 @@ def test_planted_cases_go_at_their_stage_although_tasks_are_lost(spark, word_voc
     chance = random.Random(23)
     passage, original, tail = prose(chance, 60), prose(chance, 30_000), prose(chance, 40)
     rows = [(n, prose(chance, 50), "en", "web" if n < 90 else "books", None) for n in range(100)]
-    planted = ["spam and eggs " * 30, f"{passage}\n{original}", f"{passage}\n{original}", f"{tail}\n{passage}", f"{original} more"]
+    planted = ["spam and eggs " * 30, *[f"{passage}\n{original}"] * 2, f"{tail}\n{passage}", f"{original} more"]
     rows += [(*row, None, None, None) for row in (*enumerate(planted, 200), *odd_rows())]
 
     docs, seen = with_clashing_columns(corpus(spark, rows, SCHEMA)), {}
@@ -52,7 +52,8 @@ def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
 
 
 def test_search_matches_sql(spark, sample_dir):
-    assert_matches_sql(queries.exact_top_k(spark, sample_dir).toArrow(), queries_sql.NEAREST_BY_INNER_PRODUCT, sample_dir)
+    found = queries.exact_top_k(spark, sample_dir).toArrow()
+    assert_matches_sql(found, queries_sql.NEAREST_BY_INNER_PRODUCT, sample_dir)
 
 
 def test_languages_of_held_out_documents(spark, sample_dir):
@@ -78,7 +79,8 @@ def test_checksums_are_those_of_the_plain_ids(spark, sample_dir, byte_vocabulary
 
     written = [[*ids, 0] for ids in plain_ids(byte_vocabulary, texts)]
     starts = np.cumsum([0, *map(len, written)]).tolist()
-    assert_rows(queries.seekable_token_files(spark, sample_dir), zip(doc_ids, starts, map(len, written), map(crc32, written)))
+    digests = zip(doc_ids, starts, map(len, written), map(crc32, written))
+    assert_rows(queries.seekable_token_files(spark, sample_dir), digests)
 
     packed = {doc_id: [*ids, 1] for doc_id, ids in zip(doc_ids, plain_ids(word_vocabulary, texts))}
     pieces = queries.retrieval_packing(spark, sample_dir).collect()

@@ -27,7 +27,8 @@ def brute_force(text: str | None, rules: RepetitionRules) -> tuple:
     fraction = sum(len(words[index]) for index in covered) / max(chars, 1)
     failed = len(words) < rules.min_words or 100 * len(covered) > rules.max_repeat_percent * len(words)
     kept = not failed and fraction <= rules.max_covered_fraction and longest <= rules.max_repeat_words
-    return len(words), chars, symbols, len(lines) - len(set(lines)), len(covered), failed, kept, fraction, longest, spans
+    counts = len(words), chars, symbols, len(lines) - len(set(lines)), len(covered)
+    return *counts, failed, kept, fraction, longest, spans
 
 
 def test_the_suffix_array_is_sorted():

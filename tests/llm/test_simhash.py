@@ -46,7 +46,8 @@ def test_overfull_buckets_are_covered_again_without_losing_a_link(spark):
     chance, prints = random.Random(10), set()
     for members in (400, 60, 3, 2, 1):
         centre = chance.getrandbits(64)
-        prints |= {(centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.choice([1, *[2, 3, 4] * 4])))) - 2**63 for _ in range(members)}
+        flips = (chance.sample(range(64), chance.choice([1, *[2, 3, 4] * 4])) for _ in range(members))
+        prints |= {(centre ^ sum(1 << bit for bit in bits)) - 2**63 for bits in flips}
     expected = plain_groups(prints, close_pairs(prints))
     assert 20 < len(set(expected.values())) < len(prints) / 2
     links = spanning_links(corpus(spark, ([bits] for bits in prints), "fingerprint long"), 3, max_bucket=30).collect()
@@ -54,7 +55,8 @@ def test_overfull_buckets_are_covered_again_without_losing_a_link(spark):
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
-    links = [(n, n + 1) for n in range(200)] + [(-1, -n) for n in range(2, 3_000)] + [(500, 501), (501, 500), (7_000, 7_000)]
+    links = [(n, n + 1) for n in range(200)] + [(-1, -n) for n in range(2, 3_000)]
+    links += [(500, 501), (501, 500), (7_000, 7_000)]
     found = connected_components(corpus(spark, links, "a long, b long"))
     assert_rows(found.groupBy("component").count().drop("component"), [(201,), (2_999,), (2,)])
 
@@ -85,7 +87,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     text, other = (prose(random.Random(seed), 2_000) for seed in (12, 13))
     kept = [(1, text), (4, other), (5, None), (None, "alone")]
     rows = [*kept, (2, text), (3, f"{text} more"), (None, text), (4, other), (6, " "), (5, None), (None, "alone")]
-    assert_rows(drop_near_duplicates(with_clashing_columns(corpus(spark, rows))), with_clashing_columns(corpus(spark, kept)))
+    docs, expected = (with_clashing_columns(corpus(spark, own)) for own in (rows, kept))
+    assert_rows(drop_near_duplicates(docs), expected)
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -78,7 +78,7 @@ def _tile_count(n_units: int) -> int:
 
 
 def _tiles(bigrams: DataFrame, n_units: int) -> DataFrame:
-    """Each unit's neighbours, packed. A tile mixes common and rare units, and has under `2 * n_units` entries for each."""
+    """Each unit's neighbours, packed. A tile mixes common and rare units, each with under `2 * n_units` entries."""
     n_tiles = _tile_count(n_units)
     sides = f"""
         inline(IF(left = right,

@@ -63,7 +63,8 @@ def language_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), text_column()).dropna()
     counts = map_batches(labelled, _count_grams, "lang string, gram string, n long").groupBy("lang", "gram").sum("n")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("sum(n)"), "gram"))
-    return counts.withColumn("place", place).where(F.col("place") <= size).selectExpr("lang", "gram", "place - 1 AS rank")
+    commonest = counts.withColumn("place", place).where(F.col("place") <= size)
+    return commonest.selectExpr("lang", "gram", "place - 1 AS rank")
 
 
 def identify_language(docs: DataFrame, profiles: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:

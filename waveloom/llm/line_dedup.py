@@ -36,7 +36,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 4
 def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
     """`remove_repeated_runs` with the columns of `docs`, and without the rows that it leaves blank."""
     edits = _edits(docs, min_lines, min_chars)
-    return _apply(docs, edits).where(edits["removed_runs"].isNull() | _has_word(F.col("text"))).drop(edits["removed_runs"])
+    runs = edits["removed_runs"]
+    return _apply(docs, edits).where(runs.isNull() | _has_word(F.col("text"))).drop(runs)
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
@@ -52,7 +53,13 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> D
     return (
         maximal.join(lasts, "last")
         .join(firsts, "position")
-        .selectExpr("document", "first_line", "last_line", "last - position + 1 AS n_lines", "chars_so_far - chars_before AS n_chars")
+        .selectExpr(
+            "document",
+            "first_line",
+            "last_line",
+            "last - position + 1 AS n_lines",
+            "chars_so_far - chars_before AS n_chars",
+        )
         .where((F.col("n_lines") >= min_lines) | (F.col("n_chars") >= min_chars))
     )
 
@@ -79,7 +86,8 @@ def _apply(docs: DataFrame, edits: DataFrame) -> DataFrame:
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     text = F.when(runs.isNull(), F.col("text")).otherwise(with_value(F.split("text", "\n"), remaining))
-    return docs.join(edits, document_key() == edits["document"], "left").drop(edits["document"]).withColumn("text", text)
+    joined = docs.join(edits, document_key() == edits["document"], "left")
+    return joined.drop(edits["document"]).withColumn("text", text)
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
@@ -100,7 +108,8 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     stretch = Window.partitionBy("document", "stretch")
     repeated = (
         with_rank(lines, ["high", "low"], min_count=2)
-        .withColumns({"stretch": F.col("position") - F.row_number().over(so_far), "chars_so_far": F.sum("chars").over(so_far)})
+        .withColumn("stretch", F.col("position") - F.row_number().over(so_far))
+        .withColumn("chars_so_far", F.sum("chars").over(so_far))
         .withColumns({"start": F.min("position").over(stretch), "end": F.max("position").over(stretch) + 1})
     )
     return materialise(repeated.drop("stretch"), "repeated-lines")

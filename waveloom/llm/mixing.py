@@ -111,7 +111,7 @@ def _one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
 
         return with_value(F.array_min(F.transform(state.served, offer)).stream, grant)
 
-    start = F.struct(F.array_repeat(F.lit(0), len(parts)).alias("served"), F.array().cast("array<int>").alias("winners"))
+    start = constant({"served": [0] * len(parts), "winners": []}, "struct<served: array<int>, winners: array<int>>")
     winners = F.aggregate(constant(list(range(period)), "array<int>"), start, fill_slot).winners
     turn = F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1
     slots = spark.range(1, numPartitions=1).select(F.posexplode(winners).alias("phase", "stream"))
@@ -138,7 +138,8 @@ def _schedule(docs: DataFrame, weights: Weights | None, block_docs: int, seed: i
 
     lacking = ((stream, math.ceil(size / block_docs)) for stream, size in sizes.items())
     end = with_slot(table_of(spark, lacking, "stream int, block long")).agg(F.min("slot")).first()[0] or 0
-    numbered = with_totals_before(documents, [F.xxhash64("document", F.lit(seed)), "document", "source"], ["stream"], number=F.lit(1))
+    shuffled = [F.xxhash64("document", F.lit(seed)), "document", "source"]
+    numbered = with_totals_before(documents, shuffled, within=["stream"], number=F.lit(1))
     return with_slot(numbered.withColumn("block", F.when(parts.isNotNull(), _div(F.col("number"), block_docs)))).select(
         "document",
         "source",

@@ -38,7 +38,9 @@ from waveloom.sources.small_tables import broadcast_if_small, table_of
 K1, B = 1.2, 0.75
 # A document loads its shard by its tokens and this many more, which bounds a shard's documents too.
 _DOCUMENT_LOAD = 256
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, bm25 double, ids binary"
+_PIECES = """
+    doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, bm25 double, ids binary
+"""
 
 
 class CorpusStatistics(NamedTuple):
@@ -54,7 +56,8 @@ class ShardIndex:
     def __init__(self, documents: Encoded, corpus: CorpusStatistics):
         self._documents, self._idf = documents, corpus.idf
         self.lengths = np.diff(documents.offsets)
-        keys, frequency = np.unique(documents.ids.astype(np.int64) << 32 | owners_of(documents.offsets), return_counts=True)
+        occurrences = documents.ids.astype(np.int64) << 32 | owners_of(documents.offsets)
+        keys, frequency = np.unique(occurrences, return_counts=True)
         terms, self._holders = keys >> 32, keys & 0xFFFFFFFF
         damping = K1 * (1 - B + B * self.lengths / corpus.mean_length)
         self._weights = corpus.idf[terms] * frequency * (K1 + 1) / (frequency + damping[self._holders])
@@ -63,7 +66,8 @@ class ShardIndex:
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
         """Every document's BM25 score for the rarest ids that `seed` shares with any other of the shard."""
-        ids = np.sort(self._documents.ids[self._documents.offsets[seed] : self._documents.offsets[seed + 1]].astype(np.int32))
+        start, end = self._documents.offsets[seed : seed + 2]
+        ids = np.sort(self._documents.ids[start:end].astype(np.int32))
         shared = ids[run_starts(ids) & (self._sizes[ids] > 1)]
         query = shared[np.argsort(-self._idf[shared], kind="stable")[:query_terms]]
         postings = ranges(self._starts[query], self._sizes[query])
@@ -124,7 +128,8 @@ def _corpus_statistics(encoded: DataFrame, vocabulary: Vocabulary) -> CorpusStat
                 holders[document] += 1
         yield {"term": np.flatnonzero(holders), "holders": holders[holders > 0]}
 
-    counted = map_batches(encoded.select("ids"), count_holders, "term long, holders long").groupBy("term").sum("holders")
+    parts = map_batches(encoded.select("ids"), count_holders, "term long, holders long")
+    counted = parts.groupBy("term").sum("holders")
     terms, counts = (column.to_numpy() for column in counted.toArrow().columns)
     holders = np.bincount(terms, counts, size)
     n_docs, mean_length = encoded.agg(F.count("*"), F.avg("n_tokens")).first()
@@ -148,7 +153,8 @@ def _with_shard(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     return (
         encoded.join(F.broadcast(routes), "route")
         .join(broadcast_if_small(heaps), "draw", "left")
-        .select(F.floor((F.col("before") + F.pmod(draw, "load")) / shard_tokens).alias("shard"), "doc_id", "draw", "ids")
+        .withColumn("shard", F.floor((F.col("before") + F.pmod(draw, "load")) / shard_tokens))
+        .select("shard", "doc_id", "draw", "ids")
     )
 
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from waveloom.llm.batches import Words, offsets_of, owners_of, per_text, reduce_segments, run_starts
+from waveloom.llm.batches import Words, owners_of, per_text, reduce_segments, run_starts
 
 # Characters that are typical of markup and of tables, and rare in prose.
 SYMBOLS = "[#*$%&|<>]"

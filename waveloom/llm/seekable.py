@@ -97,7 +97,8 @@ class FrameReader:
             base = self._offsets[run[0]]
             stored = memoryview(self._file.read_at(self._offsets[run[-1] + 1] - base, base))
             for frame in run.tolist():
-                contents.append(self._decompress(frame, stored[self._offsets[frame] - base : self._offsets[frame + 1] - base]))
+                start, end = self._offsets[frame : frame + 2]
+                contents.append(self._decompress(frame, stored[start - base : end - base]))
         return np.frombuffer(b"".join(contents), self.id_type)
 
     def _decompress(self, frame: int, stored: memoryview) -> bytes:

@@ -123,7 +123,9 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     classes = distinct.join(broadcast_if_small(linked), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", "copies", F.coalesce("component", "fingerprint").alias("component")
     )
-    components = classes.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("component_size"))
+    components = classes.groupBy("component").agg(
+        F.min("first").alias("first"), F.sum("copies").alias("component_size")
+    )
     named = join_salted(classes.drop("first"), materialise(components, "groups"), ["component"], "component_size")
     return join_salted(prints, materialise(named.drop("component"), "classes"), ["fingerprint"], "copies")
 

@@ -23,7 +23,8 @@ _SCANNED = "slot long, position long, lcp long, length long, open boolean"
 def with_rank(rows: DataFrame, keys: Sequence[str], min_count: int = 1) -> DataFrame:
     """The rows whose keys occur `min_count` times or more, with a `rank` that sorts as the keys do."""
     distinct = rows.groupBy(*keys).agg(F.count("*").alias("count")).where(F.col("count") >= min_count)
-    ranks = distinct.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("rank", F.monotonically_increasing_id())
+    in_order = distinct.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranks = in_order.withColumn("rank", F.monotonically_increasing_id())
     ranked = join_salted(rows, materialise(ranks, "distinct-ranks"), keys, "count")
     return ranked.where(F.col("rank").isNotNull()).drop("count", *keys)
 
@@ -82,7 +83,8 @@ def _doubling_levels(symbols: DataFrame) -> list[DataFrame]:
     """
 
     def with_second_half(level: DataFrame, width: int) -> DataFrame:
-        return level.withColumn("second", F.lead("rank", width, -1).over(Window.partitionBy("start").orderBy("position")))
+        sequence = Window.partitionBy("start").orderBy("position")
+        return level.withColumn("second", F.lead("rank", width, -1).over(sequence))
 
     size, history = F.col("end") - F.col("start"), F.col("history")
     longest = symbols.agg(F.max(size)).first()[0] or 0
@@ -92,7 +94,8 @@ def _doubling_levels(symbols: DataFrame) -> list[DataFrame]:
         ranked = with_rank(levels[-1].where(size > width).withColumnRenamed("rank", "first"), ["first", "second"])
         grown = F.when(F.col("end") - F.col("position") > width, F.array_append(history, F.col("rank")))
         width *= 2
-        levels.append(materialise(with_second_half(ranked.withColumn("history", grown.otherwise(history)), width), "ranks"))
+        level = ranked.withColumn("history", grown.otherwise(history))
+        levels.append(materialise(with_second_half(level, width), "ranks"))
     return levels
 
 
@@ -103,9 +106,10 @@ def _extend_prefixes(pairs: DataFrame, levels: list[DataFrame]) -> DataFrame:
         whole = level.where(F.col("end") - F.col("position") >= 1 << k)
         ranks = whole.select(F.col("position").alias("at"), "rank")
         for side in ("position", "other"):
-            pairs = pairs.withColumn("at", F.col(side) + lcp).join(ranks, "at", "left").withColumnRenamed("rank", f"{side}_rank")
+            looked_up = pairs.withColumn("at", F.col(side) + lcp).join(ranks, "at", "left")
+            pairs = looked_up.withColumnRenamed("rank", f"{side}_rank").drop("at")
         agree = (F.col("position_rank") == F.col("other_rank")) & (lcp + (1 << k) <= F.col("shorter"))
-        pairs = pairs.withColumn("lcp", lcp + F.when(agree, 1 << k).otherwise(0)).drop("at", "position_rank", "other_rank")
+        pairs = pairs.withColumn("lcp", lcp + F.when(agree, 1 << k).otherwise(0)).drop("position_rank", "other_rank")
     return pairs
 
 
@@ -124,7 +128,8 @@ def _scan_intervals(block: pa.Table) -> Columns:
             lengths[index] = max(lengths[index], depth)
         stack.append((position, index, depth))
 
-    is_open = (positions == np.minimum.accumulate(positions)) | (positions == np.minimum.accumulate(positions[::-1])[::-1])
+    from_left, from_right = np.minimum.accumulate(positions), np.minimum.accumulate(positions[::-1])[::-1]
+    is_open = (positions == from_left) | (positions == from_right)
     carried = np.flatnonzero(is_open)
     lcps[carried] = np.minimum.reduceat(lcps, np.append(0, carried[:-1] + 1))
     return {"slot": block["slot"].to_numpy(), "position": positions, "lcp": lcps, "length": lengths, "open": is_open}

@@ -36,7 +36,8 @@ def length_histogram(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     lengths = docs.groupBy(token_count(vocabulary).alias("length"))
     counts = materialise(lengths.agg(F.count("*").alias("n_docs")), "lengths")
     length, n_docs = F.col("length"), F.col("n_docs")
-    total_docs, total_tokens = (F.lit(total).cast("long") for total in counts.agg(F.sum(n_docs), F.sum(length * n_docs)).first())
+    totals = counts.agg(F.sum(n_docs), F.sum(length * n_docs)).first()
+    total_docs, total_tokens = (F.lit(total).cast("long") for total in totals)
     summed = with_totals_before(counts, [length.desc()], longer_docs=n_docs, longer_tokens=length * n_docs)
     longer_docs, longer_tokens = F.col("longer_docs"), F.col("longer_tokens")
     return summed.select(

@@ -86,7 +86,8 @@ def write_token_files(
     )
     files = materialise(map_batches(ordered, write_files, _FILES), "token-files")
     unfinished = f"{folder}/_manifest-{uuid.uuid4().hex}"
-    with_totals_before(files, ["task", "serial"], start=F.col("n_tokens")).drop("task", "serial").write.parquet(unfinished)
+    manifest = with_totals_before(files, ["task", "serial"], start=F.col("n_tokens"))
+    manifest.drop("task", "serial").write.parquet(unfinished)
     move_to_new_path(spark, unfinished, f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 

@@ -96,7 +96,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> dict[str, np.ndar
     rows, queries = _SparseRows.of(shard), _SparseRows.of(block)
     by_term = np.argsort(rows.terms, kind="stable")
     terms, posting_rows, posting_weights = rows.terms[by_term], owners_of(rows.offsets)[by_term], rows.weights[by_term]
-    postings = np.stack([np.searchsorted(terms, queries.terms), np.searchsorted(terms, queries.terms, "right"), queries.weights], 1)
+    bounds = (np.searchsorted(terms, queries.terms, side) for side in ("left", "right"))
+    postings = np.column_stack([*bounds, queries.weights])
 
     query_sizes = np.bincount(owners_of(queries.offsets), np.abs(queries.weights.astype(float)))
     if query_sizes.max(initial=0) * np.abs(rows.weights.astype(float)).max(initial=0) >= 2.0**63:
