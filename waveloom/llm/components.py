@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links are renamed. That removes at least a quarter of the nodes on average, whatever the graph's
     shape, so even a long chain needs only logarithmically many rounds. `degree` counts a node's links.
     """
-    links = _stored(links)
+    links = _stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     rounds = [_new_names(links, seed=0)]
     while not (links := _stored(_renamed(_renamed(links, "a", rounds[-1]), "b", rounds[-1]))).isEmpty():
         rounds.append(_new_names(links, seed=len(rounds)))
@@ -25,8 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _stored(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialise(ordered.where("a < b").distinct(), "links")
+    return materialise(links.where("a != b"), "links")
 
 
 def _new_names(links: DataFrame, seed: int) -> DataFrame:
