@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from waveloom.session import ship_library
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 
 Columns = dict[str, Iterable]
 
@@ -42,7 +42,9 @@ def _slice_bounds(values: pa.Array) -> Iterator[slice]:
     sizes = pc.binary_length(values).to_numpy()
     group = offsets_of(sizes)[:-1] // SLICE_BYTES
     starts = np.flatnonzero(run_starts(group)).tolist()
-    return map(slice, starts, [*starts[1:], len(values)])
+    yield from map(slice, starts, [*starts[1:], len(values)])
+    # Workers outlive their tasks, and Arrow would keep whatever it has once allocated.
+    pa.default_memory_pool().release_unused()
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -80,9 +82,9 @@ def per_text(measure: Callable[[pa.Array], Columns], ddl: str) -> Column:
     ship_library(SparkSession.active().sparkContext)
     schema = arrow_schema(ddl)
 
-    def measure_texts(texts: pa.Array) -> pa.Array:
-        parts = [as_batch(measure(texts[bounds]), schema).to_struct_array() for bounds in _slice_bounds(texts)]
-        return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
+    def measure_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (as_batch(measure(texts[bounds]), schema).to_struct_array() for bounds in _slice_bounds(texts))
 
     return F.arrow_udf(measure_texts, StructType.fromDDL(ddl))(text_column())
 

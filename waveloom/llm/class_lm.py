@@ -42,7 +42,7 @@ from waveloom.sources.folders import materialise
 LEXICON_WORDS = 1 << 18
 LEXICON_WORD_BYTES = 64
 ENDINGS = 509
-_SLICES_PER_COUNT = 8
+_SLICES_PER_COUNT = 10
 _PARTS = "n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>"
 
 
