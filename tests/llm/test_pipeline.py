@@ -19,7 +19,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def test_planted_cases_go_at_their_stage_although_tasks_are_lost(spark, word_vocabulary):
     chance = random.Random(23)
     passage, original, tail = prose(chance, 60), prose(chance, 30_000), prose(chance, 40)
-    rows = [(n, prose(chance, 50), "en", "web" if n < 90 else "books", None) for n in range(100)]
+    rows = [(n, prose(chance, 50), "en", "web" if n < 60 else "books", None) for n in range(-300, 100)]
     planted = ["spam and eggs " * 30, *[f"{passage}\n{original}"] * 2, f"{tail}\n{passage}", f"{original} more"]
     rows += [(*row, None, None, None) for row in (*enumerate(planted, 200), *odd_rows())]
 
@@ -35,11 +35,11 @@ def test_planted_cases_go_at_their_stage_although_tasks_are_lost(spark, word_voc
     assert planted_ids("quality_rules") == [201, 202, 203, 204, 1100, 1100, 1100]
     assert planted_ids("line_dedup") == [201, 203, 204, 1100, 1100, 1100]
     assert planted_ids("simhash_near_dedup") == [201, 203, 1100, 1100]
-    assert len(seen["simhash_near_dedup"]) == 104
+    assert len(seen["simhash_near_dedup"]) == 404
     assert [(row.text, row.n_chars) for row in seen["line_dedup"] if row.doc_id == 203] == [(tail, len(tail))]
     mixed = [row.source for row in seen["source_mixing"]]
-    assert mixed.count("books") == 10
-    assert 60 < mixed.count("web") < 90
+    assert mixed.count("books") == 40
+    assert 280 <= mixed.count("web") < 320
     lengths = map(len, plain_ids(word_vocabulary, (row.text for row in seen["source_mixing"])))
     packed = [(piece.doc_id, piece.doc_tokens - 1) for piece in seen["packing"] if piece.start == 0]
     assert_rows(packed, zip((row.doc_id for row in seen["source_mixing"]), lengths))
