@@ -103,4 +103,5 @@ def lost_once(df: DataFrame) -> DataFrame:
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("this task is lost")
 
-    return df.mapInArrow(pass_on_and_fail, df.schema)
+    rows = df.selectExpr("struct(*) AS row")
+    return rows.mapInArrow(pass_on_and_fail, rows.schema).select("row.*")
