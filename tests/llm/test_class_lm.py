@@ -39,7 +39,8 @@ def test_planted_classes_are_found_and_predict_held_out_texts(spark):
     text = sentences(chance, 200)
     shuffled = " ".join(chance.sample(text.split(), 800))
     fluent, jumbled = score_documents(corpus(spark, [(1, text), (2, shuffled)]), model).orderBy("doc_id").collect()
-    assert fluent.perplexity == pytest.approx(math.prod(map(len, KINDS)) ** (1 / 4), rel=0.05)
+    # A sentence is one choice of each kind, and the eleven chances in twelve that the text goes on.
+    assert fluent.perplexity == pytest.approx((math.prod(map(len, KINDS)) * 12 / 11) ** (1 / 4), rel=0.05)
     assert jumbled.score < jumbled.base_score == pytest.approx(fluent.base_score)
     assert fluent.base_score < fluent.score
 

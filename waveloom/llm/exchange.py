@@ -1,8 +1,9 @@
 """Exchange clustering: move each unit to the class that most raises a class bigram model's likelihood.
 
 The bigram table stays distributed. In each round Spark folds it into counts between units and classes,
-whose size depends only on the model. Some of the units are then exchanged against those counts, as in
-Uszkoreit and Brants (2008). The next round measures the true likelihood, and undoes a round that lost.
+whose size depends only on the model. The units are then exchanged against those counts, as in Uszkoreit
+and Brants (2008). The counts go stale as units move, so the next fold measures the true likelihood. A
+round that has lost is undone and tried with half as many moves; a single move is always exact.
 """
 
 from collections.abc import Iterator
@@ -51,16 +52,12 @@ def exchange_clustering(bigrams: DataFrame, n_units: int, n_classes: int, tolera
     """
     tiles = _tiles(bigrams, n_units)
     best = _fold(tiles, np.append(BOUNDARY, 1 + np.arange(n_units - 1) % (n_classes - 1)), n_classes)
-    chance, movable = np.random.default_rng(0), n_units - 1
-    while movable:
-        units = np.sort(chance.permutation(np.arange(1, n_units))[:movable])
-        classes = _exchange(best, units)
-        if np.array_equal(classes, best.classes):
-            break
+    max_moves = n_units
+    while moves := np.count_nonzero((classes := _exchange(best, max_moves)) != best.classes):
         trial = _fold(tiles, classes, n_classes)
         gain = trial.mutual_information() - best.mutual_information()
         if gain <= 0:
-            movable //= 2
+            max_moves = moves // 2
             continue
         best = trial
         if gain < tolerance:
@@ -114,7 +111,7 @@ def _fold_tiles(batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classe
             yield {"tile": [tile], "counts": [counts.tobytes()]}
 
 
-def _exchange(clustering: Clustering, units: np.ndarray) -> np.ndarray:
+def _exchange(clustering: Clustering, max_moves: int) -> np.ndarray:
     """Take each unit out of its class in turn, and put it where it gains most; a tie leaves it in place."""
     classes, counts = clustering.classes.copy(), clustering.transitions()
     sizes = counts.sum(1)
@@ -126,7 +123,9 @@ def _exchange(clustering: Clustering, units: np.ndarray) -> np.ndarray:
         counts[classes[unit], classes[unit]] += itself.sum()
         sizes[classes[unit]] += after.sum() + itself.sum()
 
-    for unit in units:
+    for unit in range(1, len(classes)):
+        if not max_moves:
+            break
         after, before, itself = clustering.contexts[unit]
         place(unit, -1)
         now, own = _xlogx(counts), counts.diagonal()
@@ -135,6 +134,6 @@ def _exchange(clustering: Clustering, units: np.ndarray) -> np.ndarray:
         gains -= 2 * (_xlogx(sizes + after.sum() + itself.sum()) - _xlogx(sizes))
         gains[BOUNDARY] = -np.inf
         if gains.max() > gains[classes[unit]] + 1e-6:
-            classes[unit] = gains.argmax()
+            classes[unit], max_moves = gains.argmax(), max_moves - 1
         place(unit, +1)
     return classes
