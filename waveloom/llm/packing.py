@@ -38,6 +38,8 @@ from waveloom.sources.small_tables import broadcast_if_small, table_of
 K1, B = 1.2, 0.75
 # A document loads its shard by its tokens and this many more, which bounds a shard's documents too.
 _DOCUMENT_LOAD = 256
+# An id that one in so many documents of a shard holds has its postings stored as a dense row.
+_DENSE_ONE_IN = 6
 _PIECES = """
     doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, bm25 double, ids binary
 """
@@ -51,10 +53,14 @@ class CorpusStatistics(NamedTuple):
 
 
 class ShardIndex:
-    """An inverted index of one shard's documents, whose postings carry their BM25 weights."""
+    """An inverted index of one shard's documents, whose postings carry their BM25 weights.
+
+    Adding up dense rows is far quicker than scattering long lists, so even the commonest ids are cheap to ask
+    with. The rows have at most `_DENSE_ONE_IN` cells for each posting.
+    """
 
     def __init__(self, documents: Encoded, corpus: CorpusStatistics):
-        self._documents, self._idf = documents, corpus.idf
+        self._documents = documents
         self.lengths = np.diff(documents.offsets)
         occurrences = documents.ids.astype(np.int64) << 32 | owners_of(documents.offsets)
         keys, frequency = np.unique(occurrences, return_counts=True)
@@ -63,32 +69,32 @@ class ShardIndex:
         self._weights = corpus.idf[terms] * frequency * (K1 + 1) / (frequency + damping[self._holders])
         self._sizes = np.bincount(terms, minlength=len(corpus.idf))
         self._starts = offsets_of(self._sizes)
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for the rarest ids that `seed` shares with any other of the shard."""
+        self._is_dense = self._sizes * _DENSE_ONE_IN >= len(self.lengths)
+        self._row_of = np.cumsum(self._is_dense) - 1
+        self._rows = np.zeros((self._is_dense.sum(), len(self.lengths)))
+        dense = self._is_dense[terms]
+        self._rows[self._row_of[terms[dense]], self._holders[dense]] = self._weights[dense]
+
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's BM25 score for a query of all distinct ids of `seed`."""
         start, end = self._documents.offsets[seed : seed + 2]
         ids = np.sort(self._documents.ids[start:end].astype(np.int32))
-        shared = ids[run_starts(ids) & (self._sizes[ids] > 1)]
-        query = shared[np.argsort(-self._idf[shared], kind="stable")[:query_terms]]
-        postings = ranges(self._starts[query], self._sizes[query])
-        return np.bincount(self._holders[postings], self._weights[postings], len(self.lengths))
+        query = ids[run_starts(ids)]
+        common, rare = query[self._is_dense[query]], query[~self._is_dense[query]]
+        postings = ranges(self._starts[rare], self._sizes[rare])
+        scattered = np.bincount(self._holders[postings], self._weights[postings], len(self.lengths))
+        return scattered + self._rows[self._row_of[common]].sum(axis=0)
 
 
 def pack_documents(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    end_id: int,
-    window: int = 2048,
-    shard_tokens: int = 1 << 21,
-    query_terms: int = 64,
+    docs: DataFrame, vocabulary: Vocabulary, end_id: int, window: int = 2048, shard_tokens: int = 1 << 21
 ) -> DataFrame:
     """Cut every text's ids, and `end_id` after them, into the pieces of sequences of `window` ids.
 
     A piece holds `length` `ids` (little-endian uint32) from `start` in a document of `doc_tokens`, and
     lies at `offset` in its `sequence_id`; these numbers are unique but not consecutive. `bm25` is the
     document's score for the seed that retrieved it, and null if it was not retrieved. A seed asks with
-    its `query_terms` rarest ids, every unused document of its shard is a candidate, and ties go to the
-    smaller `doc_id`.
+    all its ids, every unused document of its shard is a candidate, and ties go to the smaller `doc_id`.
 
     A null or empty text is `end_id` alone, and a long one fills as many sequences as it needs. Every row
     is packed, null ids and repeated rows too. Other columns are ignored; an empty table gives no rows.
@@ -97,13 +103,8 @@ def pack_documents(
     encoded = docs.select(id_column(), encode.alias("encoded")).select("doc_id", "encoded.*")
     encoded = encoded.withColumns({"draw": F.xxhash64("doc_id", "ids"), "row": F.monotonically_increasing_id()})
     encoded = materialise(encoded, "encoded")
-    pack = partial(
-        _pack_shard,
-        id_type=vocabulary.id_type,
-        corpus=_corpus_statistics(encoded, vocabulary),
-        window=window,
-        query_terms=query_terms,
-    )
+    corpus = _corpus_statistics(encoded, vocabulary)
+    pack = partial(_pack_shard, id_type=vocabulary.id_type, corpus=corpus, window=window)
     return map_groups(_with_shard(encoded, shard_tokens), "shard", pack, _PIECES)
 
 
@@ -158,7 +159,7 @@ def _with_shard(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     )
 
 
-def _retrieval_order(index: ShardIndex, window: int, query_terms: int) -> tuple[np.ndarray, np.ndarray]:
+def _retrieval_order(index: ShardIndex, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The documents in the order in which they are laid down, and the score that each was chosen with."""
     lengths = index.lengths.tolist()
     unused = np.ones(len(lengths), bool)
@@ -169,7 +170,7 @@ def _retrieval_order(index: ShardIndex, window: int, query_terms: int) -> tuple[
             document, score = unused.argmax(), np.nan
         else:
             if filled > window_end:
-                neighbours = np.where(unused, index.scores(order[-1], query_terms), -np.inf)
+                neighbours = np.where(unused, index.scores(order[-1]), -np.inf)
                 window_end = filled + -filled % window
             document = neighbours.argmax()
             score, neighbours[document] = neighbours[document], -np.inf
@@ -180,10 +181,10 @@ def _retrieval_order(index: ShardIndex, window: int, query_terms: int) -> tuple[
     return np.array(order), np.array(chosen_with)
 
 
-def _pack_shard(shard: pa.Table, id_type: np.dtype, corpus: CorpusStatistics, window: int, query_terms: int) -> Columns:
+def _pack_shard(shard: pa.Table, id_type: np.dtype, corpus: CorpusStatistics, window: int) -> Columns:
     shard = shard.sort_by([("doc_id", "ascending"), ("draw", "ascending")])
     ids = shard["ids"].combine_chunks()
-    order, scores = _retrieval_order(ShardIndex(Encoded.from_binary(ids, id_type), corpus), window, query_terms)
+    order, scores = _retrieval_order(ShardIndex(Encoded.from_binary(ids, id_type), corpus), window)
     stream, offsets = Encoded.from_binary(ids.take(order), id_type)
     cuts = np.union1d(offsets, np.arange(0, len(stream), window))
     starts = cuts[:-1]
