@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveloom.llm.batches import arrow_schema, as_batch, offsets_of, owners_of, ship_library
+from waveloom.llm.batches import arrow_schema, as_batch, offsets_of, owners_of
+from waveloom.session import ship_library
 from waveloom.sources.folders import materialise
 
 _HITS = "query_row long, query_id long, vec_id long, score long"
