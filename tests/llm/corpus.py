@@ -15,7 +15,7 @@ from waveloom.sources.small_tables import table_of
 CLASHING_NAMES = """
     document key row position rank count start end length slot block stream weight first fingerprint component
     mask bits stays rows salt group name word n parts score kept n_words ids draw route shard task origin
-    text_hash removed_runs lines lang_pred entries _range a.b
+    text_hash removed_runs lines lang_pred entries _range a.b copies salts selected
 """.split()
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "Two words", "a b 　 É\x00 \U0001f600\x1c İß", "\n\nx\n\n"]

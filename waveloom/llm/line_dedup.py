@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from waveloom.functions.columns import with_value
 from waveloom.llm.batches import document_key, text_column
+from waveloom.llm.copies import SALTED_DOCUMENT, salted_sides
 from waveloom.llm.ordering import with_totals_before
 from waveloom.llm.suffix_array import longest_earlier_matches, suffix_array, with_rank
 from waveloom.sources.folders import materialise
@@ -28,16 +29,14 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 4
     come in a fixed order, and rows equal in id and text are one document and get the same result. An
     empty table stays empty. A long text costs only more doubling rounds, for its own lines alone.
     """
-    edits = _edits(docs, min_lines, min_chars)
-    edited = _apply(docs.drop("removed_runs"), edits)
-    return edited.withColumn("removed_runs", F.coalesce("removed_runs", F.array()))
+    edited = _edited(docs.drop("removed_runs"), min_lines, min_chars)
+    return edited.select("row.*", F.coalesce("removed_runs", F.array()).alias("removed_runs"))
 
 
 def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
     """`remove_repeated_runs` with the columns of `docs`, and without the rows that it leaves blank."""
-    edits = _edits(docs, min_lines, min_chars)
-    runs = edits["removed_runs"]
-    return _apply(docs, edits).where(runs.isNull() | _has_word(F.col("text"))).drop(runs)
+    edited = _edited(docs, min_lines, min_chars)
+    return edited.where(F.isnull("removed_runs") | _has_word(F.col("row.text"))).select("row.*")
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
@@ -45,7 +44,11 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> D
 
     Runs copied from different places may overlap, but none lies inside another.
     """
-    lines = _repeated_lines(docs)
+    return _maximal_runs(_line_sequences(docs), min_lines, min_chars)
+
+
+def _maximal_runs(sequences: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    lines = _repeated_lines(sequences)
     matches = longest_earlier_matches(suffix_array(lines), lines.count()).where("length > 0")
     maximal = matches.groupBy(F.expr("position + length - 1 AS last")).agg(F.min("position").alias("position"))
     firsts = lines.selectExpr("position", "document", "line_no AS first_line", "chars_so_far - chars AS chars_before")
@@ -68,42 +71,48 @@ def _has_word(text: Column) -> Column:
     return text.rlike(r"[^\x20\x09-\x0D]")
 
 
-def _edits(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _edits(runs: DataFrame) -> DataFrame:
     """The `removed_runs` of each `document` that has any, trimmed so that they do not overlap."""
     before = Window.partitionBy("document").orderBy("first_line")
     first_line = F.greatest("first_line", F.lag("last_line").over(before) + 1)
-    runs = repeated_runs(docs, min_lines, min_chars).withColumn("first_line", first_line)
+    runs = runs.withColumn("first_line", first_line)
     listed = F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("removed_runs")
     return materialise(runs.groupBy("document").agg(listed), "edits")
 
 
-def _apply(docs: DataFrame, edits: DataFrame) -> DataFrame:
-    runs = edits["removed_runs"]
+def _edited(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Each `row` of `docs` with its new text, and its `removed_runs`, which are null if it has none."""
+    sequences = _line_sequences(docs)
+    edits = _edits(_maximal_runs(sequences, min_lines, min_chars))
+    rows, edits = salted_sides(docs, document_key(), edits, copies=sequences)
+    runs = F.col("removed_runs")
     removed = F.flatten(F.transform(runs, lambda run: F.sequence(run.first_line, run.last_line)))
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    text = F.when(runs.isNull(), F.col("text")).otherwise(with_value(F.split("text", "\n"), remaining))
-    joined = docs.join(edits, document_key() == edits["document"], "left")
-    return joined.drop(edits["document"]).withColumn("text", text)
+    text = F.when(runs.isNull(), F.col("row.text")).otherwise(with_value(F.split("row.text", "\n"), remaining))
+    return rows.join(edits, SALTED_DOCUMENT, "left").select(F.col("row").withField("text", text).alias("row"), runs)
 
 
-def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines that occur more than once, with their id as `rank` and their unbroken stretch `[start, end)`."""
+def _line_sequences(docs: DataFrame) -> DataFrame:
+    """Each `document`'s `copies`, the digests of its `lines`, and the number of `lines_before` it."""
 
     def digest(line: Column, number: Column) -> Column:
         halves = F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low")
         return F.when(_has_word(line), F.struct(number.alias("line_no"), F.length(line).alias("chars"), *halves))
 
     digests = F.array_compact(F.transform(F.split(text_column(), "\n"), digest))
-    sequences = docs.select(document_key().alias("document"), digests.alias("lines")).distinct()
-    lines = (
-        with_totals_before(sequences, ["document"], lines_before=F.size("lines"))
-        .select("document", "lines_before", F.posexplode("lines").alias("index", "line"))
-        .selectExpr("document", "lines_before + index AS position", "line.*")
-    )
+    rows = docs.select(document_key().alias("document"), digests.alias("lines"))
+    sequences = rows.groupBy("document", "lines").agg(F.count("*").alias("copies"))
+    return with_totals_before(sequences, ["document"], lines_before=F.size("lines"))
+
+
+def _repeated_lines(sequences: DataFrame) -> DataFrame:
+    """The lines that occur more than once, with their id as `rank` and their unbroken stretch `[start, end)`."""
+    numbered = sequences.select("document", "lines_before", F.posexplode("lines").alias("index", "line"))
+    lines = numbered.selectExpr("document", "lines_before + index AS position", "line.*")
     so_far = Window.partitionBy("document").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     stretch = Window.partitionBy("document", "stretch")
     repeated = (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from waveloom.functions.columns import constant, with_value
 from waveloom.llm.batches import document_key
+from waveloom.llm.copies import SALTED_DOCUMENT, salted_sides
 from waveloom.llm.ordering import with_totals_before
 from waveloom.sources.folders import materialise
 from waveloom.sources.small_tables import table_of
@@ -40,16 +41,17 @@ def mix_schedule(docs: DataFrame, weights: Weights | None = None, block_docs: in
     texts are documents like any other. Rows equal in id, text and source are one document, and give one
     row. Other columns are ignored, and an empty table gives no rows.
     """
-    return _schedule(docs, weights, block_docs, seed).select("document.doc_id", "*").drop("document")
+    return _schedule(docs, weights, block_docs, seed).select("document.doc_id", "*").drop("document", "copies")
 
 
 def mix_sources(docs: DataFrame, weights: Weights | None = None, block_docs: int = 4, seed: int = 0) -> DataFrame:
     """The rows that `mix_schedule` selects, unchanged and in its order. Repeated rows stay side by side."""
-    chosen = _schedule(docs, weights, block_docs, seed).where("selected")
-    places = chosen.select(F.struct("document", "source").alias("key"), "position")
+    schedule = _schedule(docs, weights, block_docs, seed)
+    keyed = schedule.select(F.struct("document", "source").alias("document"), "copies", "position", "selected")
+    keyed = materialise(keyed, "schedule")
     key = F.struct(document_key().alias("document"), _source())
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.join(places, "key").orderBy("position").select("row.*")
+    rows, places = salted_sides(docs, key, keyed.where("selected").select("document", "position"), copies=keyed)
+    return rows.join(places, SALTED_DOCUMENT).orderBy("position", "salt").select("row.*")
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
@@ -120,7 +122,8 @@ def _one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
 
 def _schedule(docs: DataFrame, weights: Weights | None, block_docs: int, seed: int) -> DataFrame:
     spark = docs.sparkSession
-    documents = materialise(docs.select(document_key().alias("document"), _source()).distinct(), "documents")
+    keys = docs.select(document_key().alias("document"), _source())
+    documents = materialise(keys.groupBy("document", "source").agg(F.count("*").alias("copies")), "documents")
     weights = {None: 0, **(tempered_weights(documents) if weights is None else weights)}
     names = sorted(weights, key=lambda name: (name is None, name))
 
@@ -143,6 +146,7 @@ def _schedule(docs: DataFrame, weights: Weights | None, block_docs: int, seed: i
     return with_slot(numbered.withColumn("block", F.when(parts.isNotNull(), _div(F.col("number"), block_docs)))).select(
         "document",
         "source",
+        "copies",
         F.try_divide(parts, F.lit(period)).alias("weight"),
         block,
         _release(block, parts, period).alias("release"),

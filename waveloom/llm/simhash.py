@@ -30,6 +30,7 @@ from waveloom.llm.batches import (
     word_lists,
 )
 from waveloom.llm.components import connected_components
+from waveloom.llm.copies import SALTED_DOCUMENT, salted_sides
 from waveloom.operators.relational import join_salted, union_all
 from waveloom.sources.folders import materialise
 from waveloom.sources.small_tables import broadcast_if_small
@@ -61,13 +62,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
         _grouped(docs, shingle_words, radius)
         .where("component_size > 1")
         .groupBy("document", (F.col("document") == F.col("first")).alias("stays"))
-        .agg(F.count("*").alias("rows"))
+        .agg(F.count("*").alias("copies"))
     )
-    surplus = broadcast_if_small(materialise(verdicts.where("NOT stays OR rows > 1"), "surplus"))
-    same = document_key() == surplus["document"]
-    repeated = docs.join(surplus, same & surplus["stays"], "left_semi")
-    once = repeated.groupBy(document_key()).agg(F.first(F.struct("*")).alias("row")).select("row.*")
-    return docs.join(surplus, same, "left_anti").union(once)
+    surplus = materialise(verdicts.where("NOT stays OR copies > 1"), "surplus")
+    rows, surplus = salted_sides(docs, document_key(), surplus, copies=surplus)
+    surplus = broadcast_if_small(surplus)
+    repeated = rows.join(surplus.where("stays"), SALTED_DOCUMENT, "left_semi")
+    once = repeated.groupBy("document").agg(F.first("row").alias("row"))
+    return rows.join(surplus, SALTED_DOCUMENT, "left_anti").select("row.*").union(once.select("row.*"))
 
 
 def fingerprint(shingle_words: int = 3) -> Column:
