@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, data_files, physical_plan, rows_of, write_files
 from tests.tiny_survey import INTERVIEWS, LOOKUP_ROWS, interview, raw_table, with_rows
 from waveloom import IngestRules, Survey, SurveySpec
+from waveloom.cli import main
 from waveloom.operators.model import SurveyModel
 from waveloom.operators.staging import rows_of_waves, stage_attributes
 from waveloom.plans.correct import correct_waves
@@ -15,6 +16,7 @@ from waveloom.plans.extend import add_question, add_wave, replace_waves
 from waveloom.plans.merge import merge_exports, store_respondents
 from waveloom.plans.publish import UnreadableMeasure, publish_model, summarise_model
 from waveloom.plans.reporting import publish_report
+from waveloom.plans.retire import AmbiguousSelection, retire_question
 from waveloom.plans.workspace import regenerate_inputs, try_in_workspace
 from waveloom.schemas import RESPONDENT_TABLES
 from waveloom.sources import respondent_table
@@ -169,6 +171,33 @@ def test_adding_a_question_equals_a_rebuild_even_after_a_stop(dirty, rebuilt, tm
     assert_same_tables(publish_model(dirty, store.folder), rebuilt)
 
 
+def test_retiring_a_question_equals_a_rebuild_without_it(dirty, rebuilt, tmp_path):
+    lookups = ("question_registry", "codebook", "wave_plan")
+    without = dirty.replace(**{name: dirty[name].where("src_question_id != 'fruit'") for name in lookups})
+    store, expected = publish_model(dirty, f"{tmp_path}/model"), publish_model(without, f"{tmp_path}/without")
+    untouched = data_files(f"{store.folder}/published", "wave_name=wave 9/part-*")
+    pq.write_table(dirty["codebook"].toArrow(), tmp_path / "codebook.parquet")
+
+    for _ in range(2):
+        assert main(["retire-question", str(tmp_path), store.folder, "fruit"]) == 0
+        for name in store.tables:
+            assert_rows(store[name], expected[name])
+        assert_rows(store.violations(), expected.violations())
+    assert data_files(f"{store.folder}/published", "wave_name=wave 9/part-*") == untouched
+
+    add_question(store, dirty, "fruit")
+    assert_same_tables(store, rebuilt)
+
+
+def test_retiring_refuses_a_keyless_selection_that_two_questions_share(tiny, tmp_path):
+    codebook = [*LOOKUP_ROWS["codebook"], ("mood", "fruit_1", "1", "Apple")]
+    survey = with_rows(tiny, codebook=codebook, raw_waves=[interview(10, None, fruit_1="1")])
+    store = publish_model(survey, str(tmp_path), ["questions", "question_response_selections"])
+    with pytest.raises(AmbiguousSelection):
+        retire_question(store, survey, "fruit")
+    assert store["question_response_selections"].count() == 2
+
+
 def test_adding_a_wave_again_takes_its_new_rows(tiny, dirty, rebuilt, tmp_path):
     store = publish_model(tiny, str(tmp_path))
     for wave in ("wave 9", "wave 10"):

@@ -53,6 +53,7 @@ QUERIES_AND_SQL = [
     (model.publish_question_responses, model_sql.QUESTION_RESPONSES),
     (model.publish_question_response_selections, model_sql.QUESTION_RESPONSE_SELECTIONS),
     (model.rebuild_survey_model, model_sql.MODEL_SUMMARY),
+    (model.retire_question, model_sql.MODEL_WITHOUT_QUESTION),
     (catalog.column_catalog, catalog_sql.COLUMN_CATALOG),
     (catalog.master_column_manifest, catalog_sql.MASTER_COLUMN_MANIFEST),
     (catalog.wave_plan_manifest, catalog_sql.WAVE_PLAN_MANIFEST),

@@ -22,7 +22,7 @@ def question_response_key() -> Column:
     return hash_key("survey_response_id", "question_id").alias("question_response_id")
 
 
-def selection_key() -> Column:
+def selection_key(question_id: Column | str = "question_id") -> Column:
     """`question_response_selection_id`. No separator stands between the question and the column."""
-    source = F.concat("question_id", "src_question_response_column_name")
+    source = F.concat(question_id, "src_question_response_column_name")
     return hash_key("question_response_id", source).alias("question_response_selection_id")

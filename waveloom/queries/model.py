@@ -7,7 +7,7 @@ from waveloom.operators.checks import check_measure_casts
 from waveloom.operators.model import SurveyModel
 from waveloom.operators.model_checks import repeated_keys
 from waveloom.operators.staging import stage_interviews
-from waveloom.plans import assertions
+from waveloom.plans import assertions, retire
 from waveloom.plans.publish import publish_model, summarise_model
 from waveloom.plans.reporting import publish_report
 from waveloom.queries.display import as_text
@@ -15,6 +15,8 @@ from waveloom.schemas import ANSWER_MAP
 from waveloom.sources.folders import report_findings, scratch_folder
 from waveloom.sources.survey import Survey
 
+RETIRED_QUESTION = "q13"
+
 
 def _publish(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return publish_model(Survey(spark, data_dir), scratch_folder(spark, "model"), [table])[table]
@@ -120,6 +122,14 @@ def rebuild_survey_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_model(publish_model(Survey(spark, data_dir), scratch_folder(spark, "model")))
 
 
+def retire_question(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the model, take one question out of it again, and give each table's row count, keys and checksum."""
+    survey = Survey(spark, data_dir)
+    store = publish_model(survey, scratch_folder(spark, "model"))
+    retire.retire_question(store, survey, RETIRED_QUESTION)
+    return summarise_model(store)
+
+
 def flatten_survey_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the model, and from it one reporting table: each selection with its respondent, question and wave."""
     return publish_report(publish_model(Survey(spark, data_dir), scratch_folder(spark, "model"))).selections

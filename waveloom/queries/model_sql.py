@@ -1,5 +1,9 @@
 """The results of `queries.model` in DuckDB SQL, over views named like the survey's tables."""
 
+import re
+
+from waveloom.queries.model import RETIRED_QUESTION
+
 
 def trimmed(text: str) -> str:
     """SQL for text without Unicode white space at its ends."""
@@ -157,6 +161,13 @@ MODEL_SUMMARY = "UNION ALL".join(
     for name, table in PUBLISHED.items()
 )
 
+MODEL_WITHOUT_QUESTION = f"""
+WITH kept_question_registry AS (FROM question_registry WHERE src_question_id IS DISTINCT FROM '{RETIRED_QUESTION}'),
+kept_codebook AS (FROM codebook WHERE src_question_id IS DISTINCT FROM '{RETIRED_QUESTION}'),
+kept_wave_plan AS (FROM wave_plan WHERE src_question_id IS DISTINCT FROM '{RETIRED_QUESTION}')
+FROM ({re.sub("(question_registry|codebook|wave_plan)", r"kept_\1", MODEL_SUMMARY)})
+"""
+
 FLAT_SELECTIONS = f"""
 SELECT question_response_selection_id, survey_response_id, name AS wave_name, provider, start_date, end_date, weight,
     imd_quartile_country, {LABELS}, src_question_id, question_group_text, question_text, question_type, selection_text,

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waveloom.functions.columns import quoted
@@ -14,7 +14,10 @@ from waveloom.spec import STANDARD_SPEC, SurveySpec
 
 FULL_BUILD = "full"
 _WITHOUT_ID = "without id"
+_ANONYMOUS_RESPONSES = "anonymous_responses"
 _PARTITION = ["load", "wave_name"]
+# How Spark spells null in the name of a partition.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The tables are mostly hex keys, which Zstandard halves and the default codec leaves as they are.
 _COMPRESSION = "zstd"
 _VIOLATIONS = "assertion string, model string, key_value string, occurrences bigint, column_name string"
@@ -66,8 +69,11 @@ class ModelStore:
 
     def with_partitions(self, name: str) -> DataFrame:
         """A published table with each row's `load` and `wave_name`; a filter on them prunes the scan."""
+        return self._read(name, self.path(name))
+
+    def _read(self, name: str, path: str) -> DataFrame:
         schema = self.tables[name].schema.add("load", "string").add("wave_name", "string")
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(path)
 
     def replace(self, name: str, df: DataFrame, part: Part = Part()) -> None:
         """Replace a table, or `part` of one that grows with the respondents; its rows need `wave_name`."""
@@ -84,9 +90,25 @@ class ModelStore:
 
         replace_within(rows, self.path(name), _PARTITION, is_replaced, compression=_COMPRESSION)
 
+    def remove(self, name: str, unwanted: Column) -> None:
+        """Take out of a table the rows for which `unwanted` is true. Partitions without any keep their files."""
+        if name not in RESPONDENT_TABLES:
+            self.replace(name, self[name].where(~unwanted.eqNullSafe(True)))
+            return
+        if name == "question_responses":
+            self._rewrite_without(name, self.work_path(_ANONYMOUS_RESPONSES), unwanted)
+        self._rewrite_without(name, self.path(name), unwanted)
+
+    def _rewrite_without(self, name: str, path: str, unwanted: Column) -> None:
+        rows = self._read(name, path)
+        partition = F.concat_ws("/", "load", F.coalesce("wave_name", F.lit(_NULL_PARTITION)))
+        if touched := {value for (value,) in rows.where(unwanted).select(partition).distinct().collect()}:
+            rest = rows.where(partition.isin(touched) & ~unwanted.eqNullSafe(True))
+            replace_within(rest, path, _PARTITION, lambda *parts: "/".join(parts) in touched, compression=_COMPRESSION)
+
     def _pool_anonymous_responses(self, rows: DataFrame, part: Part) -> DataFrame:
         """Interviews without an id are one respondent across all waves, so each wave's share is kept aside."""
-        path, anonymous = self.work_path("anonymous_responses"), F.isnull("survey_response_id")
+        path, anonymous = self.work_path(_ANONYMOUS_RESPONSES), F.isnull("survey_response_id")
         replace_within(rows.where(anonymous), path, _PARTITION, part.covers)
         pooled = self.spark.read.schema(rows.schema).parquet(path).drop(*_PARTITION).distinct()
         pooled = pooled.withColumn("load", F.lit(_WITHOUT_ID))
