@@ -4,6 +4,7 @@ import math
 import random
 from dataclasses import replace
 from fractions import Fraction
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from waveloom.llm.tokens import Vocabulary
 FRAGMENTS = [
     *" " * 12,
     *"\n\t\r\x1c\x85    　.,;:!?'<=-_aZé1É̸́Σİ日\U0001f600\x00",
-    *["'s", "'ll", "the", "Word", "42", "...", "<|endoftext|>", "<|startoftext|>"],
+    *["'s", "'ll", "the", "Word", "42", "...", "$#(", '"', "<|endoftext|>", "<|startoftext|>"],
 ]
 
 
@@ -37,6 +38,7 @@ def encoded(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
 @pytest.mark.parametrize("name", ["byte_vocabulary", "word_vocabulary"])
 def test_pieces_give_the_ids_of_whole_texts_while_the_memo_overflows(request, monkeypatch, name, special_as_text):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 50_000)
+    monkeypatch.setattr(tokens, "_encoder", cache(tokens._Encoder))
     vocabulary = replace(request.getfixturevalue(name), special_as_text=special_as_text)
     texts = tricky_texts(5_000)
     found = [ids for start in range(0, len(texts), 250) for ids in encoded(vocabulary, texts[start : start + 250])]
@@ -44,6 +46,16 @@ def test_pieces_give_the_ids_of_whole_texts_while_the_memo_overflows(request, mo
     assert encoded(vocabulary, ["", ""]) == [[], []]
 
 
+@pytest.mark.parametrize("name", ["byte_vocabulary", "word_vocabulary"])
+def test_words_sent_together_and_pieces_too_long_for_the_memo_keep_their_ids(request, name):
+    vocabulary = request.getfixturevalue(name)
+    chance = random.Random(3)
+    texts = ["".join(chance.choices("  \nabestZéßΣ日", k=80)) for _ in range(300)]
+    texts += ["from İzmir", *(unit * n for unit in "a7\x00日" for n in range(30))]
+    for _ in range(2):
+        assert encoded(vocabulary, texts) == plain_ids(vocabulary, texts)
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(byte_vocabulary, tmp_path):
     tokenizer = Tokenizer.from_file(byte_vocabulary.path)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

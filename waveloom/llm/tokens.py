@@ -1,8 +1,9 @@
-"""Encoding texts with a `tokenizers` vocabulary file, each distinct word only once per worker."""
+"""Encoding texts with a `tokenizers` vocabulary file, remembering the ids of recent words in each worker."""
 
 import json
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -16,9 +17,16 @@ from tokenizers import Tokenizer
 from waveloom.llm.batches import binary_array, bytes_of, offsets_of, ranges
 
 MEMO_BYTES = 48 << 20
-_PIECES_PER_CALL = 4096
-
-_STOPS = b".,;:!?"
+# A slot of the memo has so many cells for a piece's bytes, and for its ids. The first of each is their number.
+_KEY_CELLS, _ID_CELLS = 24, 12
+_PIECES_PER_CALL = 256
+_LONE_WORD = r"\A[ \n]\pL+\z"
+# How byte-level vocabularies spell a space and a line feed.
+_WORD_OPENERS = ("Ġ", "Ċ")
+
+# ASCII punctuation, but for the marks that special tokens are usually spelt with.
+_STOPS = sorted(set(string.punctuation.encode()) - set(b"<>[]|/_"))
+_IS_STOP = np.isin(np.arange(256), _STOPS)
 # The steps of a tokenizer file that are known to treat the two sides of a cut independently.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTERS = (
@@ -44,6 +52,15 @@ class Encoded(NamedTuple):
         data, offsets = bytes_of(values)
         return cls(data.view(id_type), offsets // id_type.itemsize)
 
+    @classmethod
+    def concatenated(cls, parts: Sequence["Encoded"]) -> "Encoded":
+        sizes = np.concatenate([np.diff(part.offsets) for part in parts])
+        return cls(np.concatenate([part.ids for part in parts]), offsets_of(sizes))
+
+    def take(self, rows: np.ndarray) -> "Encoded":
+        sizes = np.diff(self.offsets).take(rows)
+        return Encoded(self.ids.take(ranges(self.offsets.take(rows), sizes)), offsets_of(sizes))
+
     def to_binary(self) -> pa.Array:
         return binary_array(self.ids, self.offsets)
 
@@ -98,8 +115,9 @@ def _encodes_by_word(settings: dict) -> bool:
 
     steps = [*_steps(settings.get("normalizer")), *_steps(settings.get("pre_tokenizer"))]
     first_split = next(_steps(settings.get("pre_tokenizer")), {})
+    cut_before = {*b" \n", *_STOPS}
     cut_tokens = (
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"].encode()) & {32, *_STOPS}
+        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"].encode()) & cut_before
         for token in settings.get("added_tokens", ())
     )
     known = all(among(step, _WORD_SPLITTERS + _LOCAL_STEPS) for step in steps)
@@ -107,18 +125,66 @@ def _encodes_by_word(settings: dict) -> bool:
 
 
 def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut UTF-8 texts before a space that follows no white space, and between an ASCII letter and a stop."""
+    """Cut UTF-8 texts before a space or line feed after no white space, and between an ASCII letter and a stop."""
     cuts = np.zeros(len(data) + 1, bool)
     here, previous = data[3:], data[2:-1]
     # White space beyond ASCII is two bytes led by C2, or three led by E1, E2 or E3.
     after_visible = (previous > 0x20) & (data[1:-2] != 0xC2) & (data[:-3] - np.uint8(0xE1) > 2)
     after_letter = (previous | 0x20) - np.uint8(ord("a")) < 26
-    is_stop = np.logical_or.reduce([here == stop for stop in _STOPS])
-    cuts[3:-1] = ((here == 0x20) & after_visible) | (is_stop & after_letter)
+    cuts[3:-1] = (((here == 0x20) | (here == 0x0A)) & after_visible) | (_IS_STOP[here] & after_letter)
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 
 
+def _as_rows(values: np.ndarray, offsets: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each segment as a row of its length, its values and zeros, and whether it fits. If not, the row is zero."""
+    fits = np.diff(offsets) < cells
+    sizes = np.diff(offsets) * fits
+    rows = np.zeros((len(sizes), cells), values.dtype)
+    rows[:, 0] = sizes
+    rows[:, 1:][np.arange(cells - 1, dtype=values.dtype) < rows[:, :1]] = values[ranges(offsets[:-1], sizes)]
+    return rows, fits
+
+
+def _interleaved(parts: Sequence[Encoded], leads: np.ndarray) -> Encoded:
+    """Put texts back in order that were encoded in `parts`: first those where `leads` holds, then the rest."""
+    return Encoded.concatenated(parts).take(np.where(leads, np.cumsum(leads), leads.sum() + np.cumsum(~leads)) - 1)
+
+
+class _Memo:
+    """A hash table of `MEMO_BYTES` from short pieces to their ids. A new piece takes over its slot."""
+
+    def __init__(self, id_type: np.dtype):
+        n_slots = MEMO_BYTES // (_KEY_CELLS + _ID_CELLS * id_type.itemsize)
+        self._keys = np.zeros((n_slots, _KEY_CELLS // 8), np.uint64)
+        self._ids = np.zeros((n_slots, _ID_CELLS), id_type)
+
+    def recall(self, pieces: pa.Array, encode: Callable[[pa.Array], Encoded]) -> Encoded:
+        """The ids of distinct pieces, none of them empty. Unknown ones go to `encode`, and are remembered."""
+        keys, short = _as_rows(*bytes_of(pieces), _KEY_CELLS)
+        keys = keys.view(np.uint64)
+        slots = self._slots(keys)
+        known = short & (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        recalled, missing = self._ids.take(slots[known], axis=0), np.flatnonzero(~known)
+        new = encode(pieces.take(missing))
+
+        new_rows, few = _as_rows(*new, _ID_CELLS)
+        storable = np.flatnonzero(short[missing] & few)
+        taken, first = np.unique(slots[missing[storable]], return_index=True)
+        self._keys[taken], self._ids[taken] = keys[missing[storable[first]]], new_rows[storable[first]]
+
+        ids = recalled[:, 1:][np.arange(_ID_CELLS - 1, dtype=recalled.dtype) < recalled[:, :1]]
+        return _interleaved([Encoded(ids, offsets_of(recalled[:, 0])), new], known)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        """Fibonacci hashing, eight bytes at a time."""
+        hashes = np.zeros(len(keys), np.uint64)
+        for part in keys.T:
+            hashes = (hashes ^ part) * np.uint64(0x9E3779B97F4A7C15)
+            hashes ^= hashes >> 32
+        return ((hashes >> 32) * len(self._keys) >> 32).astype(np.intp)
+
+
 class _Encoder:
     """A loaded tokenizer and a bounded memo of the pieces that it has encoded."""
 
@@ -134,49 +200,50 @@ class _Encoder:
         self.tokenizer.encode_special_tokens = vocabulary.special_as_text
         self.size = max(self.tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self.memo: list[pa.RecordBatch] = []
+        self.memo = _Memo(self.id_type)
+        self.word_end = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.marks_word = np.zeros(self.size, bool)
+        for token, token_id in self.tokenizer.get_vocab().items():
+            self.marks_word[token_id] = token.endswith(self.word_end) if self.word_end else token[:1] in _WORD_OPENERS
 
     def encode(self, texts: pa.Array) -> Encoded:
         if not self.by_word:
-            return self._encode_each(texts)
+            return self._encode_each(texts.to_pylist())
         data, text_offsets = bytes_of(texts)
         cuts = _piece_offsets(data, text_offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        known, rows = self._recall(pieces.dictionary)
-        order = pieces.indices.to_numpy()
-        starts, sizes = known.offsets[rows][order], np.diff(known.offsets)[rows][order]
-        return Encoded(known.ids[ranges(starts, sizes)], offsets_of(sizes)[np.searchsorted(cuts, text_offsets)])
-
-    def _encode_each(self, texts: pa.Array) -> Encoded:
-        texts = texts.cast(pa.large_string())
-        ids, sizes = [], []
-        for start in range(0, len(texts), _PIECES_PER_CALL):
-            some = texts[start : start + _PIECES_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        ids, offsets = self.memo.recall(pieces.dictionary, self._encode_pieces).take(pieces.indices.to_numpy())
+        return Encoded(ids, offsets[np.searchsorted(cuts, text_offsets)])
+
+    def _encode_each(self, texts: list[str]) -> Encoded:
+        ids, offsets = [], [0]
+        for some in _in_calls(texts):
             for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 ids += encoding.ids
-                sizes.append(len(encoding))
-        return Encoded(np.array(ids, self.id_type), offsets_of(np.array(sizes, np.int64)))
-
-    def _recall(self, pieces: pa.Array) -> tuple[Encoded, np.ndarray]:
-        """The ids of distinct pieces in some order, and the row that each piece has there."""
-        if sum(batch.nbytes for batch in self.memo) > MEMO_BYTES:
-            # The oldest entries are the common words.
-            del self.memo[len(self.memo) // 2 :]
-        pieces = pieces.cast(pa.binary())
-        rows = np.full(len(pieces), -1)
-        found = []
-        if self.memo:
-            memo = pa.Table.from_batches(self.memo)
-            matches = pc.index_in(memo["piece"], value_set=pieces)
-            found = memo["ids"].filter(matches.is_valid()).chunks
-            rows[matches.drop_null().to_numpy()] = np.arange(len(matches) - matches.null_count)
-        missing = np.flatnonzero(rows < 0)
-        rows[missing] = np.arange(len(pieces) - len(missing), len(pieces))
-        new_pieces = pieces.take(missing)
-        new_ids = self._encode_each(new_pieces).to_binary().cast(pa.binary())
-        if len(missing):
-            self.memo.append(pa.record_batch({"piece": new_pieces, "ids": new_ids}))
-        return Encoded.from_binary(pa.concat_arrays([*found, new_ids]), self.id_type), rows
+                offsets.append(len(ids))
+        return Encoded(np.array(ids, self.id_type), np.array(offsets))
+
+    def _encode_pieces(self, pieces: pa.Array) -> Encoded:
+        pieces = pieces.cast(pa.large_string())
+        is_word = pc.match_substring_regex(pieces, _LONE_WORD).to_numpy(zero_copy_only=False)
+        texts = pieces.to_numpy(zero_copy_only=False)
+        words = map(self._encode_words, _in_calls(texts[is_word].tolist()))
+        return _interleaved([*words, self._encode_each(texts[~is_word].tolist())], is_word)
+
+    def _encode_words(self, words: list[str]) -> Encoded:
+        """A text costs the library more than a word does, so words go in as one text and are parted again.
+
+        Each has an id that marks its start or its end. If there are more marks or none, they go in one by one.
+        """
+        ids = self._encode_each(["".join(words)]).ids
+        marks = np.flatnonzero(self.marks_word[ids])
+        if len(marks) != len(words):
+            return self._encode_each(words)
+        return Encoded(ids, np.append(0, marks + 1) if self.word_end else np.append(marks, len(ids)))
+
+
+def _in_calls(texts: list[str]) -> Iterator[list[str]]:
+    return (texts[start : start + _PIECES_PER_CALL] for start in range(0, len(texts), _PIECES_PER_CALL))
 
 
 _encoder = lru_cache(maxsize=2)(_Encoder)
