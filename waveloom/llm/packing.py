@@ -71,7 +71,7 @@ class ShardIndex:
         self._starts = offsets_of(self._sizes)
         self._is_dense = self._sizes * _DENSE_ONE_IN >= len(self.lengths)
         self._row_of = np.cumsum(self._is_dense) - 1
-        self._rows = np.zeros((self._is_dense.sum(), len(self.lengths)))
+        self._rows = np.zeros((self._is_dense.sum(), len(self.lengths)), np.float32)
         dense = self._is_dense[terms]
         self._rows[self._row_of[terms[dense]], self._holders[dense]] = self._weights[dense]
 
@@ -82,8 +82,8 @@ class ShardIndex:
         query = ids[run_starts(ids)]
         common, rare = query[self._is_dense[query]], query[~self._is_dense[query]]
         postings = ranges(self._starts[rare], self._sizes[rare])
-        scattered = np.bincount(self._holders[postings], self._weights[postings], len(self.lengths))
-        return scattered + self._rows[self._row_of[common]].sum(axis=0)
+        scattered = np.bincount(self._holders.take(postings), self._weights.take(postings), len(self.lengths))
+        return scattered + self._rows.take(self._row_of[common], axis=0).sum(axis=0)
 
 
 def pack_documents(
