@@ -1,10 +1,10 @@
 """Packing documents into training sequences with related documents side by side, found by BM25.
 
-Documents are routed by a min-hash of their token ids into shards of about equal size, so that those
-with many ids in common tend to meet. Each shard builds an inverted index over all ids of its documents,
-weighted by statistics of the whole corpus. A window opens with a seed, and the seed's best unused
-neighbours fill it. The neighbour that overflows is cut, and its rest seeds the next window, so only a
-shard's last sequence has any padding.
+Every document first asks the whole corpus for its best neighbour. That search is exact, so its work grows
+with the square of the corpus. Shards are then cut so that documents lie with their best neighbours. Each
+shard builds an inverted index over all ids of its documents, weighted by statistics of the whole corpus.
+A window opens with a seed, and the seed's best unused neighbours in the shard fill it. The neighbour that
+overflows is cut, and its rest seeds the next window, so only a shard's last sequence has any padding.
 """
 
 from collections.abc import Iterator
@@ -26,13 +26,15 @@ from waveloom.llm.batches import (
     owners_of,
     per_text,
     ranges,
-    reduce_segments,
     run_starts,
     slices,
 )
+from waveloom.llm.components import connected_components
+from waveloom.llm.ordering import with_totals_before
 from waveloom.llm.tokens import Encoded, Vocabulary
+from waveloom.operators.relational import join_stored_groups
 from waveloom.sources.folders import materialise
-from waveloom.sources.small_tables import broadcast_if_small, table_of
+from waveloom.sources.small_tables import broadcast_if_small
 
 # BM25's usual saturation of term frequency and normalisation of length.
 K1, B = 1.2, 0.75
@@ -40,6 +42,12 @@ K1, B = 1.2, 0.75
 _DOCUMENT_LOAD = 256
 # An id that one in so many documents of a shard holds has its postings stored as a dense row.
 _DENSE_ONE_IN = 6
+# Two blocks are compared in a matrix of scores with at most so many rows and columns.
+_BLOCK_DOCUMENTS = 2048
+# An id that one in so many pairs of documents shares is scored by a matrix product.
+_PRODUCT_ONE_IN = 512
+_IDS_PER_STEP = 512
+_BLOCKS = "first long, ids binary, offsets binary"
 _PIECES = """
     doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, bm25 double, ids binary
 """
@@ -85,6 +93,28 @@ class ShardIndex:
         scattered = np.bincount(self._holders.take(postings), self._weights.take(postings), len(self.lengths))
         return scattered + self._rows.take(self._row_of[common], axis=0).sum(axis=0)
 
+    def scores_for(self, seeds: "ShardIndex") -> np.ndarray:
+        """Every document's BM25 score, in a row for each document of `seeds`, which asks with all its ids."""
+        scores = np.zeros((len(seeds.lengths), len(self.lengths)), np.float32)
+        pairs = seeds._sizes * self._sizes
+        is_common = pairs * _PRODUCT_ONE_IN >= scores.size
+        for terms in _in_steps(np.flatnonzero(is_common)):
+            scores += (seeds._dense(terms) > 0).astype(np.float32).T @ self._dense(terms)
+        for terms in _in_steps(np.flatnonzero(~is_common & (pairs > 0))):
+            askers = seeds._holders.take(ranges(seeds._starts[terms], seeds._sizes[terms]))
+            asked = np.repeat(terms, seeds._sizes[terms])
+            postings = ranges(self._starts[asked], self._sizes[asked])
+            cells = np.repeat(askers * len(self.lengths), self._sizes[asked]) + self._holders.take(postings)
+            np.add.at(scores.ravel(), cells, self._weights.take(postings).astype(np.float32))
+        return scores
+
+    def _dense(self, terms: np.ndarray) -> np.ndarray:
+        postings = ranges(self._starts[terms], self._sizes[terms])
+        rows = np.zeros((len(terms), len(self.lengths)), np.float32)
+        cells = np.repeat(np.arange(len(terms)) * len(self.lengths), self._sizes[terms]) + self._holders.take(postings)
+        rows.ravel()[cells] = self._weights.take(postings)
+        return rows
+
 
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, window: int = 2048, shard_tokens: int = 1 << 21
@@ -95,25 +125,31 @@ def pack_documents(
     lies at `offset` in its `sequence_id`; these numbers are unique but not consecutive. `bm25` is the
     document's score for the seed that retrieved it, and null if it was not retrieved. A seed asks with
     all its ids, every unused document of its shard is a candidate, and ties go to the smaller `doc_id`.
+    Shards hold `shard_tokens` on average, and follow each document's best neighbour in the whole corpus.
 
     A null or empty text is `end_id` alone, and a long one fills as many sequences as it needs. Every row
     is packed, null ids and repeated rows too. Other columns are ignored; an empty table gives no rows.
     """
-    encode = per_text(partial(_encode, vocabulary=vocabulary, end_id=end_id), "ids binary, n_tokens long, route int")
+    encode = per_text(partial(_encode, vocabulary=vocabulary, end_id=end_id), "ids binary, n_tokens long")
     encoded = docs.select(id_column(), encode.alias("encoded")).select("doc_id", "encoded.*")
     encoded = encoded.withColumns({"draw": F.xxhash64("doc_id", "ids"), "row": F.monotonically_increasing_id()})
     encoded = materialise(encoded, "encoded")
     corpus = _corpus_statistics(encoded, vocabulary)
     pack = partial(_pack_shard, id_type=vocabulary.id_type, corpus=corpus, window=window)
-    return map_groups(_with_shard(encoded, shard_tokens), "shard", pack, _PIECES)
+    numbered = _numbered(encoded, shard_tokens)
+    in_blocks = encoded.join(broadcast_if_small(numbered.select("row", "number", "block")), "row")
+    shards = _shards(numbered, _best_neighbours(in_blocks, vocabulary.id_type, corpus), shard_tokens)
+    in_shards = encoded.join(broadcast_if_small(shards), "row").select("shard", "doc_id", "draw", "ids")
+    return map_groups(in_shards, "shard", pack, _PIECES)
+
+
+def _in_steps(terms: np.ndarray) -> Iterator[np.ndarray]:
+    return (terms[start : start + _IDS_PER_STEP] for start in range(0, len(terms), _IDS_PER_STEP))
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary, end_id: int) -> Columns:
-    encoded = vocabulary.encode(texts)
-    shuffled = np.random.default_rng(0).permutation(vocabulary.size).astype(np.int32)
-    ended = encoded.ended_by(end_id)
-    route = reduce_segments(np.minimum, shuffled[encoded.ids], encoded.offsets)
-    return {"ids": ended.to_binary(), "n_tokens": np.diff(ended.offsets), "route": route}
+    ended = vocabulary.encode(texts).ended_by(end_id)
+    return {"ids": ended.to_binary(), "n_tokens": np.diff(ended.offsets)}
 
 
 def _corpus_statistics(encoded: DataFrame, vocabulary: Vocabulary) -> CorpusStatistics:
@@ -137,26 +173,71 @@ def _corpus_statistics(encoded: DataFrame, vocabulary: Vocabulary) -> CorpusStat
     return CorpusStatistics(np.log1p((n_docs - holders + 0.5) / (holders + 0.5)), mean_length or 1.0)
 
 
-def _with_shard(encoded: DataFrame, shard_tokens: int) -> DataFrame:
-    """Lay the routes end to end by their load, drop each document at random on its own, and cut the line.
+def _numbered(encoded: DataFrame, block_tokens: int) -> DataFrame:
+    """Each `row`'s `number` in `doc_id` order, its `load`, and its `block` of consecutive numbers."""
+    size = F.greatest("n_tokens", F.lit(-(-block_tokens // _BLOCK_DOCUMENTS)))
+    rows = with_totals_before(encoded.drop("ids"), ["doc_id", "draw", "row"], number=F.lit(1), before=size)
+    load, block = F.col("n_tokens") + _DOCUMENT_LOAD, F.floor(F.col("before") / block_tokens)
+    return materialise(rows.select("row", "number", load.alias("load"), block.alias("block")), "numbered")
+
+
+def _best_neighbours(documents: DataFrame, id_type: np.dtype, corpus: CorpusStatistics) -> DataFrame:
+    """For each document's `number`, the `best` of all other documents and its `score`. All blocks meet."""
+
+    def gather(block: pa.Table) -> Columns:
+        block = block.sort_by("number")
+        ids, offsets = Encoded.from_binary(block["ids"].combine_chunks(), id_type)
+        return {"first": [block["number"][0].as_py()], "ids": [ids.tobytes()], "offsets": [offsets.tobytes()]}
+
+    def index_of(block: pa.StructScalar) -> ShardIndex:
+        ids, offsets = block["ids"].as_buffer(), block["offsets"].as_buffer()
+        return ShardIndex(Encoded(np.frombuffer(ids, id_type), np.frombuffer(offsets, np.int64)), corpus)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        indexes, found = {}, {}
+        for pair in (pair for batch in batches for pair in zip(batch["a"], batch["b"])):
+            a, b = firsts = [block["first"].as_py() for block in pair]
+            indexes = {first: indexes.get(first) or index_of(block) for first, block in dict(zip(firsts, pair)).items()}
+            for asking, asked in {(a, b), (b, a)}:
+                scores = indexes[asked].scores_for(indexes[asking])
+                if a == b:
+                    np.fill_diagonal(scores, -np.inf)
+                score, best = scores.max(axis=1), asked + scores.argmax(axis=1)
+                top, leader = found.get(asking, (score, best))
+                wins = (score > top) | (score == top) & (best < leader)
+                found[asking] = np.where(wins, score, top), np.where(wins, best, leader)
+        for first, (score, best) in found.items():
+            yield {"number": first + np.arange(len(best)), "best": best, "score": score}
+
+    blocks = materialise(map_groups(documents.select("block", "number", "ids"), "block", gather, _BLOCKS), "blocks")
+    left, right = (blocks.select(F.struct("*").alias(side)) for side in "ab")
+    pairs = left.hint("shuffle_replicate_nl").join(right, F.col("a.first") <= F.col("b.first"))
+    offers = map_batches(pairs, search, "number long, best long, score float").where("score > 0")
+    best = F.min_by("best", F.struct(-F.col("score"), "best")).alias("best")
+    return materialise(offers.groupBy("number").agg(best, F.max("score").alias("score")), "neighbours")
+
+
+def _shards(numbered: DataFrame, neighbours: DataFrame, shard_tokens: int) -> DataFrame:
+    """Each `row`'s `shard`: lay the documents that best neighbours connect end to end, and cut the line.
 
-    A crowded route thus spreads over as many shards as it needs. There is at most one route per token id.
+    A document that is some other's best is the centre of a star, and the rest join the star of their best.
+    A star that fits a shard is never cut. A larger one spreads over several, the closest nearest its centre.
     """
-    load = F.sum(F.col("n_tokens") + _DOCUMENT_LOAD).alias("load")
-    loads = dict(sorted(encoded.groupBy("route").agg(load).collect()))
-    starts = offsets_of(np.array(list(loads.values()), np.int64)).tolist()
-    routes = table_of(encoded.sparkSession, zip(loads, starts, loads.values()), "route int, before long, load long")
-
-    # Copies of one row draw the same place, so those that would overload it draw by their row number.
-    draws = encoded.groupBy("draw").agg(load, F.count("*").alias("copies"))
-    heaps = materialise(draws.where((F.col("copies") > 1) & (F.col("load") > shard_tokens / 8)).drop("load"), "heaps")
-    draw = F.when(F.col("copies").isNull(), F.col("draw")).otherwise(F.xxhash64("row"))
-    return (
-        encoded.join(F.broadcast(routes), "route")
-        .join(broadcast_if_small(heaps), "draw", "left")
-        .withColumn("shard", F.floor((F.col("before") + F.pmod(draw, "load")) / shard_tokens))
-        .select("shard", "doc_id", "draw", "ids")
+    components = connected_components(neighbours.selectExpr("number AS a", "best AS b"))
+    centres = neighbours.selectExpr("best AS number", "best AS centre").distinct()
+    linked = (
+        numbered.join(neighbours, "number", "left")
+        .join(centres, "number", "left")
+        .join(components.selectExpr("node AS number", "component"), "number", "left")
+        .withColumn("centre", F.coalesce("centre", "best", "number"))
     )
+    order = ["component", "centre", F.col("centre") != F.col("number"), -F.col("score"), "number"]
+    line = with_totals_before(materialise(linked, "linked"), order, before=F.col("load"))
+    totals = F.min("before").alias("start"), F.sum("load").alias("extent"), F.count("*").alias("members")
+    stars = materialise(line.groupBy("centre").agg(*totals), "stars")
+    place = F.when(F.col("extent") <= shard_tokens, F.col("start") + F.col("extent") / 2).otherwise(F.col("before"))
+    placed = join_stored_groups(line, stars, ["centre"], "members")
+    return materialise(placed.select("row", F.floor(place / shard_tokens).alias("shard")), "shards")
 
 
 def _retrieval_order(index: ShardIndex, window: int) -> tuple[np.ndarray, np.ndarray]:
