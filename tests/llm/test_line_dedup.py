@@ -62,16 +62,23 @@ def test_deletions_match_a_plain_search_without_broadcasts(spark):
     assert_rows(found.drop("removed_runs"), enumerate(expected))
 
 
+def test_a_short_header_and_footer_stay_only_in_their_first_text(spark):
+    docs = corpus(spark, ((n, f"Home\nbody {n}\nThanks for reading.") for n in range(50)))
+    expected = [(0, "Home\nbody 0\nThanks for reading."), *((n, f"body {n}") for n in range(1, 50))]
+    assert_rows(remove_repeated_runs(docs).drop("removed_runs"), expected)
+    assert_rows(drop_repeated_runs(docs), expected)
+
+
 def test_odd_rows_long_texts_and_clashing_columns(spark):
     passage, long_text = prose(random.Random(9), 60), "\n".join(f"line {n}" for n in range(100_000))
     cases = [
         ((1, f"Hello.\n{passage}"), f"Hello.\n{passage}", []),
-        ((2, "Hello.\nA short line may repeat."), "Hello.\nA short line may repeat.", []),
+        ((2, "Hello.\nA short line may repeat."), "A short line may repeat.", [(0, 0)]),
         ((3, f"{long_text}\n{passage}\nend"), f"{long_text}\nend", [(100_000, 100_000)]),
         ((4, "x\nx\n\nx\nx"), "x", [(1, 4)]),
         *[((5, f"Hello.\n{passage}"), "", [(0, 1)])] * 2,
         ((None, f"{passage}\nlast"), "last", [(0, 0)]),
-        *((row, row[1], []) for row in odd_rows()),
+        *((row, "\n\n\n", [(2, 2)]) if row[1] == "\n\nx\n\n" else (row, row[1], []) for row in odd_rows()),
     ]
     docs = with_clashing_columns(corpus(spark, [row for row, *_ in cases]))
     expected = [
@@ -79,7 +86,7 @@ def test_odd_rows_long_texts_and_clashing_columns(spark):
         for (doc_id, _), text, runs in cases
     ]
     assert_rows(remove_repeated_runs(docs).select("doc_id", "text", "removed_runs", "document"), expected)
-    kept = corpus(spark, [(doc_id, text) for (doc_id, _), text, _ in cases if doc_id != 5])
+    kept = corpus(spark, [(doc_id, text) for (doc_id, _), text, runs in cases if words_of(text) or not runs])
     assert_rows(drop_repeated_runs(docs), with_clashing_columns(kept))
 
 

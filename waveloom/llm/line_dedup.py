@@ -16,11 +16,11 @@ from waveloom.llm.suffix_array import longest_earlier_matches, suffix_array, wit
 from waveloom.sources.folders import materialise
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, min_lines: int | None = None, min_chars: int | None = None) -> DataFrame:
     """Delete from `text` every maximal run of lines that has also started earlier in the corpus.
 
-    A run goes if it has `min_lines` lines or `min_chars` characters, so a short line that repeats by
-    chance stays. The earlier copy may be in the same text, and the first copy of a line always stays.
+    A run goes however short it is. If `min_lines` or `min_chars` is given, it goes only if it reaches one
+    of them. The earlier copy may be in the same text, and the first copy of a line always stays.
     Lines end at a line feed and are compared exactly, by 128 bits of hash. Blank lines are not compared,
     and go only from inside a run. `removed_runs` lists what went, as line numbers from zero.
 
@@ -33,13 +33,13 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 4
     return edited.select("row.*", F.coalesce("removed_runs", F.array()).alias("removed_runs"))
 
 
-def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, min_lines: int | None = None, min_chars: int | None = None) -> DataFrame:
     """`remove_repeated_runs` with the columns of `docs`, and without the rows that it leaves blank."""
     edited = _edited(docs, min_lines, min_chars)
     return edited.where(F.isnull("removed_runs") | _has_word(F.col("row.text"))).select("row.*")
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_lines: int | None = None, min_chars: int | None = None) -> DataFrame:
     """The runs that `remove_repeated_runs` deletes: `document`, `first_line`, `last_line`, `n_lines`, `n_chars`.
 
     Runs copied from different places may overlap, but none lies inside another.
@@ -47,12 +47,14 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> D
     return _maximal_runs(_line_sequences(docs), min_lines, min_chars)
 
 
-def _maximal_runs(sequences: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _maximal_runs(sequences: DataFrame, min_lines: int | None, min_chars: int | None) -> DataFrame:
     lines = _repeated_lines(sequences)
     matches = longest_earlier_matches(suffix_array(lines), lines.count()).where("length > 0")
     maximal = matches.groupBy(F.expr("position + length - 1 AS last")).agg(F.min("position").alias("position"))
     firsts = lines.selectExpr("position", "document", "line_no AS first_line", "chars_so_far - chars AS chars_before")
     lasts = lines.selectExpr("position AS last", "line_no AS last_line", "chars_so_far")
+    limits = {"n_lines": min_lines, "n_chars": min_chars}
+    reached = [f"{size} >= {least}" for size, least in limits.items() if least is not None]
     return (
         maximal.join(lasts, "last")
         .join(firsts, "position")
@@ -63,7 +65,7 @@ def _maximal_runs(sequences: DataFrame, min_lines: int, min_chars: int) -> DataF
             "last - position + 1 AS n_lines",
             "chars_so_far - chars_before AS n_chars",
         )
-        .where((F.col("n_lines") >= min_lines) | (F.col("n_chars") >= min_chars))
+        .where(" OR ".join(reached) or "true")
     )
 
 
@@ -80,7 +82,7 @@ def _edits(runs: DataFrame) -> DataFrame:
     return materialise(runs.groupBy("document").agg(listed), "edits")
 
 
-def _edited(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _edited(docs: DataFrame, min_lines: int | None, min_chars: int | None) -> DataFrame:
     """Each `row` of `docs` with its new text, and its `removed_runs`, which are null if it has none."""
     sequences = _line_sequences(docs)
     edits = _edits(_maximal_runs(sequences, min_lines, min_chars))
