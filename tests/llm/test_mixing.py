@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import corpus, odd_rows, with_clashing_columns
 from tests.support import assert_rows, physical_plan
+from waveloom.llm import deadlines
 from waveloom.llm.mixing import mix_schedule, mix_sources, tempered_weights
 from waveloom.llm.ordering import with_totals_before
 
@@ -68,9 +69,30 @@ def test_default_weights_thin_a_large_source_and_a_tiny_one_does_not_end_the_mix
         assert not re.search("Python|Pandas|Arrow|NestedLoop|Cartesian", physical_plan(df))
 
 
-def test_very_many_small_sources_are_pooled(spark):
+def test_very_many_small_sources_each_keep_their_weight(spark):
     docs = spark.range(30_000).selectExpr("if(id < 10000, 'large', string(id)) AS source")
-    assert tempered_weights(docs, exponent=1) == {"large": 3_333, None: 6_666}
+    assert tempered_weights(docs, exponent=1) == {"large": 10_000} | {str(n): 1 for n in range(10_000, 30_000)}
+
+
+def test_tiny_sources_are_used_whole_beside_very_large_ones(spark):
+    source = "CASE WHEN id < 2 THEN string(id) WHEN id < 20000 THEN 'books' ELSE 'web' END AS source"
+    schedule = mix_schedule(spark.range(50_000).selectExpr("id AS doc_id", "'text' AS text", source))
+    selected = dict(schedule.where("selected").groupBy("source").count().collect())
+    assert 27_000 < selected.pop("web") < 28_000
+    assert selected == {"0": 1, "1": 1, "books": 19_998}
+    assert schedule.where("slot IS NULL OR slot < release OR slot >= deadline").isEmpty()
+
+
+def test_slots_across_many_spans_are_those_of_a_single_queue(spark, monkeypatch):
+    monkeypatch.setattr(deadlines, "SPAN_BITS", 4)
+    chance = random.Random(26)
+    jobs = [(at + chance.randrange(1, 90), n, at) for n, at in enumerate(chance.choices(range(260), k=250))]
+    waiting, expected = set(jobs), []
+    for slot in range(600):
+        if job := min((job for job in waiting if job[2] <= slot), default=None):
+            waiting.remove(job)
+            expected.append((*job, slot))
+    assert_rows(deadlines.with_slots(corpus(spark, jobs, "deadline long, job long, release long"), ["job"]), expected)
 
 
 @pytest.mark.usefixtures("nothing_is_small")

@@ -4,25 +4,27 @@ Block j (from zero) of a source with weight w is released at slot floor(j / w) a
 ceil((j + 1) / w). Each slot takes the released block with the earliest deadline. No deadline is ever
 missed, so after any t slots a source has had w * t blocks, give or take less than one.
 
-With weights in whole parts of P, the schedule repeats every P slots. One period is worked out, and each
-document then computes its own slot from its number within its source.
+Weights are exact whole parts in a table with one row for each source, and the blocks are scheduled across
+tasks, so neither the number of sources nor the length of a period is bounded.
 """
 
 import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import constant, with_value
 from waveloom.llm.batches import document_key
 from waveloom.llm.copies import SALTED_DOCUMENT, salted_sides
+from waveloom.llm.deadlines import with_slots
 from waveloom.llm.ordering import with_totals_before
+from waveloom.operators.relational import join_stored_groups
 from waveloom.sources.folders import materialise
 from waveloom.sources.small_tables import table_of
 
-MAX_PERIOD = 10_000
+# A float stands for the nearest fraction with at most this denominator.
+_FLOAT_PARTS = 10**8
 
 Weights = Mapping[str | None, float | Fraction]
 
@@ -35,11 +37,13 @@ def mix_schedule(docs: DataFrame, weights: Weights | None = None, block_docs: in
     own `position`. Equal deadlines go to the source whose name sorts first. The mix ends at the first
     slot whose source has run out: `selected` marks the documents before it, and the rest are surplus.
 
-    `weights` are relative, with shares in steps of at least 1 / `MAX_PERIOD`; `tempered_weights` gives
-    the default. Null and unlisted sources share the weight under `None`, and weights of absent sources
-    are ignored. A document without weight has nulls and is not selected. Null ids and null, empty or long
-    texts are documents like any other. Rows equal in id, text and source are one document, and give one
-    row. Other columns are ignored, and an empty table gives no rows.
+    `weights` are relative, and floats must be round enough to stand for exact shares. Null and unlisted
+    sources share the weight under `None`, and weights of absent sources are ignored. The default is
+    `tempered_weights` rounded up to whole blocks, so no source runs out before each has had its quota.
+
+    A document without weight has nulls and is not selected. Null ids and null, empty or long texts are
+    documents like any other. Rows equal in id, text and source are one document, and give one row.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return _schedule(docs, weights, block_docs, seed).select("document.doc_id", "*").drop("document", "copies")
 
@@ -57,100 +61,88 @@ def mix_sources(docs: DataFrame, weights: Weights | None = None, block_docs: int
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str | None, int]:
     """Weights that follow each source's size to the power `exponent`, as far as the source can supply them.
 
-    Large sources are thinned and small ones used almost whole. Sources with less than one part in
-    `MAX_PERIOD` of the rows are pooled under `None`, which also bounds what is collected.
+    Large sources are thinned and small ones used whole. A weight is a quota of rows, and at least one.
+    This collects a row for each source; a mix by the default weights keeps them in a table instead.
     """
-    total = docs.count()
-    sizes = docs.groupBy(_source()).agg(F.count("*").alias("rows"))
-    pooled = dict(sizes.groupBy(F.when(F.col("rows") * MAX_PERIOD >= total, F.col("source"))).sum("rows").collect())
-    scale = total / (math.fsum(size**exponent for size in pooled.values()) or 1)
-    quotas = {source: min(size, math.ceil(scale * size**exponent)) for source, size in pooled.items()}
-    periods = math.ceil(sum(quotas.values()) / MAX_PERIOD)
-    return {source: quota // periods for source, quota in quotas.items() if quota >= periods}
+    sizes = docs.groupBy(_source()).agg(F.count("*").alias("size"))
+    return dict(sizes.select("source", _quota(sizes, exponent)).collect())
 
 
-def _source() -> Column:
-    return F.col("source").cast("string").alias("source")
+def _quota(sizes: DataFrame, exponent: float = 0.5) -> Column:
+    """Each source's tempered number of rows. N rows have under sqrt(2 N) distinct sizes, which are collected."""
+    alike = sizes.groupBy("size").count().collect()
+    scale = sum(size * n for size, n in alike) / (math.fsum(size**exponent * n for size, n in alike) or 1)
+    return F.least("size", F.ceil(scale * F.pow("size", F.lit(exponent))))
 
 
-def _div(dividend: Column, divisor: Column | int) -> Column:
-    """Whole-number division. It is null for a divisor of zero, so a source without weight is never released."""
-    return F.call_function("div", dividend.cast("long"), F.when(F.lit(divisor) != 0, divisor).cast("long"))
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
 
 
-def _release(block: Column, parts: Column, period: int) -> Column:
-    return _div(block * period, parts)
+def _stream(name: Column) -> Column:
+    """A key that is never null, and sorts by name, null last."""
+    return F.struct(name.isNull().alias("unnamed"), F.coalesce(name, F.lit("")).alias("name")).alias("stream")
 
 
-def _deadline(block: Column, parts: Column, period: int) -> Column:
-    return _div((block + 1) * period + parts - 1, parts)
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor).cast("long"))
 
 
 def _whole_parts(weights: list[float | Fraction]) -> list[int]:
     """The smallest whole numbers in the same proportions."""
-    shares = [Fraction(weight).limit_denominator(MAX_PERIOD**2) for weight in weights]
+    rounded = {weight for weight in weights if isinstance(weight, float) and not weight.is_integer()}
+    shares = [Fraction(w).limit_denominator(_FLOAT_PARTS) if w in rounded else Fraction(w) for w in weights]
     if any(share < 0 for share in shares):
         raise ValueError("a weight is negative")
-    shares = [share / (sum(shares) or 1) for share in shares]
-    period = math.lcm(*(share.denominator for share in shares))
-    if period > MAX_PERIOD:
-        raise ValueError(f"round the weights to whole parts that add up to {MAX_PERIOD:,} at most")
-    return [int(share * period) for share in shares]
-
-
-def _one_period(spark: SparkSession, parts: list[int]) -> DataFrame:
-    """The `phase`, a slot within the period, of each `turn` of each `stream`: earliest deadline first."""
-    period, parts_of = sum(parts), constant(parts, "array<int>")
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def offer(block: Column, stream: Column) -> Column:
-            due = F.struct(_deadline(block, parts_of[stream], period).alias("deadline"), stream.alias("stream"))
-            return F.when(_release(block, parts_of[stream], period) <= slot, due)
+    total = sum(shares) or 1
+    period = math.lcm(*((share / total).denominator for share in shares))
+    if rounded and period > _FLOAT_PARTS:
+        raise ValueError("these floats stand for no exact shares: give the weights as whole numbers or fractions")
+    return [int(share / total * period) for share in shares]
 
-        def grant(winner: Column) -> Column:
-            served = F.transform(state.served, lambda blocks, stream: blocks + (stream == winner).cast("int"))
-            return F.struct(served.alias("served"), F.array_append(state.winners, winner).alias("winners"))
 
-        return with_value(F.array_min(F.transform(state.served, offer)).stream, grant)
+def _streams(documents: DataFrame, weights: Weights | None, block_docs: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with their `stream`, and the `size` and whole `parts` of each stream that has weight."""
+    spark, size = documents.sparkSession, F.count("*").alias("size")
+    if weights is None:
+        documents = documents.withColumn("stream", _stream(F.col("source")))
+        sizes = documents.groupBy("stream").agg(size)
+        return documents, sizes.withColumn("parts", _div(_quota(sizes) + block_docs - 1, block_docs))
 
-    start = constant({"served": [0] * len(parts), "winners": []}, "struct<served: array<int>, winners: array<int>>")
-    winners = F.aggregate(constant(list(range(period)), "array<int>"), start, fill_slot).winners
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(winners).alias("phase", "stream"))
-    return materialise(slots.withColumns({"turn": turn.cast("long")}), "period")
+    listed = table_of(spark, ((name, name) for name in weights), "source string, listed string")
+    documents = documents.join(F.broadcast(listed), "source", "left")
+    sizes = dict(documents.groupBy("listed").agg(size).collect())
+    parts, stream = _whole_parts([weights.get(name, 0) for name in sizes]), _stream(F.col("listed"))
+    streams = table_of(spark, zip(sizes, sizes.values(), parts), "listed string, size long, parts long")
+    return documents.withColumn("stream", stream), streams.select(stream, "size", "parts").where("parts > 0")
 
 
 def _schedule(docs: DataFrame, weights: Weights | None, block_docs: int, seed: int) -> DataFrame:
-    spark = docs.sparkSession
     keys = docs.select(document_key().alias("document"), _source())
     documents = materialise(keys.groupBy("document", "source").agg(F.count("*").alias("copies")), "documents")
-    weights = {None: 0, **(tempered_weights(documents) if weights is None else weights)}
-    names = sorted(weights, key=lambda name: (name is None, name))
-
-    # The lookups of streams and phases have at most one row per weight and per slot of a period.
-    streams = table_of(spark, enumerate(names[:-1]), "stream int, source string")
-    documents = documents.join(F.broadcast(streams), "source", "left").fillna({"stream": len(names) - 1})
-    sizes = dict(documents.groupBy("stream").count().collect())
-    whole_parts = _whole_parts([weights[name] if stream in sizes else 0 for stream, name in enumerate(names)])
-    phases, period = F.broadcast(_one_period(spark, whole_parts)), sum(whole_parts)
-    parts, block = F.nullif(constant(whole_parts, "array<int>")[F.col("stream")], F.lit(0)), F.col("block")
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        in_turn = blocks.withColumn("turn", block % parts).join(phases, ["stream", "turn"], "left")
-        return in_turn.withColumn("slot", _div(block, parts) * period + F.col("phase"))
-
-    lacking = ((stream, math.ceil(size / block_docs)) for stream, size in sizes.items())
-    end = with_slot(table_of(spark, lacking, "stream int, block long")).agg(F.min("slot")).first()[0] or 0
+    documents, streams = _streams(documents, weights, block_docs)
+    streams = materialise(streams, "streams")
+    period = streams.agg(F.sum("parts")).first()[0] or 1
     shuffled = [F.xxhash64("document", F.lit(seed)), "document", "source"]
     numbered = with_totals_before(documents, shuffled, within=["stream"], number=F.lit(1))
-    return with_slot(numbered.withColumn("block", F.when(parts.isNotNull(), _div(F.col("number"), block_docs)))).select(
+    numbered = numbered.withColumn("block", _div(F.col("number"), block_docs))
+
+    # The first block that a stream lacks is scheduled too: the earliest of them ends the mix.
+    firsts = numbered.where(F.col("number") % block_docs == 0).select("stream", "block")
+    held = join_stored_groups(firsts, streams, ["stream"], "size").where("parts > 0")
+    lacking = streams.withColumn("block", _div(F.col("size") + block_docs - 1, block_docs))
+    block, parts = F.col("block").cast("decimal(18, 0)"), F.col("parts")
+    window = {"release": _div(block * period, parts), "deadline": _div((block + 1) * period + parts - 1, parts)}
+    blocks = with_slots(materialise(held.unionByName(lacking).withColumns(window), "blocks"), ties=["stream"])
+    end = blocks.where(F.col("block") * block_docs >= F.col("size")).agg(F.min("slot")).first()[0] or 0
+    return numbered.join(blocks, ["stream", "block"], "left").select(
         "document",
         "source",
         "copies",
-        F.try_divide(parts, F.lit(period)).alias("weight"),
-        block,
-        _release(block, parts, period).alias("release"),
-        _deadline(block, parts, period).alias("deadline"),
+        (parts / period).alias("weight"),
+        F.when(parts.isNotNull(), F.col("block")).alias("block"),
+        "release",
+        "deadline",
         "slot",
         (F.col("slot") * block_docs + F.col("number") % block_docs).alias("position"),
         F.coalesce(F.col("slot") < end, F.lit(False)).alias("selected"),
