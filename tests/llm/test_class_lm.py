@@ -45,6 +45,15 @@ def test_planted_classes_are_found_and_predict_held_out_texts(spark):
     assert fluent.base_score < fluent.score
 
 
+def test_every_frequent_word_is_exchanged_on_its_own_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "LEXICON_WORDS", 100)
+    nouns, verbs = ([f"{kind}{n}ing" for n in range(2_000)] for kind in ("noun", "verb"))
+    texts = [f"the {noun} is" for noun in nouns] + [f"we {verb} it" for verb in verbs]
+    model = train_class_model(corpus(spark, enumerate(texts * 10)))
+    assert model.lexicon.value.clustered == 4_004
+    assert set(model.classes_of(nouns)).isdisjoint(model.classes_of(verbs))
+
+
 def test_no_single_exchange_improves_a_converged_clustering(spark):
     stream = [0, *random.Random(16).choices(range(12), weights=range(12, 0, -1), k=400), 0]
     bigrams = Counter(pairwise(stream))

@@ -38,7 +38,7 @@ from waveloom.llm.exchange import BOUNDARY, exchange_clustering
 from waveloom.operators.relational import join_salted
 from waveloom.sources.folders import materialise
 
-# Tasks hold this many of the commonest words, each of at most so many bytes. All others are joined.
+# Tasks hold all clustered words, and fill up to this many with words of at most so many bytes. The rest are joined.
 LEXICON_WORDS = 1 << 18
 LEXICON_WORD_BYTES = 64
 ENDINGS = 509
@@ -86,12 +86,17 @@ class ClassModel:
 
 
 def train_class_model(
-    docs: DataFrame, n_classes: int = 32, clustered_words: int = 3000, tolerance: float = 1e-3
+    docs: DataFrame,
+    n_classes: int = 32,
+    clustered_words: int | None = None,
+    tolerance: float = 1e-3,
+    min_count: int = 10,
 ) -> ClassModel:
     """Learn from every whole `text`; a null one is empty, and a repeated row counts each time.
 
-    `n_classes` includes the end's own class. The `clustered_words` commonest words, ties in byte order,
-    are exchanged one by one. An empty table gives a model to which every word is unseen.
+    `n_classes` includes the end's own class. Every word seen `min_count` times is exchanged on its own,
+    unless `clustered_words` asks for only so many of the commonest, ties in byte order. An empty table
+    gives a model to which every word is unseen.
     """
     texts = docs.select(text_column())
     counted = map_batches(texts, _count_words, "word string, ending int, n long").groupBy("word", "ending")
@@ -103,7 +108,7 @@ def train_class_model(
         types[index], totals[index] = n_types, n_tokens
 
     vocabulary = tokens.where(F.col("word") != "").select("word", "n")
-    lexicon = _lexicon(vocabulary, int(totals.sum()), clustered_words)
+    lexicon = _lexicon(vocabulary, int(totals.sum()), clustered_words, min_count)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     pairs = map_batches(texts, partial(_count_bigrams, lexicon=shared), "left int, right int, n long")
     bigrams = pairs.groupBy("left", "right").agg(F.sum("n").alias("n"))
@@ -112,7 +117,7 @@ def train_class_model(
     # Each ending has one more type, which stands for its unseen words.
     rare_types = types[:ENDINGS] - np.bincount(_endings(lexicon.words[: lexicon.clustered]), minlength=ENDINGS) + 1
     class_types = np.bincount(clustering.classes, np.append(np.ones(1 + lexicon.clustered), rare_types), n_classes)
-    log_steps = _log_steps(clustering.transitions(), class_types)
+    log_steps = _log_steps(clustering.transitions, class_types)
     sizes = int(totals[ENDINGS]), int(totals.sum()), int(types.sum())
     return ClassModel(vocabulary, shared, clustering.classes, log_steps, *sizes)
 
@@ -157,12 +162,16 @@ def _endings(words: pa.Array) -> np.ndarray:
     return (before.astype(np.int32) * 31 + last) % ENDINGS
 
 
-def _lexicon(vocabulary: DataFrame, n_tokens: int, clustered_words: int) -> Lexicon:
-    # At most 16 * LEXICON_WORDS words can be this common, which bounds the rows that meet in the sort.
-    is_common = F.col("n") >= n_tokens / (16 * LEXICON_WORDS)
-    common = vocabulary.where(is_common & (F.octet_length("word") <= LEXICON_WORD_BYTES))
-    top = common.orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).toArrow()
-    return Lexicon(top["word"].combine_chunks(), top["n"].to_numpy(), min(clustered_words, len(top)))
+def _lexicon(vocabulary: DataFrame, n_tokens: int, clustered_words: int | None, min_count: int) -> Lexicon:
+    top = vocabulary.where(F.col("n") >= min_count).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    clustered = len(top[:clustered_words])
+    if len(top) < LEXICON_WORDS:
+        # At most 16 * LEXICON_WORDS words can be this common, which bounds the rows that meet in the sort.
+        is_next = (F.col("n") >= n_tokens / (16 * LEXICON_WORDS)) & (F.col("n") < min_count)
+        others = vocabulary.where(is_next & (F.octet_length("word") <= LEXICON_WORD_BYTES))
+        top = pa.concat_tables([top, others.orderBy(F.desc("n"), "word").limit(LEXICON_WORDS - len(top)).toArrow()])
+    top = top[: max(clustered, LEXICON_WORDS)]
+    return Lexicon(top["word"].combine_chunks(), top["n"].to_numpy(), clustered)
 
 
 def _log_steps(transitions: np.ndarray, class_types: np.ndarray) -> np.ndarray:

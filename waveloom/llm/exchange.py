@@ -1,9 +1,9 @@
 """Exchange clustering: move each unit to the class that most raises a class bigram model's likelihood.
 
-The bigram table stays distributed. In each round Spark folds it into counts between units and classes,
-whose size depends only on the model. The units are then exchanged against those counts, as in Uszkoreit
-and Brants (2008). The counts go stale as units move, so the next fold measures the true likelihood. A
-round that has lost is undone and tried with half as many moves; a single move is always exact.
+The bigram table stays distributed, in tiles of units. The task that holds a tile works out its units' moves
+against the shared class matrix, as in Uszkoreit and Brants (2008). Moves made together disturb each other,
+so a fold of all tiles measures the true likelihood. A round that gains far less than its moves promised is
+undone and tried with half of them; a single move is always exact.
 """
 
 from collections.abc import Iterator
@@ -12,34 +12,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from waveloom.llm.batches import Columns, map_batches, map_groups
+from waveloom.llm.batches import Columns, binary_array, map_batches, map_groups, run_starts
 from waveloom.sources.folders import materialise
 
 BOUNDARY = 0
 _AFTER, _BEFORE, _ITSELF = _SIDES = range(3)
-_UNITS_PER_TILE = 16
-_ENTRY = np.dtype([("row", "u1"), ("other", "<i4"), ("n", "<i8")])
+_UNITS_PER_TILE = 256
+_BIGRAMS_PER_SORT = 1 << 19
+# The part of their promised gain that a round's moves must bring.
+_KEPT_PROMISE = 0.25
+_ENTRY = np.dtype([("row", "<u2"), ("other", "<i4"), ("n", "<i8")])
 
 
 class Clustering(NamedTuple):
-    """Each unit's class, and its bigram counts by side (after it, before it, itself) and class."""
+    """Each unit's class, and how often each class is followed by each class."""
 
     classes: np.ndarray
-    contexts: np.ndarray
-
-    def transitions(self) -> np.ndarray:
-        """How often each class is followed by each class."""
-        n_classes = self.contexts.shape[2]
-        counts = np.zeros((n_classes, n_classes))
-        np.add.at(counts, self.classes, self.contexts[:, _AFTER] + self.contexts[:, _ITSELF])
-        return counts
+    transitions: np.ndarray
 
     def mutual_information(self) -> float:
         """Nats per token by which the class model's training likelihood exceeds a unigram model's."""
-        counts = self.transitions()
+        counts = self.transitions
         total = counts.sum()
         return float((_xlogx(counts).sum() - 2 * _xlogx(counts.sum(1)).sum() + _xlogx(total)) / max(total, 1))
 
@@ -52,17 +48,26 @@ def exchange_clustering(bigrams: DataFrame, n_units: int, n_classes: int, tolera
     """
     tiles = _tiles(bigrams, n_units)
     best = _fold(tiles, np.append(BOUNDARY, 1 + np.arange(n_units - 1) % (n_classes - 1)), n_classes)
-    max_moves = n_units
-    while moves := np.count_nonzero((classes := _exchange(best, max_moves)) != best.classes):
-        trial = _fold(tiles, classes, n_classes)
-        gain = trial.mutual_information() - best.mutual_information()
+    n_tokens, chance, share = best.transitions.sum(), np.random.default_rng(0), 0.5
+    while True:
+        units, targets, promised = _moves(tiles, best)
+        if not len(units):
+            return best
+        order = chance.permutation(len(units))
+        while True:
+            chosen, classes = order[: max(1, int(share * len(units)))], best.classes.copy()
+            classes[units[chosen]] = targets[chosen]
+            trial = _fold(tiles, classes, n_classes)
+            gain = trial.mutual_information() - best.mutual_information()
+            if gain * n_tokens >= _KEPT_PROMISE * promised[chosen].sum() or len(chosen) == 1:
+                break
+            share /= 2
         if gain <= 0:
-            max_moves = moves // 2
-            continue
-        best = trial
-        if gain < tolerance:
-            break
-    return best
+            return best
+        # A round that made only some of the moves is held to their part of the tolerance.
+        if gain < tolerance * promised[chosen].sum() / promised.sum():
+            return trial
+        best, share = trial, min(1, 1.25 * share)
 
 
 def _xlogx(counts: np.ndarray) -> np.ndarray:
@@ -77,63 +82,101 @@ def _tile_count(n_units: int) -> int:
 def _tiles(bigrams: DataFrame, n_units: int) -> DataFrame:
     """Each unit's neighbours, packed. A tile mixes common and rare units, each with under `2 * n_units` entries."""
     n_tiles = _tile_count(n_units)
-    sides = f"""
-        inline(IF(left = right,
-            array(struct(left AS unit, {_ITSELF} AS side, left AS other)),
-            array(struct(left AS unit, {_AFTER} AS side, right AS other),
-                  struct(right AS unit, {_BEFORE} AS side, left AS other))))
-    """
-    entries = bigrams.select(F.expr(sides), "n").selectExpr(
-        f"unit % {n_tiles} AS tile", f"CAST(unit div {n_tiles} * {len(_SIDES)} + side AS byte) AS row", "other", "n"
-    )
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _BIGRAMS_PER_SORT:
+                yield _tile_pieces(pa.Table.from_batches(held), n_tiles)
+                held = []
+        if held:
+            yield _tile_pieces(pa.Table.from_batches(held), n_tiles)
 
     def pack(tile: pa.Table) -> Columns:
-        packed = np.rec.fromarrays([tile[name].to_numpy() for name in _ENTRY.names], _ENTRY)
-        return {"tile": [tile["tile"][0].as_py()], "entries": [packed.tobytes()]}
+        return {"tile": [tile["tile"][0].as_py()], "entries": [b"".join(tile["entries"].to_pylist())]}
 
-    return materialise(map_groups(entries, "tile", pack, "tile int, entries binary"), "bigram-tiles")
+    pieces = map_batches(bigrams, deal, "tile int, entries binary")
+    return materialise(map_groups(pieces, "tile", pack, "tile int, entries binary"), "bigram-tiles")
 
 
-def _fold(tiles: DataFrame, classes: np.ndarray, n_classes: int) -> Clustering:
-    folded = map_batches(tiles, partial(_fold_tiles, classes=classes, n_classes=n_classes), "tile int, counts binary")
-    contexts = np.zeros((_UNITS_PER_TILE, _tile_count(len(classes)), len(_SIDES), n_classes))
-    for tile, counts in folded.collect():
-        contexts[:, tile] = np.frombuffer(counts).reshape(_UNITS_PER_TILE, len(_SIDES), n_classes)
-    return Clustering(classes, contexts.reshape(-1, len(_SIDES), n_classes)[: len(classes)])
+def _tile_pieces(bigrams: pa.Table, n_tiles: int) -> Columns:
+    left, right, n = (bigrams[name].to_numpy() for name in ("left", "right", "n"))
+    differ = left != right
+    places, tiles = np.divmod(np.append(left, right[differ]), n_tiles)
+    sides = np.append(np.where(differ, _AFTER, _ITSELF), np.full(differ.sum(), _BEFORE))
+    fields = places * len(_SIDES) + sides, np.append(right, left[differ]), np.append(n, n[differ])
+    order = np.argsort(tiles.astype(np.min_scalar_type(n_tiles)), kind="stable")
+    entries, tiles = np.rec.fromarrays([field[order] for field in fields], _ENTRY), tiles[order]
+    starts = np.flatnonzero(run_starts(tiles))
+    return {"tile": tiles[starts], "entries": binary_array(entries, np.append(starts, len(tiles)))}
 
 
-def _fold_tiles(batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int) -> Iterator[Columns]:
+def _contexts(
+    batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each tile's units, and their bigram counts by side (after it, before it, itself) and class."""
     for batch in batches:
         for tile, packed in zip(batch["tile"].to_pylist(), batch["entries"]):
+            units = np.arange(tile, len(classes), _tile_count(len(classes)))
             entries = np.frombuffer(packed.as_buffer(), _ENTRY)
             cells = entries["row"].astype(np.int64) * n_classes + classes[entries["other"]]
-            counts = np.bincount(cells, entries["n"], _UNITS_PER_TILE * len(_SIDES) * n_classes)
-            yield {"tile": [tile], "counts": [counts.tobytes()]}
-
-
-def _exchange(clustering: Clustering, max_moves: int) -> np.ndarray:
-    """Take each unit out of its class in turn, and put it where it gains most; a tie leaves it in place."""
-    classes, counts = clustering.classes.copy(), clustering.transitions()
-    sizes = counts.sum(1)
-
-    def place(unit: int, sign: int) -> None:
-        after, before, itself = sign * clustering.contexts[unit]
-        counts[classes[unit]] += after
-        counts[:, classes[unit]] += before
-        counts[classes[unit], classes[unit]] += itself.sum()
-        sizes[classes[unit]] += after.sum() + itself.sum()
-
-    for unit in range(1, len(classes)):
-        if not max_moves:
-            break
-        after, before, itself = clustering.contexts[unit]
-        place(unit, -1)
-        now, own = _xlogx(counts), counts.diagonal()
-        gains = (_xlogx(counts + after) - now).sum(1) + (_xlogx(counts + before[:, None]) - now).sum(0)
-        gains += _xlogx(own + after + before + itself.sum()) - _xlogx(own + after) - _xlogx(own + before) + _xlogx(own)
-        gains -= 2 * (_xlogx(sizes + after.sum() + itself.sum()) - _xlogx(sizes))
-        gains[BOUNDARY] = -np.inf
-        if gains.max() > gains[classes[unit]] + 1e-6:
-            classes[unit], max_moves = gains.argmax(), max_moves - 1
-        place(unit, +1)
-    return classes
+            counts = np.bincount(cells, entries["n"], len(units) * len(_SIDES) * n_classes)
+            yield units, counts.reshape(len(units), len(_SIDES), n_classes)
+
+
+def _shared(tiles: DataFrame, classes: np.ndarray) -> Broadcast:
+    return tiles.sparkSession.sparkContext.broadcast(classes.astype(np.min_scalar_type(classes.max())))
+
+
+def _fold(tiles: DataFrame, classes: np.ndarray, n_classes: int) -> Clustering:
+    shared = _shared(tiles, classes)
+    folded = map_batches(tiles, partial(_fold_tiles, classes=shared, n_classes=n_classes), "cell long, n double")
+    counts = np.zeros((n_classes, n_classes))
+    for cell, n in folded.groupBy("cell").sum("n").collect():
+        counts.flat[cell] = n
+    shared.unpersist()
+    return Clustering(classes, counts)
+
+
+def _fold_tiles(batches: Iterator[pa.RecordBatch], classes: Broadcast, n_classes: int) -> Iterator[Columns]:
+    counts = np.zeros((n_classes, n_classes))
+    for units, contexts in _contexts(batches, classes.value, n_classes):
+        np.add.at(counts, classes.value[units], contexts[:, _AFTER] + contexts[:, _ITSELF])
+    yield {"cell": np.flatnonzero(counts), "n": counts[counts > 0]}
+
+
+def _moves(tiles: DataFrame, clustering: Clustering) -> list[np.ndarray]:
+    """The units that would gain by moving alone, the best class of each, and its gain in nats."""
+    shared = _shared(tiles, clustering.classes)
+    exchange = partial(_exchange, classes=shared, counts=clustering.transitions)
+    moves = map_batches(tiles, exchange, "unit int, target int, gain double").toArrow().sort_by("unit")
+    shared.unpersist()
+    return [column.to_numpy() for column in moves.columns]
+
+
+def _exchange(batches: Iterator[pa.RecordBatch], classes: Broadcast, counts: np.ndarray) -> Iterator[Columns]:
+    for units, contexts in _contexts(batches, classes.value, len(counts)):
+        homes = classes.value[units]
+        gains = _gains(contexts, homes, counts)
+        gains -= gains[np.arange(len(units)), homes, None]
+        gains[:, BOUNDARY] = -np.inf
+        moves = (gains.max(1) > 1e-6) & (units != BOUNDARY)
+        yield {"unit": units[moves], "target": gains[moves].argmax(1), "gain": gains[moves].max(1)}
+
+
+def _gains(contexts: np.ndarray, homes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What each unit, once taken out of its class in `homes`, adds to the likelihood in each class."""
+    after, before, itself = contexts[:, _AFTER], contexts[:, _BEFORE], contexts[:, _ITSELF].sum(1, keepdims=True)
+    home, size = np.eye(len(counts))[homes], after.sum(1, keepdims=True) + itself
+    own, sizes = counts.diagonal() - home * (after + before + itself), counts.sum(1) - home * size
+    gains = _xlogx(own + after + before + itself) - _xlogx(own + after) - _xlogx(own + before) + _xlogx(own)
+    gains -= 2 * (_xlogx(sizes + size) - _xlogx(sizes))
+    for side, opposite, lines in ((after, before, counts.T), (before, after, counts)):
+        units, met = np.nonzero(side)
+        n, rest, at_home = side[units, met], lines[met], met == homes[units]
+        rest[np.arange(len(units)), homes[units]] -= n
+        rest[at_home] -= (opposite + home * itself)[units[at_home]]
+        starts = np.flatnonzero(run_starts(units))
+        gains[units[starts]] += np.add.reduceat(_xlogx(rest + n[:, None]) - _xlogx(rest), starts)
+    return gains
