@@ -1,10 +1,13 @@
 """Jobs on the long and the wide tables sort, shuffle and store no more than they must."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import physical_plan
+from tests.support import data_files, physical_plan
 from waveloom.plans.publish import publish_model
+from waveloom.streaming.interviews import follow_selections
+from waveloom.streaming.runner import watch_interviews
 
 
 @pytest.fixture
@@ -27,3 +30,11 @@ def test_selections_go_to_their_waves_unsorted_and_the_session_stays_as_it_is(sp
     assert open_files > 2
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
     assert store["question_response_selections"].count() == 7
+
+
+def test_streamed_selections_are_stored_with_a_codec_that_shrinks_hex_keys(spark, tiny, tmp_path):
+    tiny["raw_waves"].write.parquet(f"{tmp_path}/in")
+    raw = watch_interviews(spark, f"{tmp_path}/in", tiny["raw_waves"].schema)
+    assert follow_selections(raw, tiny, f"{tmp_path}/out").result().count() == 7
+    files = map(pq.read_metadata, data_files(tmp_path / "out"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
