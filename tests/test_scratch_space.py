@@ -4,12 +4,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import data_files, physical_plan
+from tests.support import assert_rows, data_files, physical_plan
+from tests.tiny_survey import INTERVIEWS, interview, with_rows
 from waveloom.plans.publish import publish_model
+from waveloom.plans.workspace import compare_models
 from waveloom.streaming.interviews import follow_selections
 from waveloom.streaming.runner import watch_interviews
 
 
+@pytest.fixture(scope="module")
+def untidy(tiny, tmp_path_factory):
+    """The model with one interview sent twice and one without an id."""
+    interviews = [*INTERVIEWS, interview(9, "b", mood="2"), interview(9, None, mood="1")]
+    return publish_model(with_rows(tiny, raw_waves=interviews), str(tmp_path_factory.mktemp("model")))
+
+
 @pytest.fixture
 def writes(monkeypatch):
     """For each path, the plan of every Parquet write to it and how many files its tasks may keep open."""
@@ -38,3 +47,10 @@ def test_streamed_selections_are_stored_with_a_codec_that_shrinks_hex_keys(spark
     assert follow_selections(raw, tiny, f"{tmp_path}/out").result().count() == 7
     files = map(pq.read_metadata, data_files(tmp_path / "out"))
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_builds_are_compared_row_by_row_only_where_their_sums_differ(tiny, untidy, tmp_path):
+    differences = compare_models(publish_model(tiny, str(tmp_path)), untidy)
+    assert physical_plan(differences).count("LeftSemi") >= 2
+    tables = ("survey_responses", "question_responses", "question_response_selections")
+    assert_rows(differences.drop("row_key"), [(name, "added", 1) for name in tables] * 2)
