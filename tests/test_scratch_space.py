@@ -2,12 +2,16 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, data_files, physical_plan
 from tests.tiny_survey import INTERVIEWS, interview, with_rows
 from waveloom.plans.publish import publish_model
+from waveloom.plans.reporting import flat_selections, publish_report
 from waveloom.plans.workspace import compare_models
+from waveloom.sources import model_store
+from waveloom.sources.folders import swap_in_parts
 from waveloom.streaming.interviews import follow_selections
 from waveloom.streaming.runner import watch_interviews
 
@@ -54,3 +58,22 @@ def test_builds_are_compared_row_by_row_only_where_their_sums_differ(tiny, untid
     assert physical_plan(differences).count("LeftSemi") >= 2
     tables = ("survey_responses", "question_responses", "question_response_selections")
     assert_rows(differences.drop("row_key"), [(name, "added", 1) for name in tables] * 2)
+
+
+def test_the_reporting_table_is_joined_in_steps_and_replaced_in_full(untidy, writes, monkeypatch):
+    monkeypatch.setattr(model_store, "ROWS_PER_STEP", 1)
+    for _ in range(2):
+        selections, left_out = publish_report(untidy)
+        assert left_out == 3
+    assert_rows(selections, flat_selections(untidy))
+    assert [len(steps) for path, steps in writes.items() if "/.parts-" in path] == [2, 2]
+
+
+def test_a_failing_part_leaves_the_old_table_and_nothing_else(spark, tmp_path):
+    swap_in_parts(spark, [spark.range(2), spark.range(1)], str(tmp_path))
+    before = data_files(tmp_path)
+    failing = spark.range(0, 1, 1, 1).selectExpr("if(id = 0, raise_error('lost'), id) AS id")
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        swap_in_parts(spark, [spark.range(5), failing], str(tmp_path))
+    assert data_files(tmp_path) == before
+    assert_rows(spark.read.parquet(str(tmp_path)).select("id"), [(0,), (0,), (1,)])
