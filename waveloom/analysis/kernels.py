@@ -106,3 +106,28 @@ def totals_by_resample(batches: Batches, by: Sequence[str], resamples: int) -> B
         resample = np.arange(resamples + 1, dtype=np.int32)
         respondents = np.full(resamples + 1, len(rows), np.int64)
         yield _for_group(rows, by, resample=resample, respondents=respondents, weight=sums[0], base_part=sums[1])
+
+
+def item_bitmaps(batches: Batches, item_count: int) -> Batches:
+    """For each block of rows, its `bitmaps`: for every item, one bit per row that says if `items` has it."""
+    most_rows = max(_MATRIX_BYTES // max(item_count, 1), 1)
+    for chunk in _chunks(batches):
+        for start in range(0, len(chunk), most_rows):
+            rows = chunk[start : start + most_rows]
+            has = np.zeros((item_count, math.ceil(len(rows) / 64) * 64), bool)
+            has[_flat_items(rows)] = True
+            yield pa.record_batch({"bitmaps": [np.packbits(has).tobytes()]})
+
+
+def totals_by_extension(batches: Batches, item_count: int) -> Batches:
+    """For each `family`, the `respondents` of a block who have its whole `stem` and two of its `ends`, `a < b`."""
+    for bitmaps, families in (row for batch in batches for row in zip(batch["bitmaps"], batch["families"])):
+        has = np.frombuffer(bitmaps.as_py(), np.uint64).reshape(item_count, -1)
+        found = []
+        for family in families.as_py():
+            ends = np.array(family["ends"], np.int32)
+            holders = has[ends] & np.bitwise_and.reduce(has[family["stem"]], axis=0)
+            counts = [np.bitwise_count(holders[n:] & holders[n - 1]).sum(axis=1) for n in range(1, len(ends))]
+            a, b = np.nonzero(ends[:, None] < ends)
+            found.append((np.full(len(a), family["family"]), ends[a], ends[b], np.concatenate(counts).astype(np.int64)))
+        yield pa.record_batch(dict(zip(("family", "a", "b", "respondents"), map(np.concatenate, zip(*found)))))

@@ -2,16 +2,21 @@
 
 import math
 from fractions import Fraction
+from functools import partial
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waveloom.analysis.kernels import item_bitmaps, totals_by_extension
 from waveloom.operators.questionnaire import Questionnaire, options_by_question
+from waveloom.operators.relational import union_all
 from waveloom.sources.folders import materialise
-from waveloom.sources.small_tables import collect_bounded, table_of
+from waveloom.sources.small_tables import broadcast_if_small, collect_bounded, table_of
 
 _EVERY_OPTION = -1
+_SETS_PER_BUNDLE = 5_000
+# A row of bitmaps is megabytes long and much work, so few go into a row group, and so into a task.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "1"}
 
 
 def reach_ranking(respondents: DataFrame, questionnaire: Questionnaire, picks: int = 5) -> DataFrame:
@@ -59,18 +64,48 @@ def frequent_sets(
 ) -> DataFrame:
     """Every set of answer columns that at least `min_support` of all respondents have ticked.
 
-    Spark's FP-growth finds them. It lists no candidates, and the sets stay distributed.
+    The sets are found size by size, as in Apriori. Tasks count them in bitmaps of their own respondents, so
+    only counts are shuffled, and the sets stay distributed.
     """
     columns = questionnaire.grouped_by("src_column_name")
     baskets = materialise(respondents.select(columns.among("choices").alias("items")), "baskets")
     total = max(baskets.count(), 1)
     needed = max(math.ceil(total * min_support), 1)
-    # FP-growth takes the ceiling of a product of floats; half a respondent less makes that `needed`.
-    found = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets.toDF("items", "respondents")
+    item_count, is_frequent = len(columns.groups), F.col("respondents") >= needed
+    blocks = baskets.mapInArrow(partial(item_bitmaps, item_count=item_count), "bitmaps binary")
+    blocks = materialise(blocks, "bitmaps", **_SMALL_ROW_GROUPS)
+
+    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("respondents"))
+    by_size = [materialise(singles.where(is_frequent).select(F.array("item").alias("items"), "respondents"), "sets")]
+    while (sets := by_size[-1].count()) > 1:
+        larger = _larger_sets(by_size[-1], math.ceil(sets / _SETS_PER_BUNDLE), blocks, item_count)
+        by_size.append(materialise(larger.where(is_frequent), "sets"))
     names = F.transform("items", lambda item: columns.describe(item).src_column_name)
-    return found.select(
+    return union_all(by_size).select(
         F.array_join(F.sort_array(names), ",").alias("option_set"),
         F.size("items").alias("set_size"),
         "respondents",
         (F.col("respondents") / total).alias("support"),
     )
+
+
+def _larger_sets(sets: DataFrame, bundles: int, blocks: DataFrame, item_count: int) -> DataFrame:
+    """The sorted `items` and the `respondents` of each union of two sets that differ only in their last item."""
+    families = materialise(
+        sets.groupBy(F.slice("items", 1, F.size("items") - 1).alias("stem"))
+        .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("ends"))
+        .where(F.size("ends") > 1)
+        .withColumn("family", F.monotonically_increasing_id()),
+        "families",
+    )
+    bundled = families.groupBy(F.pmod(F.hash("family"), F.lit(bundles))).agg(
+        F.collect_list(F.struct("family", "stem", "ends")).alias("families")
+    )
+    return (
+        blocks.crossJoin(broadcast_if_small(bundled.select("families")))
+        .mapInArrow(partial(totals_by_extension, item_count=item_count), "family long, a int, b int, respondents long")
+        .groupBy("family", "a", "b")
+        .agg(F.sum("respondents").alias("respondents"))
+        .join(families, "family")
+        .select(F.concat("stem", F.array("a", "b")).alias("items"), "respondents")
+    )
