@@ -9,6 +9,7 @@ from tests.support import assert_rows, data_files, physical_plan
 from tests.tiny_survey import INTERVIEWS, interview, with_rows
 from waveloom.plans.publish import publish_model
 from waveloom.plans.reporting import flat_selections, publish_report
+from waveloom.plans.retire import retire_question
 from waveloom.plans.workspace import compare_models
 from waveloom.sources import model_store
 from waveloom.sources.folders import swap_in_parts
@@ -77,3 +78,12 @@ def test_a_failing_part_leaves_the_old_table_and_nothing_else(spark, tmp_path):
         swap_in_parts(spark, [spark.range(5), failing], str(tmp_path))
     assert data_files(tmp_path) == before
     assert_rows(spark.read.parquet(str(tmp_path)).select("id"), [(0,), (0,), (1,)])
+
+
+def test_a_question_is_retired_from_a_few_waves_at_a_time(tiny, tmp_path, writes, monkeypatch):
+    store = publish_model(tiny, str(tmp_path))
+    writes.clear()
+    monkeypatch.setattr(model_store, "ROWS_PER_STEP", 1)
+    retire_question(store, tiny, "mood")
+    assert len(writes[store.path("question_response_selections")]) == 2
+    assert_rows(store["question_response_selections"].select("selection_text"), [("Apple",), ("Pear",), ("Pear",)])
