@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, data_files, physical_plan
 from tests.tiny_survey import INTERVIEWS, interview, with_rows
+from waveloom.plans.end_to_end import wave_totals
 from waveloom.plans.publish import publish_model
 from waveloom.plans.reporting import flat_selections, publish_report
 from waveloom.plans.retire import retire_question
@@ -87,3 +88,9 @@ def test_a_question_is_retired_from_a_few_waves_at_a_time(tiny, tmp_path, writes
     retire_question(store, tiny, "mood")
     assert len(writes[store.path("question_response_selections")]) == 2
     assert_rows(store["question_response_selections"].select("selection_text"), [("Apple",), ("Pear",), ("Pear",)])
+
+
+def test_wave_totals_count_distinct_keys_without_joining_selections_to_responses(tiny, untidy):
+    totals = wave_totals(untidy, tiny["wave_plan"])
+    assert not any("Join [question_response_id" in line for line in physical_plan(totals).splitlines())
+    assert_rows(totals, [("wave 9", 4, 2, 6.0, 2, 2), ("wave 10", 2, 2, 2.0, 4, 5)])
