@@ -14,6 +14,7 @@ from waveloom.plans.retire import retire_question
 from waveloom.plans.workspace import compare_models
 from waveloom.sources import model_store
 from waveloom.sources.folders import swap_in_parts
+from waveloom.sources.wave_tables import WaveTables
 from waveloom.streaming.interviews import follow_selections
 from waveloom.streaming.runner import watch_interviews
 
@@ -94,3 +95,11 @@ def test_wave_totals_count_distinct_keys_without_joining_selections_to_responses
     totals = wave_totals(untidy, tiny["wave_plan"])
     assert not any("Join [question_response_id" in line for line in physical_plan(totals).splitlines())
     assert_rows(totals, [("wave 9", 4, 2, 6.0, 2, 2), ("wave 10", 2, 2, 2.0, 4, 5)])
+
+
+def test_a_stack_of_waves_is_split_without_a_shuffle_or_sort(spark, tiny, tmp_path, writes):
+    tables = WaveTables(spark, str(tmp_path))
+    tables.replace_stacked(tiny["raw_waves"].drop("loaded_at"))
+    ((plan, open_files),) = writes[tables.folder]
+    assert "Exchange" not in plan and open_files > 2
+    assert_rows(tables.row_counts(), [("src_acme_wave_9", 2), ("src_acme_wave_10", 2)])
