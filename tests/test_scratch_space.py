@@ -7,8 +7,10 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, data_files, physical_plan
 from tests.tiny_survey import INTERVIEWS, interview, with_rows
+from waveloom.operators.staging import stage_interviews
 from waveloom.plans.end_to_end import wave_totals
 from waveloom.plans.publish import publish_model
+from waveloom.plans.quarantine import screen_interviews
 from waveloom.plans.reporting import flat_selections, publish_report
 from waveloom.plans.retire import retire_question
 from waveloom.plans.workspace import compare_models
@@ -103,3 +105,10 @@ def test_a_stack_of_waves_is_split_without_a_shuffle_or_sort(spark, tiny, tmp_pa
     ((plan, open_files),) = writes[tables.folder]
     assert "Exchange" not in plan and open_files > 2
     assert_rows(tables.row_counts(), [("src_acme_wave_9", 2), ("src_acme_wave_10", 2)])
+
+
+def test_screened_interviews_are_stored_without_a_sort(tiny, tmp_path, writes):
+    valid, quarantine = screen_interviews(stage_interviews(tiny["raw_waves"], ["mood"]), str(tmp_path))
+    ((_, open_files),) = writes[f"{tmp_path}/screened"]
+    assert open_files > 2
+    assert (valid.count(), quarantine.count()) == (4, 0)
