@@ -6,7 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, data_files, physical_plan
-from tests.tiny_survey import INTERVIEWS, interview, with_rows
+from tests.tiny_survey import INTERVIEWS, interview, raw_table, with_rows
 from waveloom.operators.staging import stage_interviews
 from waveloom.plans.end_to_end import wave_totals
 from waveloom.plans.publish import publish_model
@@ -112,3 +112,11 @@ def test_screened_interviews_are_stored_without_a_sort(tiny, tmp_path, writes):
     ((_, open_files),) = writes[f"{tmp_path}/screened"]
     assert open_files > 2
     assert (valid.count(), quarantine.count()) == (4, 0)
+
+
+def test_answers_are_trimmed_by_compiled_expressions(spark, tmp_path):
+    cells = {"1": "1", " ": None, "\t": None, "": None, None: None, "\u3000a b\xa0\n": "a b", "\x1f": "\x1f"}
+    raw_table(spark, [interview(9, "a", mood=cell) for cell in cells]).write.parquet(f"{tmp_path}/raw")
+    staged = stage_interviews(spark.read.parquet(f"{tmp_path}/raw"), ["mood", "absent"])
+    assert "lambdafunction" not in physical_plan(staged)
+    assert_rows(staged.select("mood", "absent"), [(cleaned, None) for cleaned in cells.values()])

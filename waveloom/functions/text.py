@@ -32,6 +32,12 @@ def blank_to_null(text: Column) -> Column:
     return F.when(_is_lone_character(text), text).when(trimmed != "", trimmed)
 
 
+def blank_to_null_sql(text: str) -> str:
+    """`blank_to_null` as SQL. Spark compiles this for each column, whereas it interprets a lambda over an array."""
+    trimmed = f"btrim({text}, '{WHITE_SPACE}')"
+    return f"CASE WHEN octet_length({text}) = 1 AND {text} > ' ' THEN {text} WHEN {trimmed} != '' THEN {trimmed} END"
+
+
 def clean_cell(cell: Column, delete_commas: bool = True) -> Column:
     """Delete commas, turn each run of white space into one space, and trim."""
     if delete_commas:

@@ -10,9 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import cell, cell_array, quoted, select_sql, spread_sql
+from waveloom.functions.columns import cell, cells_sql, quoted, select_sql
 from waveloom.functions.keys import hash_key, respondent_key
-from waveloom.functions.text import blank_to_null, to_decimal, to_integer, unicode_trim
+from waveloom.functions.text import blank_to_null, blank_to_null_sql, to_decimal, to_integer, unicode_trim
 from waveloom.functions.waves import wave_name
 from waveloom.sources.small_tables import broadcast_if_small
 from waveloom.spec import STANDARD_SPEC, Measure, SurveySpec
@@ -72,9 +72,10 @@ def stage_interviews(
     raw: DataFrame, answers: Sequence[str], spec: SurveySpec = STANDARD_SPEC, strict: bool = False
 ) -> DataFrame:
     """The wide staged table: the attributes, then each answer column trimmed, with blanks null."""
-    cleaned = F.transform(cell_array(raw, answers), blank_to_null).alias("answers")
-    staged = stage_attributes(raw, spec, [cleaned], strict)
-    return select_sql(staged, [*map(quoted, staged.columns[:-1]), *spread_sql("answers", answers)])
+    cells = ", ".join(f"{sql} AS cell_{index}" for index, sql in enumerate(cells_sql(raw, answers)))
+    staged = stage_attributes(raw, spec, [F.expr(f"struct({cells})").alias("answers")], strict)
+    cleaned = (f"{blank_to_null_sql(f'answers.cell_{index}')} AS {quoted(name)}" for index, name in enumerate(answers))
+    return select_sql(staged, [*map(quoted, staged.columns[:-1]), *cleaned])
 
 
 def label_attributes(
