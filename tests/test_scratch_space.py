@@ -61,8 +61,9 @@ def test_streamed_selections_are_stored_with_a_codec_that_shrinks_hex_keys(spark
 def test_builds_are_compared_row_by_row_only_where_their_sums_differ(tiny, untidy, tmp_path):
     differences = compare_models(publish_model(tiny, str(tmp_path)), untidy)
     assert physical_plan(differences).count("LeftSemi") >= 2
-    tables = ("survey_responses", "question_responses", "question_response_selections")
-    assert_rows(differences.drop("row_key"), [(name, "added", 1) for name in tables] * 2)
+    # An interview that is sent twice still has one response to each question.
+    tables = ["survey_responses", "question_response_selections"] * 2 + ["question_responses"]
+    assert_rows(differences.drop("row_key"), [(name, "added", 1) for name in tables])
 
 
 def test_the_reporting_table_is_joined_in_steps_and_replaced_in_full(untidy, writes, monkeypatch):
