@@ -1,6 +1,8 @@
 """Fixtures. TEST_DATA_DIR names the folder that holds the sample surveys sf0.001, sf0.01 and sf0.1."""
 
 import os
+import time
+from pathlib import Path
 
 import pytest
 
@@ -77,3 +79,20 @@ def nothing_is_small(monkeypatch, set_conf):
 def tiny(spark):
     """A hand-made survey that passes every assertion."""
     return build_tiny_survey(spark)
+
+
+@pytest.fixture
+def shuffle_bytes_left(spark):
+    """Tell how many bytes of the shuffle files made during a test are still on disk."""
+    folders = [Path(folder.getPath()) for folder in spark._jsc.env().blockManager().diskBlockManager().localDirs()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    def left() -> int:
+        # Spark removes them in the background.
+        time.sleep(1)
+        return sum(file.stat().st_size for file in files() - before)
+
+    before = files()
+    return left

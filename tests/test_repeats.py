@@ -25,3 +25,9 @@ def test_a_full_filter_loses_no_repeat(spark, monkeypatch):
     monkeypatch.setattr(repeats, "_WORDS_PER_FILTER", 1)
     rows = spark.range(0, 150_000, 1, 3).select((F.col("id") % 100_000).alias("key"))
     assert check_unique(repeats.possible_repeats(rows, ["key"]), ["key"]).count() == 50_000
+
+
+def test_fingerprints_leave_the_disk_once_the_filters_are_stored(spark, shuffle_bytes_left):
+    suspects = repeats.possible_repeats(spark.range(0, 20_010, 1, 3).selectExpr("id % 20000 AS key"), ["key"])
+    assert shuffle_bytes_left() == 0
+    assert check_unique(suspects, ["key"]).count() == 10
