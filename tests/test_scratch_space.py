@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_rows, data_files, physical_plan
 from tests.tiny_survey import INTERVIEWS, interview, raw_table, with_rows
+from waveloom.operators.model import SurveyModel
 from waveloom.operators.staging import stage_interviews
 from waveloom.plans.end_to_end import wave_totals
 from waveloom.plans.publish import publish_model
@@ -121,3 +122,18 @@ def test_answers_are_trimmed_by_compiled_expressions(spark, tmp_path):
     staged = stage_interviews(spark.read.parquet(f"{tmp_path}/raw"), ["mood", "absent"])
     assert "lambdafunction" not in physical_plan(staged)
     assert_rows(staged.select("mood", "absent"), [(cleaned, None) for cleaned in cells.values()])
+
+
+def test_storing_the_interviews_leaves_no_shuffled_copy_of_them(tiny, tmp_path, request):
+    model = SurveyModel(tiny)
+    expected = model.marked_interviews.toArrow()
+    shuffle_bytes_left = request.getfixturevalue("shuffle_bytes_left")
+    stored = model.stored_at(f"{tmp_path}/interviews")
+    assert shuffle_bytes_left() == 0
+    assert_rows(stored.marked_interviews, expected)
+
+
+def test_selection_keys_are_stored_without_a_length_before_each(tiny, tmp_path):
+    store = publish_model(tiny, str(tmp_path), ["question_response_selections"])
+    files = list(map(pq.read_metadata, data_files(store.path("question_response_selections"))))
+    assert files and all("DELTA_BYTE_ARRAY" in file.row_group(0).column(0).encodings for file in files)
