@@ -10,6 +10,7 @@ from tests.tiny_survey import INTERVIEWS, interview, raw_table, with_rows
 from waveloom.operators.model import SurveyModel
 from waveloom.operators.staging import stage_interviews
 from waveloom.plans.end_to_end import wave_totals
+from waveloom.plans.extend import add_question
 from waveloom.plans.publish import publish_model
 from waveloom.plans.quarantine import screen_interviews
 from waveloom.plans.reporting import flat_selections, publish_report
@@ -137,3 +138,10 @@ def test_selection_keys_are_stored_without_a_length_before_each(tiny, tmp_path):
     store = publish_model(tiny, str(tmp_path), ["question_response_selections"])
     files = list(map(pq.read_metadata, data_files(store.path("question_response_selections"))))
     assert files and all("DELTA_BYTE_ARRAY" in file.row_group(0).column(0).encodings for file in files)
+
+
+def test_adding_a_question_stores_no_second_copy_of_the_attributes(spark, tiny, tmp_path):
+    earlier = tiny.replace(question_registry=tiny["question_registry"].where("src_question_id = 'mood'"))
+    store = publish_model(earlier, str(tmp_path))
+    assert_rows(add_question(store, tiny, "fruit").select("selection_text"), [("Apple",), ("Pear",), ("Pear",)])
+    assert {"weight", "gender_code"}.isdisjoint(spark.read.parquet(store.work_path("added_interviews")).columns)
