@@ -10,12 +10,13 @@ from tests.tiny_survey import INTERVIEWS, interview, raw_table, with_rows
 from waveloom.operators.model import SurveyModel
 from waveloom.operators.staging import stage_interviews
 from waveloom.plans.end_to_end import wave_totals
-from waveloom.plans.extend import add_question
+from waveloom.plans.extend import add_question, replace_waves
 from waveloom.plans.publish import publish_model
 from waveloom.plans.quarantine import screen_interviews
 from waveloom.plans.reporting import flat_selections, publish_report
 from waveloom.plans.retire import retire_question
 from waveloom.plans.workspace import compare_models
+from waveloom.schemas import ANSWER_TABLES
 from waveloom.sources import model_store
 from waveloom.sources.folders import swap_in_parts
 from waveloom.sources.wave_tables import WaveTables
@@ -145,3 +146,26 @@ def test_adding_a_question_stores_no_second_copy_of_the_attributes(spark, tiny,
     store = publish_model(earlier, str(tmp_path))
     assert_rows(add_question(store, tiny, "fruit").select("selection_text"), [("Apple",), ("Pear",), ("Pear",)])
     assert {"weight", "gender_code"}.isdisjoint(spark.read.parquet(store.work_path("added_interviews")).columns)
+
+
+def long_tables_at_once(monkeypatch, method: str) -> list[int]:
+    """For each call of a store's method on a long table, how many such calls are then under way."""
+    running, counts, original = set(), [], getattr(model_store.ModelStore, method)
+
+    def note(store, name, *arguments):
+        if name in ANSWER_TABLES:
+            running.add(name)
+            counts.append(len(running))
+        original(store, name, *arguments)
+        running.discard(name)
+
+    monkeypatch.setattr(model_store.ModelStore, method, note)
+    return counts
+
+
+def test_only_one_long_table_at_a_time_has_new_rows_beside_its_old_ones(tiny, tmp_path, monkeypatch):
+    store = publish_model(tiny, str(tmp_path))
+    at_once = long_tables_at_once(monkeypatch, "replace")
+    replace_waves(store, with_rows(tiny, raw_waves=INTERVIEWS[:3]), ["wave 10"])
+    assert at_once == [1, 1]
+    assert store["question_response_selections"].count() == 5
