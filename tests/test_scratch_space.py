@@ -11,7 +11,7 @@ from waveloom.operators.model import SurveyModel
 from waveloom.operators.staging import stage_interviews
 from waveloom.plans.end_to_end import wave_totals
 from waveloom.plans.extend import add_question, replace_waves
-from waveloom.plans.publish import publish_model
+from waveloom.plans.publish import publish_model, verify_model
 from waveloom.plans.quarantine import screen_interviews
 from waveloom.plans.reporting import flat_selections, publish_report
 from waveloom.plans.retire import retire_question
@@ -169,3 +169,10 @@ def test_only_one_long_table_at_a_time_has_new_rows_beside_its_old_ones(tiny, tm
     replace_waves(store, with_rows(tiny, raw_waves=INTERVIEWS[:3]), ["wave 10"])
     assert at_once == [1, 1]
     assert store["question_response_selections"].count() == 5
+
+
+def test_the_keys_of_one_long_table_at_a_time_are_checked(untidy, monkeypatch):
+    recorded = untidy.violations().toArrow()
+    at_once = long_tables_at_once(monkeypatch, "record_violations")
+    assert_rows(verify_model(untidy), recorded)
+    assert at_once == [1, 1]
