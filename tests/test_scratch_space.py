@@ -176,3 +176,10 @@ def test_the_keys_of_one_long_table_at_a_time_are_checked(untidy, monkeypatch):
     at_once = long_tables_at_once(monkeypatch, "record_violations")
     assert_rows(verify_model(untidy), recorded)
     assert at_once == [1, 1]
+
+
+def test_responses_are_published_from_interviews_stored_without_keys_or_attributes(spark, tiny, tmp_path):
+    store = publish_model(tiny, str(tmp_path), ["question_responses"])
+    interviews = spark.read.parquet(store.work_path("interviews"))
+    assert interviews.columns == ["wave_name", "src_response_id", "choices", "id_problem"]
+    assert_rows(store["question_responses"], SurveyModel(tiny)["question_responses"])
