@@ -31,3 +31,11 @@ def test_fingerprints_leave_the_disk_once_the_filters_are_stored(spark, shuffle_
     suspects = repeats.possible_repeats(spark.range(0, 20_010, 1, 3).selectExpr("id % 20000 AS key"), ["key"])
     assert shuffle_bytes_left() == 0
     assert check_unique(suspects, ["key"]).count() == 10
+
+
+def test_crowded_filters_still_hold_back_nearly_all_unique_keys(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_WORDS_PER_FILTER", 1)
+    rows = spark.range(0, 211_000, 1, 3).select((F.col("id") % 200_000).alias("key"))
+    suspects = repeats.possible_repeats(rows, ["key"])
+    assert suspects.where("key < 11000").count() == 22_000
+    assert suspects.where("key >= 11000").count() < 2_500

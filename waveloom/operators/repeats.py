@@ -2,16 +2,18 @@
 
 Every key is hashed to a bucket and a 32-bit fingerprint. Tasks send their fingerprints to the buckets in
 arrays, and each bucket notes those that it gets twice in a Bloom filter. Equal keys have equal
-fingerprints, so no repeat is lost. A collision or a full filter only lets more rows through.
+fingerprints, so no repeat is lost. A collision or a full filter only lets more rows through. When so
+many keys repeat that the filters are crowded, the rows that pass are narrowed again under another hash.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waveloom.session import store_and_free
@@ -27,11 +29,23 @@ _ROWS_AT_ONCE = 1 << 20
 _WORDS_PER_FILTER = MAX_BROADCAST_BYTES // 8 >> _BUCKET_BITS
 # Three runs of six bits of a fingerprint each name a bit of a word, and the rest names the word.
 _BIT_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
+# Rows are narrowed until this share of the unique keys is left, or a round lets over half of its own through.
+_STRAYS = 0.01
 
 
 def possible_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every row whose `key` occurs more than once, and a few others. Nulls are equal; `df` is read twice."""
-    hashed = df.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*key), 32 - _BUCKET_BITS))
+    """Every row whose `key` occurs more than once, and a few others. Nulls are equal; `df` is read twice or more."""
+    strays = 1.0
+    for seed in count():
+        df, passing = _narrow(df, F.xxhash64(F.lit(seed), *key))
+        strays *= passing
+        if strays <= _STRAYS or passing > 0.5:
+            return df
+
+
+def _narrow(df: DataFrame, key_hash: Column) -> tuple[DataFrame, float]:
+    """The rows whose hash may repeat, and the chance that any other row is among them."""
+    hashed = df.withColumn("_hash", F.shiftrightunsigned(key_hash, 32 - _BUCKET_BITS))
     packed = hashed.select("_hash").mapInArrow(_pack, "_bucket long, fingerprints array<int>")
     filters = packed.groupBy("_bucket").applyInArrow(_filter, "_bucket long, _words array<long>")
     filters = store_and_free(filters, f"{scratch_folder(df.sparkSession, 'repeats')}/rows")
@@ -41,7 +55,9 @@ def possible_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
     is_noted = F.shiftright("_hash", 32) == F.col("_bucket")
     for shift in _BIT_SHIFTS:
         is_noted &= F.bit_get(word, F.shiftright(fingerprint, shift).bitwiseAND(63).cast("int")) == 1
-    return hashed.join(F.broadcast(filters), is_noted, "left_semi").drop("_hash")
+    words = filters.coalesce(1).select(F.explode("_words").alias("word"))
+    (passing,) = words.agg(F.avg((F.bit_count("word") / 64) ** len(_BIT_SHIFTS))).first()
+    return hashed.join(F.broadcast(filters), is_noted, "left_semi").drop("_hash"), passing or 0.0
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
