@@ -183,3 +183,14 @@ def test_responses_are_published_from_interviews_stored_without_keys_or_attribut
     interviews = spark.read.parquet(store.work_path("interviews"))
     assert interviews.columns == ["wave_name", "src_response_id", "choices", "id_problem"]
     assert_rows(store["question_responses"], SurveyModel(tiny)["question_responses"])
+
+
+def test_waves_get_their_own_columns_from_one_narrow_copy_of_the_stack(spark, tmp_path, writes):
+    raw = raw_table(spark, [interview(9, "a", mood=" 1 "), interview(9, None, mood=""), interview(10, "b", mood="2")])
+    tables, columns = WaveTables(spark, str(tmp_path)), {"src_acme_wave_9": ["MOOD", "absent", "RespID"]}
+    tables.replace_split(raw.drop("loaded_at"), columns)
+    (copy,) = writes.keys() - {tables.folder}
+    assert len(spark.read.parquet(copy).columns) == 2
+    assert tables.columns() == ["MOOD", "RespID"]
+    assert_rows(tables.read("src_acme_wave_9"), [(" 1 ", "a"), ("", None)])
+    assert_rows(tables.row_counts(), [("src_acme_wave_9", 2), ("src_acme_wave_10", 1)])
