@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_rows, data_files, physical_plan
+from tests.support import assert_rows, data_files, physical_plan, write_files
 from tests.tiny_survey import INTERVIEWS, interview, raw_table, with_rows
 from waveloom.operators.model import SurveyModel
 from waveloom.operators.staging import stage_interviews
@@ -20,6 +20,8 @@ from waveloom.schemas import ANSWER_TABLES
 from waveloom.sources import model_store
 from waveloom.sources.folders import swap_in_parts
 from waveloom.sources.wave_tables import WaveTables
+from waveloom.spec import IngestRules
+from waveloom.streaming.exports import follow_exports
 from waveloom.streaming.interviews import follow_selections
 from waveloom.streaming.runner import watch_interviews
 
@@ -194,3 +196,10 @@ def test_waves_get_their_own_columns_from_one_narrow_copy_of_the_stack(spark, tm
     assert tables.columns() == ["MOOD", "RespID"]
     assert_rows(tables.read("src_acme_wave_9"), [(" 1 ", "a"), ("", None)])
     assert_rows(tables.row_counts(), [("src_acme_wave_9", 2), ("src_acme_wave_10", 1)])
+
+
+def test_streamed_cells_are_counted_without_an_interpreted_loop_over_them(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {"src_acme_wave_9.csv": "respid,mood,age\na,1,\nb,,\n"})
+    totals = follow_exports(spark, folder, f"{tmp_path}/out", IngestRules(records="line")).result()
+    assert "lambdafunction" not in physical_plan(totals)
+    assert_rows(totals, [("src_acme_wave_9", 1, 0, 2, 0, 3)])

@@ -53,6 +53,12 @@ def cell_array(df: DataFrame, names: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(cells_sql(df, names))}) AS ARRAY<STRING>)")
 
 
+def count_filled(df: DataFrame, names: Sequence[str]) -> Column:
+    """How many of the named columns are not null. No cell's text is read."""
+    nulls = ", ".join(["true", *(f"{cell} IS NULL" for cell in cells_sql(df, names))])
+    return F.expr(f"size(array_remove(array({nulls}), true))")
+
+
 def select_sql(df: DataFrame, expressions: Iterable[str]) -> DataFrame:
     """`selectExpr` for long lists, which it would hand to the JVM one by one."""
     listed = ", ".join(expressions).replace("{", "{{").replace("}", "}}")

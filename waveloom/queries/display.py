@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import cells_sql, text_literal
+from waveloom.functions.columns import cells_sql, count_filled, text_literal
 
 
 class RowText(NamedTuple):
@@ -20,9 +20,8 @@ def as_text(df: DataFrame, columns: Iterable[str]) -> RowText:
     """Show some columns of `df`."""
     names = sorted(columns)
     cells = cells_sql(df, names)
-    nulls = ", ".join(["true", *(f"{cell} IS NULL" for cell in cells)])
     pairs = ", ".join(["'|'", *(f"concat({text_literal(f'{name}=')}, {cell})" for name, cell in zip(names, cells))])
     return RowText(
-        F.expr(f"size(array_remove(array({nulls}), true))").cast("bigint").alias("filled_cells"),
+        count_filled(df, names).cast("bigint").alias("filled_cells"),
         F.expr(f"concat_ws({pairs})").alias("cells"),
     )

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import cell_array
+from waveloom.functions.columns import count_filled
 from waveloom.functions.waves import export_table, is_export
 from waveloom.operators.delivery import Delivery
 from waveloom.operators.repair import REPORT_SCHEMA
@@ -70,9 +70,7 @@ def _table_totals(tables: WaveTables, reports_folder: str) -> DataFrame:
     )
     columns = tables.columns()
     rows = tables.scan(columns)
-    filled = F.size(F.array_compact(cell_array(rows, columns)))
-    contents = rows.groupBy(F.col(TABLE).alias("table_name")).agg(
-        F.count("*").alias("rows_loaded"), F.sum(filled).alias("filled_cells")
-    )
+    filled = rows.select(F.col(TABLE).alias("table_name"), count_filled(rows, columns).alias("cells"))
+    contents = filled.groupBy("table_name").agg(F.count("*").alias("rows_loaded"), F.sum("cells").alias("filled_cells"))
     totals = files.join(contents, "table_name", "left").fillna(0)
     return totals.select("table_name", "files_loaded", "files_failed", "rows_loaded", "jagged_rows", "filled_cells")
