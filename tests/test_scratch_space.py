@@ -203,3 +203,12 @@ def test_streamed_cells_are_counted_without_an_interpreted_loop_over_them(spark,
     totals = follow_exports(spark, folder, f"{tmp_path}/out", IngestRules(records="line")).result()
     assert "lambdafunction" not in physical_plan(totals)
     assert_rows(totals, [("src_acme_wave_9", 1, 0, 2, 0, 3)])
+
+
+def test_wave_tables_gather_no_statistics_and_can_still_be_filtered(spark, tiny, tmp_path):
+    tables, raw = WaveTables(spark, str(tmp_path)), tiny["raw_waves"].drop("loaded_at")
+    tables.replace_stacked(raw)
+    tables.replace("src_acme_wave_11", raw.select("mood"))
+    assert {pq.read_metadata(file).row_group(0).column(0).is_stats_set for file in data_files(tmp_path)} == {False}
+    rows = tables.scan(["mood", "fruit_1"])
+    assert [rows.where(test).count() for test in ("mood = '1'", "fruit_1 IS NULL", "fruit_1 >= '0'")] == [4, 6, 2]
