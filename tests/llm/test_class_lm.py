@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.corpus import corpus, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_rows
-from waveloom.llm import class_lm
+from waveloom.llm import class_lm, exchange
 from waveloom.llm.class_lm import score_documents, train_class_model
 from waveloom.llm.exchange import exchange_clustering
 
@@ -106,3 +106,26 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     assert row[:5] == (1, 3, 0, 0, 0.0)
     assert -20 < row.score < 0
     assert score_documents(corpus(spark, []), model).isEmpty()
+
+
+def test_bigrams_are_added_up_exactly_in_arrays_over_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "_TOKENS_PER_BUCKET", 500)
+    chance, words = random.Random(18), [word for kind in KINDS for word in kind]
+    texts = [sentences(chance, 10) for _ in range(100)]
+    lexicon = spark.sparkContext.broadcast(class_lm.Lexicon(pa.array(words), np.ones(len(words), int), len(words)))
+    rows = class_lm._bigrams(corpus(spark, enumerate(texts)).repartition(3), lexicon, 4_100).collect()
+    streams = ([0, *(1 + words.index(word) for word in text.split()), 0] for text in texts)
+    expected = Counter(pair for stream in streams for pair in pairwise(stream))
+    assert len(rows) == 9
+    assert_rows([bigram for row in rows for bigram in zip(*row)], [(*pair, n) for pair, n in expected.items()])
+
+
+def test_tiles_take_four_bytes_a_neighbour_and_keep_huge_counts_exact(spark):
+    bigrams = [(unit, (unit * 7 + step) % 600, step) for unit in range(600) for step in (1, 2, 3)]
+    bigrams += [(5, 9, 10**10), (8, 8, 2**22)]
+    tiles = exchange._tiles(corpus(spark, bigrams, "left int, right int, n long"), 600)
+    assert sum(len(tile.after) + len(tile.before) for tile in tiles.collect()) < 2 * 4 * (len(bigrams) + 2_400)
+    classes, expected = np.arange(600) % 5, np.zeros((5, 5))
+    for left, right, n in bigrams:
+        expected[classes[left], classes[right]] += n
+    assert (exchange._fold(tiles, classes, 5).transitions == expected).all()

@@ -25,12 +25,15 @@ from pyspark.sql import functions as F
 from waveloom.llm.batches import (
     Columns,
     Words,
+    binary_array,
     bytes_of,
     id_column,
     map_batches,
+    map_groups,
     offsets_of,
     per_text,
     reduce_segments,
+    run_starts,
     slices,
     text_column,
 )
@@ -43,6 +46,8 @@ LEXICON_WORDS = 1 << 18
 LEXICON_WORD_BYTES = 64
 ENDINGS = 509
 _SLICES_PER_COUNT = 10
+_TOKENS_PER_BUCKET = 1 << 19
+_BIGRAMS_PER_ROW = 1 << 14
 _PARTS = "n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>"
 
 
@@ -110,9 +115,7 @@ def train_class_model(
     vocabulary = tokens.where(F.col("word") != "").select("word", "n")
     lexicon = _lexicon(vocabulary, int(totals.sum()), clustered_words, min_count)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-    pairs = map_batches(texts, partial(_count_bigrams, lexicon=shared), "left int, right int, n long")
-    bigrams = pairs.groupBy("left", "right").agg(F.sum("n").alias("n"))
-    clustering = exchange_clustering(bigrams, lexicon.n_units, n_classes, tolerance)
+    clustering = exchange_clustering(_bigrams(texts, shared, int(totals.sum())), lexicon.n_units, n_classes, tolerance)
 
     # Each ending has one more type, which stands for its unseen words.
     rare_types = types[:ENDINGS] - np.bincount(_endings(lexicon.words[: lexicon.clustered]), minlength=ENDINGS) + 1
@@ -197,7 +200,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"word": words, "ending": _endings(words), "n": merged["n_sum"].to_numpy()}
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Iterator[Columns]:
+def _bigrams(texts: DataFrame, lexicon: Broadcast, n_tokens: int) -> DataFrame:
+    """How often each unit follows each other, in arrays `left, right, n`.
+
+    Most pairs are rare, so a row for each would be nearly a row a token. Instead they are hashed to buckets,
+    whose number grows with the tokens, and travel there in arrays.
+    """
+    n_units = lexicon.value.n_units
+
+    def add_up(bucket: pa.Table) -> Columns:
+        pairs = bytes_of(bucket["pairs"].combine_chunks())[0].view(np.int64)
+        counts = bytes_of(bucket["counts"].combine_chunks())[0].view(np.uint32)
+        order = np.argsort(pairs)
+        starts = np.flatnonzero(run_starts(pairs[order]))
+        left, right = np.divmod(pairs[order[starts]], n_units)
+        columns = {"left": left, "right": right, "n": np.add.reduceat(counts[order], starts, dtype=np.int64)}
+        cuts = np.append(np.arange(0, len(starts), _BIGRAMS_PER_ROW), len(starts))
+        return {name: pa.ListArray.from_arrays(cuts, values) for name, values in columns.items()}
+
+    count = partial(_count_bigrams, lexicon=lexicon, n_buckets=n_tokens // _TOKENS_PER_BUCKET + 1)
+    counted = map_batches(texts, count, "bucket int, pairs binary, counts binary")
+    return map_groups(counted, "bucket", add_up, "left array<int>, right array<int>, n array<long>")
+
+
+def _count_bigrams(batches: Iterator[pa.RecordBatch], lexicon: Broadcast, n_buckets: int) -> Iterator[Columns]:
     n_units = lexicon.value.n_units
 
     def pair_codes(batch: pa.RecordBatch) -> np.ndarray:
@@ -206,9 +232,16 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch], lexicon: Broadcast) -> Ite
         stream = _with_boundaries(units[words.ids], words.offsets)
         return stream[:-1] * n_units + stream[1:]
 
-    for codes in batched(map(pair_codes, slices(batches)), 2 * _SLICES_PER_COUNT):
-        pairs, counts = np.unique(np.concatenate(codes), return_counts=True)
-        yield {"left": pairs // n_units, "right": pairs % n_units, "n": counts}
+    for codes in batched(map(pair_codes, slices(batches)), _SLICES_PER_COUNT // 2):
+        pairs, counts = np.unique(np.concatenate(codes, dtype=np.uint64), return_counts=True)
+        buckets = ((pairs * np.uint64(0x9E3779B97F4A7C15) >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        cuts = np.append(np.flatnonzero(run_starts(buckets[order])), len(order))
+        yield {
+            "bucket": buckets[order[cuts[:-1]]],
+            "pairs": binary_array(pairs[order], cuts),
+            "counts": binary_array(counts.astype(np.uint32)[order], cuts),
+        }
 
 
 def _score_texts(

@@ -16,15 +16,31 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from waveloom.llm.batches import Columns, binary_array, map_batches, map_groups, run_starts
-from waveloom.sources.folders import materialise
+from waveloom.session import store_and_free, under_settings
+from waveloom.sources.folders import scratch_folder
 
 BOUNDARY = 0
-_AFTER, _BEFORE, _ITSELF = _SIDES = range(3)
+_AFTER, _ITSELF, _BEFORE = _SIDES = range(3)
 _UNITS_PER_TILE = 256
 _BIGRAMS_PER_SORT = 1 << 19
 # The part of their promised gain that a round's moves must bring.
 _KEPT_PROMISE = 0.25
-_ENTRY = np.dtype([("row", "<u2"), ("other", "<i4"), ("n", "<i8")])
+# On its way to a tile an entry is one number: its row (side and unit), the other unit, and a count.
+_ROW_SHIFT, _OTHER_SHIFT = 53, 22
+# The gains of small counts are looked up in tables of so many cells.
+_TABLE_CELLS = 1 << 16
+# A row holds a whole tile, so Spark's usual batches of thousands of rows would fill the memory.
+_FEW_ROWS_AT_ONCE = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 1 << 20,
+    "spark.sql.parquet.columnarReaderBatchSize": 2,
+}
+# Tiles are read twice a round, and are too dense for compression to pay.
+_TILE_FILES = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.block.size": str(16 << 20),
+}
 
 
 class Clustering(NamedTuple):
@@ -44,7 +60,8 @@ def exchange_clustering(bigrams: DataFrame, n_units: int, n_classes: int, tolera
     """Cluster units by the counts `(left, right, n)` until a round gains under `tolerance` nats a token.
 
     Unit `BOUNDARY` stands before and after each text, and has the class of the same number to itself.
-    The others, commonest first, are dealt to the classes in turn to begin with.
+    The others, commonest first, are dealt to the classes in turn to begin with. A row of `bigrams` holds
+    one count, or many in three arrays.
     """
     tiles = _tiles(bigrams, n_units)
     best = _fold(tiles, np.append(BOUNDARY, 1 + np.arange(n_units - 1) % (n_classes - 1)), n_classes)
@@ -79,35 +96,67 @@ def _tile_count(n_units: int) -> int:
     return -(-n_units // _UNITS_PER_TILE)
 
 
+def _entry_layout(n_units: int) -> tuple[np.dtype, int]:
+    """The type of a stored entry, and how many of its low bits are a count. The others name a unit."""
+    kind = np.dtype("<u4" if n_units < 1 << 24 else "<u8")
+    return kind, 8 * kind.itemsize - n_units.bit_length()
+
+
+def _entries(keys: np.ndarray, n: np.ndarray, count_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys with their positive counts in the low bits, and over how many entries each count had to be spread."""
+    most = (1 << count_bits) - 1
+    parts = (n - 1) // most + 1
+    entries = np.repeat(keys << count_bits | most, parts)
+    entries[np.cumsum(parts) - 1] -= parts * most - n
+    return entries, parts
+
+
 def _tiles(bigrams: DataFrame, n_units: int) -> DataFrame:
-    """Each unit's neighbours, packed. A tile mixes common and rare units, each with under `2 * n_units` entries."""
-    n_tiles = _tile_count(n_units)
+    """Each unit's neighbours, packed. A tile mixes common and rare units, each with under `2 * n_units` of them.
+
+    Entries are sorted by side and unit, and `sizes` counts those of each. A fold need not read `before`.
+    """
+    n_tiles, (kind, count_bits) = _tile_count(n_units), _entry_layout(n_units)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         held = []
         for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= _BIGRAMS_PER_SORT:
-                yield _tile_pieces(pa.Table.from_batches(held), n_tiles)
-                held = []
+            if pa.types.is_list(batch["n"].type):
+                batch = pa.record_batch([column.flatten() for column in batch.columns], batch.schema.names)
+            for start in range(0, len(batch), _BIGRAMS_PER_SORT // 8):
+                held.append(batch.slice(start, _BIGRAMS_PER_SORT // 8))
+                if sum(map(len, held)) >= _BIGRAMS_PER_SORT:
+                    yield _tile_pieces(pa.Table.from_batches(held), n_tiles)
+                    held = []
         if held:
             yield _tile_pieces(pa.Table.from_batches(held), n_tiles)
 
     def pack(tile: pa.Table) -> Columns:
-        return {"tile": [tile["tile"][0].as_py()], "entries": [b"".join(tile["entries"].to_pylist())]}
-
+        dealt = np.sort(np.frombuffer(b"".join(tile["entries"].to_pylist()), np.int64))
+        others, n = dealt % (1 << _ROW_SHIFT) >> _OTHER_SHIFT, dealt % (1 << _OTHER_SHIFT)
+        entries, parts = _entries(others, n, count_bits)
+        sizes = np.bincount(dealt >> _ROW_SHIFT, parts, len(_SIDES) * _UNITS_PER_TILE).astype(np.int64)
+        after, before = np.split(entries.astype(kind), [sizes[: _BEFORE * _UNITS_PER_TILE].sum()])
+        packed = {"sizes": [sizes.tobytes()], "after": [after.tobytes()], "before": [before.tobytes()]}
+        return {"tile": [tile["tile"][0].as_py()], **packed}
+
+    bigrams = under_settings(bigrams.select("left", "right", "n"), _FEW_ROWS_AT_ONCE)
     pieces = map_batches(bigrams, deal, "tile int, entries binary")
-    return materialise(map_groups(pieces, "tile", pack, "tile int, entries binary"), "bigram-tiles")
+    tiles = map_groups(pieces, "tile", pack, "tile int, sizes binary, after binary, before binary")
+    return store_and_free(tiles, f"{scratch_folder(tiles.sparkSession, 'bigram-tiles')}/rows", **_TILE_FILES)
 
 
 def _tile_pieces(bigrams: pa.Table, n_tiles: int) -> Columns:
-    left, right, n = (bigrams[name].to_numpy() for name in ("left", "right", "n"))
+    seen = bigrams["n"].to_numpy() > 0
+    left, right, n = (bigrams[name].to_numpy()[seen] for name in ("left", "right", "n"))
     differ = left != right
     places, tiles = np.divmod(np.append(left, right[differ]), n_tiles)
-    sides = np.append(np.where(differ, _AFTER, _ITSELF), np.full(differ.sum(), _BEFORE))
-    fields = places * len(_SIDES) + sides, np.append(right, left[differ]), np.append(n, n[differ])
-    order = np.argsort(tiles.astype(np.min_scalar_type(n_tiles)), kind="stable")
-    entries, tiles = np.rec.fromarrays([field[order] for field in fields], _ENTRY), tiles[order]
+    rows = np.append(np.where(differ, _AFTER, _ITSELF), np.full(differ.sum(), _BEFORE)) * _UNITS_PER_TILE + places
+    keys = rows << _ROW_SHIFT - _OTHER_SHIFT | np.append(right, left[differ])
+    entries, parts = _entries(keys, np.append(n, n[differ]), _OTHER_SHIFT)
+    tiles = np.repeat(tiles.astype(np.min_scalar_type(n_tiles)), parts)
+    order = np.argsort(tiles, kind="stable")
+    entries, tiles = entries[order], tiles[order]
     starts = np.flatnonzero(run_starts(tiles))
     return {"tile": tiles[starts], "entries": binary_array(entries, np.append(starts, len(tiles)))}
 
@@ -115,14 +164,25 @@ def _tile_pieces(bigrams: pa.Table, n_tiles: int) -> Columns:
 def _contexts(
     batches: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each tile's units, and their bigram counts by side (after it, before it, itself) and class."""
-    for batch in batches:
-        for tile, packed in zip(batch["tile"].to_pylist(), batch["entries"]):
-            units = np.arange(tile, len(classes), _tile_count(len(classes)))
-            entries = np.frombuffer(packed.as_buffer(), _ENTRY)
-            cells = entries["row"].astype(np.int64) * n_classes + classes[entries["other"]]
-            counts = np.bincount(cells, entries["n"], len(units) * len(_SIDES) * n_classes)
-            yield units, counts.reshape(len(units), len(_SIDES), n_classes)
+    """Each tile's units, and their bigram counts by side (after it, itself, before it if read), unit and class."""
+    kind, count_bits = _entry_layout(len(classes))
+
+    def count(packed: pa.Scalar, sizes: np.ndarray) -> np.ndarray:
+        entries = np.frombuffer(packed.as_buffer(), kind)
+        cells = np.repeat(np.arange(len(sizes)) * n_classes, sizes)
+        cells += classes.take((entries >> count_bits).astype(np.intp))
+        return np.bincount(cells, entries & (1 << count_bits) - 1, len(sizes) * n_classes)
+
+    for tile in (tile for batch in batches for tile in batch.to_struct_array()):
+        units = np.arange(tile["tile"].as_py(), len(classes), _tile_count(len(classes)))
+        sizes = np.split(np.frombuffer(tile["sizes"].as_buffer(), np.int64), [_BEFORE * _UNITS_PER_TILE])
+        counts = [count(tile[side], own) for side, own in zip(("after", "before"), sizes) if side in tile]
+        yield units, np.concatenate(counts, dtype=float).reshape(-1, _UNITS_PER_TILE, n_classes)[:, : len(units)]
+
+
+def _one_task_per_core(tiles: DataFrame) -> DataFrame:
+    """Tiles stream through a task one by one, and starting many tasks in every round costs more than their work."""
+    return tiles.coalesce(tiles.sparkSession.sparkContext.defaultParallelism)
 
 
 def _shared(tiles: DataFrame, classes: np.ndarray) -> Broadcast:
@@ -131,7 +191,8 @@ def _shared(tiles: DataFrame, classes: np.ndarray) -> Broadcast:
 
 def _fold(tiles: DataFrame, classes: np.ndarray, n_classes: int) -> Clustering:
     shared = _shared(tiles, classes)
-    folded = map_batches(tiles, partial(_fold_tiles, classes=shared, n_classes=n_classes), "cell long, n double")
+    fold = partial(_fold_tiles, classes=shared, n_classes=n_classes)
+    folded = map_batches(_one_task_per_core(tiles.drop("before")), fold, "cell long, n double")
     counts = np.zeros((n_classes, n_classes))
     for cell, n in folded.groupBy("cell").sum("n").collect():
         counts.flat[cell] = n
@@ -142,7 +203,7 @@ def _fold(tiles: DataFrame, classes: np.ndarray, n_classes: int) -> Clustering:
 def _fold_tiles(batches: Iterator[pa.RecordBatch], classes: Broadcast, n_classes: int) -> Iterator[Columns]:
     counts = np.zeros((n_classes, n_classes))
     for units, contexts in _contexts(batches, classes.value, n_classes):
-        np.add.at(counts, classes.value[units], contexts[:, _AFTER] + contexts[:, _ITSELF])
+        counts += np.eye(n_classes)[classes.value[units]].T @ (contexts[_AFTER] + contexts[_ITSELF])
     yield {"cell": np.flatnonzero(counts), "n": counts[counts > 0]}
 
 
@@ -150,30 +211,43 @@ def _moves(tiles: DataFrame, clustering: Clustering) -> list[np.ndarray]:
     """The units that would gain by moving alone, the best class of each, and its gain in nats."""
     shared = _shared(tiles, clustering.classes)
     exchange = partial(_exchange, classes=shared, counts=clustering.transitions)
-    moves = map_batches(tiles, exchange, "unit int, target int, gain double").toArrow().sort_by("unit")
+    moves = map_batches(_one_task_per_core(tiles), exchange, "unit int, target int, gain double").toArrow()
     shared.unpersist()
-    return [column.to_numpy() for column in moves.columns]
+    return [column.to_numpy() for column in moves.sort_by("unit").columns]
 
 
 def _exchange(batches: Iterator[pa.RecordBatch], classes: Broadcast, counts: np.ndarray) -> Iterator[Columns]:
+    small = np.arange(max(_TABLE_CELLS // counts.size, 1))[:, None]
+    tables = [_xlogx(lines[:, None] + small) - _xlogx(lines[:, None]) for lines in (counts.T.copy(), counts)]
     for units, contexts in _contexts(batches, classes.value, len(counts)):
         homes = classes.value[units]
-        gains = _gains(contexts, homes, counts)
+        gains = _gains(contexts, homes, counts, tables)
         gains -= gains[np.arange(len(units)), homes, None]
         gains[:, BOUNDARY] = -np.inf
         moves = (gains.max(1) > 1e-6) & (units != BOUNDARY)
         yield {"unit": units[moves], "target": gains[moves].argmax(1), "gain": gains[moves].max(1)}
 
 
-def _gains(contexts: np.ndarray, homes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """What each unit, once taken out of its class in `homes`, adds to the likelihood in each class."""
-    after, before, itself = contexts[:, _AFTER], contexts[:, _BEFORE], contexts[:, _ITSELF].sum(1, keepdims=True)
+def _gains(contexts: np.ndarray, homes: np.ndarray, counts: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+    """What each unit, once taken out of its class in `homes`, adds to the likelihood in each class.
+
+    A side's table has that for a unit which meets another class than its own a small number of times.
+    """
+    after, before, itself = contexts[_AFTER], contexts[_BEFORE], contexts[_ITSELF].sum(1, keepdims=True)
     home, size = np.eye(len(counts))[homes], after.sum(1, keepdims=True) + itself
     own, sizes = counts.diagonal() - home * (after + before + itself), counts.sum(1) - home * size
     gains = _xlogx(own + after + before + itself) - _xlogx(own + after) - _xlogx(own + before) + _xlogx(own)
     gains -= 2 * (_xlogx(sizes + size) - _xlogx(sizes))
-    for side, opposite, lines in ((after, before, counts.T), (before, after, counts)):
-        units, met = np.nonzero(side)
+    for side, opposite, lines, table in zip((after, before), (before, after), (counts.T, counts), tables):
+        small = side * ((side < table.shape[1]) & (home == 0))
+        looked_up = np.zeros_like(gains)
+        for by_count, n in zip(table, small.T.astype(np.intp, order="C")):
+            looked_up += by_count.take(n, axis=0)
+        staying = _xlogx(lines.T)[homes] - _xlogx(lines.T[homes] - small)
+        looked_up[np.arange(len(homes)), homes] = staying.sum(1)
+        gains += looked_up
+
+        units, met = np.nonzero(side > small)
         n, rest, at_home = side[units, met], lines[met], met == homes[units]
         rest[np.arange(len(units)), homes[units]] -= n
         rest[at_home] -= (opposite + home * itself)[units[at_home]]
