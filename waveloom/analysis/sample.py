@@ -34,3 +34,9 @@ def valid_respondents(
     if not labels:
         return valid
     return label_attributes(valid, survey.waves, survey["attribute_codes"], survey.spec, labels)
+
+
+def demographic_groups(survey: Survey) -> DataFrame:
+    """Every `wave_name`, `attribute_name` and `attribute_label` that the lookups can give a respondent."""
+    codes = survey.waves.select("name", "provider").join(survey["attribute_codes"], "provider")
+    return codes.selectExpr("name AS wave_name", "attribute_name", "attribute_label")

@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveloom.analysis.tally import EVERYONE, OPTION, QUESTION, Items, option_shares, tally
-from waveloom.functions.columns import text_array
+from waveloom.analysis.tally import EVERYONE, OPTION, QUESTION, Items, option_shares, tally, tally_overlapping
 from waveloom.functions.waves import wave_number
 from waveloom.operators.questionnaire import Questionnaire
 
@@ -33,20 +32,22 @@ def weighted_shares(respondents: DataFrame, questionnaire: Questionnaire) -> Dat
     )
 
 
-def crosstabs(respondents: DataFrame, questionnaire: Questionnaire, attributes: Sequence[str]) -> DataFrame:
-    """Weighted shares by wave within each label of each demographic attribute."""
-    group = ["wave_name", "attribute", "attribute_label"]
-    tallied = tally(respondents, Items(questionnaire), group, F.posexplode(F.array(*attributes)).alias(*group[1:]))
-    return option_shares(tallied.dropna(subset="attribute_label"), group).select(
-        "wave_name",
-        F.get(text_array(attributes), "attribute").alias("attribute_name"),
-        "attribute_label",
-        "src_question_id",
-        "selection_text",
-        "respondents",
-        "base_respondents",
-        "share",
-    )
+def crosstabs(
+    respondents: DataFrame, questionnaire: Questionnaire, attributes: Sequence[str], groups: DataFrame | None = None
+) -> DataFrame:
+    """Weighted shares by wave within each label of each demographic attribute.
+
+    `groups` lists every `wave_name`, `attribute_name` and `attribute_label` that may occur. Without it, they are
+    found by one more pass over the respondents, which reads no answers.
+    """
+    group = ["wave_name", "attribute_name", "attribute_label"]
+    labels = (F.struct(F.lit(name).alias(group[1]), F.col(name).alias(group[2])) for name in attributes)
+    memberships = F.inline(F.array(*labels))
+    groups = respondents.select("wave_name", memberships) if groups is None else groups.select(*group)
+    shares = option_shares(tally_overlapping(respondents, questionnaire, memberships, groups), group)
+    # An option and its base add up their weights in different orders, which may round differently.
+    share = F.when(F.col("respondents") == F.col("base_respondents"), 1.0).otherwise(F.col("share")).alias("share")
+    return shares.select(*group, "src_question_id", "selection_text", "respondents", "base_respondents", share)
 
 
 def wave_on_wave(respondents: DataFrame, questionnaire: Questionnaire) -> DataFrame:

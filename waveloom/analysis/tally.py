@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waveloom.functions.columns import constant, text_structs
+from waveloom.functions.columns import constant, text_array, text_structs
 from waveloom.operators.questionnaire import Questionnaire, explode_numbers
+from waveloom.sources.folders import materialise
+from waveloom.sources.small_tables import broadcast_if_small
 
 OPTION, QUESTION, EVERYONE = "option", "question", "everyone"
 _FIELDS = ("level", "src_question_id", "selection_text")
@@ -42,17 +44,16 @@ class Items:
         return F.get(text_structs(self.details, _FIELDS), item)
 
 
-def tally(respondents: DataFrame, items: Items, by: Sequence[str], groups: Column | None = None) -> DataFrame:
+def tally(respondents: DataFrame, items: Items, by: Sequence[str]) -> DataFrame:
     """`respondents`, `weight` and `squared_weight` per group and item; also works on a stream.
 
     The result is bounded by the groups and the questionnaire, and each task reduces its rows to
-    that before the shuffle, so one huge wave costs no more than many small ones. `groups` is a generator
-    that puts each respondent into several groups, by making some of the columns in `by`.
+    that before the shuffle, so one huge wave costs no more than many small ones.
     """
     weight = F.col("weight")
     counted = respondents.select("*", items.of_choices())
     return (
-        explode_numbers(counted if groups is None else counted.select("*", groups), "items", "item", *by, "weight")
+        explode_numbers(counted, "items", "item", *by, "weight")
         .groupBy(*by, "item")
         .agg(
             F.count("*").alias("respondents"),
@@ -64,6 +65,50 @@ def tally(respondents: DataFrame, items: Items, by: Sequence[str], groups: Colum
     )
 
 
+def tally_overlapping(
+    respondents: DataFrame, questionnaire: Questionnaire, memberships: Column, groups: DataFrame
+) -> DataFrame:
+    """`respondents` and `weight` for each of `groups` and each option or question. Groups with a null are left out.
+
+    `memberships` is a generator that puts a respondent into several groups, by making some of their columns.
+    Every choice is counted in each of them, so the groups are numbered and its key is a single number.
+    A question's base is added up afterwards, from the options that were someone's first in it.
+    """
+    by = groups.columns
+    number = F.row_number().over(Window.orderBy(*by)).cast("long")
+    numbered = broadcast_if_small(materialise(groups.distinct().dropna().withColumn("group", number), "groups"))
+    members = respondents.withColumn("choices", F.sort_array("choices")).select("*", memberships)
+
+    options, questions = questionnaire.options, questionnaire.questions
+    n_options = max(len(options.groups), 1)
+    previous = F.get("choices", F.col("place") - 1)
+    is_first = ~questions.of_choice("choice").eqNullSafe(questions.of_choice(previous))
+    cell = (F.col("group") * n_options + options.of_choice("choice")) * 2 + is_first.cast("int")
+    cells = (
+        members.join(numbered, by)
+        .select("group", "weight", "choices", F.posexplode_outer("choices").alias("place", "choice"))
+        .where(~options.of_choice("choice").eqNullSafe(options.of_choice(previous)))
+        .groupBy(cell.alias("cell"))
+        .agg(F.count("*").alias("respondents"), F.sum("weight").alias("weight"))
+    )
+
+    option = options.describe((F.shiftright("cell", 1) % n_options).cast("int"))
+    levels = F.slice(text_array([OPTION, QUESTION]), 1, (F.col("cell") % 2 + 1).cast("int"))
+    keys = {
+        "group": F.expr(f"cell div {2 * n_options}"),
+        "src_question_id": option.src_question_id,
+        "selection_text": F.when(F.col("level") == OPTION, option.selection_text),
+    }
+    return (
+        cells.withColumn("level", F.explode(levels))
+        .withColumns(keys)
+        .groupBy("group", *_FIELDS)
+        .agg(*(F.sum(name).alias(name) for name in ("respondents", "weight")))
+        .join(numbered, "group")
+        .select(*by, *_FIELDS, "respondents", "weight")
+    )
+
+
 def option_shares(tallied: DataFrame, by: Sequence[str]) -> DataFrame:
     """The options of a tally, each with its question's `base_respondents`, `base_weight` and its `share`."""
     question = Window.partitionBy(*by, "src_question_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waveloom.analysis import co_occurrence, option_sets, ratings, shares, small_areas, weighting
 from waveloom.analysis.bootstrap import share_intervals
 from waveloom.analysis.imputation import impute_quartile
-from waveloom.analysis.sample import questionnaire_of, valid_respondents
+from waveloom.analysis.sample import demographic_groups, questionnaire_of, valid_respondents
 from waveloom.analysis.segments import segment
 from waveloom.operators.questionnaire import Questionnaire
 from waveloom.operators.staging import stage_attributes
@@ -36,8 +36,8 @@ def weighted_answer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demographic_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question's weighted results by each demographic attribute, wave by wave."""
-    attributes = STANDARD_SPEC.labels
-    return shares.crosstabs(*_answers(Survey(spark, data_dir), labels=attributes), attributes)
+    survey, attributes = Survey(spark, data_dir), STANDARD_SPEC.labels
+    return shares.crosstabs(*_answers(survey, labels=attributes), attributes, demographic_groups(survey))
 
 
 def wave_on_wave_change(spark: SparkSession, data_dir: str) -> DataFrame:
