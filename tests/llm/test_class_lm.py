@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import pairwise, product
 
@@ -129,3 +130,22 @@ def test_tiles_take_four_bytes_a_neighbour_and_keep_huge_counts_exact(spark):
     for left, right, n in bigrams:
         expected[classes[left], classes[right]] += n
     assert (exchange._fold(tiles, classes, 5).transitions == expected).all()
+
+
+def test_looking_up_a_few_words_does_not_go_through_the_whole_lexicon_again(monkeypatch):
+    lexicon = class_lm.Lexicon(pa.array([f"word{n}" for n in range(100_000)]), np.arange(100_000, 0, -1), 100_000)
+    words, index_in, hashed = pa.array(["word7", "unseen", "word99999"]), class_lm.pc.index_in, []
+    lexicon.look_up(words)
+
+    def counted(values, value_set):
+        hashed.append(len(value_set))
+        return index_in(values, value_set=value_set)
+
+    monkeypatch.setattr(class_lm.pc, "index_in", counted)
+    tracemalloc.start()
+    units, counts = lexicon.look_up(words)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert units[::2].tolist() == [8, 100_000] and units[1] > 100_000
+    assert counts.tolist() == [99_993, 0, 1]
+    assert sum(hashed) == 0 and peak < 50_000

@@ -11,9 +11,8 @@ exact count for its emission probability. Both factors are smoothed by adding on
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +37,7 @@ from waveloom.llm.batches import (
     text_column,
 )
 from waveloom.llm.exchange import BOUNDARY, exchange_clustering
+from waveloom.llm.word_index import WordIndex
 from waveloom.operators.relational import join_salted
 from waveloom.sources.folders import materialise
 
@@ -51,7 +51,8 @@ _BIGRAMS_PER_ROW = 1 << 14
 _PARTS = "n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>"
 
 
-class Lexicon(NamedTuple):
+@dataclass(frozen=True)
+class Lexicon:
     """The commonest words and their counts. The first `clustered` are units 1, 2, ...; endings follow."""
 
     words: pa.Array
@@ -62,11 +63,18 @@ class Lexicon(NamedTuple):
     def n_units(self) -> int:
         return 1 + self.clustered + ENDINGS
 
+    @cached_property
+    def _index(self) -> WordIndex:
+        """Built by each worker on first use, and kept with its copy of the broadcast."""
+        return WordIndex(self.words)
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's unit, and its count, which is zero if the word is not held here."""
-        rows = pc.index_in(words.cast(self.words.type), value_set=self.words).fill_null(len(self.words)).to_numpy()
+        rows = self._index.rows_of(words)
         units = 1 + np.where(rows < self.clustered, rows, self.clustered + _endings(words))
-        return units, np.append(self.counts, 0)[rows]
+        counts, is_held = np.zeros(len(rows), np.int64), rows < len(self.words)
+        counts[is_held] = self.counts[rows[is_held]]
+        return units, counts
 
 
 @dataclass(frozen=True)
