@@ -70,3 +70,30 @@ def test_bounds_spare_most_pairs_and_lose_no_document_that_reaches_the_floor(mon
         found[rows] = np.maximum(found[rows], score)
     assert found[can_reach] == pytest.approx(scores.max(axis=1)[can_reach], rel=1e-5)
     assert sum(scored) < scores.size / 3
+
+
+def test_an_index_is_unpacked_once_for_all_its_seeds_and_searched_without_unused_ids(monkeypatch):
+    documents = Encoded(np.random.default_rng(34).integers(0, 300, 4_000, np.uint16) * 100, np.arange(0, 4_001, 40))
+    statistics = CorpusStatistics(np.random.default_rng(35).random(50_000) + 0.5, 40.0)
+    whole = ShardIndex(documents, statistics)
+    scores = whole.scores_for(whole)
+    np.fill_diagonal(scores, 0)
+    rows = pa.table({"block": np.arange(100) // 25, "number": np.arange(100), "ids": documents.to_binary()})
+    indexed = (packing._index_block(rows.slice(n, 25), documents.ids.dtype, statistics) for n in range(0, 100, 25))
+    blocks = [pa.record_batch(block).to_struct_array() for block in indexed]
+    read_block, scores_for, reads, widths = packing._read_block, packing.Postings.scores_for, [], []
+
+    def counted(block):
+        reads.append(block["block"])
+        return read_block(block)
+
+    def measured(index, seeds):
+        widths.append(len(index._sizes))
+        return scores_for(index, seeds)
+
+    monkeypatch.setattr(packing, "_read_block", counted)
+    monkeypatch.setattr(packing.Postings, "scores_for", measured)
+    found = packing._search(pa.record_batch([a, b], ["a", "b"]) for b in blocks for a in blocks)
+    assert [best for block in found for best in block["best"]] == scores.argmax(axis=1).tolist()
+    assert len(reads) == len(blocks) ** 2 + len(blocks)
+    assert max(widths) <= 300
