exports_to_model: total the waves without rescanning the long tables

Symptom: After a build had checked its responses and selections, the wave totals scanned each of those tables three more times.
Evidence: On 321,392 export lines the totals took about 60 million of 111,575,134 rows read, and repeated the check's whole search for repeated keys.
Fix: The build keeps the rows whose key may repeat in scratch space, for both the check and the totals. The totals subtract the further copies from key counts in the Parquet footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3394 -> 2910 s, shuffle 4.18 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 25.42 -> 15.49 GB, longest task 50 -> 41 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 15613 -> 13333 s, shuffle 25.47 -> 20.60 GB, spill 0.00 -> 0.00 GB, read 152.10 -> 92.94 GB, longest task 183 -> 157 s, peak JVM execution memory of a task 278 -> 278 MB; with hot keys, at 1 GB of input CPU 3306 -> 3224 s, shuffle 4.18 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 25.43 -> 15.48 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -1,6 +1,6 @@
 """The checks of `checks`, applied to the declared tables of the model and its lookups."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from waveloom.schemas import ANSWER_MAP, ANSWER_TABLES, DECODED_ANSWERS, LOOKUPS
 from waveloom.sources.survey import Survey
 
 Checked = tuple[Table, DataFrame]
+Narrow = Callable[[Table, DataFrame], DataFrame]
 
 # These have dozens of rows for each interview, too many to shuffle their keys whole.
 _LONG_TABLES = (*ANSWER_TABLES, DECODED_ANSWERS.name)
@@ -42,10 +43,15 @@ def lookup_tables(survey: Survey) -> list[Checked]:
     return [(table, table.conform(df)) for table, df in lookups]
 
 
-def repeated_keys(tables: Iterable[Checked]) -> DataFrame:
+def suspect_rows(table: Table, df: DataFrame) -> DataFrame:
+    """A long table narrowed to the rows whose key may repeat."""
+    return possible_repeats(df, table.key)
+
+
+def repeated_keys(tables: Iterable[Checked], narrow: Narrow = suspect_rows) -> DataFrame:
     """`model, key_value, occurrences` of each key that occurs more than once in its table."""
     repeated = {
-        table.name: check_unique(possible_repeats(df, table.key) if table.name in _LONG_TABLES else df, table.key)
+        table.name: check_unique(narrow(table, df) if table.name in _LONG_TABLES else df, table.key)
         for table, df in tables
     }
     return tagged_union(repeated, "model")
@@ -60,10 +66,10 @@ def missing_values(tables: Iterable[Checked]) -> DataFrame:
     return tagged_union(nulls, "model")
 
 
-def violations(tables: Iterable[Checked]) -> DataFrame:
+def violations(tables: Iterable[Checked], narrow: Narrow = suspect_rows) -> DataFrame:
     """Repeated keys and missing values in one table: `assertion, model, key_value, ...`."""
     tables = list(tables)
-    unique = repeated_keys(tables).withColumn("column_name", F.lit(None).cast("string"))
+    unique = repeated_keys(tables, narrow).withColumn("column_name", F.lit(None).cast("string"))
     required = missing_values(tables).withColumnRenamed("row_key", "key_value").withColumn("occurrences", F.lit(1))
     return tagged_union({"unique_key": unique, "not_null": required}, "assertion")
 

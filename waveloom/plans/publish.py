@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waveloom.operators.checks import check_measure_casts
 from waveloom.operators.model import SurveyModel
-from waveloom.operators.model_checks import violations
+from waveloom.operators.model_checks import Narrow, suspect_rows, violations
 from waveloom.operators.relational import tagged_union
 from waveloom.schemas import ANSWER_TABLES
 from waveloom.session import run_together
@@ -35,14 +35,18 @@ def for_each_table(store: ModelStore, names: Collection[str], action: Callable[[
 
 
 def publish_model(
-    survey: Survey, folder: str, tables: Collection[str] | None = None, strict: bool = False
+    survey: Survey,
+    folder: str,
+    tables: Collection[str] | None = None,
+    strict: bool = False,
+    narrow: Narrow = suspect_rows,
 ) -> ModelStore:
     """Replace the published tables under `folder` in full: all seven, or only the named `tables`.
 
     Every row is then checked as it was stored. Rows that repeat a key or lack a required value are
     published all the same, and recorded under `violations`. With `strict`, a measure that cannot be read
     fails the build before it replaces anything. A table whose new rows fail keeps its old ones, and a
-    rerun mends whatever a stopped run has left.
+    rerun mends whatever a stopped run has left. `narrow` finds the rows of a long table whose key may repeat.
     """
     if strict and (found := check_measure_casts(survey["raw_waves"], survey.spec).first()):
         raise UnreadableMeasure(f"cannot read {found.column_name} {found.raw_value!r} in {found.wave_name}")
@@ -56,7 +60,7 @@ def publish_model(
 
     def publish(name: str) -> None:
         store.replace(name, rows[name])
-        _verify_table(store, name)
+        _verify_table(store, name, narrow)
 
     run_together(survey.spark, [partial(for_each_table, store, names, publish), store.describe])
     return store
@@ -68,8 +72,8 @@ def verify_model(store: ModelStore) -> DataFrame:
     return store.violations()
 
 
-def _verify_table(store: ModelStore, name: str) -> None:
-    store.record_violations(name, violations([(store.tables[name], store[name])]))
+def _verify_table(store: ModelStore, name: str, narrow: Narrow = suspect_rows) -> None:
+    store.record_violations(name, violations([(store.tables[name], store.with_partitions(name))], narrow))
 
 
 def key_checksum(key: str) -> Column:

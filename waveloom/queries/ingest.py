@@ -161,7 +161,7 @@ def exports_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     survey = Survey(spark, data_dir)
     build = end_to_end.exports_to_model(survey, delivery_folder(survey), scratch_folder(spark, "model"))
     tables = build.ingest.repair.report.select(export_table("file_path").alias("table_name"))
-    return end_to_end.wave_totals(build.model, tables.select(wave_of(tables)))
+    return end_to_end.wave_totals(build.model, tables.select(wave_of(tables)), build.suspects)
 
 
 def correct_published_wave(spark: SparkSession, data_dir: str) -> DataFrame:

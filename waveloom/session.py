@@ -52,6 +52,12 @@ def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkS
     return copy
 
 
+def with_footer_counts(spark: SparkSession) -> SparkSession:
+    """A copy of a session in which Parquet's footers answer a count that is grouped by all partition columns."""
+    # Only the second version of Spark's Parquet reader takes over aggregates.
+    return with_settings(spark, {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": True})
+
+
 def under_settings(df: DataFrame, settings: Mapping[str, object]) -> DataFrame:
     """The same rows in a copy of their session, so that actions on them run with some settings changed."""
     spark, view = df.sparkSession, f"waveloom_{uuid.uuid4().hex}"

@@ -5,10 +5,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from waveloom.functions.columns import quoted
 from waveloom.schemas import RESPONDENT_TABLES, Table, model_tables
-from waveloom.session import with_open_files
+from waveloom.session import with_footer_counts, with_open_files
 from waveloom.sources.folders import log, replace_within, store, swap_in
 from waveloom.sources.small_tables import table_of
 from waveloom.spec import STANDARD_SPEC, SurveySpec
@@ -24,11 +25,13 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The tables are mostly hex keys, which Zstandard halves and the default codec leaves as they are. Its higher
 # levels only find chance matches in them. Small row groups let a task write to many waves at once.
 # Parquet's second version keeps lengths apart from the digits, and stores next to nothing of a key like the last.
+# The statistics hold the counts of nulls that `ModelStore.key_counts` needs.
 KEY_FILES = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(8 << 20),
     "parquet.writer.version": "PARQUET_2_0",
+    "parquet.column.statistics.enabled": "true",
 }
 _OPEN_FILES = 32
 _VIOLATIONS = "assertion string, model string, key_value string, occurrences bigint, column_name string"
@@ -94,9 +97,16 @@ class ModelStore:
         """A published table with each row's `load` and `wave_name`; a filter on them prunes the scan."""
         return self._read(name, self.path(name))
 
+    def key_counts(self, name: str) -> DataFrame:
+        """The `count` of a table's non-null keys by `load` and `wave_name`, from the footers of its files."""
+        rows = with_footer_counts(self.spark).read.schema(self._schema(name)).parquet(self.path(name))
+        return rows.groupBy(*_PARTITION).agg(F.count(self.tables[name].key[0]).alias("count"))
+
+    def _schema(self, name: str) -> StructType:
+        return self.tables[name].schema.add("load", "string").add("wave_name", "string")
+
     def _read(self, name: str, path: str) -> DataFrame:
-        schema = self.tables[name].schema.add("load", "string").add("wave_name", "string")
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(self._schema(name)).parquet(path)
 
     def replace(self, name: str, df: DataFrame, part: Part = Part()) -> None:
         """Replace a table, or `part` of one that grows with the respondents; its rows need `wave_name`."""
