@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support import assert_rows, data_files, physical_plan, write_files
 from tests.tiny_survey import INTERVIEWS, interview, raw_table, with_rows
 from waveloom.operators.model import SurveyModel
+from waveloom.operators.respondents import screen
 from waveloom.operators.staging import stage_interviews
 from waveloom.plans.end_to_end import wave_totals
 from waveloom.plans.extend import add_question, replace_waves
@@ -120,6 +121,20 @@ def test_screened_interviews_are_stored_without_a_sort(tiny, tmp_path, writes):
     assert (valid.count(), quarantine.count()) == (4, 0)
 
 
+def test_screening_projects_wide_rows_once_on_each_side_of_its_join(spark, tmp_path, writes):
+    odd = [interview(9, "b", mood=" 2 "), interview(9, None, mood=""), interview(9, "", weight=None, mood="\xa0")]
+    raw_table(spark, [*INTERVIEWS, *odd]).write.parquet(f"{tmp_path}/raw")
+    staged, settings = stage_interviews(spark.read.parquet(f"{tmp_path}/raw"), ["mood", "fruit_1"]), spark.conf.getAll
+    valid, quarantine = screen_interviews(staged, str(tmp_path))
+    ((plan, _),) = writes[f"{tmp_path}/screened"]
+    assert plan.count("Project [") == 2
+    assert spark.conf.getAll == settings
+    assert_rows(valid.unionByName(quarantine), screen(staged))
+    set_aside = [*[("repeated_id", "2")] * 2, ("missing_id", None), ("bad_weight", None)]
+    assert_rows(quarantine.select("verdict", "mood"), set_aside)
+    assert all(rows.isEmpty() for rows in screen_interviews(staged.limit(0), f"{tmp_path}/empty"))
+
+
 def test_answers_are_trimmed_by_compiled_expressions(spark, tmp_path):
     cells = {"1": "1", " ": None, "\t": None, "": None, None: None, "\u3000a b\xa0\n": "a b", "\x1f": "\x1f"}
     raw_table(spark, [interview(9, "a", mood=cell) for cell in cells]).write.parquet(f"{tmp_path}/raw")
